@@ -7,6 +7,7 @@ saved folder. All four models are evaluated in one grouped aggregate.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,21 @@ from pyspark.sql import functions as F
 from agelens import survey
 
 RIDGE_ALPHA = 10.0
+# Training rows per partition: tree learners run one Spark job per tree level,
+# so a few well-filled partitions beat many small ones.
+ROWS_PER_PARTITION = 200_000
+
+
+def training_input(rows: DataFrame, features=survey.MODEL_FEATURES, label: str = survey.AGE) -> DataFrame:
+    """Only the model columns, in partitions sized to the row count, cached for the fit.
+
+    Callers unpersist the result after fitting.
+    """
+    slim = rows.select(*[f"`{c}`" for c in features], label)
+    n = slim.count()
+    cap = max(1, slim.sparkSession.sparkContext.defaultParallelism * 4)
+    parts = max(1, min(math.ceil(n / ROWS_PER_PARTITION), cap))
+    return slim.repartition(parts).cache()
 
 
 def assembler(features=survey.MODEL_FEATURES) -> VectorAssembler:

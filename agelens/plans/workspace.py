@@ -103,7 +103,7 @@ class Workspace:
     def model(self, name: str) -> PipelineModel:
         def make():
             settings = self.model_settings.get(name, {})
-            train = self.train_rows().cache()
+            train = model_ops.training_input(self.train_rows())
             try:
                 fitted = model_ops.fit_model(name, train, **settings)
             finally:
@@ -142,3 +142,34 @@ class Workspace:
         """Test rows with predicted_age and bio_age_gap under the chosen model."""
         pred = model_ops.predict(self.best_model(), self.test_rows())
         return pred.withColumn("bio_age_gap", F.col("predicted_age") - F.col(survey.AGE))
+
+    # ---------------------------------------------------------------- fitted steps
+    def scaler(self):
+        return features.stage(self.preparation(), features.PopulationScalerModel)
+
+    def imputer(self):
+        return features.stage(self.preparation(), features.MedianImputerModel)
+
+    def capper(self):
+        return features.stage(self.preparation(), features.PercentileCapperModel)
+
+    def explainer(self):
+        from agelens.operators.explain import Explainer
+        return self._once("explainer", lambda: Explainer(self.spark, self.best_model_path(), self.train_rows()))
+
+    def test_attributions(self) -> DataFrame:
+        """Attributions of every test row under the chosen model, stored once."""
+        return self._stored("test_attributions", lambda: self.explainer().attributions(self.test_rows()))
+
+    # ---------------------------------------------------------------- profiles
+    def score_valid_profiles(self, valid_profiles: DataFrame) -> DataFrame:
+        """Predicted age, gap, category and flags of validated profiles."""
+        from agelens import functions as fn
+        from agelens.operators import profiles as prof
+        feats = prof.profile_features(valid_profiles, self.scaler())
+        pred = model_ops.predict(self.best_model(), feats)
+        gap = F.col("predicted_age") - F.col("age").cast("double")
+        return (pred.withColumn("bio_age_gap", gap)
+                .withColumn("gap_category", fn.gap_category(F.col("bio_age_gap")))
+                .withColumn("risk_flags", prof.risk_flag_names())
+                .withColumn("protective_flags", prof.protective_flag_names()))
