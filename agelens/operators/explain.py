@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from agelens import functions as fn
 from agelens.operators import models as model_ops
+from agelens.session import ship_by_value
 
 # Largest tree table we agree to broadcast (nodes over all trees).
 MAX_BROADCAST_NODES = 4_000_000
@@ -77,9 +78,10 @@ def load_trees(spark: SparkSession, model_path: str, n_trees: int, max_depth: in
     if bound > MAX_BROADCAST_NODES:
         raise ValueError(f"tree table may hold {bound} nodes, above {MAX_BROADCAST_NODES}")
     nodes = spark.read.parquet(os.path.join(_stage_dir(model_path), "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", F.col("nodeData.impurityStats")[0].alias("cover"),
+        "treeID", "nodeData.id", "nodeData.prediction",
+        F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("cover"),
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.col("nodeData.split.leftCategoriesOrThreshold")[0].alias("threshold")).toPandas()
+        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold")).toPandas()
     trees = []
     for _, t in nodes.groupby("treeID", sort=True):
         t = t.sort_values("id")
@@ -198,7 +200,9 @@ class Explainer:
             else:
                 wts = [float(v) for v in reg.treeWeights]
             self.kind = "trees"
-            self.payload = spark.sparkContext.broadcast((trees, wts))
+            # Plain arrays: broadcast values are unpickled without this package.
+            arrays = [(t.left, t.right, t.feature, t.threshold, t.value, t.cover) for t in trees]
+            self.payload = spark.sparkContext.broadcast((arrays, wts))
             self.base = float(sum(wt * t.expected_value() for t, wt in zip(trees, wts)))
         else:
             raise TypeError(f"no attribution method for {type(reg).__name__}")
@@ -206,7 +210,7 @@ class Explainer:
     def attributions(self, rows: DataFrame, keys=("SEQN",)) -> DataFrame:
         """Keys, base_value, shap ARRAY<DOUBLE> (model feature order), predicted_age and
         the feature values as fed to the model."""
-        scored = model_ops.predict(self.model, rows)
+        scored = model_ops.predict(self.model, rows.drop("predicted_age"))
         packed = scored.select(*keys, F.array(*[fn.col(c).cast("double") for c in self.features]).alias("__x"),
                                F.col("predicted_age"))
         key_fields = [packed.schema[k] for k in keys]
@@ -214,6 +218,7 @@ class Explainer:
                                    T.StructField("shap", T.ArrayType(T.DoubleType())),
                                    T.StructField("predicted_age", T.DoubleType()),
                                    T.StructField("values", T.ArrayType(T.DoubleType()))])
+        ship_by_value(__name__)
         kind, base = self.kind, self.base
         if kind == "linear":
             weights, means = self.weights, self.means
@@ -229,8 +234,8 @@ class Explainer:
                 if kind == "linear":
                     phi = (x - means) * weights
                 else:
-                    trees, wts = payload.value
-                    phi, _ = ensemble_shap(trees, wts, x)
+                    arrays, wts = payload.value
+                    phi, _ = ensemble_shap([Tree(*a) for a in arrays], wts, x)
                 out = pdf[keys].copy()
                 out["base_value"] = base
                 out["shap"] = list(phi)

@@ -21,20 +21,25 @@ from pyspark.sql import functions as F
 from agelens import survey
 
 RIDGE_ALPHA = 10.0
-# Training rows per partition: tree learners run one Spark job per tree level,
-# so a few well-filled partitions beat many small ones.
+# Training rows per partition. Tree learners aggregate per-node histograms in
+# every partition, so at least one partition per core keeps all cores busy, and
+# more partitions only as the data grows.
 ROWS_PER_PARTITION = 200_000
 
 
-def training_input(rows: DataFrame, features=survey.MODEL_FEATURES, label: str = survey.AGE) -> DataFrame:
+def training_input(rows: DataFrame, features=survey.MODEL_FEATURES, label: str = survey.AGE,
+                   spread: bool = True) -> DataFrame:
     """Only the model columns, in partitions sized to the row count, cached for the fit.
 
+    ``spread`` asks for at least one partition per core (forests grow many trees
+    at once); without it small inputs stay in few partitions, which suits
+    boosting, whose hundreds of sequential rounds are bound by per-task cost.
     Callers unpersist the result after fitting.
     """
     slim = rows.select(*[f"`{c}`" for c in features], label)
     n = slim.count()
-    cap = max(1, slim.sparkSession.sparkContext.defaultParallelism * 4)
-    parts = max(1, min(math.ceil(n / ROWS_PER_PARTITION), cap))
+    floor = slim.sparkSession.sparkContext.defaultParallelism if spread else 1
+    parts = max(floor, math.ceil(n / ROWS_PER_PARTITION))
     return slim.repartition(parts).cache()
 
 
@@ -65,7 +70,7 @@ def ridge(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = survey.AGE)
 
 
 def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int = 12,
-                  min_split: int = 5, seed: int = 42, max_bins: int = 128) -> RandomForestRegressor:
+                  min_split: int = 5, seed: int = 42, max_bins: int = 32) -> RandomForestRegressor:
     """Bagged regression trees trying every feature at each split.
 
     MLlib bounds child size rather than parent size; children of at least
@@ -75,13 +80,13 @@ def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int
     return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                  numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all",
                                  minInstancesPerNode=(min_split + 1) // 2, seed=seed, maxBins=max_bins,
-                                 cacheNodeIds=True, maxMemoryInMB=512, subsamplingRate=1.0,
+                                 cacheNodeIds=True, maxMemoryInMB=256, subsamplingRate=1.0,
                                  bootstrap=True)
 
 
 def boosted_trees(label: str = survey.AGE, rounds: int = 200, learning_rate: float = 0.03,
                   max_depth: int = 4, sampling: float = 0.8, seed: int = 42,
-                  max_bins: int = 128) -> GBTRegressor:
+                  max_bins: int = 32) -> GBTRegressor:
     """Squared-error gradient boosting.
 
     MLlib fits each later tree to the gradient 2 * residual, so the step size is

@@ -103,7 +103,7 @@ class Workspace:
     def model(self, name: str) -> PipelineModel:
         def make():
             settings = self.model_settings.get(name, {})
-            train = model_ops.training_input(self.train_rows())
+            train = model_ops.training_input(self.train_rows(), spread=name != "boosted_trees")
             try:
                 fitted = model_ops.fit_model(name, train, **settings)
             finally:

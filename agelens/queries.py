@@ -408,7 +408,7 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
     parts = []
     for name in survey.MODEL_ORDER:
         for fold in range(k):
-            fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold))
+            fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold), spread=name != "boosted_trees")
             model = model_ops.fit_model(name, fit_rows, **ws.model_settings.get(name, {}))
             pred = model_ops.predict(model, folded.filter(F.col("fold") == fold))
             m = model_ops.metrics(pred).first()

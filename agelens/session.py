@@ -74,3 +74,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(*module_names: str) -> None:
+    """Pickle the named modules' functions by value into Spark tasks.
+
+    Code that runs inside tasks (Arrow batch functions, Python data sources)
+    then needs only numpy, pandas and pyarrow on the executors, not this
+    package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
