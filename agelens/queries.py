@@ -665,3 +665,14 @@ def cohort_risk_flags(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.coalesce(F.try_divide(F.col(f"`{kind}:{name}`").cast("double"), F.col("__n").cast("double")),
                             F.lit(0.0)).alias("share"))
         for kind, name, _ in rules])).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------- sinks
+
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cohort written as headed CSV (folder replaced) and read back with its schema."""
+    from agelens.sources.text import read_csv, write_csv
+
+    cohort = _cohort(spark, base_dir)
+    path = write_csv(cohort, new_dir(spark, "cohort_csv"))
+    return read_csv(spark, path, cohort.schema)

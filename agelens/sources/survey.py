@@ -105,3 +105,27 @@ def ingest_survey(spark: SparkSession, source_dir: str, out_dir: str) -> DataFra
     typed = {name: spark.read.schema(table_schema(name)).parquet(table_path(out_dir, name))
              for name in tables}
     return ingest_report(typed)
+
+
+def read_xport_table(spark: SparkSession, paths: str, name: str) -> DataFrame:
+    """One survey table from transport files, cast to its declared schema."""
+    from agelens.sources.xport import read_xport
+
+    raw = read_xport(spark, paths)
+    if survey.KEY not in raw.columns:
+        raise MissingKeyError(f"survey table '{name}' has no {survey.KEY} column ({paths})")
+    declared = table_schema(name)
+    cols = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in declared.fields]
+    return raw.select(*cols)
+
+
+def ingest_xport(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Rows of every table's transport files, tagged with ``table_name``.
+
+    ``files`` maps a catalog name to comma-separated paths or globs. Tables are
+    stacked by column name; a column a table lacks is NULL in its rows.
+    """
+    parts = [read_xport_table(spark, paths, name).select(F.lit(name).alias("table_name"), "*")
+             for name, paths in files.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
