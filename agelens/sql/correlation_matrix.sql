@@ -1,0 +1,499 @@
+-- Pairwise-complete Pearson correlation of every ordered pair of measurements.
+WITH cohort AS (
+  SELECT d.*, b.* EXCLUDE (SEQN), bc.* EXCLUDE (SEQN), g.* EXCLUDE (SEQN, WTLAB2YR), c.* EXCLUDE (SEQN),
+         s.* EXCLUDE (SEQN), bl.* EXCLUDE (SEQN), pa.* EXCLUDE (SEQN)
+  FROM demographics d
+  JOIN body_measures b ON b.SEQN = d.SEQN
+  JOIN biochemistry bc ON bc.SEQN = d.SEQN
+  JOIN glycohemoglobin g ON g.SEQN = d.SEQN
+  JOIN cholesterol c ON c.SEQN = d.SEQN
+  JOIN smoking s ON s.SEQN = d.SEQN
+  JOIN blood_count bl ON bl.SEQN = d.SEQN
+  JOIN physical_activity pa ON pa.SEQN = d.SEQN
+),
+pairs AS (
+  SELECT 'RIDAGEYR' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(RIDAGEYR, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, RIDAGEYR) >= 2 AND regr_sxx(RIDAGEYR, RIDAGEYR) > 0 AND regr_syy(RIDAGEYR, RIDAGEYR) > 0 THEN regr_sxy(RIDAGEYR, RIDAGEYR) / sqrt(regr_sxx(RIDAGEYR, RIDAGEYR) * regr_syy(RIDAGEYR, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(RIDAGEYR, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, BMXBMI) >= 2 AND regr_sxx(RIDAGEYR, BMXBMI) > 0 AND regr_syy(RIDAGEYR, BMXBMI) > 0 THEN regr_sxy(RIDAGEYR, BMXBMI) / sqrt(regr_sxx(RIDAGEYR, BMXBMI) * regr_syy(RIDAGEYR, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(RIDAGEYR, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, BMXWT) >= 2 AND regr_sxx(RIDAGEYR, BMXWT) > 0 AND regr_syy(RIDAGEYR, BMXWT) > 0 THEN regr_sxy(RIDAGEYR, BMXWT) / sqrt(regr_sxx(RIDAGEYR, BMXWT) * regr_syy(RIDAGEYR, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(RIDAGEYR, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, BMXHT) >= 2 AND regr_sxx(RIDAGEYR, BMXHT) > 0 AND regr_syy(RIDAGEYR, BMXHT) > 0 THEN regr_sxy(RIDAGEYR, BMXHT) / sqrt(regr_sxx(RIDAGEYR, BMXHT) * regr_syy(RIDAGEYR, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(RIDAGEYR, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, BMXWAIST) >= 2 AND regr_sxx(RIDAGEYR, BMXWAIST) > 0 AND regr_syy(RIDAGEYR, BMXWAIST) > 0 THEN regr_sxy(RIDAGEYR, BMXWAIST) / sqrt(regr_sxx(RIDAGEYR, BMXWAIST) * regr_syy(RIDAGEYR, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(RIDAGEYR, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSGL) >= 2 AND regr_sxx(RIDAGEYR, LBXSGL) > 0 AND regr_syy(RIDAGEYR, LBXSGL) > 0 THEN regr_sxy(RIDAGEYR, LBXSGL) / sqrt(regr_sxx(RIDAGEYR, LBXSGL) * regr_syy(RIDAGEYR, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(RIDAGEYR, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXGH) >= 2 AND regr_sxx(RIDAGEYR, LBXGH) > 0 AND regr_syy(RIDAGEYR, LBXGH) > 0 THEN regr_sxy(RIDAGEYR, LBXGH) / sqrt(regr_sxx(RIDAGEYR, LBXGH) * regr_syy(RIDAGEYR, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(RIDAGEYR, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXTC) >= 2 AND regr_sxx(RIDAGEYR, LBXTC) > 0 AND regr_syy(RIDAGEYR, LBXTC) > 0 THEN regr_sxy(RIDAGEYR, LBXTC) / sqrt(regr_sxx(RIDAGEYR, LBXTC) * regr_syy(RIDAGEYR, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(RIDAGEYR, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSTR) >= 2 AND regr_sxx(RIDAGEYR, LBXSTR) > 0 AND regr_syy(RIDAGEYR, LBXSTR) > 0 THEN regr_sxy(RIDAGEYR, LBXSTR) / sqrt(regr_sxx(RIDAGEYR, LBXSTR) * regr_syy(RIDAGEYR, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(RIDAGEYR, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSCR) >= 2 AND regr_sxx(RIDAGEYR, LBXSCR) > 0 AND regr_syy(RIDAGEYR, LBXSCR) > 0 THEN regr_sxy(RIDAGEYR, LBXSCR) / sqrt(regr_sxx(RIDAGEYR, LBXSCR) * regr_syy(RIDAGEYR, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(RIDAGEYR, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSUA) >= 2 AND regr_sxx(RIDAGEYR, LBXSUA) > 0 AND regr_syy(RIDAGEYR, LBXSUA) > 0 THEN regr_sxy(RIDAGEYR, LBXSUA) / sqrt(regr_sxx(RIDAGEYR, LBXSUA) * regr_syy(RIDAGEYR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(RIDAGEYR, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSCA) >= 2 AND regr_sxx(RIDAGEYR, LBXSCA) > 0 AND regr_syy(RIDAGEYR, LBXSCA) > 0 THEN regr_sxy(RIDAGEYR, LBXSCA) / sqrt(regr_sxx(RIDAGEYR, LBXSCA) * regr_syy(RIDAGEYR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSATSI) >= 2 AND regr_sxx(RIDAGEYR, LBXSATSI) > 0 AND regr_syy(RIDAGEYR, LBXSATSI) > 0 THEN regr_sxy(RIDAGEYR, LBXSATSI) / sqrt(regr_sxx(RIDAGEYR, LBXSATSI) * regr_syy(RIDAGEYR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXSGTSI) >= 2 AND regr_sxx(RIDAGEYR, LBXSGTSI) > 0 AND regr_syy(RIDAGEYR, LBXSGTSI) > 0 THEN regr_sxy(RIDAGEYR, LBXSGTSI) / sqrt(regr_sxx(RIDAGEYR, LBXSGTSI) * regr_syy(RIDAGEYR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXWBCSI) >= 2 AND regr_sxx(RIDAGEYR, LBXWBCSI) > 0 AND regr_syy(RIDAGEYR, LBXWBCSI) > 0 THEN regr_sxy(RIDAGEYR, LBXWBCSI) / sqrt(regr_sxx(RIDAGEYR, LBXWBCSI) * regr_syy(RIDAGEYR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXRBCSI) >= 2 AND regr_sxx(RIDAGEYR, LBXRBCSI) > 0 AND regr_syy(RIDAGEYR, LBXRBCSI) > 0 THEN regr_sxy(RIDAGEYR, LBXRBCSI) / sqrt(regr_sxx(RIDAGEYR, LBXRBCSI) * regr_syy(RIDAGEYR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(RIDAGEYR, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXHGB) >= 2 AND regr_sxx(RIDAGEYR, LBXHGB) > 0 AND regr_syy(RIDAGEYR, LBXHGB) > 0 THEN regr_sxy(RIDAGEYR, LBXHGB) / sqrt(regr_sxx(RIDAGEYR, LBXHGB) * regr_syy(RIDAGEYR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(RIDAGEYR, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXHCT) >= 2 AND regr_sxx(RIDAGEYR, LBXHCT) > 0 AND regr_syy(RIDAGEYR, LBXHCT) > 0 THEN regr_sxy(RIDAGEYR, LBXHCT) / sqrt(regr_sxx(RIDAGEYR, LBXHCT) * regr_syy(RIDAGEYR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXPLTSI) >= 2 AND regr_sxx(RIDAGEYR, LBXPLTSI) > 0 AND regr_syy(RIDAGEYR, LBXPLTSI) > 0 THEN regr_sxy(RIDAGEYR, LBXPLTSI) / sqrt(regr_sxx(RIDAGEYR, LBXPLTSI) * regr_syy(RIDAGEYR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(RIDAGEYR, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, LBXMCVSI) >= 2 AND regr_sxx(RIDAGEYR, LBXMCVSI) > 0 AND regr_syy(RIDAGEYR, LBXMCVSI) > 0 THEN regr_sxy(RIDAGEYR, LBXMCVSI) / sqrt(regr_sxx(RIDAGEYR, LBXMCVSI) * regr_syy(RIDAGEYR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'PAD680' AS col_b, CAST(regr_count(RIDAGEYR, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, PAD680) >= 2 AND regr_sxx(RIDAGEYR, PAD680) > 0 AND regr_syy(RIDAGEYR, PAD680) > 0 THEN regr_sxy(RIDAGEYR, PAD680) / sqrt(regr_sxx(RIDAGEYR, PAD680) * regr_syy(RIDAGEYR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'RIDAGEYR' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(RIDAGEYR, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(RIDAGEYR, INDFMPIR) >= 2 AND regr_sxx(RIDAGEYR, INDFMPIR) > 0 AND regr_syy(RIDAGEYR, INDFMPIR) > 0 THEN regr_sxy(RIDAGEYR, INDFMPIR) / sqrt(regr_sxx(RIDAGEYR, INDFMPIR) * regr_syy(RIDAGEYR, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(BMXBMI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, RIDAGEYR) >= 2 AND regr_sxx(BMXBMI, RIDAGEYR) > 0 AND regr_syy(BMXBMI, RIDAGEYR) > 0 THEN regr_sxy(BMXBMI, RIDAGEYR) / sqrt(regr_sxx(BMXBMI, RIDAGEYR) * regr_syy(BMXBMI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(BMXBMI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, BMXBMI) >= 2 AND regr_sxx(BMXBMI, BMXBMI) > 0 AND regr_syy(BMXBMI, BMXBMI) > 0 THEN regr_sxy(BMXBMI, BMXBMI) / sqrt(regr_sxx(BMXBMI, BMXBMI) * regr_syy(BMXBMI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(BMXBMI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, BMXWT) >= 2 AND regr_sxx(BMXBMI, BMXWT) > 0 AND regr_syy(BMXBMI, BMXWT) > 0 THEN regr_sxy(BMXBMI, BMXWT) / sqrt(regr_sxx(BMXBMI, BMXWT) * regr_syy(BMXBMI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(BMXBMI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, BMXHT) >= 2 AND regr_sxx(BMXBMI, BMXHT) > 0 AND regr_syy(BMXBMI, BMXHT) > 0 THEN regr_sxy(BMXBMI, BMXHT) / sqrt(regr_sxx(BMXBMI, BMXHT) * regr_syy(BMXBMI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(BMXBMI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, BMXWAIST) >= 2 AND regr_sxx(BMXBMI, BMXWAIST) > 0 AND regr_syy(BMXBMI, BMXWAIST) > 0 THEN regr_sxy(BMXBMI, BMXWAIST) / sqrt(regr_sxx(BMXBMI, BMXWAIST) * regr_syy(BMXBMI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(BMXBMI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSGL) >= 2 AND regr_sxx(BMXBMI, LBXSGL) > 0 AND regr_syy(BMXBMI, LBXSGL) > 0 THEN regr_sxy(BMXBMI, LBXSGL) / sqrt(regr_sxx(BMXBMI, LBXSGL) * regr_syy(BMXBMI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(BMXBMI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXGH) >= 2 AND regr_sxx(BMXBMI, LBXGH) > 0 AND regr_syy(BMXBMI, LBXGH) > 0 THEN regr_sxy(BMXBMI, LBXGH) / sqrt(regr_sxx(BMXBMI, LBXGH) * regr_syy(BMXBMI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(BMXBMI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXTC) >= 2 AND regr_sxx(BMXBMI, LBXTC) > 0 AND regr_syy(BMXBMI, LBXTC) > 0 THEN regr_sxy(BMXBMI, LBXTC) / sqrt(regr_sxx(BMXBMI, LBXTC) * regr_syy(BMXBMI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(BMXBMI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSTR) >= 2 AND regr_sxx(BMXBMI, LBXSTR) > 0 AND regr_syy(BMXBMI, LBXSTR) > 0 THEN regr_sxy(BMXBMI, LBXSTR) / sqrt(regr_sxx(BMXBMI, LBXSTR) * regr_syy(BMXBMI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(BMXBMI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSCR) >= 2 AND regr_sxx(BMXBMI, LBXSCR) > 0 AND regr_syy(BMXBMI, LBXSCR) > 0 THEN regr_sxy(BMXBMI, LBXSCR) / sqrt(regr_sxx(BMXBMI, LBXSCR) * regr_syy(BMXBMI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(BMXBMI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSUA) >= 2 AND regr_sxx(BMXBMI, LBXSUA) > 0 AND regr_syy(BMXBMI, LBXSUA) > 0 THEN regr_sxy(BMXBMI, LBXSUA) / sqrt(regr_sxx(BMXBMI, LBXSUA) * regr_syy(BMXBMI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(BMXBMI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSCA) >= 2 AND regr_sxx(BMXBMI, LBXSCA) > 0 AND regr_syy(BMXBMI, LBXSCA) > 0 THEN regr_sxy(BMXBMI, LBXSCA) / sqrt(regr_sxx(BMXBMI, LBXSCA) * regr_syy(BMXBMI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(BMXBMI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSATSI) >= 2 AND regr_sxx(BMXBMI, LBXSATSI) > 0 AND regr_syy(BMXBMI, LBXSATSI) > 0 THEN regr_sxy(BMXBMI, LBXSATSI) / sqrt(regr_sxx(BMXBMI, LBXSATSI) * regr_syy(BMXBMI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(BMXBMI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXSGTSI) >= 2 AND regr_sxx(BMXBMI, LBXSGTSI) > 0 AND regr_syy(BMXBMI, LBXSGTSI) > 0 THEN regr_sxy(BMXBMI, LBXSGTSI) / sqrt(regr_sxx(BMXBMI, LBXSGTSI) * regr_syy(BMXBMI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(BMXBMI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXWBCSI) >= 2 AND regr_sxx(BMXBMI, LBXWBCSI) > 0 AND regr_syy(BMXBMI, LBXWBCSI) > 0 THEN regr_sxy(BMXBMI, LBXWBCSI) / sqrt(regr_sxx(BMXBMI, LBXWBCSI) * regr_syy(BMXBMI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(BMXBMI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXRBCSI) >= 2 AND regr_sxx(BMXBMI, LBXRBCSI) > 0 AND regr_syy(BMXBMI, LBXRBCSI) > 0 THEN regr_sxy(BMXBMI, LBXRBCSI) / sqrt(regr_sxx(BMXBMI, LBXRBCSI) * regr_syy(BMXBMI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(BMXBMI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXHGB) >= 2 AND regr_sxx(BMXBMI, LBXHGB) > 0 AND regr_syy(BMXBMI, LBXHGB) > 0 THEN regr_sxy(BMXBMI, LBXHGB) / sqrt(regr_sxx(BMXBMI, LBXHGB) * regr_syy(BMXBMI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(BMXBMI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXHCT) >= 2 AND regr_sxx(BMXBMI, LBXHCT) > 0 AND regr_syy(BMXBMI, LBXHCT) > 0 THEN regr_sxy(BMXBMI, LBXHCT) / sqrt(regr_sxx(BMXBMI, LBXHCT) * regr_syy(BMXBMI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(BMXBMI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXPLTSI) >= 2 AND regr_sxx(BMXBMI, LBXPLTSI) > 0 AND regr_syy(BMXBMI, LBXPLTSI) > 0 THEN regr_sxy(BMXBMI, LBXPLTSI) / sqrt(regr_sxx(BMXBMI, LBXPLTSI) * regr_syy(BMXBMI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(BMXBMI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, LBXMCVSI) >= 2 AND regr_sxx(BMXBMI, LBXMCVSI) > 0 AND regr_syy(BMXBMI, LBXMCVSI) > 0 THEN regr_sxy(BMXBMI, LBXMCVSI) / sqrt(regr_sxx(BMXBMI, LBXMCVSI) * regr_syy(BMXBMI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(BMXBMI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, PAD680) >= 2 AND regr_sxx(BMXBMI, PAD680) > 0 AND regr_syy(BMXBMI, PAD680) > 0 THEN regr_sxy(BMXBMI, PAD680) / sqrt(regr_sxx(BMXBMI, PAD680) * regr_syy(BMXBMI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(BMXBMI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(BMXBMI, INDFMPIR) >= 2 AND regr_sxx(BMXBMI, INDFMPIR) > 0 AND regr_syy(BMXBMI, INDFMPIR) > 0 THEN regr_sxy(BMXBMI, INDFMPIR) / sqrt(regr_sxx(BMXBMI, INDFMPIR) * regr_syy(BMXBMI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(BMXWT, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, RIDAGEYR) >= 2 AND regr_sxx(BMXWT, RIDAGEYR) > 0 AND regr_syy(BMXWT, RIDAGEYR) > 0 THEN regr_sxy(BMXWT, RIDAGEYR) / sqrt(regr_sxx(BMXWT, RIDAGEYR) * regr_syy(BMXWT, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(BMXWT, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, BMXBMI) >= 2 AND regr_sxx(BMXWT, BMXBMI) > 0 AND regr_syy(BMXWT, BMXBMI) > 0 THEN regr_sxy(BMXWT, BMXBMI) / sqrt(regr_sxx(BMXWT, BMXBMI) * regr_syy(BMXWT, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(BMXWT, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, BMXWT) >= 2 AND regr_sxx(BMXWT, BMXWT) > 0 AND regr_syy(BMXWT, BMXWT) > 0 THEN regr_sxy(BMXWT, BMXWT) / sqrt(regr_sxx(BMXWT, BMXWT) * regr_syy(BMXWT, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(BMXWT, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, BMXHT) >= 2 AND regr_sxx(BMXWT, BMXHT) > 0 AND regr_syy(BMXWT, BMXHT) > 0 THEN regr_sxy(BMXWT, BMXHT) / sqrt(regr_sxx(BMXWT, BMXHT) * regr_syy(BMXWT, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(BMXWT, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, BMXWAIST) >= 2 AND regr_sxx(BMXWT, BMXWAIST) > 0 AND regr_syy(BMXWT, BMXWAIST) > 0 THEN regr_sxy(BMXWT, BMXWAIST) / sqrt(regr_sxx(BMXWT, BMXWAIST) * regr_syy(BMXWT, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(BMXWT, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSGL) >= 2 AND regr_sxx(BMXWT, LBXSGL) > 0 AND regr_syy(BMXWT, LBXSGL) > 0 THEN regr_sxy(BMXWT, LBXSGL) / sqrt(regr_sxx(BMXWT, LBXSGL) * regr_syy(BMXWT, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(BMXWT, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXGH) >= 2 AND regr_sxx(BMXWT, LBXGH) > 0 AND regr_syy(BMXWT, LBXGH) > 0 THEN regr_sxy(BMXWT, LBXGH) / sqrt(regr_sxx(BMXWT, LBXGH) * regr_syy(BMXWT, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(BMXWT, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXTC) >= 2 AND regr_sxx(BMXWT, LBXTC) > 0 AND regr_syy(BMXWT, LBXTC) > 0 THEN regr_sxy(BMXWT, LBXTC) / sqrt(regr_sxx(BMXWT, LBXTC) * regr_syy(BMXWT, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(BMXWT, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSTR) >= 2 AND regr_sxx(BMXWT, LBXSTR) > 0 AND regr_syy(BMXWT, LBXSTR) > 0 THEN regr_sxy(BMXWT, LBXSTR) / sqrt(regr_sxx(BMXWT, LBXSTR) * regr_syy(BMXWT, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(BMXWT, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSCR) >= 2 AND regr_sxx(BMXWT, LBXSCR) > 0 AND regr_syy(BMXWT, LBXSCR) > 0 THEN regr_sxy(BMXWT, LBXSCR) / sqrt(regr_sxx(BMXWT, LBXSCR) * regr_syy(BMXWT, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(BMXWT, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSUA) >= 2 AND regr_sxx(BMXWT, LBXSUA) > 0 AND regr_syy(BMXWT, LBXSUA) > 0 THEN regr_sxy(BMXWT, LBXSUA) / sqrt(regr_sxx(BMXWT, LBXSUA) * regr_syy(BMXWT, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(BMXWT, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSCA) >= 2 AND regr_sxx(BMXWT, LBXSCA) > 0 AND regr_syy(BMXWT, LBXSCA) > 0 THEN regr_sxy(BMXWT, LBXSCA) / sqrt(regr_sxx(BMXWT, LBXSCA) * regr_syy(BMXWT, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(BMXWT, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSATSI) >= 2 AND regr_sxx(BMXWT, LBXSATSI) > 0 AND regr_syy(BMXWT, LBXSATSI) > 0 THEN regr_sxy(BMXWT, LBXSATSI) / sqrt(regr_sxx(BMXWT, LBXSATSI) * regr_syy(BMXWT, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(BMXWT, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXSGTSI) >= 2 AND regr_sxx(BMXWT, LBXSGTSI) > 0 AND regr_syy(BMXWT, LBXSGTSI) > 0 THEN regr_sxy(BMXWT, LBXSGTSI) / sqrt(regr_sxx(BMXWT, LBXSGTSI) * regr_syy(BMXWT, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(BMXWT, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXWBCSI) >= 2 AND regr_sxx(BMXWT, LBXWBCSI) > 0 AND regr_syy(BMXWT, LBXWBCSI) > 0 THEN regr_sxy(BMXWT, LBXWBCSI) / sqrt(regr_sxx(BMXWT, LBXWBCSI) * regr_syy(BMXWT, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(BMXWT, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXRBCSI) >= 2 AND regr_sxx(BMXWT, LBXRBCSI) > 0 AND regr_syy(BMXWT, LBXRBCSI) > 0 THEN regr_sxy(BMXWT, LBXRBCSI) / sqrt(regr_sxx(BMXWT, LBXRBCSI) * regr_syy(BMXWT, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(BMXWT, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXHGB) >= 2 AND regr_sxx(BMXWT, LBXHGB) > 0 AND regr_syy(BMXWT, LBXHGB) > 0 THEN regr_sxy(BMXWT, LBXHGB) / sqrt(regr_sxx(BMXWT, LBXHGB) * regr_syy(BMXWT, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(BMXWT, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXHCT) >= 2 AND regr_sxx(BMXWT, LBXHCT) > 0 AND regr_syy(BMXWT, LBXHCT) > 0 THEN regr_sxy(BMXWT, LBXHCT) / sqrt(regr_sxx(BMXWT, LBXHCT) * regr_syy(BMXWT, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(BMXWT, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXPLTSI) >= 2 AND regr_sxx(BMXWT, LBXPLTSI) > 0 AND regr_syy(BMXWT, LBXPLTSI) > 0 THEN regr_sxy(BMXWT, LBXPLTSI) / sqrt(regr_sxx(BMXWT, LBXPLTSI) * regr_syy(BMXWT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(BMXWT, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, LBXMCVSI) >= 2 AND regr_sxx(BMXWT, LBXMCVSI) > 0 AND regr_syy(BMXWT, LBXMCVSI) > 0 THEN regr_sxy(BMXWT, LBXMCVSI) / sqrt(regr_sxx(BMXWT, LBXMCVSI) * regr_syy(BMXWT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'PAD680' AS col_b, CAST(regr_count(BMXWT, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, PAD680) >= 2 AND regr_sxx(BMXWT, PAD680) > 0 AND regr_syy(BMXWT, PAD680) > 0 THEN regr_sxy(BMXWT, PAD680) / sqrt(regr_sxx(BMXWT, PAD680) * regr_syy(BMXWT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(BMXWT, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWT, INDFMPIR) >= 2 AND regr_sxx(BMXWT, INDFMPIR) > 0 AND regr_syy(BMXWT, INDFMPIR) > 0 THEN regr_sxy(BMXWT, INDFMPIR) / sqrt(regr_sxx(BMXWT, INDFMPIR) * regr_syy(BMXWT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(BMXHT, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, RIDAGEYR) >= 2 AND regr_sxx(BMXHT, RIDAGEYR) > 0 AND regr_syy(BMXHT, RIDAGEYR) > 0 THEN regr_sxy(BMXHT, RIDAGEYR) / sqrt(regr_sxx(BMXHT, RIDAGEYR) * regr_syy(BMXHT, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(BMXHT, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, BMXBMI) >= 2 AND regr_sxx(BMXHT, BMXBMI) > 0 AND regr_syy(BMXHT, BMXBMI) > 0 THEN regr_sxy(BMXHT, BMXBMI) / sqrt(regr_sxx(BMXHT, BMXBMI) * regr_syy(BMXHT, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(BMXHT, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, BMXWT) >= 2 AND regr_sxx(BMXHT, BMXWT) > 0 AND regr_syy(BMXHT, BMXWT) > 0 THEN regr_sxy(BMXHT, BMXWT) / sqrt(regr_sxx(BMXHT, BMXWT) * regr_syy(BMXHT, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(BMXHT, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, BMXHT) >= 2 AND regr_sxx(BMXHT, BMXHT) > 0 AND regr_syy(BMXHT, BMXHT) > 0 THEN regr_sxy(BMXHT, BMXHT) / sqrt(regr_sxx(BMXHT, BMXHT) * regr_syy(BMXHT, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(BMXHT, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, BMXWAIST) >= 2 AND regr_sxx(BMXHT, BMXWAIST) > 0 AND regr_syy(BMXHT, BMXWAIST) > 0 THEN regr_sxy(BMXHT, BMXWAIST) / sqrt(regr_sxx(BMXHT, BMXWAIST) * regr_syy(BMXHT, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(BMXHT, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSGL) >= 2 AND regr_sxx(BMXHT, LBXSGL) > 0 AND regr_syy(BMXHT, LBXSGL) > 0 THEN regr_sxy(BMXHT, LBXSGL) / sqrt(regr_sxx(BMXHT, LBXSGL) * regr_syy(BMXHT, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(BMXHT, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXGH) >= 2 AND regr_sxx(BMXHT, LBXGH) > 0 AND regr_syy(BMXHT, LBXGH) > 0 THEN regr_sxy(BMXHT, LBXGH) / sqrt(regr_sxx(BMXHT, LBXGH) * regr_syy(BMXHT, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(BMXHT, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXTC) >= 2 AND regr_sxx(BMXHT, LBXTC) > 0 AND regr_syy(BMXHT, LBXTC) > 0 THEN regr_sxy(BMXHT, LBXTC) / sqrt(regr_sxx(BMXHT, LBXTC) * regr_syy(BMXHT, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(BMXHT, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSTR) >= 2 AND regr_sxx(BMXHT, LBXSTR) > 0 AND regr_syy(BMXHT, LBXSTR) > 0 THEN regr_sxy(BMXHT, LBXSTR) / sqrt(regr_sxx(BMXHT, LBXSTR) * regr_syy(BMXHT, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(BMXHT, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSCR) >= 2 AND regr_sxx(BMXHT, LBXSCR) > 0 AND regr_syy(BMXHT, LBXSCR) > 0 THEN regr_sxy(BMXHT, LBXSCR) / sqrt(regr_sxx(BMXHT, LBXSCR) * regr_syy(BMXHT, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(BMXHT, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSUA) >= 2 AND regr_sxx(BMXHT, LBXSUA) > 0 AND regr_syy(BMXHT, LBXSUA) > 0 THEN regr_sxy(BMXHT, LBXSUA) / sqrt(regr_sxx(BMXHT, LBXSUA) * regr_syy(BMXHT, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(BMXHT, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSCA) >= 2 AND regr_sxx(BMXHT, LBXSCA) > 0 AND regr_syy(BMXHT, LBXSCA) > 0 THEN regr_sxy(BMXHT, LBXSCA) / sqrt(regr_sxx(BMXHT, LBXSCA) * regr_syy(BMXHT, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(BMXHT, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSATSI) >= 2 AND regr_sxx(BMXHT, LBXSATSI) > 0 AND regr_syy(BMXHT, LBXSATSI) > 0 THEN regr_sxy(BMXHT, LBXSATSI) / sqrt(regr_sxx(BMXHT, LBXSATSI) * regr_syy(BMXHT, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(BMXHT, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXSGTSI) >= 2 AND regr_sxx(BMXHT, LBXSGTSI) > 0 AND regr_syy(BMXHT, LBXSGTSI) > 0 THEN regr_sxy(BMXHT, LBXSGTSI) / sqrt(regr_sxx(BMXHT, LBXSGTSI) * regr_syy(BMXHT, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(BMXHT, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXWBCSI) >= 2 AND regr_sxx(BMXHT, LBXWBCSI) > 0 AND regr_syy(BMXHT, LBXWBCSI) > 0 THEN regr_sxy(BMXHT, LBXWBCSI) / sqrt(regr_sxx(BMXHT, LBXWBCSI) * regr_syy(BMXHT, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(BMXHT, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXRBCSI) >= 2 AND regr_sxx(BMXHT, LBXRBCSI) > 0 AND regr_syy(BMXHT, LBXRBCSI) > 0 THEN regr_sxy(BMXHT, LBXRBCSI) / sqrt(regr_sxx(BMXHT, LBXRBCSI) * regr_syy(BMXHT, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(BMXHT, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXHGB) >= 2 AND regr_sxx(BMXHT, LBXHGB) > 0 AND regr_syy(BMXHT, LBXHGB) > 0 THEN regr_sxy(BMXHT, LBXHGB) / sqrt(regr_sxx(BMXHT, LBXHGB) * regr_syy(BMXHT, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(BMXHT, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXHCT) >= 2 AND regr_sxx(BMXHT, LBXHCT) > 0 AND regr_syy(BMXHT, LBXHCT) > 0 THEN regr_sxy(BMXHT, LBXHCT) / sqrt(regr_sxx(BMXHT, LBXHCT) * regr_syy(BMXHT, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(BMXHT, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXPLTSI) >= 2 AND regr_sxx(BMXHT, LBXPLTSI) > 0 AND regr_syy(BMXHT, LBXPLTSI) > 0 THEN regr_sxy(BMXHT, LBXPLTSI) / sqrt(regr_sxx(BMXHT, LBXPLTSI) * regr_syy(BMXHT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(BMXHT, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, LBXMCVSI) >= 2 AND regr_sxx(BMXHT, LBXMCVSI) > 0 AND regr_syy(BMXHT, LBXMCVSI) > 0 THEN regr_sxy(BMXHT, LBXMCVSI) / sqrt(regr_sxx(BMXHT, LBXMCVSI) * regr_syy(BMXHT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'PAD680' AS col_b, CAST(regr_count(BMXHT, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, PAD680) >= 2 AND regr_sxx(BMXHT, PAD680) > 0 AND regr_syy(BMXHT, PAD680) > 0 THEN regr_sxy(BMXHT, PAD680) / sqrt(regr_sxx(BMXHT, PAD680) * regr_syy(BMXHT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(BMXHT, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(BMXHT, INDFMPIR) >= 2 AND regr_sxx(BMXHT, INDFMPIR) > 0 AND regr_syy(BMXHT, INDFMPIR) > 0 THEN regr_sxy(BMXHT, INDFMPIR) / sqrt(regr_sxx(BMXHT, INDFMPIR) * regr_syy(BMXHT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(BMXWAIST, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, RIDAGEYR) >= 2 AND regr_sxx(BMXWAIST, RIDAGEYR) > 0 AND regr_syy(BMXWAIST, RIDAGEYR) > 0 THEN regr_sxy(BMXWAIST, RIDAGEYR) / sqrt(regr_sxx(BMXWAIST, RIDAGEYR) * regr_syy(BMXWAIST, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(BMXWAIST, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, BMXBMI) >= 2 AND regr_sxx(BMXWAIST, BMXBMI) > 0 AND regr_syy(BMXWAIST, BMXBMI) > 0 THEN regr_sxy(BMXWAIST, BMXBMI) / sqrt(regr_sxx(BMXWAIST, BMXBMI) * regr_syy(BMXWAIST, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(BMXWAIST, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, BMXWT) >= 2 AND regr_sxx(BMXWAIST, BMXWT) > 0 AND regr_syy(BMXWAIST, BMXWT) > 0 THEN regr_sxy(BMXWAIST, BMXWT) / sqrt(regr_sxx(BMXWAIST, BMXWT) * regr_syy(BMXWAIST, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(BMXWAIST, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, BMXHT) >= 2 AND regr_sxx(BMXWAIST, BMXHT) > 0 AND regr_syy(BMXWAIST, BMXHT) > 0 THEN regr_sxy(BMXWAIST, BMXHT) / sqrt(regr_sxx(BMXWAIST, BMXHT) * regr_syy(BMXWAIST, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(BMXWAIST, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, BMXWAIST) >= 2 AND regr_sxx(BMXWAIST, BMXWAIST) > 0 AND regr_syy(BMXWAIST, BMXWAIST) > 0 THEN regr_sxy(BMXWAIST, BMXWAIST) / sqrt(regr_sxx(BMXWAIST, BMXWAIST) * regr_syy(BMXWAIST, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(BMXWAIST, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSGL) >= 2 AND regr_sxx(BMXWAIST, LBXSGL) > 0 AND regr_syy(BMXWAIST, LBXSGL) > 0 THEN regr_sxy(BMXWAIST, LBXSGL) / sqrt(regr_sxx(BMXWAIST, LBXSGL) * regr_syy(BMXWAIST, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(BMXWAIST, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXGH) >= 2 AND regr_sxx(BMXWAIST, LBXGH) > 0 AND regr_syy(BMXWAIST, LBXGH) > 0 THEN regr_sxy(BMXWAIST, LBXGH) / sqrt(regr_sxx(BMXWAIST, LBXGH) * regr_syy(BMXWAIST, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(BMXWAIST, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXTC) >= 2 AND regr_sxx(BMXWAIST, LBXTC) > 0 AND regr_syy(BMXWAIST, LBXTC) > 0 THEN regr_sxy(BMXWAIST, LBXTC) / sqrt(regr_sxx(BMXWAIST, LBXTC) * regr_syy(BMXWAIST, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(BMXWAIST, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSTR) >= 2 AND regr_sxx(BMXWAIST, LBXSTR) > 0 AND regr_syy(BMXWAIST, LBXSTR) > 0 THEN regr_sxy(BMXWAIST, LBXSTR) / sqrt(regr_sxx(BMXWAIST, LBXSTR) * regr_syy(BMXWAIST, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(BMXWAIST, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSCR) >= 2 AND regr_sxx(BMXWAIST, LBXSCR) > 0 AND regr_syy(BMXWAIST, LBXSCR) > 0 THEN regr_sxy(BMXWAIST, LBXSCR) / sqrt(regr_sxx(BMXWAIST, LBXSCR) * regr_syy(BMXWAIST, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(BMXWAIST, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSUA) >= 2 AND regr_sxx(BMXWAIST, LBXSUA) > 0 AND regr_syy(BMXWAIST, LBXSUA) > 0 THEN regr_sxy(BMXWAIST, LBXSUA) / sqrt(regr_sxx(BMXWAIST, LBXSUA) * regr_syy(BMXWAIST, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(BMXWAIST, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSCA) >= 2 AND regr_sxx(BMXWAIST, LBXSCA) > 0 AND regr_syy(BMXWAIST, LBXSCA) > 0 THEN regr_sxy(BMXWAIST, LBXSCA) / sqrt(regr_sxx(BMXWAIST, LBXSCA) * regr_syy(BMXWAIST, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(BMXWAIST, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSATSI) >= 2 AND regr_sxx(BMXWAIST, LBXSATSI) > 0 AND regr_syy(BMXWAIST, LBXSATSI) > 0 THEN regr_sxy(BMXWAIST, LBXSATSI) / sqrt(regr_sxx(BMXWAIST, LBXSATSI) * regr_syy(BMXWAIST, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(BMXWAIST, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXSGTSI) >= 2 AND regr_sxx(BMXWAIST, LBXSGTSI) > 0 AND regr_syy(BMXWAIST, LBXSGTSI) > 0 THEN regr_sxy(BMXWAIST, LBXSGTSI) / sqrt(regr_sxx(BMXWAIST, LBXSGTSI) * regr_syy(BMXWAIST, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(BMXWAIST, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXWBCSI) >= 2 AND regr_sxx(BMXWAIST, LBXWBCSI) > 0 AND regr_syy(BMXWAIST, LBXWBCSI) > 0 THEN regr_sxy(BMXWAIST, LBXWBCSI) / sqrt(regr_sxx(BMXWAIST, LBXWBCSI) * regr_syy(BMXWAIST, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(BMXWAIST, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXRBCSI) >= 2 AND regr_sxx(BMXWAIST, LBXRBCSI) > 0 AND regr_syy(BMXWAIST, LBXRBCSI) > 0 THEN regr_sxy(BMXWAIST, LBXRBCSI) / sqrt(regr_sxx(BMXWAIST, LBXRBCSI) * regr_syy(BMXWAIST, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(BMXWAIST, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXHGB) >= 2 AND regr_sxx(BMXWAIST, LBXHGB) > 0 AND regr_syy(BMXWAIST, LBXHGB) > 0 THEN regr_sxy(BMXWAIST, LBXHGB) / sqrt(regr_sxx(BMXWAIST, LBXHGB) * regr_syy(BMXWAIST, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(BMXWAIST, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXHCT) >= 2 AND regr_sxx(BMXWAIST, LBXHCT) > 0 AND regr_syy(BMXWAIST, LBXHCT) > 0 THEN regr_sxy(BMXWAIST, LBXHCT) / sqrt(regr_sxx(BMXWAIST, LBXHCT) * regr_syy(BMXWAIST, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(BMXWAIST, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXPLTSI) >= 2 AND regr_sxx(BMXWAIST, LBXPLTSI) > 0 AND regr_syy(BMXWAIST, LBXPLTSI) > 0 THEN regr_sxy(BMXWAIST, LBXPLTSI) / sqrt(regr_sxx(BMXWAIST, LBXPLTSI) * regr_syy(BMXWAIST, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(BMXWAIST, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, LBXMCVSI) >= 2 AND regr_sxx(BMXWAIST, LBXMCVSI) > 0 AND regr_syy(BMXWAIST, LBXMCVSI) > 0 THEN regr_sxy(BMXWAIST, LBXMCVSI) / sqrt(regr_sxx(BMXWAIST, LBXMCVSI) * regr_syy(BMXWAIST, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'PAD680' AS col_b, CAST(regr_count(BMXWAIST, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, PAD680) >= 2 AND regr_sxx(BMXWAIST, PAD680) > 0 AND regr_syy(BMXWAIST, PAD680) > 0 THEN regr_sxy(BMXWAIST, PAD680) / sqrt(regr_sxx(BMXWAIST, PAD680) * regr_syy(BMXWAIST, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(BMXWAIST, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(BMXWAIST, INDFMPIR) >= 2 AND regr_sxx(BMXWAIST, INDFMPIR) > 0 AND regr_syy(BMXWAIST, INDFMPIR) > 0 THEN regr_sxy(BMXWAIST, INDFMPIR) / sqrt(regr_sxx(BMXWAIST, INDFMPIR) * regr_syy(BMXWAIST, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSGL, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, RIDAGEYR) >= 2 AND regr_sxx(LBXSGL, RIDAGEYR) > 0 AND regr_syy(LBXSGL, RIDAGEYR) > 0 THEN regr_sxy(LBXSGL, RIDAGEYR) / sqrt(regr_sxx(LBXSGL, RIDAGEYR) * regr_syy(LBXSGL, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSGL, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, BMXBMI) >= 2 AND regr_sxx(LBXSGL, BMXBMI) > 0 AND regr_syy(LBXSGL, BMXBMI) > 0 THEN regr_sxy(LBXSGL, BMXBMI) / sqrt(regr_sxx(LBXSGL, BMXBMI) * regr_syy(LBXSGL, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSGL, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, BMXWT) >= 2 AND regr_sxx(LBXSGL, BMXWT) > 0 AND regr_syy(LBXSGL, BMXWT) > 0 THEN regr_sxy(LBXSGL, BMXWT) / sqrt(regr_sxx(LBXSGL, BMXWT) * regr_syy(LBXSGL, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSGL, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, BMXHT) >= 2 AND regr_sxx(LBXSGL, BMXHT) > 0 AND regr_syy(LBXSGL, BMXHT) > 0 THEN regr_sxy(LBXSGL, BMXHT) / sqrt(regr_sxx(LBXSGL, BMXHT) * regr_syy(LBXSGL, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSGL, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, BMXWAIST) >= 2 AND regr_sxx(LBXSGL, BMXWAIST) > 0 AND regr_syy(LBXSGL, BMXWAIST) > 0 THEN regr_sxy(LBXSGL, BMXWAIST) / sqrt(regr_sxx(LBXSGL, BMXWAIST) * regr_syy(LBXSGL, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSGL, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSGL) >= 2 AND regr_sxx(LBXSGL, LBXSGL) > 0 AND regr_syy(LBXSGL, LBXSGL) > 0 THEN regr_sxy(LBXSGL, LBXSGL) / sqrt(regr_sxx(LBXSGL, LBXSGL) * regr_syy(LBXSGL, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSGL, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXGH) >= 2 AND regr_sxx(LBXSGL, LBXGH) > 0 AND regr_syy(LBXSGL, LBXGH) > 0 THEN regr_sxy(LBXSGL, LBXGH) / sqrt(regr_sxx(LBXSGL, LBXGH) * regr_syy(LBXSGL, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSGL, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXTC) >= 2 AND regr_sxx(LBXSGL, LBXTC) > 0 AND regr_syy(LBXSGL, LBXTC) > 0 THEN regr_sxy(LBXSGL, LBXTC) / sqrt(regr_sxx(LBXSGL, LBXTC) * regr_syy(LBXSGL, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSGL, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSTR) >= 2 AND regr_sxx(LBXSGL, LBXSTR) > 0 AND regr_syy(LBXSGL, LBXSTR) > 0 THEN regr_sxy(LBXSGL, LBXSTR) / sqrt(regr_sxx(LBXSGL, LBXSTR) * regr_syy(LBXSGL, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSGL, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSCR) >= 2 AND regr_sxx(LBXSGL, LBXSCR) > 0 AND regr_syy(LBXSGL, LBXSCR) > 0 THEN regr_sxy(LBXSGL, LBXSCR) / sqrt(regr_sxx(LBXSGL, LBXSCR) * regr_syy(LBXSGL, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSGL, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSUA) >= 2 AND regr_sxx(LBXSGL, LBXSUA) > 0 AND regr_syy(LBXSGL, LBXSUA) > 0 THEN regr_sxy(LBXSGL, LBXSUA) / sqrt(regr_sxx(LBXSGL, LBXSUA) * regr_syy(LBXSGL, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSGL, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSCA) >= 2 AND regr_sxx(LBXSGL, LBXSCA) > 0 AND regr_syy(LBXSGL, LBXSCA) > 0 THEN regr_sxy(LBXSGL, LBXSCA) / sqrt(regr_sxx(LBXSGL, LBXSCA) * regr_syy(LBXSGL, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSGL, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSATSI) >= 2 AND regr_sxx(LBXSGL, LBXSATSI) > 0 AND regr_syy(LBXSGL, LBXSATSI) > 0 THEN regr_sxy(LBXSGL, LBXSATSI) / sqrt(regr_sxx(LBXSGL, LBXSATSI) * regr_syy(LBXSGL, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSGL, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXSGTSI) >= 2 AND regr_sxx(LBXSGL, LBXSGTSI) > 0 AND regr_syy(LBXSGL, LBXSGTSI) > 0 THEN regr_sxy(LBXSGL, LBXSGTSI) / sqrt(regr_sxx(LBXSGL, LBXSGTSI) * regr_syy(LBXSGL, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSGL, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXWBCSI) >= 2 AND regr_sxx(LBXSGL, LBXWBCSI) > 0 AND regr_syy(LBXSGL, LBXWBCSI) > 0 THEN regr_sxy(LBXSGL, LBXWBCSI) / sqrt(regr_sxx(LBXSGL, LBXWBCSI) * regr_syy(LBXSGL, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSGL, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXRBCSI) >= 2 AND regr_sxx(LBXSGL, LBXRBCSI) > 0 AND regr_syy(LBXSGL, LBXRBCSI) > 0 THEN regr_sxy(LBXSGL, LBXRBCSI) / sqrt(regr_sxx(LBXSGL, LBXRBCSI) * regr_syy(LBXSGL, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSGL, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXHGB) >= 2 AND regr_sxx(LBXSGL, LBXHGB) > 0 AND regr_syy(LBXSGL, LBXHGB) > 0 THEN regr_sxy(LBXSGL, LBXHGB) / sqrt(regr_sxx(LBXSGL, LBXHGB) * regr_syy(LBXSGL, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSGL, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXHCT) >= 2 AND regr_sxx(LBXSGL, LBXHCT) > 0 AND regr_syy(LBXSGL, LBXHCT) > 0 THEN regr_sxy(LBXSGL, LBXHCT) / sqrt(regr_sxx(LBXSGL, LBXHCT) * regr_syy(LBXSGL, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSGL, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXPLTSI) >= 2 AND regr_sxx(LBXSGL, LBXPLTSI) > 0 AND regr_syy(LBXSGL, LBXPLTSI) > 0 THEN regr_sxy(LBXSGL, LBXPLTSI) / sqrt(regr_sxx(LBXSGL, LBXPLTSI) * regr_syy(LBXSGL, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSGL, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, LBXMCVSI) >= 2 AND regr_sxx(LBXSGL, LBXMCVSI) > 0 AND regr_syy(LBXSGL, LBXMCVSI) > 0 THEN regr_sxy(LBXSGL, LBXMCVSI) / sqrt(regr_sxx(LBXSGL, LBXMCVSI) * regr_syy(LBXSGL, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSGL, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, PAD680) >= 2 AND regr_sxx(LBXSGL, PAD680) > 0 AND regr_syy(LBXSGL, PAD680) > 0 THEN regr_sxy(LBXSGL, PAD680) / sqrt(regr_sxx(LBXSGL, PAD680) * regr_syy(LBXSGL, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSGL, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGL, INDFMPIR) >= 2 AND regr_sxx(LBXSGL, INDFMPIR) > 0 AND regr_syy(LBXSGL, INDFMPIR) > 0 THEN regr_sxy(LBXSGL, INDFMPIR) / sqrt(regr_sxx(LBXSGL, INDFMPIR) * regr_syy(LBXSGL, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXGH, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, RIDAGEYR) >= 2 AND regr_sxx(LBXGH, RIDAGEYR) > 0 AND regr_syy(LBXGH, RIDAGEYR) > 0 THEN regr_sxy(LBXGH, RIDAGEYR) / sqrt(regr_sxx(LBXGH, RIDAGEYR) * regr_syy(LBXGH, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXGH, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, BMXBMI) >= 2 AND regr_sxx(LBXGH, BMXBMI) > 0 AND regr_syy(LBXGH, BMXBMI) > 0 THEN regr_sxy(LBXGH, BMXBMI) / sqrt(regr_sxx(LBXGH, BMXBMI) * regr_syy(LBXGH, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXGH, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, BMXWT) >= 2 AND regr_sxx(LBXGH, BMXWT) > 0 AND regr_syy(LBXGH, BMXWT) > 0 THEN regr_sxy(LBXGH, BMXWT) / sqrt(regr_sxx(LBXGH, BMXWT) * regr_syy(LBXGH, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXGH, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, BMXHT) >= 2 AND regr_sxx(LBXGH, BMXHT) > 0 AND regr_syy(LBXGH, BMXHT) > 0 THEN regr_sxy(LBXGH, BMXHT) / sqrt(regr_sxx(LBXGH, BMXHT) * regr_syy(LBXGH, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXGH, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, BMXWAIST) >= 2 AND regr_sxx(LBXGH, BMXWAIST) > 0 AND regr_syy(LBXGH, BMXWAIST) > 0 THEN regr_sxy(LBXGH, BMXWAIST) / sqrt(regr_sxx(LBXGH, BMXWAIST) * regr_syy(LBXGH, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXGH, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSGL) >= 2 AND regr_sxx(LBXGH, LBXSGL) > 0 AND regr_syy(LBXGH, LBXSGL) > 0 THEN regr_sxy(LBXGH, LBXSGL) / sqrt(regr_sxx(LBXGH, LBXSGL) * regr_syy(LBXGH, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXGH, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXGH) >= 2 AND regr_sxx(LBXGH, LBXGH) > 0 AND regr_syy(LBXGH, LBXGH) > 0 THEN regr_sxy(LBXGH, LBXGH) / sqrt(regr_sxx(LBXGH, LBXGH) * regr_syy(LBXGH, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXGH, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXTC) >= 2 AND regr_sxx(LBXGH, LBXTC) > 0 AND regr_syy(LBXGH, LBXTC) > 0 THEN regr_sxy(LBXGH, LBXTC) / sqrt(regr_sxx(LBXGH, LBXTC) * regr_syy(LBXGH, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXGH, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSTR) >= 2 AND regr_sxx(LBXGH, LBXSTR) > 0 AND regr_syy(LBXGH, LBXSTR) > 0 THEN regr_sxy(LBXGH, LBXSTR) / sqrt(regr_sxx(LBXGH, LBXSTR) * regr_syy(LBXGH, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXGH, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSCR) >= 2 AND regr_sxx(LBXGH, LBXSCR) > 0 AND regr_syy(LBXGH, LBXSCR) > 0 THEN regr_sxy(LBXGH, LBXSCR) / sqrt(regr_sxx(LBXGH, LBXSCR) * regr_syy(LBXGH, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXGH, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSUA) >= 2 AND regr_sxx(LBXGH, LBXSUA) > 0 AND regr_syy(LBXGH, LBXSUA) > 0 THEN regr_sxy(LBXGH, LBXSUA) / sqrt(regr_sxx(LBXGH, LBXSUA) * regr_syy(LBXGH, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXGH, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSCA) >= 2 AND regr_sxx(LBXGH, LBXSCA) > 0 AND regr_syy(LBXGH, LBXSCA) > 0 THEN regr_sxy(LBXGH, LBXSCA) / sqrt(regr_sxx(LBXGH, LBXSCA) * regr_syy(LBXGH, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXGH, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSATSI) >= 2 AND regr_sxx(LBXGH, LBXSATSI) > 0 AND regr_syy(LBXGH, LBXSATSI) > 0 THEN regr_sxy(LBXGH, LBXSATSI) / sqrt(regr_sxx(LBXGH, LBXSATSI) * regr_syy(LBXGH, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXGH, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXSGTSI) >= 2 AND regr_sxx(LBXGH, LBXSGTSI) > 0 AND regr_syy(LBXGH, LBXSGTSI) > 0 THEN regr_sxy(LBXGH, LBXSGTSI) / sqrt(regr_sxx(LBXGH, LBXSGTSI) * regr_syy(LBXGH, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXGH, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXWBCSI) >= 2 AND regr_sxx(LBXGH, LBXWBCSI) > 0 AND regr_syy(LBXGH, LBXWBCSI) > 0 THEN regr_sxy(LBXGH, LBXWBCSI) / sqrt(regr_sxx(LBXGH, LBXWBCSI) * regr_syy(LBXGH, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXGH, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXRBCSI) >= 2 AND regr_sxx(LBXGH, LBXRBCSI) > 0 AND regr_syy(LBXGH, LBXRBCSI) > 0 THEN regr_sxy(LBXGH, LBXRBCSI) / sqrt(regr_sxx(LBXGH, LBXRBCSI) * regr_syy(LBXGH, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXGH, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXHGB) >= 2 AND regr_sxx(LBXGH, LBXHGB) > 0 AND regr_syy(LBXGH, LBXHGB) > 0 THEN regr_sxy(LBXGH, LBXHGB) / sqrt(regr_sxx(LBXGH, LBXHGB) * regr_syy(LBXGH, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXGH, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXHCT) >= 2 AND regr_sxx(LBXGH, LBXHCT) > 0 AND regr_syy(LBXGH, LBXHCT) > 0 THEN regr_sxy(LBXGH, LBXHCT) / sqrt(regr_sxx(LBXGH, LBXHCT) * regr_syy(LBXGH, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXGH, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXPLTSI) >= 2 AND regr_sxx(LBXGH, LBXPLTSI) > 0 AND regr_syy(LBXGH, LBXPLTSI) > 0 THEN regr_sxy(LBXGH, LBXPLTSI) / sqrt(regr_sxx(LBXGH, LBXPLTSI) * regr_syy(LBXGH, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXGH, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, LBXMCVSI) >= 2 AND regr_sxx(LBXGH, LBXMCVSI) > 0 AND regr_syy(LBXGH, LBXMCVSI) > 0 THEN regr_sxy(LBXGH, LBXMCVSI) / sqrt(regr_sxx(LBXGH, LBXMCVSI) * regr_syy(LBXGH, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXGH, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, PAD680) >= 2 AND regr_sxx(LBXGH, PAD680) > 0 AND regr_syy(LBXGH, PAD680) > 0 THEN regr_sxy(LBXGH, PAD680) / sqrt(regr_sxx(LBXGH, PAD680) * regr_syy(LBXGH, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXGH, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXGH, INDFMPIR) >= 2 AND regr_sxx(LBXGH, INDFMPIR) > 0 AND regr_syy(LBXGH, INDFMPIR) > 0 THEN regr_sxy(LBXGH, INDFMPIR) / sqrt(regr_sxx(LBXGH, INDFMPIR) * regr_syy(LBXGH, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXTC, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, RIDAGEYR) >= 2 AND regr_sxx(LBXTC, RIDAGEYR) > 0 AND regr_syy(LBXTC, RIDAGEYR) > 0 THEN regr_sxy(LBXTC, RIDAGEYR) / sqrt(regr_sxx(LBXTC, RIDAGEYR) * regr_syy(LBXTC, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXTC, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, BMXBMI) >= 2 AND regr_sxx(LBXTC, BMXBMI) > 0 AND regr_syy(LBXTC, BMXBMI) > 0 THEN regr_sxy(LBXTC, BMXBMI) / sqrt(regr_sxx(LBXTC, BMXBMI) * regr_syy(LBXTC, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXTC, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, BMXWT) >= 2 AND regr_sxx(LBXTC, BMXWT) > 0 AND regr_syy(LBXTC, BMXWT) > 0 THEN regr_sxy(LBXTC, BMXWT) / sqrt(regr_sxx(LBXTC, BMXWT) * regr_syy(LBXTC, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXTC, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, BMXHT) >= 2 AND regr_sxx(LBXTC, BMXHT) > 0 AND regr_syy(LBXTC, BMXHT) > 0 THEN regr_sxy(LBXTC, BMXHT) / sqrt(regr_sxx(LBXTC, BMXHT) * regr_syy(LBXTC, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXTC, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, BMXWAIST) >= 2 AND regr_sxx(LBXTC, BMXWAIST) > 0 AND regr_syy(LBXTC, BMXWAIST) > 0 THEN regr_sxy(LBXTC, BMXWAIST) / sqrt(regr_sxx(LBXTC, BMXWAIST) * regr_syy(LBXTC, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXTC, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSGL) >= 2 AND regr_sxx(LBXTC, LBXSGL) > 0 AND regr_syy(LBXTC, LBXSGL) > 0 THEN regr_sxy(LBXTC, LBXSGL) / sqrt(regr_sxx(LBXTC, LBXSGL) * regr_syy(LBXTC, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXTC, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXGH) >= 2 AND regr_sxx(LBXTC, LBXGH) > 0 AND regr_syy(LBXTC, LBXGH) > 0 THEN regr_sxy(LBXTC, LBXGH) / sqrt(regr_sxx(LBXTC, LBXGH) * regr_syy(LBXTC, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXTC, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXTC) >= 2 AND regr_sxx(LBXTC, LBXTC) > 0 AND regr_syy(LBXTC, LBXTC) > 0 THEN regr_sxy(LBXTC, LBXTC) / sqrt(regr_sxx(LBXTC, LBXTC) * regr_syy(LBXTC, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXTC, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSTR) >= 2 AND regr_sxx(LBXTC, LBXSTR) > 0 AND regr_syy(LBXTC, LBXSTR) > 0 THEN regr_sxy(LBXTC, LBXSTR) / sqrt(regr_sxx(LBXTC, LBXSTR) * regr_syy(LBXTC, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXTC, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSCR) >= 2 AND regr_sxx(LBXTC, LBXSCR) > 0 AND regr_syy(LBXTC, LBXSCR) > 0 THEN regr_sxy(LBXTC, LBXSCR) / sqrt(regr_sxx(LBXTC, LBXSCR) * regr_syy(LBXTC, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXTC, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSUA) >= 2 AND regr_sxx(LBXTC, LBXSUA) > 0 AND regr_syy(LBXTC, LBXSUA) > 0 THEN regr_sxy(LBXTC, LBXSUA) / sqrt(regr_sxx(LBXTC, LBXSUA) * regr_syy(LBXTC, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXTC, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSCA) >= 2 AND regr_sxx(LBXTC, LBXSCA) > 0 AND regr_syy(LBXTC, LBXSCA) > 0 THEN regr_sxy(LBXTC, LBXSCA) / sqrt(regr_sxx(LBXTC, LBXSCA) * regr_syy(LBXTC, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXTC, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSATSI) >= 2 AND regr_sxx(LBXTC, LBXSATSI) > 0 AND regr_syy(LBXTC, LBXSATSI) > 0 THEN regr_sxy(LBXTC, LBXSATSI) / sqrt(regr_sxx(LBXTC, LBXSATSI) * regr_syy(LBXTC, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXTC, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXSGTSI) >= 2 AND regr_sxx(LBXTC, LBXSGTSI) > 0 AND regr_syy(LBXTC, LBXSGTSI) > 0 THEN regr_sxy(LBXTC, LBXSGTSI) / sqrt(regr_sxx(LBXTC, LBXSGTSI) * regr_syy(LBXTC, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXTC, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXWBCSI) >= 2 AND regr_sxx(LBXTC, LBXWBCSI) > 0 AND regr_syy(LBXTC, LBXWBCSI) > 0 THEN regr_sxy(LBXTC, LBXWBCSI) / sqrt(regr_sxx(LBXTC, LBXWBCSI) * regr_syy(LBXTC, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXTC, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXRBCSI) >= 2 AND regr_sxx(LBXTC, LBXRBCSI) > 0 AND regr_syy(LBXTC, LBXRBCSI) > 0 THEN regr_sxy(LBXTC, LBXRBCSI) / sqrt(regr_sxx(LBXTC, LBXRBCSI) * regr_syy(LBXTC, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXTC, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXHGB) >= 2 AND regr_sxx(LBXTC, LBXHGB) > 0 AND regr_syy(LBXTC, LBXHGB) > 0 THEN regr_sxy(LBXTC, LBXHGB) / sqrt(regr_sxx(LBXTC, LBXHGB) * regr_syy(LBXTC, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXTC, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXHCT) >= 2 AND regr_sxx(LBXTC, LBXHCT) > 0 AND regr_syy(LBXTC, LBXHCT) > 0 THEN regr_sxy(LBXTC, LBXHCT) / sqrt(regr_sxx(LBXTC, LBXHCT) * regr_syy(LBXTC, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXTC, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXPLTSI) >= 2 AND regr_sxx(LBXTC, LBXPLTSI) > 0 AND regr_syy(LBXTC, LBXPLTSI) > 0 THEN regr_sxy(LBXTC, LBXPLTSI) / sqrt(regr_sxx(LBXTC, LBXPLTSI) * regr_syy(LBXTC, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXTC, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, LBXMCVSI) >= 2 AND regr_sxx(LBXTC, LBXMCVSI) > 0 AND regr_syy(LBXTC, LBXMCVSI) > 0 THEN regr_sxy(LBXTC, LBXMCVSI) / sqrt(regr_sxx(LBXTC, LBXMCVSI) * regr_syy(LBXTC, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXTC, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, PAD680) >= 2 AND regr_sxx(LBXTC, PAD680) > 0 AND regr_syy(LBXTC, PAD680) > 0 THEN regr_sxy(LBXTC, PAD680) / sqrt(regr_sxx(LBXTC, PAD680) * regr_syy(LBXTC, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXTC, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXTC, INDFMPIR) >= 2 AND regr_sxx(LBXTC, INDFMPIR) > 0 AND regr_syy(LBXTC, INDFMPIR) > 0 THEN regr_sxy(LBXTC, INDFMPIR) / sqrt(regr_sxx(LBXTC, INDFMPIR) * regr_syy(LBXTC, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSTR, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, RIDAGEYR) >= 2 AND regr_sxx(LBXSTR, RIDAGEYR) > 0 AND regr_syy(LBXSTR, RIDAGEYR) > 0 THEN regr_sxy(LBXSTR, RIDAGEYR) / sqrt(regr_sxx(LBXSTR, RIDAGEYR) * regr_syy(LBXSTR, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSTR, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, BMXBMI) >= 2 AND regr_sxx(LBXSTR, BMXBMI) > 0 AND regr_syy(LBXSTR, BMXBMI) > 0 THEN regr_sxy(LBXSTR, BMXBMI) / sqrt(regr_sxx(LBXSTR, BMXBMI) * regr_syy(LBXSTR, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSTR, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, BMXWT) >= 2 AND regr_sxx(LBXSTR, BMXWT) > 0 AND regr_syy(LBXSTR, BMXWT) > 0 THEN regr_sxy(LBXSTR, BMXWT) / sqrt(regr_sxx(LBXSTR, BMXWT) * regr_syy(LBXSTR, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSTR, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, BMXHT) >= 2 AND regr_sxx(LBXSTR, BMXHT) > 0 AND regr_syy(LBXSTR, BMXHT) > 0 THEN regr_sxy(LBXSTR, BMXHT) / sqrt(regr_sxx(LBXSTR, BMXHT) * regr_syy(LBXSTR, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSTR, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, BMXWAIST) >= 2 AND regr_sxx(LBXSTR, BMXWAIST) > 0 AND regr_syy(LBXSTR, BMXWAIST) > 0 THEN regr_sxy(LBXSTR, BMXWAIST) / sqrt(regr_sxx(LBXSTR, BMXWAIST) * regr_syy(LBXSTR, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSTR, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSGL) >= 2 AND regr_sxx(LBXSTR, LBXSGL) > 0 AND regr_syy(LBXSTR, LBXSGL) > 0 THEN regr_sxy(LBXSTR, LBXSGL) / sqrt(regr_sxx(LBXSTR, LBXSGL) * regr_syy(LBXSTR, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSTR, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXGH) >= 2 AND regr_sxx(LBXSTR, LBXGH) > 0 AND regr_syy(LBXSTR, LBXGH) > 0 THEN regr_sxy(LBXSTR, LBXGH) / sqrt(regr_sxx(LBXSTR, LBXGH) * regr_syy(LBXSTR, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSTR, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXTC) >= 2 AND regr_sxx(LBXSTR, LBXTC) > 0 AND regr_syy(LBXSTR, LBXTC) > 0 THEN regr_sxy(LBXSTR, LBXTC) / sqrt(regr_sxx(LBXSTR, LBXTC) * regr_syy(LBXSTR, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSTR, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSTR) >= 2 AND regr_sxx(LBXSTR, LBXSTR) > 0 AND regr_syy(LBXSTR, LBXSTR) > 0 THEN regr_sxy(LBXSTR, LBXSTR) / sqrt(regr_sxx(LBXSTR, LBXSTR) * regr_syy(LBXSTR, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSTR, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSCR) >= 2 AND regr_sxx(LBXSTR, LBXSCR) > 0 AND regr_syy(LBXSTR, LBXSCR) > 0 THEN regr_sxy(LBXSTR, LBXSCR) / sqrt(regr_sxx(LBXSTR, LBXSCR) * regr_syy(LBXSTR, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSTR, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSUA) >= 2 AND regr_sxx(LBXSTR, LBXSUA) > 0 AND regr_syy(LBXSTR, LBXSUA) > 0 THEN regr_sxy(LBXSTR, LBXSUA) / sqrt(regr_sxx(LBXSTR, LBXSUA) * regr_syy(LBXSTR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSTR, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSCA) >= 2 AND regr_sxx(LBXSTR, LBXSCA) > 0 AND regr_syy(LBXSTR, LBXSCA) > 0 THEN regr_sxy(LBXSTR, LBXSCA) / sqrt(regr_sxx(LBXSTR, LBXSCA) * regr_syy(LBXSTR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSTR, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSATSI) >= 2 AND regr_sxx(LBXSTR, LBXSATSI) > 0 AND regr_syy(LBXSTR, LBXSATSI) > 0 THEN regr_sxy(LBXSTR, LBXSATSI) / sqrt(regr_sxx(LBXSTR, LBXSATSI) * regr_syy(LBXSTR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSTR, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXSGTSI) >= 2 AND regr_sxx(LBXSTR, LBXSGTSI) > 0 AND regr_syy(LBXSTR, LBXSGTSI) > 0 THEN regr_sxy(LBXSTR, LBXSGTSI) / sqrt(regr_sxx(LBXSTR, LBXSGTSI) * regr_syy(LBXSTR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSTR, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXWBCSI) >= 2 AND regr_sxx(LBXSTR, LBXWBCSI) > 0 AND regr_syy(LBXSTR, LBXWBCSI) > 0 THEN regr_sxy(LBXSTR, LBXWBCSI) / sqrt(regr_sxx(LBXSTR, LBXWBCSI) * regr_syy(LBXSTR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSTR, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXRBCSI) >= 2 AND regr_sxx(LBXSTR, LBXRBCSI) > 0 AND regr_syy(LBXSTR, LBXRBCSI) > 0 THEN regr_sxy(LBXSTR, LBXRBCSI) / sqrt(regr_sxx(LBXSTR, LBXRBCSI) * regr_syy(LBXSTR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSTR, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXHGB) >= 2 AND regr_sxx(LBXSTR, LBXHGB) > 0 AND regr_syy(LBXSTR, LBXHGB) > 0 THEN regr_sxy(LBXSTR, LBXHGB) / sqrt(regr_sxx(LBXSTR, LBXHGB) * regr_syy(LBXSTR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSTR, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXHCT) >= 2 AND regr_sxx(LBXSTR, LBXHCT) > 0 AND regr_syy(LBXSTR, LBXHCT) > 0 THEN regr_sxy(LBXSTR, LBXHCT) / sqrt(regr_sxx(LBXSTR, LBXHCT) * regr_syy(LBXSTR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSTR, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXPLTSI) >= 2 AND regr_sxx(LBXSTR, LBXPLTSI) > 0 AND regr_syy(LBXSTR, LBXPLTSI) > 0 THEN regr_sxy(LBXSTR, LBXPLTSI) / sqrt(regr_sxx(LBXSTR, LBXPLTSI) * regr_syy(LBXSTR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSTR, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, LBXMCVSI) >= 2 AND regr_sxx(LBXSTR, LBXMCVSI) > 0 AND regr_syy(LBXSTR, LBXMCVSI) > 0 THEN regr_sxy(LBXSTR, LBXMCVSI) / sqrt(regr_sxx(LBXSTR, LBXMCVSI) * regr_syy(LBXSTR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSTR, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, PAD680) >= 2 AND regr_sxx(LBXSTR, PAD680) > 0 AND regr_syy(LBXSTR, PAD680) > 0 THEN regr_sxy(LBXSTR, PAD680) / sqrt(regr_sxx(LBXSTR, PAD680) * regr_syy(LBXSTR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSTR, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSTR, INDFMPIR) >= 2 AND regr_sxx(LBXSTR, INDFMPIR) > 0 AND regr_syy(LBXSTR, INDFMPIR) > 0 THEN regr_sxy(LBXSTR, INDFMPIR) / sqrt(regr_sxx(LBXSTR, INDFMPIR) * regr_syy(LBXSTR, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSCR, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, RIDAGEYR) >= 2 AND regr_sxx(LBXSCR, RIDAGEYR) > 0 AND regr_syy(LBXSCR, RIDAGEYR) > 0 THEN regr_sxy(LBXSCR, RIDAGEYR) / sqrt(regr_sxx(LBXSCR, RIDAGEYR) * regr_syy(LBXSCR, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSCR, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, BMXBMI) >= 2 AND regr_sxx(LBXSCR, BMXBMI) > 0 AND regr_syy(LBXSCR, BMXBMI) > 0 THEN regr_sxy(LBXSCR, BMXBMI) / sqrt(regr_sxx(LBXSCR, BMXBMI) * regr_syy(LBXSCR, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSCR, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, BMXWT) >= 2 AND regr_sxx(LBXSCR, BMXWT) > 0 AND regr_syy(LBXSCR, BMXWT) > 0 THEN regr_sxy(LBXSCR, BMXWT) / sqrt(regr_sxx(LBXSCR, BMXWT) * regr_syy(LBXSCR, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSCR, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, BMXHT) >= 2 AND regr_sxx(LBXSCR, BMXHT) > 0 AND regr_syy(LBXSCR, BMXHT) > 0 THEN regr_sxy(LBXSCR, BMXHT) / sqrt(regr_sxx(LBXSCR, BMXHT) * regr_syy(LBXSCR, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSCR, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, BMXWAIST) >= 2 AND regr_sxx(LBXSCR, BMXWAIST) > 0 AND regr_syy(LBXSCR, BMXWAIST) > 0 THEN regr_sxy(LBXSCR, BMXWAIST) / sqrt(regr_sxx(LBXSCR, BMXWAIST) * regr_syy(LBXSCR, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSCR, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSGL) >= 2 AND regr_sxx(LBXSCR, LBXSGL) > 0 AND regr_syy(LBXSCR, LBXSGL) > 0 THEN regr_sxy(LBXSCR, LBXSGL) / sqrt(regr_sxx(LBXSCR, LBXSGL) * regr_syy(LBXSCR, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSCR, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXGH) >= 2 AND regr_sxx(LBXSCR, LBXGH) > 0 AND regr_syy(LBXSCR, LBXGH) > 0 THEN regr_sxy(LBXSCR, LBXGH) / sqrt(regr_sxx(LBXSCR, LBXGH) * regr_syy(LBXSCR, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSCR, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXTC) >= 2 AND regr_sxx(LBXSCR, LBXTC) > 0 AND regr_syy(LBXSCR, LBXTC) > 0 THEN regr_sxy(LBXSCR, LBXTC) / sqrt(regr_sxx(LBXSCR, LBXTC) * regr_syy(LBXSCR, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSCR, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSTR) >= 2 AND regr_sxx(LBXSCR, LBXSTR) > 0 AND regr_syy(LBXSCR, LBXSTR) > 0 THEN regr_sxy(LBXSCR, LBXSTR) / sqrt(regr_sxx(LBXSCR, LBXSTR) * regr_syy(LBXSCR, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSCR, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSCR) >= 2 AND regr_sxx(LBXSCR, LBXSCR) > 0 AND regr_syy(LBXSCR, LBXSCR) > 0 THEN regr_sxy(LBXSCR, LBXSCR) / sqrt(regr_sxx(LBXSCR, LBXSCR) * regr_syy(LBXSCR, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSCR, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSUA) >= 2 AND regr_sxx(LBXSCR, LBXSUA) > 0 AND regr_syy(LBXSCR, LBXSUA) > 0 THEN regr_sxy(LBXSCR, LBXSUA) / sqrt(regr_sxx(LBXSCR, LBXSUA) * regr_syy(LBXSCR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSCR, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSCA) >= 2 AND regr_sxx(LBXSCR, LBXSCA) > 0 AND regr_syy(LBXSCR, LBXSCA) > 0 THEN regr_sxy(LBXSCR, LBXSCA) / sqrt(regr_sxx(LBXSCR, LBXSCA) * regr_syy(LBXSCR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSCR, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSATSI) >= 2 AND regr_sxx(LBXSCR, LBXSATSI) > 0 AND regr_syy(LBXSCR, LBXSATSI) > 0 THEN regr_sxy(LBXSCR, LBXSATSI) / sqrt(regr_sxx(LBXSCR, LBXSATSI) * regr_syy(LBXSCR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSCR, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXSGTSI) >= 2 AND regr_sxx(LBXSCR, LBXSGTSI) > 0 AND regr_syy(LBXSCR, LBXSGTSI) > 0 THEN regr_sxy(LBXSCR, LBXSGTSI) / sqrt(regr_sxx(LBXSCR, LBXSGTSI) * regr_syy(LBXSCR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSCR, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXWBCSI) >= 2 AND regr_sxx(LBXSCR, LBXWBCSI) > 0 AND regr_syy(LBXSCR, LBXWBCSI) > 0 THEN regr_sxy(LBXSCR, LBXWBCSI) / sqrt(regr_sxx(LBXSCR, LBXWBCSI) * regr_syy(LBXSCR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSCR, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXRBCSI) >= 2 AND regr_sxx(LBXSCR, LBXRBCSI) > 0 AND regr_syy(LBXSCR, LBXRBCSI) > 0 THEN regr_sxy(LBXSCR, LBXRBCSI) / sqrt(regr_sxx(LBXSCR, LBXRBCSI) * regr_syy(LBXSCR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSCR, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXHGB) >= 2 AND regr_sxx(LBXSCR, LBXHGB) > 0 AND regr_syy(LBXSCR, LBXHGB) > 0 THEN regr_sxy(LBXSCR, LBXHGB) / sqrt(regr_sxx(LBXSCR, LBXHGB) * regr_syy(LBXSCR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSCR, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXHCT) >= 2 AND regr_sxx(LBXSCR, LBXHCT) > 0 AND regr_syy(LBXSCR, LBXHCT) > 0 THEN regr_sxy(LBXSCR, LBXHCT) / sqrt(regr_sxx(LBXSCR, LBXHCT) * regr_syy(LBXSCR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSCR, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXPLTSI) >= 2 AND regr_sxx(LBXSCR, LBXPLTSI) > 0 AND regr_syy(LBXSCR, LBXPLTSI) > 0 THEN regr_sxy(LBXSCR, LBXPLTSI) / sqrt(regr_sxx(LBXSCR, LBXPLTSI) * regr_syy(LBXSCR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSCR, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, LBXMCVSI) >= 2 AND regr_sxx(LBXSCR, LBXMCVSI) > 0 AND regr_syy(LBXSCR, LBXMCVSI) > 0 THEN regr_sxy(LBXSCR, LBXMCVSI) / sqrt(regr_sxx(LBXSCR, LBXMCVSI) * regr_syy(LBXSCR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSCR, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, PAD680) >= 2 AND regr_sxx(LBXSCR, PAD680) > 0 AND regr_syy(LBXSCR, PAD680) > 0 THEN regr_sxy(LBXSCR, PAD680) / sqrt(regr_sxx(LBXSCR, PAD680) * regr_syy(LBXSCR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSCR, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCR, INDFMPIR) >= 2 AND regr_sxx(LBXSCR, INDFMPIR) > 0 AND regr_syy(LBXSCR, INDFMPIR) > 0 THEN regr_sxy(LBXSCR, INDFMPIR) / sqrt(regr_sxx(LBXSCR, INDFMPIR) * regr_syy(LBXSCR, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSUA, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, RIDAGEYR) >= 2 AND regr_sxx(LBXSUA, RIDAGEYR) > 0 AND regr_syy(LBXSUA, RIDAGEYR) > 0 THEN regr_sxy(LBXSUA, RIDAGEYR) / sqrt(regr_sxx(LBXSUA, RIDAGEYR) * regr_syy(LBXSUA, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSUA, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, BMXBMI) >= 2 AND regr_sxx(LBXSUA, BMXBMI) > 0 AND regr_syy(LBXSUA, BMXBMI) > 0 THEN regr_sxy(LBXSUA, BMXBMI) / sqrt(regr_sxx(LBXSUA, BMXBMI) * regr_syy(LBXSUA, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSUA, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, BMXWT) >= 2 AND regr_sxx(LBXSUA, BMXWT) > 0 AND regr_syy(LBXSUA, BMXWT) > 0 THEN regr_sxy(LBXSUA, BMXWT) / sqrt(regr_sxx(LBXSUA, BMXWT) * regr_syy(LBXSUA, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSUA, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, BMXHT) >= 2 AND regr_sxx(LBXSUA, BMXHT) > 0 AND regr_syy(LBXSUA, BMXHT) > 0 THEN regr_sxy(LBXSUA, BMXHT) / sqrt(regr_sxx(LBXSUA, BMXHT) * regr_syy(LBXSUA, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSUA, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, BMXWAIST) >= 2 AND regr_sxx(LBXSUA, BMXWAIST) > 0 AND regr_syy(LBXSUA, BMXWAIST) > 0 THEN regr_sxy(LBXSUA, BMXWAIST) / sqrt(regr_sxx(LBXSUA, BMXWAIST) * regr_syy(LBXSUA, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSUA, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSGL) >= 2 AND regr_sxx(LBXSUA, LBXSGL) > 0 AND regr_syy(LBXSUA, LBXSGL) > 0 THEN regr_sxy(LBXSUA, LBXSGL) / sqrt(regr_sxx(LBXSUA, LBXSGL) * regr_syy(LBXSUA, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSUA, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXGH) >= 2 AND regr_sxx(LBXSUA, LBXGH) > 0 AND regr_syy(LBXSUA, LBXGH) > 0 THEN regr_sxy(LBXSUA, LBXGH) / sqrt(regr_sxx(LBXSUA, LBXGH) * regr_syy(LBXSUA, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSUA, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXTC) >= 2 AND regr_sxx(LBXSUA, LBXTC) > 0 AND regr_syy(LBXSUA, LBXTC) > 0 THEN regr_sxy(LBXSUA, LBXTC) / sqrt(regr_sxx(LBXSUA, LBXTC) * regr_syy(LBXSUA, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSUA, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSTR) >= 2 AND regr_sxx(LBXSUA, LBXSTR) > 0 AND regr_syy(LBXSUA, LBXSTR) > 0 THEN regr_sxy(LBXSUA, LBXSTR) / sqrt(regr_sxx(LBXSUA, LBXSTR) * regr_syy(LBXSUA, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSUA, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSCR) >= 2 AND regr_sxx(LBXSUA, LBXSCR) > 0 AND regr_syy(LBXSUA, LBXSCR) > 0 THEN regr_sxy(LBXSUA, LBXSCR) / sqrt(regr_sxx(LBXSUA, LBXSCR) * regr_syy(LBXSUA, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSUA, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSUA) >= 2 AND regr_sxx(LBXSUA, LBXSUA) > 0 AND regr_syy(LBXSUA, LBXSUA) > 0 THEN regr_sxy(LBXSUA, LBXSUA) / sqrt(regr_sxx(LBXSUA, LBXSUA) * regr_syy(LBXSUA, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSUA, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSCA) >= 2 AND regr_sxx(LBXSUA, LBXSCA) > 0 AND regr_syy(LBXSUA, LBXSCA) > 0 THEN regr_sxy(LBXSUA, LBXSCA) / sqrt(regr_sxx(LBXSUA, LBXSCA) * regr_syy(LBXSUA, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSUA, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSATSI) >= 2 AND regr_sxx(LBXSUA, LBXSATSI) > 0 AND regr_syy(LBXSUA, LBXSATSI) > 0 THEN regr_sxy(LBXSUA, LBXSATSI) / sqrt(regr_sxx(LBXSUA, LBXSATSI) * regr_syy(LBXSUA, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSUA, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXSGTSI) >= 2 AND regr_sxx(LBXSUA, LBXSGTSI) > 0 AND regr_syy(LBXSUA, LBXSGTSI) > 0 THEN regr_sxy(LBXSUA, LBXSGTSI) / sqrt(regr_sxx(LBXSUA, LBXSGTSI) * regr_syy(LBXSUA, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSUA, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXWBCSI) >= 2 AND regr_sxx(LBXSUA, LBXWBCSI) > 0 AND regr_syy(LBXSUA, LBXWBCSI) > 0 THEN regr_sxy(LBXSUA, LBXWBCSI) / sqrt(regr_sxx(LBXSUA, LBXWBCSI) * regr_syy(LBXSUA, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSUA, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXRBCSI) >= 2 AND regr_sxx(LBXSUA, LBXRBCSI) > 0 AND regr_syy(LBXSUA, LBXRBCSI) > 0 THEN regr_sxy(LBXSUA, LBXRBCSI) / sqrt(regr_sxx(LBXSUA, LBXRBCSI) * regr_syy(LBXSUA, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSUA, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXHGB) >= 2 AND regr_sxx(LBXSUA, LBXHGB) > 0 AND regr_syy(LBXSUA, LBXHGB) > 0 THEN regr_sxy(LBXSUA, LBXHGB) / sqrt(regr_sxx(LBXSUA, LBXHGB) * regr_syy(LBXSUA, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSUA, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXHCT) >= 2 AND regr_sxx(LBXSUA, LBXHCT) > 0 AND regr_syy(LBXSUA, LBXHCT) > 0 THEN regr_sxy(LBXSUA, LBXHCT) / sqrt(regr_sxx(LBXSUA, LBXHCT) * regr_syy(LBXSUA, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSUA, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXPLTSI) >= 2 AND regr_sxx(LBXSUA, LBXPLTSI) > 0 AND regr_syy(LBXSUA, LBXPLTSI) > 0 THEN regr_sxy(LBXSUA, LBXPLTSI) / sqrt(regr_sxx(LBXSUA, LBXPLTSI) * regr_syy(LBXSUA, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSUA, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, LBXMCVSI) >= 2 AND regr_sxx(LBXSUA, LBXMCVSI) > 0 AND regr_syy(LBXSUA, LBXMCVSI) > 0 THEN regr_sxy(LBXSUA, LBXMCVSI) / sqrt(regr_sxx(LBXSUA, LBXMCVSI) * regr_syy(LBXSUA, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSUA, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, PAD680) >= 2 AND regr_sxx(LBXSUA, PAD680) > 0 AND regr_syy(LBXSUA, PAD680) > 0 THEN regr_sxy(LBXSUA, PAD680) / sqrt(regr_sxx(LBXSUA, PAD680) * regr_syy(LBXSUA, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSUA, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSUA, INDFMPIR) >= 2 AND regr_sxx(LBXSUA, INDFMPIR) > 0 AND regr_syy(LBXSUA, INDFMPIR) > 0 THEN regr_sxy(LBXSUA, INDFMPIR) / sqrt(regr_sxx(LBXSUA, INDFMPIR) * regr_syy(LBXSUA, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSCA, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, RIDAGEYR) >= 2 AND regr_sxx(LBXSCA, RIDAGEYR) > 0 AND regr_syy(LBXSCA, RIDAGEYR) > 0 THEN regr_sxy(LBXSCA, RIDAGEYR) / sqrt(regr_sxx(LBXSCA, RIDAGEYR) * regr_syy(LBXSCA, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSCA, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, BMXBMI) >= 2 AND regr_sxx(LBXSCA, BMXBMI) > 0 AND regr_syy(LBXSCA, BMXBMI) > 0 THEN regr_sxy(LBXSCA, BMXBMI) / sqrt(regr_sxx(LBXSCA, BMXBMI) * regr_syy(LBXSCA, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSCA, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, BMXWT) >= 2 AND regr_sxx(LBXSCA, BMXWT) > 0 AND regr_syy(LBXSCA, BMXWT) > 0 THEN regr_sxy(LBXSCA, BMXWT) / sqrt(regr_sxx(LBXSCA, BMXWT) * regr_syy(LBXSCA, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSCA, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, BMXHT) >= 2 AND regr_sxx(LBXSCA, BMXHT) > 0 AND regr_syy(LBXSCA, BMXHT) > 0 THEN regr_sxy(LBXSCA, BMXHT) / sqrt(regr_sxx(LBXSCA, BMXHT) * regr_syy(LBXSCA, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSCA, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, BMXWAIST) >= 2 AND regr_sxx(LBXSCA, BMXWAIST) > 0 AND regr_syy(LBXSCA, BMXWAIST) > 0 THEN regr_sxy(LBXSCA, BMXWAIST) / sqrt(regr_sxx(LBXSCA, BMXWAIST) * regr_syy(LBXSCA, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSCA, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSGL) >= 2 AND regr_sxx(LBXSCA, LBXSGL) > 0 AND regr_syy(LBXSCA, LBXSGL) > 0 THEN regr_sxy(LBXSCA, LBXSGL) / sqrt(regr_sxx(LBXSCA, LBXSGL) * regr_syy(LBXSCA, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSCA, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXGH) >= 2 AND regr_sxx(LBXSCA, LBXGH) > 0 AND regr_syy(LBXSCA, LBXGH) > 0 THEN regr_sxy(LBXSCA, LBXGH) / sqrt(regr_sxx(LBXSCA, LBXGH) * regr_syy(LBXSCA, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSCA, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXTC) >= 2 AND regr_sxx(LBXSCA, LBXTC) > 0 AND regr_syy(LBXSCA, LBXTC) > 0 THEN regr_sxy(LBXSCA, LBXTC) / sqrt(regr_sxx(LBXSCA, LBXTC) * regr_syy(LBXSCA, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSCA, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSTR) >= 2 AND regr_sxx(LBXSCA, LBXSTR) > 0 AND regr_syy(LBXSCA, LBXSTR) > 0 THEN regr_sxy(LBXSCA, LBXSTR) / sqrt(regr_sxx(LBXSCA, LBXSTR) * regr_syy(LBXSCA, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSCA, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSCR) >= 2 AND regr_sxx(LBXSCA, LBXSCR) > 0 AND regr_syy(LBXSCA, LBXSCR) > 0 THEN regr_sxy(LBXSCA, LBXSCR) / sqrt(regr_sxx(LBXSCA, LBXSCR) * regr_syy(LBXSCA, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSCA, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSUA) >= 2 AND regr_sxx(LBXSCA, LBXSUA) > 0 AND regr_syy(LBXSCA, LBXSUA) > 0 THEN regr_sxy(LBXSCA, LBXSUA) / sqrt(regr_sxx(LBXSCA, LBXSUA) * regr_syy(LBXSCA, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSCA, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSCA) >= 2 AND regr_sxx(LBXSCA, LBXSCA) > 0 AND regr_syy(LBXSCA, LBXSCA) > 0 THEN regr_sxy(LBXSCA, LBXSCA) / sqrt(regr_sxx(LBXSCA, LBXSCA) * regr_syy(LBXSCA, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSCA, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSATSI) >= 2 AND regr_sxx(LBXSCA, LBXSATSI) > 0 AND regr_syy(LBXSCA, LBXSATSI) > 0 THEN regr_sxy(LBXSCA, LBXSATSI) / sqrt(regr_sxx(LBXSCA, LBXSATSI) * regr_syy(LBXSCA, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSCA, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXSGTSI) >= 2 AND regr_sxx(LBXSCA, LBXSGTSI) > 0 AND regr_syy(LBXSCA, LBXSGTSI) > 0 THEN regr_sxy(LBXSCA, LBXSGTSI) / sqrt(regr_sxx(LBXSCA, LBXSGTSI) * regr_syy(LBXSCA, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSCA, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXWBCSI) >= 2 AND regr_sxx(LBXSCA, LBXWBCSI) > 0 AND regr_syy(LBXSCA, LBXWBCSI) > 0 THEN regr_sxy(LBXSCA, LBXWBCSI) / sqrt(regr_sxx(LBXSCA, LBXWBCSI) * regr_syy(LBXSCA, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSCA, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXRBCSI) >= 2 AND regr_sxx(LBXSCA, LBXRBCSI) > 0 AND regr_syy(LBXSCA, LBXRBCSI) > 0 THEN regr_sxy(LBXSCA, LBXRBCSI) / sqrt(regr_sxx(LBXSCA, LBXRBCSI) * regr_syy(LBXSCA, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSCA, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXHGB) >= 2 AND regr_sxx(LBXSCA, LBXHGB) > 0 AND regr_syy(LBXSCA, LBXHGB) > 0 THEN regr_sxy(LBXSCA, LBXHGB) / sqrt(regr_sxx(LBXSCA, LBXHGB) * regr_syy(LBXSCA, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSCA, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXHCT) >= 2 AND regr_sxx(LBXSCA, LBXHCT) > 0 AND regr_syy(LBXSCA, LBXHCT) > 0 THEN regr_sxy(LBXSCA, LBXHCT) / sqrt(regr_sxx(LBXSCA, LBXHCT) * regr_syy(LBXSCA, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSCA, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXPLTSI) >= 2 AND regr_sxx(LBXSCA, LBXPLTSI) > 0 AND regr_syy(LBXSCA, LBXPLTSI) > 0 THEN regr_sxy(LBXSCA, LBXPLTSI) / sqrt(regr_sxx(LBXSCA, LBXPLTSI) * regr_syy(LBXSCA, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSCA, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, LBXMCVSI) >= 2 AND regr_sxx(LBXSCA, LBXMCVSI) > 0 AND regr_syy(LBXSCA, LBXMCVSI) > 0 THEN regr_sxy(LBXSCA, LBXMCVSI) / sqrt(regr_sxx(LBXSCA, LBXMCVSI) * regr_syy(LBXSCA, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSCA, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, PAD680) >= 2 AND regr_sxx(LBXSCA, PAD680) > 0 AND regr_syy(LBXSCA, PAD680) > 0 THEN regr_sxy(LBXSCA, PAD680) / sqrt(regr_sxx(LBXSCA, PAD680) * regr_syy(LBXSCA, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSCA, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSCA, INDFMPIR) >= 2 AND regr_sxx(LBXSCA, INDFMPIR) > 0 AND regr_syy(LBXSCA, INDFMPIR) > 0 THEN regr_sxy(LBXSCA, INDFMPIR) / sqrt(regr_sxx(LBXSCA, INDFMPIR) * regr_syy(LBXSCA, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSATSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, RIDAGEYR) >= 2 AND regr_sxx(LBXSATSI, RIDAGEYR) > 0 AND regr_syy(LBXSATSI, RIDAGEYR) > 0 THEN regr_sxy(LBXSATSI, RIDAGEYR) / sqrt(regr_sxx(LBXSATSI, RIDAGEYR) * regr_syy(LBXSATSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSATSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, BMXBMI) >= 2 AND regr_sxx(LBXSATSI, BMXBMI) > 0 AND regr_syy(LBXSATSI, BMXBMI) > 0 THEN regr_sxy(LBXSATSI, BMXBMI) / sqrt(regr_sxx(LBXSATSI, BMXBMI) * regr_syy(LBXSATSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSATSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, BMXWT) >= 2 AND regr_sxx(LBXSATSI, BMXWT) > 0 AND regr_syy(LBXSATSI, BMXWT) > 0 THEN regr_sxy(LBXSATSI, BMXWT) / sqrt(regr_sxx(LBXSATSI, BMXWT) * regr_syy(LBXSATSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSATSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, BMXHT) >= 2 AND regr_sxx(LBXSATSI, BMXHT) > 0 AND regr_syy(LBXSATSI, BMXHT) > 0 THEN regr_sxy(LBXSATSI, BMXHT) / sqrt(regr_sxx(LBXSATSI, BMXHT) * regr_syy(LBXSATSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSATSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, BMXWAIST) >= 2 AND regr_sxx(LBXSATSI, BMXWAIST) > 0 AND regr_syy(LBXSATSI, BMXWAIST) > 0 THEN regr_sxy(LBXSATSI, BMXWAIST) / sqrt(regr_sxx(LBXSATSI, BMXWAIST) * regr_syy(LBXSATSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSATSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSGL) >= 2 AND regr_sxx(LBXSATSI, LBXSGL) > 0 AND regr_syy(LBXSATSI, LBXSGL) > 0 THEN regr_sxy(LBXSATSI, LBXSGL) / sqrt(regr_sxx(LBXSATSI, LBXSGL) * regr_syy(LBXSATSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSATSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXGH) >= 2 AND regr_sxx(LBXSATSI, LBXGH) > 0 AND regr_syy(LBXSATSI, LBXGH) > 0 THEN regr_sxy(LBXSATSI, LBXGH) / sqrt(regr_sxx(LBXSATSI, LBXGH) * regr_syy(LBXSATSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSATSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXTC) >= 2 AND regr_sxx(LBXSATSI, LBXTC) > 0 AND regr_syy(LBXSATSI, LBXTC) > 0 THEN regr_sxy(LBXSATSI, LBXTC) / sqrt(regr_sxx(LBXSATSI, LBXTC) * regr_syy(LBXSATSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSATSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSTR) >= 2 AND regr_sxx(LBXSATSI, LBXSTR) > 0 AND regr_syy(LBXSATSI, LBXSTR) > 0 THEN regr_sxy(LBXSATSI, LBXSTR) / sqrt(regr_sxx(LBXSATSI, LBXSTR) * regr_syy(LBXSATSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSATSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSCR) >= 2 AND regr_sxx(LBXSATSI, LBXSCR) > 0 AND regr_syy(LBXSATSI, LBXSCR) > 0 THEN regr_sxy(LBXSATSI, LBXSCR) / sqrt(regr_sxx(LBXSATSI, LBXSCR) * regr_syy(LBXSATSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSATSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSUA) >= 2 AND regr_sxx(LBXSATSI, LBXSUA) > 0 AND regr_syy(LBXSATSI, LBXSUA) > 0 THEN regr_sxy(LBXSATSI, LBXSUA) / sqrt(regr_sxx(LBXSATSI, LBXSUA) * regr_syy(LBXSATSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSATSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSCA) >= 2 AND regr_sxx(LBXSATSI, LBXSCA) > 0 AND regr_syy(LBXSATSI, LBXSCA) > 0 THEN regr_sxy(LBXSATSI, LBXSCA) / sqrt(regr_sxx(LBXSATSI, LBXSCA) * regr_syy(LBXSATSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSATSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSATSI) >= 2 AND regr_sxx(LBXSATSI, LBXSATSI) > 0 AND regr_syy(LBXSATSI, LBXSATSI) > 0 THEN regr_sxy(LBXSATSI, LBXSATSI) / sqrt(regr_sxx(LBXSATSI, LBXSATSI) * regr_syy(LBXSATSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSATSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXSGTSI) >= 2 AND regr_sxx(LBXSATSI, LBXSGTSI) > 0 AND regr_syy(LBXSATSI, LBXSGTSI) > 0 THEN regr_sxy(LBXSATSI, LBXSGTSI) / sqrt(regr_sxx(LBXSATSI, LBXSGTSI) * regr_syy(LBXSATSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSATSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXWBCSI) >= 2 AND regr_sxx(LBXSATSI, LBXWBCSI) > 0 AND regr_syy(LBXSATSI, LBXWBCSI) > 0 THEN regr_sxy(LBXSATSI, LBXWBCSI) / sqrt(regr_sxx(LBXSATSI, LBXWBCSI) * regr_syy(LBXSATSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSATSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXRBCSI) >= 2 AND regr_sxx(LBXSATSI, LBXRBCSI) > 0 AND regr_syy(LBXSATSI, LBXRBCSI) > 0 THEN regr_sxy(LBXSATSI, LBXRBCSI) / sqrt(regr_sxx(LBXSATSI, LBXRBCSI) * regr_syy(LBXSATSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSATSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXHGB) >= 2 AND regr_sxx(LBXSATSI, LBXHGB) > 0 AND regr_syy(LBXSATSI, LBXHGB) > 0 THEN regr_sxy(LBXSATSI, LBXHGB) / sqrt(regr_sxx(LBXSATSI, LBXHGB) * regr_syy(LBXSATSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSATSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXHCT) >= 2 AND regr_sxx(LBXSATSI, LBXHCT) > 0 AND regr_syy(LBXSATSI, LBXHCT) > 0 THEN regr_sxy(LBXSATSI, LBXHCT) / sqrt(regr_sxx(LBXSATSI, LBXHCT) * regr_syy(LBXSATSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSATSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXPLTSI) >= 2 AND regr_sxx(LBXSATSI, LBXPLTSI) > 0 AND regr_syy(LBXSATSI, LBXPLTSI) > 0 THEN regr_sxy(LBXSATSI, LBXPLTSI) / sqrt(regr_sxx(LBXSATSI, LBXPLTSI) * regr_syy(LBXSATSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSATSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, LBXMCVSI) >= 2 AND regr_sxx(LBXSATSI, LBXMCVSI) > 0 AND regr_syy(LBXSATSI, LBXMCVSI) > 0 THEN regr_sxy(LBXSATSI, LBXMCVSI) / sqrt(regr_sxx(LBXSATSI, LBXMCVSI) * regr_syy(LBXSATSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSATSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, PAD680) >= 2 AND regr_sxx(LBXSATSI, PAD680) > 0 AND regr_syy(LBXSATSI, PAD680) > 0 THEN regr_sxy(LBXSATSI, PAD680) / sqrt(regr_sxx(LBXSATSI, PAD680) * regr_syy(LBXSATSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSATSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSATSI, INDFMPIR) >= 2 AND regr_sxx(LBXSATSI, INDFMPIR) > 0 AND regr_syy(LBXSATSI, INDFMPIR) > 0 THEN regr_sxy(LBXSATSI, INDFMPIR) / sqrt(regr_sxx(LBXSATSI, INDFMPIR) * regr_syy(LBXSATSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXSGTSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, RIDAGEYR) >= 2 AND regr_sxx(LBXSGTSI, RIDAGEYR) > 0 AND regr_syy(LBXSGTSI, RIDAGEYR) > 0 THEN regr_sxy(LBXSGTSI, RIDAGEYR) / sqrt(regr_sxx(LBXSGTSI, RIDAGEYR) * regr_syy(LBXSGTSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXSGTSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, BMXBMI) >= 2 AND regr_sxx(LBXSGTSI, BMXBMI) > 0 AND regr_syy(LBXSGTSI, BMXBMI) > 0 THEN regr_sxy(LBXSGTSI, BMXBMI) / sqrt(regr_sxx(LBXSGTSI, BMXBMI) * regr_syy(LBXSGTSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXSGTSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, BMXWT) >= 2 AND regr_sxx(LBXSGTSI, BMXWT) > 0 AND regr_syy(LBXSGTSI, BMXWT) > 0 THEN regr_sxy(LBXSGTSI, BMXWT) / sqrt(regr_sxx(LBXSGTSI, BMXWT) * regr_syy(LBXSGTSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXSGTSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, BMXHT) >= 2 AND regr_sxx(LBXSGTSI, BMXHT) > 0 AND regr_syy(LBXSGTSI, BMXHT) > 0 THEN regr_sxy(LBXSGTSI, BMXHT) / sqrt(regr_sxx(LBXSGTSI, BMXHT) * regr_syy(LBXSGTSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXSGTSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, BMXWAIST) >= 2 AND regr_sxx(LBXSGTSI, BMXWAIST) > 0 AND regr_syy(LBXSGTSI, BMXWAIST) > 0 THEN regr_sxy(LBXSGTSI, BMXWAIST) / sqrt(regr_sxx(LBXSGTSI, BMXWAIST) * regr_syy(LBXSGTSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXSGTSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSGL) >= 2 AND regr_sxx(LBXSGTSI, LBXSGL) > 0 AND regr_syy(LBXSGTSI, LBXSGL) > 0 THEN regr_sxy(LBXSGTSI, LBXSGL) / sqrt(regr_sxx(LBXSGTSI, LBXSGL) * regr_syy(LBXSGTSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXSGTSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXGH) >= 2 AND regr_sxx(LBXSGTSI, LBXGH) > 0 AND regr_syy(LBXSGTSI, LBXGH) > 0 THEN regr_sxy(LBXSGTSI, LBXGH) / sqrt(regr_sxx(LBXSGTSI, LBXGH) * regr_syy(LBXSGTSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXSGTSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXTC) >= 2 AND regr_sxx(LBXSGTSI, LBXTC) > 0 AND regr_syy(LBXSGTSI, LBXTC) > 0 THEN regr_sxy(LBXSGTSI, LBXTC) / sqrt(regr_sxx(LBXSGTSI, LBXTC) * regr_syy(LBXSGTSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXSGTSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSTR) >= 2 AND regr_sxx(LBXSGTSI, LBXSTR) > 0 AND regr_syy(LBXSGTSI, LBXSTR) > 0 THEN regr_sxy(LBXSGTSI, LBXSTR) / sqrt(regr_sxx(LBXSGTSI, LBXSTR) * regr_syy(LBXSGTSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXSGTSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSCR) >= 2 AND regr_sxx(LBXSGTSI, LBXSCR) > 0 AND regr_syy(LBXSGTSI, LBXSCR) > 0 THEN regr_sxy(LBXSGTSI, LBXSCR) / sqrt(regr_sxx(LBXSGTSI, LBXSCR) * regr_syy(LBXSGTSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXSGTSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSUA) >= 2 AND regr_sxx(LBXSGTSI, LBXSUA) > 0 AND regr_syy(LBXSGTSI, LBXSUA) > 0 THEN regr_sxy(LBXSGTSI, LBXSUA) / sqrt(regr_sxx(LBXSGTSI, LBXSUA) * regr_syy(LBXSGTSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXSGTSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSCA) >= 2 AND regr_sxx(LBXSGTSI, LBXSCA) > 0 AND regr_syy(LBXSGTSI, LBXSCA) > 0 THEN regr_sxy(LBXSGTSI, LBXSCA) / sqrt(regr_sxx(LBXSGTSI, LBXSCA) * regr_syy(LBXSGTSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSATSI) >= 2 AND regr_sxx(LBXSGTSI, LBXSATSI) > 0 AND regr_syy(LBXSGTSI, LBXSATSI) > 0 THEN regr_sxy(LBXSGTSI, LBXSATSI) / sqrt(regr_sxx(LBXSGTSI, LBXSATSI) * regr_syy(LBXSGTSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXSGTSI) >= 2 AND regr_sxx(LBXSGTSI, LBXSGTSI) > 0 AND regr_syy(LBXSGTSI, LBXSGTSI) > 0 THEN regr_sxy(LBXSGTSI, LBXSGTSI) / sqrt(regr_sxx(LBXSGTSI, LBXSGTSI) * regr_syy(LBXSGTSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXWBCSI) >= 2 AND regr_sxx(LBXSGTSI, LBXWBCSI) > 0 AND regr_syy(LBXSGTSI, LBXWBCSI) > 0 THEN regr_sxy(LBXSGTSI, LBXWBCSI) / sqrt(regr_sxx(LBXSGTSI, LBXWBCSI) * regr_syy(LBXSGTSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXRBCSI) >= 2 AND regr_sxx(LBXSGTSI, LBXRBCSI) > 0 AND regr_syy(LBXSGTSI, LBXRBCSI) > 0 THEN regr_sxy(LBXSGTSI, LBXRBCSI) / sqrt(regr_sxx(LBXSGTSI, LBXRBCSI) * regr_syy(LBXSGTSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXSGTSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXHGB) >= 2 AND regr_sxx(LBXSGTSI, LBXHGB) > 0 AND regr_syy(LBXSGTSI, LBXHGB) > 0 THEN regr_sxy(LBXSGTSI, LBXHGB) / sqrt(regr_sxx(LBXSGTSI, LBXHGB) * regr_syy(LBXSGTSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXSGTSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXHCT) >= 2 AND regr_sxx(LBXSGTSI, LBXHCT) > 0 AND regr_syy(LBXSGTSI, LBXHCT) > 0 THEN regr_sxy(LBXSGTSI, LBXHCT) / sqrt(regr_sxx(LBXSGTSI, LBXHCT) * regr_syy(LBXSGTSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXPLTSI) >= 2 AND regr_sxx(LBXSGTSI, LBXPLTSI) > 0 AND regr_syy(LBXSGTSI, LBXPLTSI) > 0 THEN regr_sxy(LBXSGTSI, LBXPLTSI) / sqrt(regr_sxx(LBXSGTSI, LBXPLTSI) * regr_syy(LBXSGTSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXSGTSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, LBXMCVSI) >= 2 AND regr_sxx(LBXSGTSI, LBXMCVSI) > 0 AND regr_syy(LBXSGTSI, LBXMCVSI) > 0 THEN regr_sxy(LBXSGTSI, LBXMCVSI) / sqrt(regr_sxx(LBXSGTSI, LBXMCVSI) * regr_syy(LBXSGTSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXSGTSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, PAD680) >= 2 AND regr_sxx(LBXSGTSI, PAD680) > 0 AND regr_syy(LBXSGTSI, PAD680) > 0 THEN regr_sxy(LBXSGTSI, PAD680) / sqrt(regr_sxx(LBXSGTSI, PAD680) * regr_syy(LBXSGTSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXSGTSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXSGTSI, INDFMPIR) >= 2 AND regr_sxx(LBXSGTSI, INDFMPIR) > 0 AND regr_syy(LBXSGTSI, INDFMPIR) > 0 THEN regr_sxy(LBXSGTSI, INDFMPIR) / sqrt(regr_sxx(LBXSGTSI, INDFMPIR) * regr_syy(LBXSGTSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXWBCSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, RIDAGEYR) >= 2 AND regr_sxx(LBXWBCSI, RIDAGEYR) > 0 AND regr_syy(LBXWBCSI, RIDAGEYR) > 0 THEN regr_sxy(LBXWBCSI, RIDAGEYR) / sqrt(regr_sxx(LBXWBCSI, RIDAGEYR) * regr_syy(LBXWBCSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXWBCSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, BMXBMI) >= 2 AND regr_sxx(LBXWBCSI, BMXBMI) > 0 AND regr_syy(LBXWBCSI, BMXBMI) > 0 THEN regr_sxy(LBXWBCSI, BMXBMI) / sqrt(regr_sxx(LBXWBCSI, BMXBMI) * regr_syy(LBXWBCSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXWBCSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, BMXWT) >= 2 AND regr_sxx(LBXWBCSI, BMXWT) > 0 AND regr_syy(LBXWBCSI, BMXWT) > 0 THEN regr_sxy(LBXWBCSI, BMXWT) / sqrt(regr_sxx(LBXWBCSI, BMXWT) * regr_syy(LBXWBCSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXWBCSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, BMXHT) >= 2 AND regr_sxx(LBXWBCSI, BMXHT) > 0 AND regr_syy(LBXWBCSI, BMXHT) > 0 THEN regr_sxy(LBXWBCSI, BMXHT) / sqrt(regr_sxx(LBXWBCSI, BMXHT) * regr_syy(LBXWBCSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXWBCSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, BMXWAIST) >= 2 AND regr_sxx(LBXWBCSI, BMXWAIST) > 0 AND regr_syy(LBXWBCSI, BMXWAIST) > 0 THEN regr_sxy(LBXWBCSI, BMXWAIST) / sqrt(regr_sxx(LBXWBCSI, BMXWAIST) * regr_syy(LBXWBCSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXWBCSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSGL) >= 2 AND regr_sxx(LBXWBCSI, LBXSGL) > 0 AND regr_syy(LBXWBCSI, LBXSGL) > 0 THEN regr_sxy(LBXWBCSI, LBXSGL) / sqrt(regr_sxx(LBXWBCSI, LBXSGL) * regr_syy(LBXWBCSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXWBCSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXGH) >= 2 AND regr_sxx(LBXWBCSI, LBXGH) > 0 AND regr_syy(LBXWBCSI, LBXGH) > 0 THEN regr_sxy(LBXWBCSI, LBXGH) / sqrt(regr_sxx(LBXWBCSI, LBXGH) * regr_syy(LBXWBCSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXWBCSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXTC) >= 2 AND regr_sxx(LBXWBCSI, LBXTC) > 0 AND regr_syy(LBXWBCSI, LBXTC) > 0 THEN regr_sxy(LBXWBCSI, LBXTC) / sqrt(regr_sxx(LBXWBCSI, LBXTC) * regr_syy(LBXWBCSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXWBCSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSTR) >= 2 AND regr_sxx(LBXWBCSI, LBXSTR) > 0 AND regr_syy(LBXWBCSI, LBXSTR) > 0 THEN regr_sxy(LBXWBCSI, LBXSTR) / sqrt(regr_sxx(LBXWBCSI, LBXSTR) * regr_syy(LBXWBCSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXWBCSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSCR) >= 2 AND regr_sxx(LBXWBCSI, LBXSCR) > 0 AND regr_syy(LBXWBCSI, LBXSCR) > 0 THEN regr_sxy(LBXWBCSI, LBXSCR) / sqrt(regr_sxx(LBXWBCSI, LBXSCR) * regr_syy(LBXWBCSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXWBCSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSUA) >= 2 AND regr_sxx(LBXWBCSI, LBXSUA) > 0 AND regr_syy(LBXWBCSI, LBXSUA) > 0 THEN regr_sxy(LBXWBCSI, LBXSUA) / sqrt(regr_sxx(LBXWBCSI, LBXSUA) * regr_syy(LBXWBCSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXWBCSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSCA) >= 2 AND regr_sxx(LBXWBCSI, LBXSCA) > 0 AND regr_syy(LBXWBCSI, LBXSCA) > 0 THEN regr_sxy(LBXWBCSI, LBXSCA) / sqrt(regr_sxx(LBXWBCSI, LBXSCA) * regr_syy(LBXWBCSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSATSI) >= 2 AND regr_sxx(LBXWBCSI, LBXSATSI) > 0 AND regr_syy(LBXWBCSI, LBXSATSI) > 0 THEN regr_sxy(LBXWBCSI, LBXSATSI) / sqrt(regr_sxx(LBXWBCSI, LBXSATSI) * regr_syy(LBXWBCSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXSGTSI) >= 2 AND regr_sxx(LBXWBCSI, LBXSGTSI) > 0 AND regr_syy(LBXWBCSI, LBXSGTSI) > 0 THEN regr_sxy(LBXWBCSI, LBXSGTSI) / sqrt(regr_sxx(LBXWBCSI, LBXSGTSI) * regr_syy(LBXWBCSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXWBCSI) >= 2 AND regr_sxx(LBXWBCSI, LBXWBCSI) > 0 AND regr_syy(LBXWBCSI, LBXWBCSI) > 0 THEN regr_sxy(LBXWBCSI, LBXWBCSI) / sqrt(regr_sxx(LBXWBCSI, LBXWBCSI) * regr_syy(LBXWBCSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXRBCSI) >= 2 AND regr_sxx(LBXWBCSI, LBXRBCSI) > 0 AND regr_syy(LBXWBCSI, LBXRBCSI) > 0 THEN regr_sxy(LBXWBCSI, LBXRBCSI) / sqrt(regr_sxx(LBXWBCSI, LBXRBCSI) * regr_syy(LBXWBCSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXWBCSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXHGB) >= 2 AND regr_sxx(LBXWBCSI, LBXHGB) > 0 AND regr_syy(LBXWBCSI, LBXHGB) > 0 THEN regr_sxy(LBXWBCSI, LBXHGB) / sqrt(regr_sxx(LBXWBCSI, LBXHGB) * regr_syy(LBXWBCSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXWBCSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXHCT) >= 2 AND regr_sxx(LBXWBCSI, LBXHCT) > 0 AND regr_syy(LBXWBCSI, LBXHCT) > 0 THEN regr_sxy(LBXWBCSI, LBXHCT) / sqrt(regr_sxx(LBXWBCSI, LBXHCT) * regr_syy(LBXWBCSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXPLTSI) >= 2 AND regr_sxx(LBXWBCSI, LBXPLTSI) > 0 AND regr_syy(LBXWBCSI, LBXPLTSI) > 0 THEN regr_sxy(LBXWBCSI, LBXPLTSI) / sqrt(regr_sxx(LBXWBCSI, LBXPLTSI) * regr_syy(LBXWBCSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXWBCSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, LBXMCVSI) >= 2 AND regr_sxx(LBXWBCSI, LBXMCVSI) > 0 AND regr_syy(LBXWBCSI, LBXMCVSI) > 0 THEN regr_sxy(LBXWBCSI, LBXMCVSI) / sqrt(regr_sxx(LBXWBCSI, LBXMCVSI) * regr_syy(LBXWBCSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXWBCSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, PAD680) >= 2 AND regr_sxx(LBXWBCSI, PAD680) > 0 AND regr_syy(LBXWBCSI, PAD680) > 0 THEN regr_sxy(LBXWBCSI, PAD680) / sqrt(regr_sxx(LBXWBCSI, PAD680) * regr_syy(LBXWBCSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXWBCSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXWBCSI, INDFMPIR) >= 2 AND regr_sxx(LBXWBCSI, INDFMPIR) > 0 AND regr_syy(LBXWBCSI, INDFMPIR) > 0 THEN regr_sxy(LBXWBCSI, INDFMPIR) / sqrt(regr_sxx(LBXWBCSI, INDFMPIR) * regr_syy(LBXWBCSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXRBCSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, RIDAGEYR) >= 2 AND regr_sxx(LBXRBCSI, RIDAGEYR) > 0 AND regr_syy(LBXRBCSI, RIDAGEYR) > 0 THEN regr_sxy(LBXRBCSI, RIDAGEYR) / sqrt(regr_sxx(LBXRBCSI, RIDAGEYR) * regr_syy(LBXRBCSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXRBCSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, BMXBMI) >= 2 AND regr_sxx(LBXRBCSI, BMXBMI) > 0 AND regr_syy(LBXRBCSI, BMXBMI) > 0 THEN regr_sxy(LBXRBCSI, BMXBMI) / sqrt(regr_sxx(LBXRBCSI, BMXBMI) * regr_syy(LBXRBCSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXRBCSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, BMXWT) >= 2 AND regr_sxx(LBXRBCSI, BMXWT) > 0 AND regr_syy(LBXRBCSI, BMXWT) > 0 THEN regr_sxy(LBXRBCSI, BMXWT) / sqrt(regr_sxx(LBXRBCSI, BMXWT) * regr_syy(LBXRBCSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXRBCSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, BMXHT) >= 2 AND regr_sxx(LBXRBCSI, BMXHT) > 0 AND regr_syy(LBXRBCSI, BMXHT) > 0 THEN regr_sxy(LBXRBCSI, BMXHT) / sqrt(regr_sxx(LBXRBCSI, BMXHT) * regr_syy(LBXRBCSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXRBCSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, BMXWAIST) >= 2 AND regr_sxx(LBXRBCSI, BMXWAIST) > 0 AND regr_syy(LBXRBCSI, BMXWAIST) > 0 THEN regr_sxy(LBXRBCSI, BMXWAIST) / sqrt(regr_sxx(LBXRBCSI, BMXWAIST) * regr_syy(LBXRBCSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXRBCSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSGL) >= 2 AND regr_sxx(LBXRBCSI, LBXSGL) > 0 AND regr_syy(LBXRBCSI, LBXSGL) > 0 THEN regr_sxy(LBXRBCSI, LBXSGL) / sqrt(regr_sxx(LBXRBCSI, LBXSGL) * regr_syy(LBXRBCSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXRBCSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXGH) >= 2 AND regr_sxx(LBXRBCSI, LBXGH) > 0 AND regr_syy(LBXRBCSI, LBXGH) > 0 THEN regr_sxy(LBXRBCSI, LBXGH) / sqrt(regr_sxx(LBXRBCSI, LBXGH) * regr_syy(LBXRBCSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXRBCSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXTC) >= 2 AND regr_sxx(LBXRBCSI, LBXTC) > 0 AND regr_syy(LBXRBCSI, LBXTC) > 0 THEN regr_sxy(LBXRBCSI, LBXTC) / sqrt(regr_sxx(LBXRBCSI, LBXTC) * regr_syy(LBXRBCSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXRBCSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSTR) >= 2 AND regr_sxx(LBXRBCSI, LBXSTR) > 0 AND regr_syy(LBXRBCSI, LBXSTR) > 0 THEN regr_sxy(LBXRBCSI, LBXSTR) / sqrt(regr_sxx(LBXRBCSI, LBXSTR) * regr_syy(LBXRBCSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXRBCSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSCR) >= 2 AND regr_sxx(LBXRBCSI, LBXSCR) > 0 AND regr_syy(LBXRBCSI, LBXSCR) > 0 THEN regr_sxy(LBXRBCSI, LBXSCR) / sqrt(regr_sxx(LBXRBCSI, LBXSCR) * regr_syy(LBXRBCSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXRBCSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSUA) >= 2 AND regr_sxx(LBXRBCSI, LBXSUA) > 0 AND regr_syy(LBXRBCSI, LBXSUA) > 0 THEN regr_sxy(LBXRBCSI, LBXSUA) / sqrt(regr_sxx(LBXRBCSI, LBXSUA) * regr_syy(LBXRBCSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXRBCSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSCA) >= 2 AND regr_sxx(LBXRBCSI, LBXSCA) > 0 AND regr_syy(LBXRBCSI, LBXSCA) > 0 THEN regr_sxy(LBXRBCSI, LBXSCA) / sqrt(regr_sxx(LBXRBCSI, LBXSCA) * regr_syy(LBXRBCSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSATSI) >= 2 AND regr_sxx(LBXRBCSI, LBXSATSI) > 0 AND regr_syy(LBXRBCSI, LBXSATSI) > 0 THEN regr_sxy(LBXRBCSI, LBXSATSI) / sqrt(regr_sxx(LBXRBCSI, LBXSATSI) * regr_syy(LBXRBCSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXSGTSI) >= 2 AND regr_sxx(LBXRBCSI, LBXSGTSI) > 0 AND regr_syy(LBXRBCSI, LBXSGTSI) > 0 THEN regr_sxy(LBXRBCSI, LBXSGTSI) / sqrt(regr_sxx(LBXRBCSI, LBXSGTSI) * regr_syy(LBXRBCSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXWBCSI) >= 2 AND regr_sxx(LBXRBCSI, LBXWBCSI) > 0 AND regr_syy(LBXRBCSI, LBXWBCSI) > 0 THEN regr_sxy(LBXRBCSI, LBXWBCSI) / sqrt(regr_sxx(LBXRBCSI, LBXWBCSI) * regr_syy(LBXRBCSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXRBCSI) >= 2 AND regr_sxx(LBXRBCSI, LBXRBCSI) > 0 AND regr_syy(LBXRBCSI, LBXRBCSI) > 0 THEN regr_sxy(LBXRBCSI, LBXRBCSI) / sqrt(regr_sxx(LBXRBCSI, LBXRBCSI) * regr_syy(LBXRBCSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXRBCSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXHGB) >= 2 AND regr_sxx(LBXRBCSI, LBXHGB) > 0 AND regr_syy(LBXRBCSI, LBXHGB) > 0 THEN regr_sxy(LBXRBCSI, LBXHGB) / sqrt(regr_sxx(LBXRBCSI, LBXHGB) * regr_syy(LBXRBCSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXRBCSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXHCT) >= 2 AND regr_sxx(LBXRBCSI, LBXHCT) > 0 AND regr_syy(LBXRBCSI, LBXHCT) > 0 THEN regr_sxy(LBXRBCSI, LBXHCT) / sqrt(regr_sxx(LBXRBCSI, LBXHCT) * regr_syy(LBXRBCSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXPLTSI) >= 2 AND regr_sxx(LBXRBCSI, LBXPLTSI) > 0 AND regr_syy(LBXRBCSI, LBXPLTSI) > 0 THEN regr_sxy(LBXRBCSI, LBXPLTSI) / sqrt(regr_sxx(LBXRBCSI, LBXPLTSI) * regr_syy(LBXRBCSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXRBCSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, LBXMCVSI) >= 2 AND regr_sxx(LBXRBCSI, LBXMCVSI) > 0 AND regr_syy(LBXRBCSI, LBXMCVSI) > 0 THEN regr_sxy(LBXRBCSI, LBXMCVSI) / sqrt(regr_sxx(LBXRBCSI, LBXMCVSI) * regr_syy(LBXRBCSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXRBCSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, PAD680) >= 2 AND regr_sxx(LBXRBCSI, PAD680) > 0 AND regr_syy(LBXRBCSI, PAD680) > 0 THEN regr_sxy(LBXRBCSI, PAD680) / sqrt(regr_sxx(LBXRBCSI, PAD680) * regr_syy(LBXRBCSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXRBCSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXRBCSI, INDFMPIR) >= 2 AND regr_sxx(LBXRBCSI, INDFMPIR) > 0 AND regr_syy(LBXRBCSI, INDFMPIR) > 0 THEN regr_sxy(LBXRBCSI, INDFMPIR) / sqrt(regr_sxx(LBXRBCSI, INDFMPIR) * regr_syy(LBXRBCSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXHGB, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, RIDAGEYR) >= 2 AND regr_sxx(LBXHGB, RIDAGEYR) > 0 AND regr_syy(LBXHGB, RIDAGEYR) > 0 THEN regr_sxy(LBXHGB, RIDAGEYR) / sqrt(regr_sxx(LBXHGB, RIDAGEYR) * regr_syy(LBXHGB, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXHGB, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, BMXBMI) >= 2 AND regr_sxx(LBXHGB, BMXBMI) > 0 AND regr_syy(LBXHGB, BMXBMI) > 0 THEN regr_sxy(LBXHGB, BMXBMI) / sqrt(regr_sxx(LBXHGB, BMXBMI) * regr_syy(LBXHGB, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXHGB, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, BMXWT) >= 2 AND regr_sxx(LBXHGB, BMXWT) > 0 AND regr_syy(LBXHGB, BMXWT) > 0 THEN regr_sxy(LBXHGB, BMXWT) / sqrt(regr_sxx(LBXHGB, BMXWT) * regr_syy(LBXHGB, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXHGB, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, BMXHT) >= 2 AND regr_sxx(LBXHGB, BMXHT) > 0 AND regr_syy(LBXHGB, BMXHT) > 0 THEN regr_sxy(LBXHGB, BMXHT) / sqrt(regr_sxx(LBXHGB, BMXHT) * regr_syy(LBXHGB, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXHGB, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, BMXWAIST) >= 2 AND regr_sxx(LBXHGB, BMXWAIST) > 0 AND regr_syy(LBXHGB, BMXWAIST) > 0 THEN regr_sxy(LBXHGB, BMXWAIST) / sqrt(regr_sxx(LBXHGB, BMXWAIST) * regr_syy(LBXHGB, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXHGB, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSGL) >= 2 AND regr_sxx(LBXHGB, LBXSGL) > 0 AND regr_syy(LBXHGB, LBXSGL) > 0 THEN regr_sxy(LBXHGB, LBXSGL) / sqrt(regr_sxx(LBXHGB, LBXSGL) * regr_syy(LBXHGB, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXHGB, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXGH) >= 2 AND regr_sxx(LBXHGB, LBXGH) > 0 AND regr_syy(LBXHGB, LBXGH) > 0 THEN regr_sxy(LBXHGB, LBXGH) / sqrt(regr_sxx(LBXHGB, LBXGH) * regr_syy(LBXHGB, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXHGB, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXTC) >= 2 AND regr_sxx(LBXHGB, LBXTC) > 0 AND regr_syy(LBXHGB, LBXTC) > 0 THEN regr_sxy(LBXHGB, LBXTC) / sqrt(regr_sxx(LBXHGB, LBXTC) * regr_syy(LBXHGB, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXHGB, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSTR) >= 2 AND regr_sxx(LBXHGB, LBXSTR) > 0 AND regr_syy(LBXHGB, LBXSTR) > 0 THEN regr_sxy(LBXHGB, LBXSTR) / sqrt(regr_sxx(LBXHGB, LBXSTR) * regr_syy(LBXHGB, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXHGB, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSCR) >= 2 AND regr_sxx(LBXHGB, LBXSCR) > 0 AND regr_syy(LBXHGB, LBXSCR) > 0 THEN regr_sxy(LBXHGB, LBXSCR) / sqrt(regr_sxx(LBXHGB, LBXSCR) * regr_syy(LBXHGB, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXHGB, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSUA) >= 2 AND regr_sxx(LBXHGB, LBXSUA) > 0 AND regr_syy(LBXHGB, LBXSUA) > 0 THEN regr_sxy(LBXHGB, LBXSUA) / sqrt(regr_sxx(LBXHGB, LBXSUA) * regr_syy(LBXHGB, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXHGB, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSCA) >= 2 AND regr_sxx(LBXHGB, LBXSCA) > 0 AND regr_syy(LBXHGB, LBXSCA) > 0 THEN regr_sxy(LBXHGB, LBXSCA) / sqrt(regr_sxx(LBXHGB, LBXSCA) * regr_syy(LBXHGB, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXHGB, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSATSI) >= 2 AND regr_sxx(LBXHGB, LBXSATSI) > 0 AND regr_syy(LBXHGB, LBXSATSI) > 0 THEN regr_sxy(LBXHGB, LBXSATSI) / sqrt(regr_sxx(LBXHGB, LBXSATSI) * regr_syy(LBXHGB, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXHGB, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXSGTSI) >= 2 AND regr_sxx(LBXHGB, LBXSGTSI) > 0 AND regr_syy(LBXHGB, LBXSGTSI) > 0 THEN regr_sxy(LBXHGB, LBXSGTSI) / sqrt(regr_sxx(LBXHGB, LBXSGTSI) * regr_syy(LBXHGB, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXHGB, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXWBCSI) >= 2 AND regr_sxx(LBXHGB, LBXWBCSI) > 0 AND regr_syy(LBXHGB, LBXWBCSI) > 0 THEN regr_sxy(LBXHGB, LBXWBCSI) / sqrt(regr_sxx(LBXHGB, LBXWBCSI) * regr_syy(LBXHGB, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXHGB, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXRBCSI) >= 2 AND regr_sxx(LBXHGB, LBXRBCSI) > 0 AND regr_syy(LBXHGB, LBXRBCSI) > 0 THEN regr_sxy(LBXHGB, LBXRBCSI) / sqrt(regr_sxx(LBXHGB, LBXRBCSI) * regr_syy(LBXHGB, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXHGB, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXHGB) >= 2 AND regr_sxx(LBXHGB, LBXHGB) > 0 AND regr_syy(LBXHGB, LBXHGB) > 0 THEN regr_sxy(LBXHGB, LBXHGB) / sqrt(regr_sxx(LBXHGB, LBXHGB) * regr_syy(LBXHGB, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXHGB, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXHCT) >= 2 AND regr_sxx(LBXHGB, LBXHCT) > 0 AND regr_syy(LBXHGB, LBXHCT) > 0 THEN regr_sxy(LBXHGB, LBXHCT) / sqrt(regr_sxx(LBXHGB, LBXHCT) * regr_syy(LBXHGB, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXHGB, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXPLTSI) >= 2 AND regr_sxx(LBXHGB, LBXPLTSI) > 0 AND regr_syy(LBXHGB, LBXPLTSI) > 0 THEN regr_sxy(LBXHGB, LBXPLTSI) / sqrt(regr_sxx(LBXHGB, LBXPLTSI) * regr_syy(LBXHGB, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXHGB, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, LBXMCVSI) >= 2 AND regr_sxx(LBXHGB, LBXMCVSI) > 0 AND regr_syy(LBXHGB, LBXMCVSI) > 0 THEN regr_sxy(LBXHGB, LBXMCVSI) / sqrt(regr_sxx(LBXHGB, LBXMCVSI) * regr_syy(LBXHGB, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXHGB, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, PAD680) >= 2 AND regr_sxx(LBXHGB, PAD680) > 0 AND regr_syy(LBXHGB, PAD680) > 0 THEN regr_sxy(LBXHGB, PAD680) / sqrt(regr_sxx(LBXHGB, PAD680) * regr_syy(LBXHGB, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXHGB, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHGB, INDFMPIR) >= 2 AND regr_sxx(LBXHGB, INDFMPIR) > 0 AND regr_syy(LBXHGB, INDFMPIR) > 0 THEN regr_sxy(LBXHGB, INDFMPIR) / sqrt(regr_sxx(LBXHGB, INDFMPIR) * regr_syy(LBXHGB, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXHCT, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, RIDAGEYR) >= 2 AND regr_sxx(LBXHCT, RIDAGEYR) > 0 AND regr_syy(LBXHCT, RIDAGEYR) > 0 THEN regr_sxy(LBXHCT, RIDAGEYR) / sqrt(regr_sxx(LBXHCT, RIDAGEYR) * regr_syy(LBXHCT, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXHCT, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, BMXBMI) >= 2 AND regr_sxx(LBXHCT, BMXBMI) > 0 AND regr_syy(LBXHCT, BMXBMI) > 0 THEN regr_sxy(LBXHCT, BMXBMI) / sqrt(regr_sxx(LBXHCT, BMXBMI) * regr_syy(LBXHCT, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXHCT, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, BMXWT) >= 2 AND regr_sxx(LBXHCT, BMXWT) > 0 AND regr_syy(LBXHCT, BMXWT) > 0 THEN regr_sxy(LBXHCT, BMXWT) / sqrt(regr_sxx(LBXHCT, BMXWT) * regr_syy(LBXHCT, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXHCT, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, BMXHT) >= 2 AND regr_sxx(LBXHCT, BMXHT) > 0 AND regr_syy(LBXHCT, BMXHT) > 0 THEN regr_sxy(LBXHCT, BMXHT) / sqrt(regr_sxx(LBXHCT, BMXHT) * regr_syy(LBXHCT, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXHCT, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, BMXWAIST) >= 2 AND regr_sxx(LBXHCT, BMXWAIST) > 0 AND regr_syy(LBXHCT, BMXWAIST) > 0 THEN regr_sxy(LBXHCT, BMXWAIST) / sqrt(regr_sxx(LBXHCT, BMXWAIST) * regr_syy(LBXHCT, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXHCT, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSGL) >= 2 AND regr_sxx(LBXHCT, LBXSGL) > 0 AND regr_syy(LBXHCT, LBXSGL) > 0 THEN regr_sxy(LBXHCT, LBXSGL) / sqrt(regr_sxx(LBXHCT, LBXSGL) * regr_syy(LBXHCT, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXHCT, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXGH) >= 2 AND regr_sxx(LBXHCT, LBXGH) > 0 AND regr_syy(LBXHCT, LBXGH) > 0 THEN regr_sxy(LBXHCT, LBXGH) / sqrt(regr_sxx(LBXHCT, LBXGH) * regr_syy(LBXHCT, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXHCT, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXTC) >= 2 AND regr_sxx(LBXHCT, LBXTC) > 0 AND regr_syy(LBXHCT, LBXTC) > 0 THEN regr_sxy(LBXHCT, LBXTC) / sqrt(regr_sxx(LBXHCT, LBXTC) * regr_syy(LBXHCT, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXHCT, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSTR) >= 2 AND regr_sxx(LBXHCT, LBXSTR) > 0 AND regr_syy(LBXHCT, LBXSTR) > 0 THEN regr_sxy(LBXHCT, LBXSTR) / sqrt(regr_sxx(LBXHCT, LBXSTR) * regr_syy(LBXHCT, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXHCT, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSCR) >= 2 AND regr_sxx(LBXHCT, LBXSCR) > 0 AND regr_syy(LBXHCT, LBXSCR) > 0 THEN regr_sxy(LBXHCT, LBXSCR) / sqrt(regr_sxx(LBXHCT, LBXSCR) * regr_syy(LBXHCT, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXHCT, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSUA) >= 2 AND regr_sxx(LBXHCT, LBXSUA) > 0 AND regr_syy(LBXHCT, LBXSUA) > 0 THEN regr_sxy(LBXHCT, LBXSUA) / sqrt(regr_sxx(LBXHCT, LBXSUA) * regr_syy(LBXHCT, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXHCT, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSCA) >= 2 AND regr_sxx(LBXHCT, LBXSCA) > 0 AND regr_syy(LBXHCT, LBXSCA) > 0 THEN regr_sxy(LBXHCT, LBXSCA) / sqrt(regr_sxx(LBXHCT, LBXSCA) * regr_syy(LBXHCT, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXHCT, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSATSI) >= 2 AND regr_sxx(LBXHCT, LBXSATSI) > 0 AND regr_syy(LBXHCT, LBXSATSI) > 0 THEN regr_sxy(LBXHCT, LBXSATSI) / sqrt(regr_sxx(LBXHCT, LBXSATSI) * regr_syy(LBXHCT, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXHCT, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXSGTSI) >= 2 AND regr_sxx(LBXHCT, LBXSGTSI) > 0 AND regr_syy(LBXHCT, LBXSGTSI) > 0 THEN regr_sxy(LBXHCT, LBXSGTSI) / sqrt(regr_sxx(LBXHCT, LBXSGTSI) * regr_syy(LBXHCT, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXHCT, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXWBCSI) >= 2 AND regr_sxx(LBXHCT, LBXWBCSI) > 0 AND regr_syy(LBXHCT, LBXWBCSI) > 0 THEN regr_sxy(LBXHCT, LBXWBCSI) / sqrt(regr_sxx(LBXHCT, LBXWBCSI) * regr_syy(LBXHCT, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXHCT, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXRBCSI) >= 2 AND regr_sxx(LBXHCT, LBXRBCSI) > 0 AND regr_syy(LBXHCT, LBXRBCSI) > 0 THEN regr_sxy(LBXHCT, LBXRBCSI) / sqrt(regr_sxx(LBXHCT, LBXRBCSI) * regr_syy(LBXHCT, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXHCT, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXHGB) >= 2 AND regr_sxx(LBXHCT, LBXHGB) > 0 AND regr_syy(LBXHCT, LBXHGB) > 0 THEN regr_sxy(LBXHCT, LBXHGB) / sqrt(regr_sxx(LBXHCT, LBXHGB) * regr_syy(LBXHCT, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXHCT, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXHCT) >= 2 AND regr_sxx(LBXHCT, LBXHCT) > 0 AND regr_syy(LBXHCT, LBXHCT) > 0 THEN regr_sxy(LBXHCT, LBXHCT) / sqrt(regr_sxx(LBXHCT, LBXHCT) * regr_syy(LBXHCT, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXHCT, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXPLTSI) >= 2 AND regr_sxx(LBXHCT, LBXPLTSI) > 0 AND regr_syy(LBXHCT, LBXPLTSI) > 0 THEN regr_sxy(LBXHCT, LBXPLTSI) / sqrt(regr_sxx(LBXHCT, LBXPLTSI) * regr_syy(LBXHCT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXHCT, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, LBXMCVSI) >= 2 AND regr_sxx(LBXHCT, LBXMCVSI) > 0 AND regr_syy(LBXHCT, LBXMCVSI) > 0 THEN regr_sxy(LBXHCT, LBXMCVSI) / sqrt(regr_sxx(LBXHCT, LBXMCVSI) * regr_syy(LBXHCT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXHCT, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, PAD680) >= 2 AND regr_sxx(LBXHCT, PAD680) > 0 AND regr_syy(LBXHCT, PAD680) > 0 THEN regr_sxy(LBXHCT, PAD680) / sqrt(regr_sxx(LBXHCT, PAD680) * regr_syy(LBXHCT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXHCT, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXHCT, INDFMPIR) >= 2 AND regr_sxx(LBXHCT, INDFMPIR) > 0 AND regr_syy(LBXHCT, INDFMPIR) > 0 THEN regr_sxy(LBXHCT, INDFMPIR) / sqrt(regr_sxx(LBXHCT, INDFMPIR) * regr_syy(LBXHCT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXPLTSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, RIDAGEYR) >= 2 AND regr_sxx(LBXPLTSI, RIDAGEYR) > 0 AND regr_syy(LBXPLTSI, RIDAGEYR) > 0 THEN regr_sxy(LBXPLTSI, RIDAGEYR) / sqrt(regr_sxx(LBXPLTSI, RIDAGEYR) * regr_syy(LBXPLTSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXPLTSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, BMXBMI) >= 2 AND regr_sxx(LBXPLTSI, BMXBMI) > 0 AND regr_syy(LBXPLTSI, BMXBMI) > 0 THEN regr_sxy(LBXPLTSI, BMXBMI) / sqrt(regr_sxx(LBXPLTSI, BMXBMI) * regr_syy(LBXPLTSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXPLTSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, BMXWT) >= 2 AND regr_sxx(LBXPLTSI, BMXWT) > 0 AND regr_syy(LBXPLTSI, BMXWT) > 0 THEN regr_sxy(LBXPLTSI, BMXWT) / sqrt(regr_sxx(LBXPLTSI, BMXWT) * regr_syy(LBXPLTSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXPLTSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, BMXHT) >= 2 AND regr_sxx(LBXPLTSI, BMXHT) > 0 AND regr_syy(LBXPLTSI, BMXHT) > 0 THEN regr_sxy(LBXPLTSI, BMXHT) / sqrt(regr_sxx(LBXPLTSI, BMXHT) * regr_syy(LBXPLTSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXPLTSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, BMXWAIST) >= 2 AND regr_sxx(LBXPLTSI, BMXWAIST) > 0 AND regr_syy(LBXPLTSI, BMXWAIST) > 0 THEN regr_sxy(LBXPLTSI, BMXWAIST) / sqrt(regr_sxx(LBXPLTSI, BMXWAIST) * regr_syy(LBXPLTSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXPLTSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSGL) >= 2 AND regr_sxx(LBXPLTSI, LBXSGL) > 0 AND regr_syy(LBXPLTSI, LBXSGL) > 0 THEN regr_sxy(LBXPLTSI, LBXSGL) / sqrt(regr_sxx(LBXPLTSI, LBXSGL) * regr_syy(LBXPLTSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXPLTSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXGH) >= 2 AND regr_sxx(LBXPLTSI, LBXGH) > 0 AND regr_syy(LBXPLTSI, LBXGH) > 0 THEN regr_sxy(LBXPLTSI, LBXGH) / sqrt(regr_sxx(LBXPLTSI, LBXGH) * regr_syy(LBXPLTSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXPLTSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXTC) >= 2 AND regr_sxx(LBXPLTSI, LBXTC) > 0 AND regr_syy(LBXPLTSI, LBXTC) > 0 THEN regr_sxy(LBXPLTSI, LBXTC) / sqrt(regr_sxx(LBXPLTSI, LBXTC) * regr_syy(LBXPLTSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXPLTSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSTR) >= 2 AND regr_sxx(LBXPLTSI, LBXSTR) > 0 AND regr_syy(LBXPLTSI, LBXSTR) > 0 THEN regr_sxy(LBXPLTSI, LBXSTR) / sqrt(regr_sxx(LBXPLTSI, LBXSTR) * regr_syy(LBXPLTSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXPLTSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSCR) >= 2 AND regr_sxx(LBXPLTSI, LBXSCR) > 0 AND regr_syy(LBXPLTSI, LBXSCR) > 0 THEN regr_sxy(LBXPLTSI, LBXSCR) / sqrt(regr_sxx(LBXPLTSI, LBXSCR) * regr_syy(LBXPLTSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXPLTSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSUA) >= 2 AND regr_sxx(LBXPLTSI, LBXSUA) > 0 AND regr_syy(LBXPLTSI, LBXSUA) > 0 THEN regr_sxy(LBXPLTSI, LBXSUA) / sqrt(regr_sxx(LBXPLTSI, LBXSUA) * regr_syy(LBXPLTSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXPLTSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSCA) >= 2 AND regr_sxx(LBXPLTSI, LBXSCA) > 0 AND regr_syy(LBXPLTSI, LBXSCA) > 0 THEN regr_sxy(LBXPLTSI, LBXSCA) / sqrt(regr_sxx(LBXPLTSI, LBXSCA) * regr_syy(LBXPLTSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSATSI) >= 2 AND regr_sxx(LBXPLTSI, LBXSATSI) > 0 AND regr_syy(LBXPLTSI, LBXSATSI) > 0 THEN regr_sxy(LBXPLTSI, LBXSATSI) / sqrt(regr_sxx(LBXPLTSI, LBXSATSI) * regr_syy(LBXPLTSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXSGTSI) >= 2 AND regr_sxx(LBXPLTSI, LBXSGTSI) > 0 AND regr_syy(LBXPLTSI, LBXSGTSI) > 0 THEN regr_sxy(LBXPLTSI, LBXSGTSI) / sqrt(regr_sxx(LBXPLTSI, LBXSGTSI) * regr_syy(LBXPLTSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXWBCSI) >= 2 AND regr_sxx(LBXPLTSI, LBXWBCSI) > 0 AND regr_syy(LBXPLTSI, LBXWBCSI) > 0 THEN regr_sxy(LBXPLTSI, LBXWBCSI) / sqrt(regr_sxx(LBXPLTSI, LBXWBCSI) * regr_syy(LBXPLTSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXRBCSI) >= 2 AND regr_sxx(LBXPLTSI, LBXRBCSI) > 0 AND regr_syy(LBXPLTSI, LBXRBCSI) > 0 THEN regr_sxy(LBXPLTSI, LBXRBCSI) / sqrt(regr_sxx(LBXPLTSI, LBXRBCSI) * regr_syy(LBXPLTSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXPLTSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXHGB) >= 2 AND regr_sxx(LBXPLTSI, LBXHGB) > 0 AND regr_syy(LBXPLTSI, LBXHGB) > 0 THEN regr_sxy(LBXPLTSI, LBXHGB) / sqrt(regr_sxx(LBXPLTSI, LBXHGB) * regr_syy(LBXPLTSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXPLTSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXHCT) >= 2 AND regr_sxx(LBXPLTSI, LBXHCT) > 0 AND regr_syy(LBXPLTSI, LBXHCT) > 0 THEN regr_sxy(LBXPLTSI, LBXHCT) / sqrt(regr_sxx(LBXPLTSI, LBXHCT) * regr_syy(LBXPLTSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXPLTSI) >= 2 AND regr_sxx(LBXPLTSI, LBXPLTSI) > 0 AND regr_syy(LBXPLTSI, LBXPLTSI) > 0 THEN regr_sxy(LBXPLTSI, LBXPLTSI) / sqrt(regr_sxx(LBXPLTSI, LBXPLTSI) * regr_syy(LBXPLTSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXPLTSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, LBXMCVSI) >= 2 AND regr_sxx(LBXPLTSI, LBXMCVSI) > 0 AND regr_syy(LBXPLTSI, LBXMCVSI) > 0 THEN regr_sxy(LBXPLTSI, LBXMCVSI) / sqrt(regr_sxx(LBXPLTSI, LBXMCVSI) * regr_syy(LBXPLTSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXPLTSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, PAD680) >= 2 AND regr_sxx(LBXPLTSI, PAD680) > 0 AND regr_syy(LBXPLTSI, PAD680) > 0 THEN regr_sxy(LBXPLTSI, PAD680) / sqrt(regr_sxx(LBXPLTSI, PAD680) * regr_syy(LBXPLTSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXPLTSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXPLTSI, INDFMPIR) >= 2 AND regr_sxx(LBXPLTSI, INDFMPIR) > 0 AND regr_syy(LBXPLTSI, INDFMPIR) > 0 THEN regr_sxy(LBXPLTSI, INDFMPIR) / sqrt(regr_sxx(LBXPLTSI, INDFMPIR) * regr_syy(LBXPLTSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(LBXMCVSI, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, RIDAGEYR) >= 2 AND regr_sxx(LBXMCVSI, RIDAGEYR) > 0 AND regr_syy(LBXMCVSI, RIDAGEYR) > 0 THEN regr_sxy(LBXMCVSI, RIDAGEYR) / sqrt(regr_sxx(LBXMCVSI, RIDAGEYR) * regr_syy(LBXMCVSI, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(LBXMCVSI, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, BMXBMI) >= 2 AND regr_sxx(LBXMCVSI, BMXBMI) > 0 AND regr_syy(LBXMCVSI, BMXBMI) > 0 THEN regr_sxy(LBXMCVSI, BMXBMI) / sqrt(regr_sxx(LBXMCVSI, BMXBMI) * regr_syy(LBXMCVSI, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(LBXMCVSI, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, BMXWT) >= 2 AND regr_sxx(LBXMCVSI, BMXWT) > 0 AND regr_syy(LBXMCVSI, BMXWT) > 0 THEN regr_sxy(LBXMCVSI, BMXWT) / sqrt(regr_sxx(LBXMCVSI, BMXWT) * regr_syy(LBXMCVSI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(LBXMCVSI, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, BMXHT) >= 2 AND regr_sxx(LBXMCVSI, BMXHT) > 0 AND regr_syy(LBXMCVSI, BMXHT) > 0 THEN regr_sxy(LBXMCVSI, BMXHT) / sqrt(regr_sxx(LBXMCVSI, BMXHT) * regr_syy(LBXMCVSI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(LBXMCVSI, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, BMXWAIST) >= 2 AND regr_sxx(LBXMCVSI, BMXWAIST) > 0 AND regr_syy(LBXMCVSI, BMXWAIST) > 0 THEN regr_sxy(LBXMCVSI, BMXWAIST) / sqrt(regr_sxx(LBXMCVSI, BMXWAIST) * regr_syy(LBXMCVSI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(LBXMCVSI, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSGL) >= 2 AND regr_sxx(LBXMCVSI, LBXSGL) > 0 AND regr_syy(LBXMCVSI, LBXSGL) > 0 THEN regr_sxy(LBXMCVSI, LBXSGL) / sqrt(regr_sxx(LBXMCVSI, LBXSGL) * regr_syy(LBXMCVSI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(LBXMCVSI, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXGH) >= 2 AND regr_sxx(LBXMCVSI, LBXGH) > 0 AND regr_syy(LBXMCVSI, LBXGH) > 0 THEN regr_sxy(LBXMCVSI, LBXGH) / sqrt(regr_sxx(LBXMCVSI, LBXGH) * regr_syy(LBXMCVSI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(LBXMCVSI, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXTC) >= 2 AND regr_sxx(LBXMCVSI, LBXTC) > 0 AND regr_syy(LBXMCVSI, LBXTC) > 0 THEN regr_sxy(LBXMCVSI, LBXTC) / sqrt(regr_sxx(LBXMCVSI, LBXTC) * regr_syy(LBXMCVSI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(LBXMCVSI, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSTR) >= 2 AND regr_sxx(LBXMCVSI, LBXSTR) > 0 AND regr_syy(LBXMCVSI, LBXSTR) > 0 THEN regr_sxy(LBXMCVSI, LBXSTR) / sqrt(regr_sxx(LBXMCVSI, LBXSTR) * regr_syy(LBXMCVSI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(LBXMCVSI, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSCR) >= 2 AND regr_sxx(LBXMCVSI, LBXSCR) > 0 AND regr_syy(LBXMCVSI, LBXSCR) > 0 THEN regr_sxy(LBXMCVSI, LBXSCR) / sqrt(regr_sxx(LBXMCVSI, LBXSCR) * regr_syy(LBXMCVSI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(LBXMCVSI, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSUA) >= 2 AND regr_sxx(LBXMCVSI, LBXSUA) > 0 AND regr_syy(LBXMCVSI, LBXSUA) > 0 THEN regr_sxy(LBXMCVSI, LBXSUA) / sqrt(regr_sxx(LBXMCVSI, LBXSUA) * regr_syy(LBXMCVSI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(LBXMCVSI, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSCA) >= 2 AND regr_sxx(LBXMCVSI, LBXSCA) > 0 AND regr_syy(LBXMCVSI, LBXSCA) > 0 THEN regr_sxy(LBXMCVSI, LBXSCA) / sqrt(regr_sxx(LBXMCVSI, LBXSCA) * regr_syy(LBXMCVSI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSATSI) >= 2 AND regr_sxx(LBXMCVSI, LBXSATSI) > 0 AND regr_syy(LBXMCVSI, LBXSATSI) > 0 THEN regr_sxy(LBXMCVSI, LBXSATSI) / sqrt(regr_sxx(LBXMCVSI, LBXSATSI) * regr_syy(LBXMCVSI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXSGTSI) >= 2 AND regr_sxx(LBXMCVSI, LBXSGTSI) > 0 AND regr_syy(LBXMCVSI, LBXSGTSI) > 0 THEN regr_sxy(LBXMCVSI, LBXSGTSI) / sqrt(regr_sxx(LBXMCVSI, LBXSGTSI) * regr_syy(LBXMCVSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXWBCSI) >= 2 AND regr_sxx(LBXMCVSI, LBXWBCSI) > 0 AND regr_syy(LBXMCVSI, LBXWBCSI) > 0 THEN regr_sxy(LBXMCVSI, LBXWBCSI) / sqrt(regr_sxx(LBXMCVSI, LBXWBCSI) * regr_syy(LBXMCVSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXRBCSI) >= 2 AND regr_sxx(LBXMCVSI, LBXRBCSI) > 0 AND regr_syy(LBXMCVSI, LBXRBCSI) > 0 THEN regr_sxy(LBXMCVSI, LBXRBCSI) / sqrt(regr_sxx(LBXMCVSI, LBXRBCSI) * regr_syy(LBXMCVSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(LBXMCVSI, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXHGB) >= 2 AND regr_sxx(LBXMCVSI, LBXHGB) > 0 AND regr_syy(LBXMCVSI, LBXHGB) > 0 THEN regr_sxy(LBXMCVSI, LBXHGB) / sqrt(regr_sxx(LBXMCVSI, LBXHGB) * regr_syy(LBXMCVSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(LBXMCVSI, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXHCT) >= 2 AND regr_sxx(LBXMCVSI, LBXHCT) > 0 AND regr_syy(LBXMCVSI, LBXHCT) > 0 THEN regr_sxy(LBXMCVSI, LBXHCT) / sqrt(regr_sxx(LBXMCVSI, LBXHCT) * regr_syy(LBXMCVSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXPLTSI) >= 2 AND regr_sxx(LBXMCVSI, LBXPLTSI) > 0 AND regr_syy(LBXMCVSI, LBXPLTSI) > 0 THEN regr_sxy(LBXMCVSI, LBXPLTSI) / sqrt(regr_sxx(LBXMCVSI, LBXPLTSI) * regr_syy(LBXMCVSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(LBXMCVSI, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, LBXMCVSI) >= 2 AND regr_sxx(LBXMCVSI, LBXMCVSI) > 0 AND regr_syy(LBXMCVSI, LBXMCVSI) > 0 THEN regr_sxy(LBXMCVSI, LBXMCVSI) / sqrt(regr_sxx(LBXMCVSI, LBXMCVSI) * regr_syy(LBXMCVSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'PAD680' AS col_b, CAST(regr_count(LBXMCVSI, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, PAD680) >= 2 AND regr_sxx(LBXMCVSI, PAD680) > 0 AND regr_syy(LBXMCVSI, PAD680) > 0 THEN regr_sxy(LBXMCVSI, PAD680) / sqrt(regr_sxx(LBXMCVSI, PAD680) * regr_syy(LBXMCVSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(LBXMCVSI, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(LBXMCVSI, INDFMPIR) >= 2 AND regr_sxx(LBXMCVSI, INDFMPIR) > 0 AND regr_syy(LBXMCVSI, INDFMPIR) > 0 THEN regr_sxy(LBXMCVSI, INDFMPIR) / sqrt(regr_sxx(LBXMCVSI, INDFMPIR) * regr_syy(LBXMCVSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(PAD680, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, RIDAGEYR) >= 2 AND regr_sxx(PAD680, RIDAGEYR) > 0 AND regr_syy(PAD680, RIDAGEYR) > 0 THEN regr_sxy(PAD680, RIDAGEYR) / sqrt(regr_sxx(PAD680, RIDAGEYR) * regr_syy(PAD680, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(PAD680, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, BMXBMI) >= 2 AND regr_sxx(PAD680, BMXBMI) > 0 AND regr_syy(PAD680, BMXBMI) > 0 THEN regr_sxy(PAD680, BMXBMI) / sqrt(regr_sxx(PAD680, BMXBMI) * regr_syy(PAD680, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(PAD680, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, BMXWT) >= 2 AND regr_sxx(PAD680, BMXWT) > 0 AND regr_syy(PAD680, BMXWT) > 0 THEN regr_sxy(PAD680, BMXWT) / sqrt(regr_sxx(PAD680, BMXWT) * regr_syy(PAD680, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(PAD680, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, BMXHT) >= 2 AND regr_sxx(PAD680, BMXHT) > 0 AND regr_syy(PAD680, BMXHT) > 0 THEN regr_sxy(PAD680, BMXHT) / sqrt(regr_sxx(PAD680, BMXHT) * regr_syy(PAD680, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(PAD680, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, BMXWAIST) >= 2 AND regr_sxx(PAD680, BMXWAIST) > 0 AND regr_syy(PAD680, BMXWAIST) > 0 THEN regr_sxy(PAD680, BMXWAIST) / sqrt(regr_sxx(PAD680, BMXWAIST) * regr_syy(PAD680, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(PAD680, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSGL) >= 2 AND regr_sxx(PAD680, LBXSGL) > 0 AND regr_syy(PAD680, LBXSGL) > 0 THEN regr_sxy(PAD680, LBXSGL) / sqrt(regr_sxx(PAD680, LBXSGL) * regr_syy(PAD680, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(PAD680, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXGH) >= 2 AND regr_sxx(PAD680, LBXGH) > 0 AND regr_syy(PAD680, LBXGH) > 0 THEN regr_sxy(PAD680, LBXGH) / sqrt(regr_sxx(PAD680, LBXGH) * regr_syy(PAD680, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(PAD680, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXTC) >= 2 AND regr_sxx(PAD680, LBXTC) > 0 AND regr_syy(PAD680, LBXTC) > 0 THEN regr_sxy(PAD680, LBXTC) / sqrt(regr_sxx(PAD680, LBXTC) * regr_syy(PAD680, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(PAD680, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSTR) >= 2 AND regr_sxx(PAD680, LBXSTR) > 0 AND regr_syy(PAD680, LBXSTR) > 0 THEN regr_sxy(PAD680, LBXSTR) / sqrt(regr_sxx(PAD680, LBXSTR) * regr_syy(PAD680, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(PAD680, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSCR) >= 2 AND regr_sxx(PAD680, LBXSCR) > 0 AND regr_syy(PAD680, LBXSCR) > 0 THEN regr_sxy(PAD680, LBXSCR) / sqrt(regr_sxx(PAD680, LBXSCR) * regr_syy(PAD680, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(PAD680, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSUA) >= 2 AND regr_sxx(PAD680, LBXSUA) > 0 AND regr_syy(PAD680, LBXSUA) > 0 THEN regr_sxy(PAD680, LBXSUA) / sqrt(regr_sxx(PAD680, LBXSUA) * regr_syy(PAD680, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(PAD680, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSCA) >= 2 AND regr_sxx(PAD680, LBXSCA) > 0 AND regr_syy(PAD680, LBXSCA) > 0 THEN regr_sxy(PAD680, LBXSCA) / sqrt(regr_sxx(PAD680, LBXSCA) * regr_syy(PAD680, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(PAD680, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSATSI) >= 2 AND regr_sxx(PAD680, LBXSATSI) > 0 AND regr_syy(PAD680, LBXSATSI) > 0 THEN regr_sxy(PAD680, LBXSATSI) / sqrt(regr_sxx(PAD680, LBXSATSI) * regr_syy(PAD680, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(PAD680, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXSGTSI) >= 2 AND regr_sxx(PAD680, LBXSGTSI) > 0 AND regr_syy(PAD680, LBXSGTSI) > 0 THEN regr_sxy(PAD680, LBXSGTSI) / sqrt(regr_sxx(PAD680, LBXSGTSI) * regr_syy(PAD680, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(PAD680, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXWBCSI) >= 2 AND regr_sxx(PAD680, LBXWBCSI) > 0 AND regr_syy(PAD680, LBXWBCSI) > 0 THEN regr_sxy(PAD680, LBXWBCSI) / sqrt(regr_sxx(PAD680, LBXWBCSI) * regr_syy(PAD680, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(PAD680, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXRBCSI) >= 2 AND regr_sxx(PAD680, LBXRBCSI) > 0 AND regr_syy(PAD680, LBXRBCSI) > 0 THEN regr_sxy(PAD680, LBXRBCSI) / sqrt(regr_sxx(PAD680, LBXRBCSI) * regr_syy(PAD680, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(PAD680, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXHGB) >= 2 AND regr_sxx(PAD680, LBXHGB) > 0 AND regr_syy(PAD680, LBXHGB) > 0 THEN regr_sxy(PAD680, LBXHGB) / sqrt(regr_sxx(PAD680, LBXHGB) * regr_syy(PAD680, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(PAD680, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXHCT) >= 2 AND regr_sxx(PAD680, LBXHCT) > 0 AND regr_syy(PAD680, LBXHCT) > 0 THEN regr_sxy(PAD680, LBXHCT) / sqrt(regr_sxx(PAD680, LBXHCT) * regr_syy(PAD680, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(PAD680, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXPLTSI) >= 2 AND regr_sxx(PAD680, LBXPLTSI) > 0 AND regr_syy(PAD680, LBXPLTSI) > 0 THEN regr_sxy(PAD680, LBXPLTSI) / sqrt(regr_sxx(PAD680, LBXPLTSI) * regr_syy(PAD680, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(PAD680, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, LBXMCVSI) >= 2 AND regr_sxx(PAD680, LBXMCVSI) > 0 AND regr_syy(PAD680, LBXMCVSI) > 0 THEN regr_sxy(PAD680, LBXMCVSI) / sqrt(regr_sxx(PAD680, LBXMCVSI) * regr_syy(PAD680, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'PAD680' AS col_b, CAST(regr_count(PAD680, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, PAD680) >= 2 AND regr_sxx(PAD680, PAD680) > 0 AND regr_syy(PAD680, PAD680) > 0 THEN regr_sxy(PAD680, PAD680) / sqrt(regr_sxx(PAD680, PAD680) * regr_syy(PAD680, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(PAD680, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(PAD680, INDFMPIR) >= 2 AND regr_sxx(PAD680, INDFMPIR) > 0 AND regr_syy(PAD680, INDFMPIR) > 0 THEN regr_sxy(PAD680, INDFMPIR) / sqrt(regr_sxx(PAD680, INDFMPIR) * regr_syy(PAD680, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'RIDAGEYR' AS col_b, CAST(regr_count(INDFMPIR, RIDAGEYR) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, RIDAGEYR) >= 2 AND regr_sxx(INDFMPIR, RIDAGEYR) > 0 AND regr_syy(INDFMPIR, RIDAGEYR) > 0 THEN regr_sxy(INDFMPIR, RIDAGEYR) / sqrt(regr_sxx(INDFMPIR, RIDAGEYR) * regr_syy(INDFMPIR, RIDAGEYR)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'BMXBMI' AS col_b, CAST(regr_count(INDFMPIR, BMXBMI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, BMXBMI) >= 2 AND regr_sxx(INDFMPIR, BMXBMI) > 0 AND regr_syy(INDFMPIR, BMXBMI) > 0 THEN regr_sxy(INDFMPIR, BMXBMI) / sqrt(regr_sxx(INDFMPIR, BMXBMI) * regr_syy(INDFMPIR, BMXBMI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'BMXWT' AS col_b, CAST(regr_count(INDFMPIR, BMXWT) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, BMXWT) >= 2 AND regr_sxx(INDFMPIR, BMXWT) > 0 AND regr_syy(INDFMPIR, BMXWT) > 0 THEN regr_sxy(INDFMPIR, BMXWT) / sqrt(regr_sxx(INDFMPIR, BMXWT) * regr_syy(INDFMPIR, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'BMXHT' AS col_b, CAST(regr_count(INDFMPIR, BMXHT) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, BMXHT) >= 2 AND regr_sxx(INDFMPIR, BMXHT) > 0 AND regr_syy(INDFMPIR, BMXHT) > 0 THEN regr_sxy(INDFMPIR, BMXHT) / sqrt(regr_sxx(INDFMPIR, BMXHT) * regr_syy(INDFMPIR, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'BMXWAIST' AS col_b, CAST(regr_count(INDFMPIR, BMXWAIST) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, BMXWAIST) >= 2 AND regr_sxx(INDFMPIR, BMXWAIST) > 0 AND regr_syy(INDFMPIR, BMXWAIST) > 0 THEN regr_sxy(INDFMPIR, BMXWAIST) / sqrt(regr_sxx(INDFMPIR, BMXWAIST) * regr_syy(INDFMPIR, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSGL' AS col_b, CAST(regr_count(INDFMPIR, LBXSGL) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSGL) >= 2 AND regr_sxx(INDFMPIR, LBXSGL) > 0 AND regr_syy(INDFMPIR, LBXSGL) > 0 THEN regr_sxy(INDFMPIR, LBXSGL) / sqrt(regr_sxx(INDFMPIR, LBXSGL) * regr_syy(INDFMPIR, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXGH' AS col_b, CAST(regr_count(INDFMPIR, LBXGH) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXGH) >= 2 AND regr_sxx(INDFMPIR, LBXGH) > 0 AND regr_syy(INDFMPIR, LBXGH) > 0 THEN regr_sxy(INDFMPIR, LBXGH) / sqrt(regr_sxx(INDFMPIR, LBXGH) * regr_syy(INDFMPIR, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXTC' AS col_b, CAST(regr_count(INDFMPIR, LBXTC) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXTC) >= 2 AND regr_sxx(INDFMPIR, LBXTC) > 0 AND regr_syy(INDFMPIR, LBXTC) > 0 THEN regr_sxy(INDFMPIR, LBXTC) / sqrt(regr_sxx(INDFMPIR, LBXTC) * regr_syy(INDFMPIR, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSTR' AS col_b, CAST(regr_count(INDFMPIR, LBXSTR) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSTR) >= 2 AND regr_sxx(INDFMPIR, LBXSTR) > 0 AND regr_syy(INDFMPIR, LBXSTR) > 0 THEN regr_sxy(INDFMPIR, LBXSTR) / sqrt(regr_sxx(INDFMPIR, LBXSTR) * regr_syy(INDFMPIR, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSCR' AS col_b, CAST(regr_count(INDFMPIR, LBXSCR) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSCR) >= 2 AND regr_sxx(INDFMPIR, LBXSCR) > 0 AND regr_syy(INDFMPIR, LBXSCR) > 0 THEN regr_sxy(INDFMPIR, LBXSCR) / sqrt(regr_sxx(INDFMPIR, LBXSCR) * regr_syy(INDFMPIR, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSUA' AS col_b, CAST(regr_count(INDFMPIR, LBXSUA) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSUA) >= 2 AND regr_sxx(INDFMPIR, LBXSUA) > 0 AND regr_syy(INDFMPIR, LBXSUA) > 0 THEN regr_sxy(INDFMPIR, LBXSUA) / sqrt(regr_sxx(INDFMPIR, LBXSUA) * regr_syy(INDFMPIR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSCA' AS col_b, CAST(regr_count(INDFMPIR, LBXSCA) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSCA) >= 2 AND regr_sxx(INDFMPIR, LBXSCA) > 0 AND regr_syy(INDFMPIR, LBXSCA) > 0 THEN regr_sxy(INDFMPIR, LBXSCA) / sqrt(regr_sxx(INDFMPIR, LBXSCA) * regr_syy(INDFMPIR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSATSI' AS col_b, CAST(regr_count(INDFMPIR, LBXSATSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSATSI) >= 2 AND regr_sxx(INDFMPIR, LBXSATSI) > 0 AND regr_syy(INDFMPIR, LBXSATSI) > 0 THEN regr_sxy(INDFMPIR, LBXSATSI) / sqrt(regr_sxx(INDFMPIR, LBXSATSI) * regr_syy(INDFMPIR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXSGTSI' AS col_b, CAST(regr_count(INDFMPIR, LBXSGTSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXSGTSI) >= 2 AND regr_sxx(INDFMPIR, LBXSGTSI) > 0 AND regr_syy(INDFMPIR, LBXSGTSI) > 0 THEN regr_sxy(INDFMPIR, LBXSGTSI) / sqrt(regr_sxx(INDFMPIR, LBXSGTSI) * regr_syy(INDFMPIR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXWBCSI' AS col_b, CAST(regr_count(INDFMPIR, LBXWBCSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXWBCSI) >= 2 AND regr_sxx(INDFMPIR, LBXWBCSI) > 0 AND regr_syy(INDFMPIR, LBXWBCSI) > 0 THEN regr_sxy(INDFMPIR, LBXWBCSI) / sqrt(regr_sxx(INDFMPIR, LBXWBCSI) * regr_syy(INDFMPIR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXRBCSI' AS col_b, CAST(regr_count(INDFMPIR, LBXRBCSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXRBCSI) >= 2 AND regr_sxx(INDFMPIR, LBXRBCSI) > 0 AND regr_syy(INDFMPIR, LBXRBCSI) > 0 THEN regr_sxy(INDFMPIR, LBXRBCSI) / sqrt(regr_sxx(INDFMPIR, LBXRBCSI) * regr_syy(INDFMPIR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXHGB' AS col_b, CAST(regr_count(INDFMPIR, LBXHGB) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXHGB) >= 2 AND regr_sxx(INDFMPIR, LBXHGB) > 0 AND regr_syy(INDFMPIR, LBXHGB) > 0 THEN regr_sxy(INDFMPIR, LBXHGB) / sqrt(regr_sxx(INDFMPIR, LBXHGB) * regr_syy(INDFMPIR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXHCT' AS col_b, CAST(regr_count(INDFMPIR, LBXHCT) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXHCT) >= 2 AND regr_sxx(INDFMPIR, LBXHCT) > 0 AND regr_syy(INDFMPIR, LBXHCT) > 0 THEN regr_sxy(INDFMPIR, LBXHCT) / sqrt(regr_sxx(INDFMPIR, LBXHCT) * regr_syy(INDFMPIR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXPLTSI' AS col_b, CAST(regr_count(INDFMPIR, LBXPLTSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXPLTSI) >= 2 AND regr_sxx(INDFMPIR, LBXPLTSI) > 0 AND regr_syy(INDFMPIR, LBXPLTSI) > 0 THEN regr_sxy(INDFMPIR, LBXPLTSI) / sqrt(regr_sxx(INDFMPIR, LBXPLTSI) * regr_syy(INDFMPIR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'LBXMCVSI' AS col_b, CAST(regr_count(INDFMPIR, LBXMCVSI) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, LBXMCVSI) >= 2 AND regr_sxx(INDFMPIR, LBXMCVSI) > 0 AND regr_syy(INDFMPIR, LBXMCVSI) > 0 THEN regr_sxy(INDFMPIR, LBXMCVSI) / sqrt(regr_sxx(INDFMPIR, LBXMCVSI) * regr_syy(INDFMPIR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'PAD680' AS col_b, CAST(regr_count(INDFMPIR, PAD680) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, PAD680) >= 2 AND regr_sxx(INDFMPIR, PAD680) > 0 AND regr_syy(INDFMPIR, PAD680) > 0 THEN regr_sxy(INDFMPIR, PAD680) / sqrt(regr_sxx(INDFMPIR, PAD680) * regr_syy(INDFMPIR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'INDFMPIR' AS col_a, 'INDFMPIR' AS col_b, CAST(regr_count(INDFMPIR, INDFMPIR) AS BIGINT) AS n, CASE WHEN regr_count(INDFMPIR, INDFMPIR) >= 2 AND regr_sxx(INDFMPIR, INDFMPIR) > 0 AND regr_syy(INDFMPIR, INDFMPIR) > 0 THEN regr_sxy(INDFMPIR, INDFMPIR) / sqrt(regr_sxx(INDFMPIR, INDFMPIR) * regr_syy(INDFMPIR, INDFMPIR)) END AS r FROM cohort)
+SELECT * FROM pairs
