@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +48,26 @@ class Workspace:
         self.model_settings = model_settings or {}
         self._cache: dict[str, object] = {}
         self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = {}
 
     # ---------------------------------------------------------------- helpers
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _once(self, name: str, build):
+        """Build an artifact once; different artifacts may be built concurrently."""
         with self._lock:
-            if name not in self._cache:
-                self._cache[name] = build()
-            return self._cache[name]
+            if name in self._cache:
+                return self._cache[name]
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            with self._lock:
+                if name in self._cache:
+                    return self._cache[name]
+            value = build()
+            with self._lock:
+                self._cache[name] = value
+            return value
 
     def _stored(self, name: str, build) -> DataFrame:
         """Build a DataFrame once, write it to the workspace and read it back."""
@@ -115,8 +126,15 @@ class Workspace:
         rows = self.test_rows() if rows is None else rows
         return model_ops.predict(self.model(name), rows)
 
+    def fit_all(self, names=survey.MODEL_ORDER) -> None:
+        """Fit the models concurrently: each fit is a chain of Spark jobs, and
+        boosting's many short rounds leave the cluster idle between jobs."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(self.model, names))
+
     def leaderboard(self) -> DataFrame:
         def make():
+            self.fit_all()
             preds = {name: self.predictions(name) for name in survey.MODEL_ORDER}
             board = model_ops.leaderboard(preds)
             path = self.path("leaderboard")

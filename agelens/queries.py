@@ -9,6 +9,7 @@ stores it under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -405,15 +406,22 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
     train = ws.train_rows()
     folded = split_ops.stratified_folds(train, fn.age_bracket(F.col(survey.AGE)), survey.KEY, k=k, seed=42)
     folded = _write_read(folded, new_dir(spark, "cv_folds"))
-    parts = []
-    for name in survey.MODEL_ORDER:
-        for fold in range(k):
-            fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold), spread=name != "boosted_trees")
+
+    def score(task):
+        name, fold = task
+        fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold), spread=name != "boosted_trees")
+        try:
             model = model_ops.fit_model(name, fit_rows, **ws.model_settings.get(name, {}))
-            pred = model_ops.predict(model, folded.filter(F.col("fold") == fold))
-            m = model_ops.metrics(pred).first()
-            parts.append((name, fold, m["mae"], m["r2"]))
+        finally:
             fit_rows.unpersist()
+        m = model_ops.metrics(model_ops.predict(model, folded.filter(F.col("fold") == fold))).first()
+        return name, fold, m["mae"], m["r2"]
+
+    # Folds are independent fits; running a few at once keeps the executors busy
+    # between the short jobs of each fit.
+    tasks = [(name, fold) for name in survey.MODEL_ORDER for fold in range(k)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(score, tasks))
     scores = spark.createDataFrame(parts, "model string, fold int, mae double, r2 double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_samp("mae").alias("std_mae"),
                                        F.avg("r2").alias("mean_r2"))
@@ -676,3 +684,8 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     cohort = _cohort(spark, base_dir)
     path = write_csv(cohort, new_dir(spark, "cohort_csv"))
     return read_csv(spark, path, cohort.schema)
+
+
+def model_ready_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored model-ready rows: cleaned, derived, split, encoded and scaled on train rows."""
+    return workspace(spark, base_dir).model_ready()
