@@ -271,3 +271,56 @@ def approx_quantiles(df: DataFrame, columns, qs=(0.05, 0.25, 0.5, 0.75, 0.95),
     return (F.broadcast(base).join(agg, "column", "left")
             .select("column", "q", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
                     F.col("vals")[F.col("qi")].alias("value")))
+
+
+# ---------------------------------------------------------------- distributed exact ranks
+
+RANK_BUCKETS = 1000
+
+
+def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Per group and distinct non-NULL value: ``count``, ``below`` (rows with a smaller
+    value in the group) and the group's row count ``n``.
+
+    No group is ever sorted in one task. Approximate quantiles cut each group into
+    ``buckets`` value ranges; rows are counted per distinct value, a running sum
+    over the (small) per-bucket totals gives each bucket's first rank, and exact
+    ranks are taken only inside a bucket, whose distinct values are about
+    n / buckets. Ties collapse into one row before any window.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"),
+                                   F.count(F.lit(1)).alias("__n"))
+    bucketed = rows.join(cuts, keys).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))))
+    dist = bucketed.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__c"), F.first("__n").alias("__n"))
+    totals = dist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("__start", F.coalesce(F.sum("__bc").over(before), F.lit(0))).drop("__bc")
+    inside = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = dist.join(starts, [*keys, "__b"]).withColumn(
+        "below", F.col("__start") + F.coalesce(F.sum("__c").over(inside), F.lit(0)))
+    return ranked.select(*keys, F.col("__v").alias(value), F.col("__c").cast("long").alias("count"),
+                         F.col("below").cast("long"), F.col("__n").cast("long").alias("n"))
+
+
+def exact_quantiles(df: DataFrame, keys, value: str, qs) -> DataFrame:
+    """Interpolated quantiles per group (position q x (n - 1) between order statistics).
+
+    Built on ``value_ranks``, so a group of any size is never held by one task.
+    Returns one row per group and q: keys, ``q``, ``n`` and ``value``.
+    """
+    keys = list(keys)
+    ranks = value_ranks(df, keys, value).cache()
+    groups = ranks.groupBy(*keys).agg(F.first("n").alias("n"))
+    pos = F.col("q") * (F.col("n") - 1)
+    targets = (groups.select(*keys, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+               .withColumn("__lo", F.floor(pos).cast("long")).withColumn("__hi", F.ceil(pos).cast("long"))
+               .withColumn("__frac", pos - F.floor(pos)))
+    hit = lambda k: (F.col("below") <= F.col(k)) & (F.col(k) < F.col("below") + F.col("count"))
+    joined = targets.join(ranks.select(*keys, F.col(value).alias("__x"), "below", "count"), keys)
+    picks = joined.filter(hit("__lo") | hit("__hi")).groupBy(*keys, "q", "n", "__frac").agg(
+        F.max(F.when(hit("__lo"), F.col("__x"))).alias("__a"), F.max(F.when(hit("__hi"), F.col("__x"))).alias("__b"))
+    return picks.select(*keys, "q", F.col("n").cast("long"),
+                        (F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__frac")).alias("value"))

@@ -39,6 +39,25 @@ def workspace(spark: SparkSession, base_dir: str, **model_settings) -> "Workspac
         return _WORKSPACES[key]
 
 
+def _gib(text: str) -> float:
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text and text[-1] in units else float(text) / 1024 ** 3
+
+
+def fit_concurrency(spark: SparkSession, per_fit_gib: float = 2.0) -> int:
+    """How many model fits to run at once.
+
+    Tree learners hold per-node histograms in every running task; in a local
+    session all tasks share the driver heap, so concurrent fits are allowed only
+    when that heap has room for them. On a cluster executors bring their own heap.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return 4
+    heap = _gib(spark.conf.get("spark.driver.memory", "1g"))
+    return max(1, min(4, int(heap // (per_fit_gib * 2))))
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, base_dir: str, model_settings: dict | None = None):
         self.spark = configure(spark)
@@ -129,7 +148,7 @@ class Workspace:
     def fit_all(self, names=survey.MODEL_ORDER) -> None:
         """Fit the models concurrently: each fit is a chain of Spark jobs, and
         boosting's many short rounds leave the cluster idle between jobs."""
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        with ThreadPoolExecutor(max_workers=min(len(names), fit_concurrency(self.spark))) as pool:
             list(pool.map(self.model, names))
 
     def leaderboard(self) -> DataFrame:

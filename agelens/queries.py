@@ -24,7 +24,7 @@ from agelens.operators import profiles as prof
 from agelens.operators.explain import long_attributions
 from agelens.operators import split as split_ops
 from agelens.plans import features
-from agelens.plans.workspace import workspace
+from agelens.plans.workspace import fit_concurrency, workspace
 from agelens.session import configure, new_dir
 from agelens.sources import survey as sources
 from agelens.streaming import profiles as profile_stream
@@ -420,7 +420,7 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
     # Folds are independent fits; running a few at once keeps the executors busy
     # between the short jobs of each fit.
     tasks = [(name, fold) for name in survey.MODEL_ORDER for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=fit_concurrency(spark)) as pool:
         parts = list(pool.map(score, tasks))
     scores = spark.createDataFrame(parts, "model string, fold int, mae double, r2 double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_samp("mae").alias("std_mae"),
@@ -447,16 +447,24 @@ def cohort_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gap_by_subgroup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interpolated quartiles of the test-row age gap per smoking status and activity level.
+
+    Gaps are continuous, so quartiles come from distributed exact ranks rather
+    than from an aggregate that holds every distinct gap of a level in one task.
+    """
     gaps = _test_gaps(spark, base_dir)
     dims = {"smoking_status": F.col("smoking_status"), "pa_level": F.col("pa_level")}
     entries = [F.struct(F.lit(d).alias("dimension"), c.cast("string").alias("level")) for d, c in dims.items()]
     rows = gaps.select(F.col("bio_age_gap"), F.explode(F.array(*entries)).alias("d")).select(
         "d.dimension", "d.level", "bio_age_gap").filter(F.col("level").isNotNull())
-    agg = rows.groupBy("dimension", "level").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile("bio_age_gap", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
-    return agg.select("dimension", "level", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median_gap"),
-                      F.col("qs")[2].alias("q3"))
+    counts = rows.groupBy("dimension", "level").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    qs = stats.exact_quantiles(rows, ["dimension", "level"], "bio_age_gap", [0.25, 0.5, 0.75])
+    wide = qs.groupBy("dimension", "level").agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median_gap"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
+    return counts.join(wide, ["dimension", "level"], "left").select(
+        "dimension", "level", "n", "q1", "median_gap", "q3")
 
 
 def gap_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -522,16 +530,15 @@ def test_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
 def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top features' attributions with each value's share of test rows strictly below it.
 
-    The share is a per-feature rank: ``rank() - 1`` over the feature's values,
-    divided by the feature's row count; each feature is its own window partition.
+    The share comes from distributed exact ranks per feature (``value_ranks``),
+    so no feature's rows are sorted in a single task.
     """
     long = _long_attributions(spark, base_dir)
     top = _importance(long).filter(F.col("rank") <= SUMMARY_FEATURES).select("pos", "rank")
     rows = long.join(F.broadcast(top), "pos")
-    w = Window.partitionBy("pos").orderBy("value")
-    n = F.count(F.lit(1)).over(Window.partitionBy("pos"))
-    pct = ((F.rank().over(w) - 1) / n).cast("double")
-    return rows.withColumn("value_pct", pct).select(
+    ranks = stats.value_ranks(rows, ["pos"], "value").select(
+        "pos", "value", (F.col("below") / F.col("n")).cast("double").alias("value_pct"))
+    return rows.join(ranks, ["pos", "value"]).select(
         survey.KEY, "feature", "rank", "value", "shap", "value_pct", (F.col("value_pct") >= 0.5).alias("high"))
 
 

@@ -114,3 +114,22 @@ def test_subgroup_summary_matches_pandas(spark, data_dir):
         assert r["n"] == len(ages)
         assert r["median_age"] == pytest.approx(float(np.median(ages)))
         assert r["std_age"] == pytest.approx(float(ages.std(ddof=1)))
+
+
+def test_distributed_ranks_and_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(7)
+    # Made-up values: one group with heavy ties, one continuous, one single row.
+    a = np.round(rng.normal(50, 10, 3000), 0)
+    b = rng.exponential(5, 2000)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("c", 1.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ranks = stats.value_ranks(df, ["g"], "v", buckets=50).collect()
+    data = {"a": np.sort(a), "b": np.sort(b), "c": np.array([1.0])}
+    for r in ranks:
+        vals = data[r["g"]]
+        assert r["below"] == int(np.searchsorted(vals, r["v"], side="left"))
+        assert r["count"] == int(np.sum(vals == r["v"])) and r["n"] == len(vals)
+    qs = stats.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()
+    assert len(qs) == 9
+    for r in qs:
+        assert r["value"] == pytest.approx(float(np.percentile(data[r["g"]], r["q"] * 100)), rel=1e-12)
