@@ -69,8 +69,24 @@ def ridge(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = survey.AGE)
                             standardization=False, fitIntercept=True)
 
 
+def tree_memory_mb(spark) -> int:
+    """Histogram memory per task for growing many trees at once.
+
+    In a local session every task shares the driver heap, so the budget is a
+    share of it; on a cluster Spark's default per-task budget is used.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return 256
+    text = spark.conf.get("spark.driver.memory", "1g").strip().lower().rstrip("b")
+    scale = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 ** 2}
+    heap_mb = float(text[:-1]) * scale[text[-1]] if text[-1] in scale else float(text) / 1024 ** 2
+    return int(max(16, min(256, heap_mb / (sc.defaultParallelism * 3))))
+
+
 def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int = 12,
-                  min_split: int = 5, seed: int = 42, max_bins: int = 32) -> RandomForestRegressor:
+                  min_split: int = 5, seed: int = 42, max_bins: int = 32,
+                  memory_mb: int = 256) -> RandomForestRegressor:
     """Bagged regression trees trying every feature at each split.
 
     MLlib bounds child size rather than parent size; children of at least
@@ -80,7 +96,7 @@ def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int
     return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                  numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all",
                                  minInstancesPerNode=(min_split + 1) // 2, seed=seed, maxBins=max_bins,
-                                 cacheNodeIds=True, maxMemoryInMB=256, subsamplingRate=1.0,
+                                 cacheNodeIds=True, maxMemoryInMB=memory_mb, subsamplingRate=1.0,
                                  bootstrap=True)
 
 
@@ -108,7 +124,7 @@ def fit_model(name: str, train: DataFrame, features=survey.MODEL_FEATURES,
     elif name == "ridge":
         est = ridge(train, settings.get("alpha", RIDGE_ALPHA), label)
     elif name == "random_forest":
-        est = random_forest(label, **settings)
+        est = random_forest(label, **{"memory_mb": tree_memory_mb(train.sparkSession), **settings})
     elif name == "boosted_trees":
         est = boosted_trees(label, **settings)
     else:
