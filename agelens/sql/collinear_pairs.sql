@@ -1,0 +1,225 @@
+-- Measurement pairs with absolute correlation of at least 0.70.
+WITH cohort AS (
+  SELECT d.*, b.* EXCLUDE (SEQN), bc.* EXCLUDE (SEQN), g.* EXCLUDE (SEQN, WTLAB2YR), c.* EXCLUDE (SEQN),
+         s.* EXCLUDE (SEQN), bl.* EXCLUDE (SEQN), pa.* EXCLUDE (SEQN)
+  FROM demographics d
+  JOIN body_measures b ON b.SEQN = d.SEQN
+  JOIN biochemistry bc ON bc.SEQN = d.SEQN
+  JOIN glycohemoglobin g ON g.SEQN = d.SEQN
+  JOIN cholesterol c ON c.SEQN = d.SEQN
+  JOIN smoking s ON s.SEQN = d.SEQN
+  JOIN blood_count bl ON bl.SEQN = d.SEQN
+  JOIN physical_activity pa ON pa.SEQN = d.SEQN
+),
+p AS (
+  SELECT 'BMXBMI' AS col_a, 'BMXWT' AS col_b, 0 AS i, 1 AS j, CASE WHEN regr_count(BMXBMI, BMXWT) >= 2 AND regr_sxx(BMXBMI, BMXWT) > 0 AND regr_syy(BMXBMI, BMXWT) > 0 THEN regr_sxy(BMXBMI, BMXWT) / sqrt(regr_sxx(BMXBMI, BMXWT) * regr_syy(BMXBMI, BMXWT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXHT' AS col_b, 0 AS i, 2 AS j, CASE WHEN regr_count(BMXBMI, BMXHT) >= 2 AND regr_sxx(BMXBMI, BMXHT) > 0 AND regr_syy(BMXBMI, BMXHT) > 0 THEN regr_sxy(BMXBMI, BMXHT) / sqrt(regr_sxx(BMXBMI, BMXHT) * regr_syy(BMXBMI, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'BMXWAIST' AS col_b, 0 AS i, 3 AS j, CASE WHEN regr_count(BMXBMI, BMXWAIST) >= 2 AND regr_sxx(BMXBMI, BMXWAIST) > 0 AND regr_syy(BMXBMI, BMXWAIST) > 0 THEN regr_sxy(BMXBMI, BMXWAIST) / sqrt(regr_sxx(BMXBMI, BMXWAIST) * regr_syy(BMXBMI, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSGL' AS col_b, 0 AS i, 4 AS j, CASE WHEN regr_count(BMXBMI, LBXSGL) >= 2 AND regr_sxx(BMXBMI, LBXSGL) > 0 AND regr_syy(BMXBMI, LBXSGL) > 0 THEN regr_sxy(BMXBMI, LBXSGL) / sqrt(regr_sxx(BMXBMI, LBXSGL) * regr_syy(BMXBMI, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXGH' AS col_b, 0 AS i, 5 AS j, CASE WHEN regr_count(BMXBMI, LBXGH) >= 2 AND regr_sxx(BMXBMI, LBXGH) > 0 AND regr_syy(BMXBMI, LBXGH) > 0 THEN regr_sxy(BMXBMI, LBXGH) / sqrt(regr_sxx(BMXBMI, LBXGH) * regr_syy(BMXBMI, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXTC' AS col_b, 0 AS i, 6 AS j, CASE WHEN regr_count(BMXBMI, LBXTC) >= 2 AND regr_sxx(BMXBMI, LBXTC) > 0 AND regr_syy(BMXBMI, LBXTC) > 0 THEN regr_sxy(BMXBMI, LBXTC) / sqrt(regr_sxx(BMXBMI, LBXTC) * regr_syy(BMXBMI, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSTR' AS col_b, 0 AS i, 7 AS j, CASE WHEN regr_count(BMXBMI, LBXSTR) >= 2 AND regr_sxx(BMXBMI, LBXSTR) > 0 AND regr_syy(BMXBMI, LBXSTR) > 0 THEN regr_sxy(BMXBMI, LBXSTR) / sqrt(regr_sxx(BMXBMI, LBXSTR) * regr_syy(BMXBMI, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSCR' AS col_b, 0 AS i, 8 AS j, CASE WHEN regr_count(BMXBMI, LBXSCR) >= 2 AND regr_sxx(BMXBMI, LBXSCR) > 0 AND regr_syy(BMXBMI, LBXSCR) > 0 THEN regr_sxy(BMXBMI, LBXSCR) / sqrt(regr_sxx(BMXBMI, LBXSCR) * regr_syy(BMXBMI, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSUA' AS col_b, 0 AS i, 9 AS j, CASE WHEN regr_count(BMXBMI, LBXSUA) >= 2 AND regr_sxx(BMXBMI, LBXSUA) > 0 AND regr_syy(BMXBMI, LBXSUA) > 0 THEN regr_sxy(BMXBMI, LBXSUA) / sqrt(regr_sxx(BMXBMI, LBXSUA) * regr_syy(BMXBMI, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSCA' AS col_b, 0 AS i, 10 AS j, CASE WHEN regr_count(BMXBMI, LBXSCA) >= 2 AND regr_sxx(BMXBMI, LBXSCA) > 0 AND regr_syy(BMXBMI, LBXSCA) > 0 THEN regr_sxy(BMXBMI, LBXSCA) / sqrt(regr_sxx(BMXBMI, LBXSCA) * regr_syy(BMXBMI, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSATSI' AS col_b, 0 AS i, 11 AS j, CASE WHEN regr_count(BMXBMI, LBXSATSI) >= 2 AND regr_sxx(BMXBMI, LBXSATSI) > 0 AND regr_syy(BMXBMI, LBXSATSI) > 0 THEN regr_sxy(BMXBMI, LBXSATSI) / sqrt(regr_sxx(BMXBMI, LBXSATSI) * regr_syy(BMXBMI, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXSGTSI' AS col_b, 0 AS i, 12 AS j, CASE WHEN regr_count(BMXBMI, LBXSGTSI) >= 2 AND regr_sxx(BMXBMI, LBXSGTSI) > 0 AND regr_syy(BMXBMI, LBXSGTSI) > 0 THEN regr_sxy(BMXBMI, LBXSGTSI) / sqrt(regr_sxx(BMXBMI, LBXSGTSI) * regr_syy(BMXBMI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXWBCSI' AS col_b, 0 AS i, 13 AS j, CASE WHEN regr_count(BMXBMI, LBXWBCSI) >= 2 AND regr_sxx(BMXBMI, LBXWBCSI) > 0 AND regr_syy(BMXBMI, LBXWBCSI) > 0 THEN regr_sxy(BMXBMI, LBXWBCSI) / sqrt(regr_sxx(BMXBMI, LBXWBCSI) * regr_syy(BMXBMI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXRBCSI' AS col_b, 0 AS i, 14 AS j, CASE WHEN regr_count(BMXBMI, LBXRBCSI) >= 2 AND regr_sxx(BMXBMI, LBXRBCSI) > 0 AND regr_syy(BMXBMI, LBXRBCSI) > 0 THEN regr_sxy(BMXBMI, LBXRBCSI) / sqrt(regr_sxx(BMXBMI, LBXRBCSI) * regr_syy(BMXBMI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXHGB' AS col_b, 0 AS i, 15 AS j, CASE WHEN regr_count(BMXBMI, LBXHGB) >= 2 AND regr_sxx(BMXBMI, LBXHGB) > 0 AND regr_syy(BMXBMI, LBXHGB) > 0 THEN regr_sxy(BMXBMI, LBXHGB) / sqrt(regr_sxx(BMXBMI, LBXHGB) * regr_syy(BMXBMI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXHCT' AS col_b, 0 AS i, 16 AS j, CASE WHEN regr_count(BMXBMI, LBXHCT) >= 2 AND regr_sxx(BMXBMI, LBXHCT) > 0 AND regr_syy(BMXBMI, LBXHCT) > 0 THEN regr_sxy(BMXBMI, LBXHCT) / sqrt(regr_sxx(BMXBMI, LBXHCT) * regr_syy(BMXBMI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXPLTSI' AS col_b, 0 AS i, 17 AS j, CASE WHEN regr_count(BMXBMI, LBXPLTSI) >= 2 AND regr_sxx(BMXBMI, LBXPLTSI) > 0 AND regr_syy(BMXBMI, LBXPLTSI) > 0 THEN regr_sxy(BMXBMI, LBXPLTSI) / sqrt(regr_sxx(BMXBMI, LBXPLTSI) * regr_syy(BMXBMI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'LBXMCVSI' AS col_b, 0 AS i, 18 AS j, CASE WHEN regr_count(BMXBMI, LBXMCVSI) >= 2 AND regr_sxx(BMXBMI, LBXMCVSI) > 0 AND regr_syy(BMXBMI, LBXMCVSI) > 0 THEN regr_sxy(BMXBMI, LBXMCVSI) / sqrt(regr_sxx(BMXBMI, LBXMCVSI) * regr_syy(BMXBMI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'PAD680' AS col_b, 0 AS i, 19 AS j, CASE WHEN regr_count(BMXBMI, PAD680) >= 2 AND regr_sxx(BMXBMI, PAD680) > 0 AND regr_syy(BMXBMI, PAD680) > 0 THEN regr_sxy(BMXBMI, PAD680) / sqrt(regr_sxx(BMXBMI, PAD680) * regr_syy(BMXBMI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXBMI' AS col_a, 'INDFMPIR' AS col_b, 0 AS i, 20 AS j, CASE WHEN regr_count(BMXBMI, INDFMPIR) >= 2 AND regr_sxx(BMXBMI, INDFMPIR) > 0 AND regr_syy(BMXBMI, INDFMPIR) > 0 THEN regr_sxy(BMXBMI, INDFMPIR) / sqrt(regr_sxx(BMXBMI, INDFMPIR) * regr_syy(BMXBMI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXHT' AS col_b, 1 AS i, 2 AS j, CASE WHEN regr_count(BMXWT, BMXHT) >= 2 AND regr_sxx(BMXWT, BMXHT) > 0 AND regr_syy(BMXWT, BMXHT) > 0 THEN regr_sxy(BMXWT, BMXHT) / sqrt(regr_sxx(BMXWT, BMXHT) * regr_syy(BMXWT, BMXHT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'BMXWAIST' AS col_b, 1 AS i, 3 AS j, CASE WHEN regr_count(BMXWT, BMXWAIST) >= 2 AND regr_sxx(BMXWT, BMXWAIST) > 0 AND regr_syy(BMXWT, BMXWAIST) > 0 THEN regr_sxy(BMXWT, BMXWAIST) / sqrt(regr_sxx(BMXWT, BMXWAIST) * regr_syy(BMXWT, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSGL' AS col_b, 1 AS i, 4 AS j, CASE WHEN regr_count(BMXWT, LBXSGL) >= 2 AND regr_sxx(BMXWT, LBXSGL) > 0 AND regr_syy(BMXWT, LBXSGL) > 0 THEN regr_sxy(BMXWT, LBXSGL) / sqrt(regr_sxx(BMXWT, LBXSGL) * regr_syy(BMXWT, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXGH' AS col_b, 1 AS i, 5 AS j, CASE WHEN regr_count(BMXWT, LBXGH) >= 2 AND regr_sxx(BMXWT, LBXGH) > 0 AND regr_syy(BMXWT, LBXGH) > 0 THEN regr_sxy(BMXWT, LBXGH) / sqrt(regr_sxx(BMXWT, LBXGH) * regr_syy(BMXWT, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXTC' AS col_b, 1 AS i, 6 AS j, CASE WHEN regr_count(BMXWT, LBXTC) >= 2 AND regr_sxx(BMXWT, LBXTC) > 0 AND regr_syy(BMXWT, LBXTC) > 0 THEN regr_sxy(BMXWT, LBXTC) / sqrt(regr_sxx(BMXWT, LBXTC) * regr_syy(BMXWT, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSTR' AS col_b, 1 AS i, 7 AS j, CASE WHEN regr_count(BMXWT, LBXSTR) >= 2 AND regr_sxx(BMXWT, LBXSTR) > 0 AND regr_syy(BMXWT, LBXSTR) > 0 THEN regr_sxy(BMXWT, LBXSTR) / sqrt(regr_sxx(BMXWT, LBXSTR) * regr_syy(BMXWT, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSCR' AS col_b, 1 AS i, 8 AS j, CASE WHEN regr_count(BMXWT, LBXSCR) >= 2 AND regr_sxx(BMXWT, LBXSCR) > 0 AND regr_syy(BMXWT, LBXSCR) > 0 THEN regr_sxy(BMXWT, LBXSCR) / sqrt(regr_sxx(BMXWT, LBXSCR) * regr_syy(BMXWT, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSUA' AS col_b, 1 AS i, 9 AS j, CASE WHEN regr_count(BMXWT, LBXSUA) >= 2 AND regr_sxx(BMXWT, LBXSUA) > 0 AND regr_syy(BMXWT, LBXSUA) > 0 THEN regr_sxy(BMXWT, LBXSUA) / sqrt(regr_sxx(BMXWT, LBXSUA) * regr_syy(BMXWT, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSCA' AS col_b, 1 AS i, 10 AS j, CASE WHEN regr_count(BMXWT, LBXSCA) >= 2 AND regr_sxx(BMXWT, LBXSCA) > 0 AND regr_syy(BMXWT, LBXSCA) > 0 THEN regr_sxy(BMXWT, LBXSCA) / sqrt(regr_sxx(BMXWT, LBXSCA) * regr_syy(BMXWT, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSATSI' AS col_b, 1 AS i, 11 AS j, CASE WHEN regr_count(BMXWT, LBXSATSI) >= 2 AND regr_sxx(BMXWT, LBXSATSI) > 0 AND regr_syy(BMXWT, LBXSATSI) > 0 THEN regr_sxy(BMXWT, LBXSATSI) / sqrt(regr_sxx(BMXWT, LBXSATSI) * regr_syy(BMXWT, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXSGTSI' AS col_b, 1 AS i, 12 AS j, CASE WHEN regr_count(BMXWT, LBXSGTSI) >= 2 AND regr_sxx(BMXWT, LBXSGTSI) > 0 AND regr_syy(BMXWT, LBXSGTSI) > 0 THEN regr_sxy(BMXWT, LBXSGTSI) / sqrt(regr_sxx(BMXWT, LBXSGTSI) * regr_syy(BMXWT, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXWBCSI' AS col_b, 1 AS i, 13 AS j, CASE WHEN regr_count(BMXWT, LBXWBCSI) >= 2 AND regr_sxx(BMXWT, LBXWBCSI) > 0 AND regr_syy(BMXWT, LBXWBCSI) > 0 THEN regr_sxy(BMXWT, LBXWBCSI) / sqrt(regr_sxx(BMXWT, LBXWBCSI) * regr_syy(BMXWT, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXRBCSI' AS col_b, 1 AS i, 14 AS j, CASE WHEN regr_count(BMXWT, LBXRBCSI) >= 2 AND regr_sxx(BMXWT, LBXRBCSI) > 0 AND regr_syy(BMXWT, LBXRBCSI) > 0 THEN regr_sxy(BMXWT, LBXRBCSI) / sqrt(regr_sxx(BMXWT, LBXRBCSI) * regr_syy(BMXWT, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXHGB' AS col_b, 1 AS i, 15 AS j, CASE WHEN regr_count(BMXWT, LBXHGB) >= 2 AND regr_sxx(BMXWT, LBXHGB) > 0 AND regr_syy(BMXWT, LBXHGB) > 0 THEN regr_sxy(BMXWT, LBXHGB) / sqrt(regr_sxx(BMXWT, LBXHGB) * regr_syy(BMXWT, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXHCT' AS col_b, 1 AS i, 16 AS j, CASE WHEN regr_count(BMXWT, LBXHCT) >= 2 AND regr_sxx(BMXWT, LBXHCT) > 0 AND regr_syy(BMXWT, LBXHCT) > 0 THEN regr_sxy(BMXWT, LBXHCT) / sqrt(regr_sxx(BMXWT, LBXHCT) * regr_syy(BMXWT, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXPLTSI' AS col_b, 1 AS i, 17 AS j, CASE WHEN regr_count(BMXWT, LBXPLTSI) >= 2 AND regr_sxx(BMXWT, LBXPLTSI) > 0 AND regr_syy(BMXWT, LBXPLTSI) > 0 THEN regr_sxy(BMXWT, LBXPLTSI) / sqrt(regr_sxx(BMXWT, LBXPLTSI) * regr_syy(BMXWT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'LBXMCVSI' AS col_b, 1 AS i, 18 AS j, CASE WHEN regr_count(BMXWT, LBXMCVSI) >= 2 AND regr_sxx(BMXWT, LBXMCVSI) > 0 AND regr_syy(BMXWT, LBXMCVSI) > 0 THEN regr_sxy(BMXWT, LBXMCVSI) / sqrt(regr_sxx(BMXWT, LBXMCVSI) * regr_syy(BMXWT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'PAD680' AS col_b, 1 AS i, 19 AS j, CASE WHEN regr_count(BMXWT, PAD680) >= 2 AND regr_sxx(BMXWT, PAD680) > 0 AND regr_syy(BMXWT, PAD680) > 0 THEN regr_sxy(BMXWT, PAD680) / sqrt(regr_sxx(BMXWT, PAD680) * regr_syy(BMXWT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWT' AS col_a, 'INDFMPIR' AS col_b, 1 AS i, 20 AS j, CASE WHEN regr_count(BMXWT, INDFMPIR) >= 2 AND regr_sxx(BMXWT, INDFMPIR) > 0 AND regr_syy(BMXWT, INDFMPIR) > 0 THEN regr_sxy(BMXWT, INDFMPIR) / sqrt(regr_sxx(BMXWT, INDFMPIR) * regr_syy(BMXWT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'BMXWAIST' AS col_b, 2 AS i, 3 AS j, CASE WHEN regr_count(BMXHT, BMXWAIST) >= 2 AND regr_sxx(BMXHT, BMXWAIST) > 0 AND regr_syy(BMXHT, BMXWAIST) > 0 THEN regr_sxy(BMXHT, BMXWAIST) / sqrt(regr_sxx(BMXHT, BMXWAIST) * regr_syy(BMXHT, BMXWAIST)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSGL' AS col_b, 2 AS i, 4 AS j, CASE WHEN regr_count(BMXHT, LBXSGL) >= 2 AND regr_sxx(BMXHT, LBXSGL) > 0 AND regr_syy(BMXHT, LBXSGL) > 0 THEN regr_sxy(BMXHT, LBXSGL) / sqrt(regr_sxx(BMXHT, LBXSGL) * regr_syy(BMXHT, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXGH' AS col_b, 2 AS i, 5 AS j, CASE WHEN regr_count(BMXHT, LBXGH) >= 2 AND regr_sxx(BMXHT, LBXGH) > 0 AND regr_syy(BMXHT, LBXGH) > 0 THEN regr_sxy(BMXHT, LBXGH) / sqrt(regr_sxx(BMXHT, LBXGH) * regr_syy(BMXHT, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXTC' AS col_b, 2 AS i, 6 AS j, CASE WHEN regr_count(BMXHT, LBXTC) >= 2 AND regr_sxx(BMXHT, LBXTC) > 0 AND regr_syy(BMXHT, LBXTC) > 0 THEN regr_sxy(BMXHT, LBXTC) / sqrt(regr_sxx(BMXHT, LBXTC) * regr_syy(BMXHT, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSTR' AS col_b, 2 AS i, 7 AS j, CASE WHEN regr_count(BMXHT, LBXSTR) >= 2 AND regr_sxx(BMXHT, LBXSTR) > 0 AND regr_syy(BMXHT, LBXSTR) > 0 THEN regr_sxy(BMXHT, LBXSTR) / sqrt(regr_sxx(BMXHT, LBXSTR) * regr_syy(BMXHT, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSCR' AS col_b, 2 AS i, 8 AS j, CASE WHEN regr_count(BMXHT, LBXSCR) >= 2 AND regr_sxx(BMXHT, LBXSCR) > 0 AND regr_syy(BMXHT, LBXSCR) > 0 THEN regr_sxy(BMXHT, LBXSCR) / sqrt(regr_sxx(BMXHT, LBXSCR) * regr_syy(BMXHT, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSUA' AS col_b, 2 AS i, 9 AS j, CASE WHEN regr_count(BMXHT, LBXSUA) >= 2 AND regr_sxx(BMXHT, LBXSUA) > 0 AND regr_syy(BMXHT, LBXSUA) > 0 THEN regr_sxy(BMXHT, LBXSUA) / sqrt(regr_sxx(BMXHT, LBXSUA) * regr_syy(BMXHT, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSCA' AS col_b, 2 AS i, 10 AS j, CASE WHEN regr_count(BMXHT, LBXSCA) >= 2 AND regr_sxx(BMXHT, LBXSCA) > 0 AND regr_syy(BMXHT, LBXSCA) > 0 THEN regr_sxy(BMXHT, LBXSCA) / sqrt(regr_sxx(BMXHT, LBXSCA) * regr_syy(BMXHT, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSATSI' AS col_b, 2 AS i, 11 AS j, CASE WHEN regr_count(BMXHT, LBXSATSI) >= 2 AND regr_sxx(BMXHT, LBXSATSI) > 0 AND regr_syy(BMXHT, LBXSATSI) > 0 THEN regr_sxy(BMXHT, LBXSATSI) / sqrt(regr_sxx(BMXHT, LBXSATSI) * regr_syy(BMXHT, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXSGTSI' AS col_b, 2 AS i, 12 AS j, CASE WHEN regr_count(BMXHT, LBXSGTSI) >= 2 AND regr_sxx(BMXHT, LBXSGTSI) > 0 AND regr_syy(BMXHT, LBXSGTSI) > 0 THEN regr_sxy(BMXHT, LBXSGTSI) / sqrt(regr_sxx(BMXHT, LBXSGTSI) * regr_syy(BMXHT, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXWBCSI' AS col_b, 2 AS i, 13 AS j, CASE WHEN regr_count(BMXHT, LBXWBCSI) >= 2 AND regr_sxx(BMXHT, LBXWBCSI) > 0 AND regr_syy(BMXHT, LBXWBCSI) > 0 THEN regr_sxy(BMXHT, LBXWBCSI) / sqrt(regr_sxx(BMXHT, LBXWBCSI) * regr_syy(BMXHT, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXRBCSI' AS col_b, 2 AS i, 14 AS j, CASE WHEN regr_count(BMXHT, LBXRBCSI) >= 2 AND regr_sxx(BMXHT, LBXRBCSI) > 0 AND regr_syy(BMXHT, LBXRBCSI) > 0 THEN regr_sxy(BMXHT, LBXRBCSI) / sqrt(regr_sxx(BMXHT, LBXRBCSI) * regr_syy(BMXHT, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXHGB' AS col_b, 2 AS i, 15 AS j, CASE WHEN regr_count(BMXHT, LBXHGB) >= 2 AND regr_sxx(BMXHT, LBXHGB) > 0 AND regr_syy(BMXHT, LBXHGB) > 0 THEN regr_sxy(BMXHT, LBXHGB) / sqrt(regr_sxx(BMXHT, LBXHGB) * regr_syy(BMXHT, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXHCT' AS col_b, 2 AS i, 16 AS j, CASE WHEN regr_count(BMXHT, LBXHCT) >= 2 AND regr_sxx(BMXHT, LBXHCT) > 0 AND regr_syy(BMXHT, LBXHCT) > 0 THEN regr_sxy(BMXHT, LBXHCT) / sqrt(regr_sxx(BMXHT, LBXHCT) * regr_syy(BMXHT, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXPLTSI' AS col_b, 2 AS i, 17 AS j, CASE WHEN regr_count(BMXHT, LBXPLTSI) >= 2 AND regr_sxx(BMXHT, LBXPLTSI) > 0 AND regr_syy(BMXHT, LBXPLTSI) > 0 THEN regr_sxy(BMXHT, LBXPLTSI) / sqrt(regr_sxx(BMXHT, LBXPLTSI) * regr_syy(BMXHT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'LBXMCVSI' AS col_b, 2 AS i, 18 AS j, CASE WHEN regr_count(BMXHT, LBXMCVSI) >= 2 AND regr_sxx(BMXHT, LBXMCVSI) > 0 AND regr_syy(BMXHT, LBXMCVSI) > 0 THEN regr_sxy(BMXHT, LBXMCVSI) / sqrt(regr_sxx(BMXHT, LBXMCVSI) * regr_syy(BMXHT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'PAD680' AS col_b, 2 AS i, 19 AS j, CASE WHEN regr_count(BMXHT, PAD680) >= 2 AND regr_sxx(BMXHT, PAD680) > 0 AND regr_syy(BMXHT, PAD680) > 0 THEN regr_sxy(BMXHT, PAD680) / sqrt(regr_sxx(BMXHT, PAD680) * regr_syy(BMXHT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXHT' AS col_a, 'INDFMPIR' AS col_b, 2 AS i, 20 AS j, CASE WHEN regr_count(BMXHT, INDFMPIR) >= 2 AND regr_sxx(BMXHT, INDFMPIR) > 0 AND regr_syy(BMXHT, INDFMPIR) > 0 THEN regr_sxy(BMXHT, INDFMPIR) / sqrt(regr_sxx(BMXHT, INDFMPIR) * regr_syy(BMXHT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSGL' AS col_b, 3 AS i, 4 AS j, CASE WHEN regr_count(BMXWAIST, LBXSGL) >= 2 AND regr_sxx(BMXWAIST, LBXSGL) > 0 AND regr_syy(BMXWAIST, LBXSGL) > 0 THEN regr_sxy(BMXWAIST, LBXSGL) / sqrt(regr_sxx(BMXWAIST, LBXSGL) * regr_syy(BMXWAIST, LBXSGL)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXGH' AS col_b, 3 AS i, 5 AS j, CASE WHEN regr_count(BMXWAIST, LBXGH) >= 2 AND regr_sxx(BMXWAIST, LBXGH) > 0 AND regr_syy(BMXWAIST, LBXGH) > 0 THEN regr_sxy(BMXWAIST, LBXGH) / sqrt(regr_sxx(BMXWAIST, LBXGH) * regr_syy(BMXWAIST, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXTC' AS col_b, 3 AS i, 6 AS j, CASE WHEN regr_count(BMXWAIST, LBXTC) >= 2 AND regr_sxx(BMXWAIST, LBXTC) > 0 AND regr_syy(BMXWAIST, LBXTC) > 0 THEN regr_sxy(BMXWAIST, LBXTC) / sqrt(regr_sxx(BMXWAIST, LBXTC) * regr_syy(BMXWAIST, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSTR' AS col_b, 3 AS i, 7 AS j, CASE WHEN regr_count(BMXWAIST, LBXSTR) >= 2 AND regr_sxx(BMXWAIST, LBXSTR) > 0 AND regr_syy(BMXWAIST, LBXSTR) > 0 THEN regr_sxy(BMXWAIST, LBXSTR) / sqrt(regr_sxx(BMXWAIST, LBXSTR) * regr_syy(BMXWAIST, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSCR' AS col_b, 3 AS i, 8 AS j, CASE WHEN regr_count(BMXWAIST, LBXSCR) >= 2 AND regr_sxx(BMXWAIST, LBXSCR) > 0 AND regr_syy(BMXWAIST, LBXSCR) > 0 THEN regr_sxy(BMXWAIST, LBXSCR) / sqrt(regr_sxx(BMXWAIST, LBXSCR) * regr_syy(BMXWAIST, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSUA' AS col_b, 3 AS i, 9 AS j, CASE WHEN regr_count(BMXWAIST, LBXSUA) >= 2 AND regr_sxx(BMXWAIST, LBXSUA) > 0 AND regr_syy(BMXWAIST, LBXSUA) > 0 THEN regr_sxy(BMXWAIST, LBXSUA) / sqrt(regr_sxx(BMXWAIST, LBXSUA) * regr_syy(BMXWAIST, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSCA' AS col_b, 3 AS i, 10 AS j, CASE WHEN regr_count(BMXWAIST, LBXSCA) >= 2 AND regr_sxx(BMXWAIST, LBXSCA) > 0 AND regr_syy(BMXWAIST, LBXSCA) > 0 THEN regr_sxy(BMXWAIST, LBXSCA) / sqrt(regr_sxx(BMXWAIST, LBXSCA) * regr_syy(BMXWAIST, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSATSI' AS col_b, 3 AS i, 11 AS j, CASE WHEN regr_count(BMXWAIST, LBXSATSI) >= 2 AND regr_sxx(BMXWAIST, LBXSATSI) > 0 AND regr_syy(BMXWAIST, LBXSATSI) > 0 THEN regr_sxy(BMXWAIST, LBXSATSI) / sqrt(regr_sxx(BMXWAIST, LBXSATSI) * regr_syy(BMXWAIST, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXSGTSI' AS col_b, 3 AS i, 12 AS j, CASE WHEN regr_count(BMXWAIST, LBXSGTSI) >= 2 AND regr_sxx(BMXWAIST, LBXSGTSI) > 0 AND regr_syy(BMXWAIST, LBXSGTSI) > 0 THEN regr_sxy(BMXWAIST, LBXSGTSI) / sqrt(regr_sxx(BMXWAIST, LBXSGTSI) * regr_syy(BMXWAIST, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXWBCSI' AS col_b, 3 AS i, 13 AS j, CASE WHEN regr_count(BMXWAIST, LBXWBCSI) >= 2 AND regr_sxx(BMXWAIST, LBXWBCSI) > 0 AND regr_syy(BMXWAIST, LBXWBCSI) > 0 THEN regr_sxy(BMXWAIST, LBXWBCSI) / sqrt(regr_sxx(BMXWAIST, LBXWBCSI) * regr_syy(BMXWAIST, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXRBCSI' AS col_b, 3 AS i, 14 AS j, CASE WHEN regr_count(BMXWAIST, LBXRBCSI) >= 2 AND regr_sxx(BMXWAIST, LBXRBCSI) > 0 AND regr_syy(BMXWAIST, LBXRBCSI) > 0 THEN regr_sxy(BMXWAIST, LBXRBCSI) / sqrt(regr_sxx(BMXWAIST, LBXRBCSI) * regr_syy(BMXWAIST, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXHGB' AS col_b, 3 AS i, 15 AS j, CASE WHEN regr_count(BMXWAIST, LBXHGB) >= 2 AND regr_sxx(BMXWAIST, LBXHGB) > 0 AND regr_syy(BMXWAIST, LBXHGB) > 0 THEN regr_sxy(BMXWAIST, LBXHGB) / sqrt(regr_sxx(BMXWAIST, LBXHGB) * regr_syy(BMXWAIST, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXHCT' AS col_b, 3 AS i, 16 AS j, CASE WHEN regr_count(BMXWAIST, LBXHCT) >= 2 AND regr_sxx(BMXWAIST, LBXHCT) > 0 AND regr_syy(BMXWAIST, LBXHCT) > 0 THEN regr_sxy(BMXWAIST, LBXHCT) / sqrt(regr_sxx(BMXWAIST, LBXHCT) * regr_syy(BMXWAIST, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXPLTSI' AS col_b, 3 AS i, 17 AS j, CASE WHEN regr_count(BMXWAIST, LBXPLTSI) >= 2 AND regr_sxx(BMXWAIST, LBXPLTSI) > 0 AND regr_syy(BMXWAIST, LBXPLTSI) > 0 THEN regr_sxy(BMXWAIST, LBXPLTSI) / sqrt(regr_sxx(BMXWAIST, LBXPLTSI) * regr_syy(BMXWAIST, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'LBXMCVSI' AS col_b, 3 AS i, 18 AS j, CASE WHEN regr_count(BMXWAIST, LBXMCVSI) >= 2 AND regr_sxx(BMXWAIST, LBXMCVSI) > 0 AND regr_syy(BMXWAIST, LBXMCVSI) > 0 THEN regr_sxy(BMXWAIST, LBXMCVSI) / sqrt(regr_sxx(BMXWAIST, LBXMCVSI) * regr_syy(BMXWAIST, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'PAD680' AS col_b, 3 AS i, 19 AS j, CASE WHEN regr_count(BMXWAIST, PAD680) >= 2 AND regr_sxx(BMXWAIST, PAD680) > 0 AND regr_syy(BMXWAIST, PAD680) > 0 THEN regr_sxy(BMXWAIST, PAD680) / sqrt(regr_sxx(BMXWAIST, PAD680) * regr_syy(BMXWAIST, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'BMXWAIST' AS col_a, 'INDFMPIR' AS col_b, 3 AS i, 20 AS j, CASE WHEN regr_count(BMXWAIST, INDFMPIR) >= 2 AND regr_sxx(BMXWAIST, INDFMPIR) > 0 AND regr_syy(BMXWAIST, INDFMPIR) > 0 THEN regr_sxy(BMXWAIST, INDFMPIR) / sqrt(regr_sxx(BMXWAIST, INDFMPIR) * regr_syy(BMXWAIST, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXGH' AS col_b, 4 AS i, 5 AS j, CASE WHEN regr_count(LBXSGL, LBXGH) >= 2 AND regr_sxx(LBXSGL, LBXGH) > 0 AND regr_syy(LBXSGL, LBXGH) > 0 THEN regr_sxy(LBXSGL, LBXGH) / sqrt(regr_sxx(LBXSGL, LBXGH) * regr_syy(LBXSGL, LBXGH)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXTC' AS col_b, 4 AS i, 6 AS j, CASE WHEN regr_count(LBXSGL, LBXTC) >= 2 AND regr_sxx(LBXSGL, LBXTC) > 0 AND regr_syy(LBXSGL, LBXTC) > 0 THEN regr_sxy(LBXSGL, LBXTC) / sqrt(regr_sxx(LBXSGL, LBXTC) * regr_syy(LBXSGL, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSTR' AS col_b, 4 AS i, 7 AS j, CASE WHEN regr_count(LBXSGL, LBXSTR) >= 2 AND regr_sxx(LBXSGL, LBXSTR) > 0 AND regr_syy(LBXSGL, LBXSTR) > 0 THEN regr_sxy(LBXSGL, LBXSTR) / sqrt(regr_sxx(LBXSGL, LBXSTR) * regr_syy(LBXSGL, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSCR' AS col_b, 4 AS i, 8 AS j, CASE WHEN regr_count(LBXSGL, LBXSCR) >= 2 AND regr_sxx(LBXSGL, LBXSCR) > 0 AND regr_syy(LBXSGL, LBXSCR) > 0 THEN regr_sxy(LBXSGL, LBXSCR) / sqrt(regr_sxx(LBXSGL, LBXSCR) * regr_syy(LBXSGL, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSUA' AS col_b, 4 AS i, 9 AS j, CASE WHEN regr_count(LBXSGL, LBXSUA) >= 2 AND regr_sxx(LBXSGL, LBXSUA) > 0 AND regr_syy(LBXSGL, LBXSUA) > 0 THEN regr_sxy(LBXSGL, LBXSUA) / sqrt(regr_sxx(LBXSGL, LBXSUA) * regr_syy(LBXSGL, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSCA' AS col_b, 4 AS i, 10 AS j, CASE WHEN regr_count(LBXSGL, LBXSCA) >= 2 AND regr_sxx(LBXSGL, LBXSCA) > 0 AND regr_syy(LBXSGL, LBXSCA) > 0 THEN regr_sxy(LBXSGL, LBXSCA) / sqrt(regr_sxx(LBXSGL, LBXSCA) * regr_syy(LBXSGL, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSATSI' AS col_b, 4 AS i, 11 AS j, CASE WHEN regr_count(LBXSGL, LBXSATSI) >= 2 AND regr_sxx(LBXSGL, LBXSATSI) > 0 AND regr_syy(LBXSGL, LBXSATSI) > 0 THEN regr_sxy(LBXSGL, LBXSATSI) / sqrt(regr_sxx(LBXSGL, LBXSATSI) * regr_syy(LBXSGL, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXSGTSI' AS col_b, 4 AS i, 12 AS j, CASE WHEN regr_count(LBXSGL, LBXSGTSI) >= 2 AND regr_sxx(LBXSGL, LBXSGTSI) > 0 AND regr_syy(LBXSGL, LBXSGTSI) > 0 THEN regr_sxy(LBXSGL, LBXSGTSI) / sqrt(regr_sxx(LBXSGL, LBXSGTSI) * regr_syy(LBXSGL, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXWBCSI' AS col_b, 4 AS i, 13 AS j, CASE WHEN regr_count(LBXSGL, LBXWBCSI) >= 2 AND regr_sxx(LBXSGL, LBXWBCSI) > 0 AND regr_syy(LBXSGL, LBXWBCSI) > 0 THEN regr_sxy(LBXSGL, LBXWBCSI) / sqrt(regr_sxx(LBXSGL, LBXWBCSI) * regr_syy(LBXSGL, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXRBCSI' AS col_b, 4 AS i, 14 AS j, CASE WHEN regr_count(LBXSGL, LBXRBCSI) >= 2 AND regr_sxx(LBXSGL, LBXRBCSI) > 0 AND regr_syy(LBXSGL, LBXRBCSI) > 0 THEN regr_sxy(LBXSGL, LBXRBCSI) / sqrt(regr_sxx(LBXSGL, LBXRBCSI) * regr_syy(LBXSGL, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXHGB' AS col_b, 4 AS i, 15 AS j, CASE WHEN regr_count(LBXSGL, LBXHGB) >= 2 AND regr_sxx(LBXSGL, LBXHGB) > 0 AND regr_syy(LBXSGL, LBXHGB) > 0 THEN regr_sxy(LBXSGL, LBXHGB) / sqrt(regr_sxx(LBXSGL, LBXHGB) * regr_syy(LBXSGL, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXHCT' AS col_b, 4 AS i, 16 AS j, CASE WHEN regr_count(LBXSGL, LBXHCT) >= 2 AND regr_sxx(LBXSGL, LBXHCT) > 0 AND regr_syy(LBXSGL, LBXHCT) > 0 THEN regr_sxy(LBXSGL, LBXHCT) / sqrt(regr_sxx(LBXSGL, LBXHCT) * regr_syy(LBXSGL, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXPLTSI' AS col_b, 4 AS i, 17 AS j, CASE WHEN regr_count(LBXSGL, LBXPLTSI) >= 2 AND regr_sxx(LBXSGL, LBXPLTSI) > 0 AND regr_syy(LBXSGL, LBXPLTSI) > 0 THEN regr_sxy(LBXSGL, LBXPLTSI) / sqrt(regr_sxx(LBXSGL, LBXPLTSI) * regr_syy(LBXSGL, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'LBXMCVSI' AS col_b, 4 AS i, 18 AS j, CASE WHEN regr_count(LBXSGL, LBXMCVSI) >= 2 AND regr_sxx(LBXSGL, LBXMCVSI) > 0 AND regr_syy(LBXSGL, LBXMCVSI) > 0 THEN regr_sxy(LBXSGL, LBXMCVSI) / sqrt(regr_sxx(LBXSGL, LBXMCVSI) * regr_syy(LBXSGL, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'PAD680' AS col_b, 4 AS i, 19 AS j, CASE WHEN regr_count(LBXSGL, PAD680) >= 2 AND regr_sxx(LBXSGL, PAD680) > 0 AND regr_syy(LBXSGL, PAD680) > 0 THEN regr_sxy(LBXSGL, PAD680) / sqrt(regr_sxx(LBXSGL, PAD680) * regr_syy(LBXSGL, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGL' AS col_a, 'INDFMPIR' AS col_b, 4 AS i, 20 AS j, CASE WHEN regr_count(LBXSGL, INDFMPIR) >= 2 AND regr_sxx(LBXSGL, INDFMPIR) > 0 AND regr_syy(LBXSGL, INDFMPIR) > 0 THEN regr_sxy(LBXSGL, INDFMPIR) / sqrt(regr_sxx(LBXSGL, INDFMPIR) * regr_syy(LBXSGL, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXTC' AS col_b, 5 AS i, 6 AS j, CASE WHEN regr_count(LBXGH, LBXTC) >= 2 AND regr_sxx(LBXGH, LBXTC) > 0 AND regr_syy(LBXGH, LBXTC) > 0 THEN regr_sxy(LBXGH, LBXTC) / sqrt(regr_sxx(LBXGH, LBXTC) * regr_syy(LBXGH, LBXTC)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSTR' AS col_b, 5 AS i, 7 AS j, CASE WHEN regr_count(LBXGH, LBXSTR) >= 2 AND regr_sxx(LBXGH, LBXSTR) > 0 AND regr_syy(LBXGH, LBXSTR) > 0 THEN regr_sxy(LBXGH, LBXSTR) / sqrt(regr_sxx(LBXGH, LBXSTR) * regr_syy(LBXGH, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSCR' AS col_b, 5 AS i, 8 AS j, CASE WHEN regr_count(LBXGH, LBXSCR) >= 2 AND regr_sxx(LBXGH, LBXSCR) > 0 AND regr_syy(LBXGH, LBXSCR) > 0 THEN regr_sxy(LBXGH, LBXSCR) / sqrt(regr_sxx(LBXGH, LBXSCR) * regr_syy(LBXGH, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSUA' AS col_b, 5 AS i, 9 AS j, CASE WHEN regr_count(LBXGH, LBXSUA) >= 2 AND regr_sxx(LBXGH, LBXSUA) > 0 AND regr_syy(LBXGH, LBXSUA) > 0 THEN regr_sxy(LBXGH, LBXSUA) / sqrt(regr_sxx(LBXGH, LBXSUA) * regr_syy(LBXGH, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSCA' AS col_b, 5 AS i, 10 AS j, CASE WHEN regr_count(LBXGH, LBXSCA) >= 2 AND regr_sxx(LBXGH, LBXSCA) > 0 AND regr_syy(LBXGH, LBXSCA) > 0 THEN regr_sxy(LBXGH, LBXSCA) / sqrt(regr_sxx(LBXGH, LBXSCA) * regr_syy(LBXGH, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSATSI' AS col_b, 5 AS i, 11 AS j, CASE WHEN regr_count(LBXGH, LBXSATSI) >= 2 AND regr_sxx(LBXGH, LBXSATSI) > 0 AND regr_syy(LBXGH, LBXSATSI) > 0 THEN regr_sxy(LBXGH, LBXSATSI) / sqrt(regr_sxx(LBXGH, LBXSATSI) * regr_syy(LBXGH, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXSGTSI' AS col_b, 5 AS i, 12 AS j, CASE WHEN regr_count(LBXGH, LBXSGTSI) >= 2 AND regr_sxx(LBXGH, LBXSGTSI) > 0 AND regr_syy(LBXGH, LBXSGTSI) > 0 THEN regr_sxy(LBXGH, LBXSGTSI) / sqrt(regr_sxx(LBXGH, LBXSGTSI) * regr_syy(LBXGH, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXWBCSI' AS col_b, 5 AS i, 13 AS j, CASE WHEN regr_count(LBXGH, LBXWBCSI) >= 2 AND regr_sxx(LBXGH, LBXWBCSI) > 0 AND regr_syy(LBXGH, LBXWBCSI) > 0 THEN regr_sxy(LBXGH, LBXWBCSI) / sqrt(regr_sxx(LBXGH, LBXWBCSI) * regr_syy(LBXGH, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXRBCSI' AS col_b, 5 AS i, 14 AS j, CASE WHEN regr_count(LBXGH, LBXRBCSI) >= 2 AND regr_sxx(LBXGH, LBXRBCSI) > 0 AND regr_syy(LBXGH, LBXRBCSI) > 0 THEN regr_sxy(LBXGH, LBXRBCSI) / sqrt(regr_sxx(LBXGH, LBXRBCSI) * regr_syy(LBXGH, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXHGB' AS col_b, 5 AS i, 15 AS j, CASE WHEN regr_count(LBXGH, LBXHGB) >= 2 AND regr_sxx(LBXGH, LBXHGB) > 0 AND regr_syy(LBXGH, LBXHGB) > 0 THEN regr_sxy(LBXGH, LBXHGB) / sqrt(regr_sxx(LBXGH, LBXHGB) * regr_syy(LBXGH, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXHCT' AS col_b, 5 AS i, 16 AS j, CASE WHEN regr_count(LBXGH, LBXHCT) >= 2 AND regr_sxx(LBXGH, LBXHCT) > 0 AND regr_syy(LBXGH, LBXHCT) > 0 THEN regr_sxy(LBXGH, LBXHCT) / sqrt(regr_sxx(LBXGH, LBXHCT) * regr_syy(LBXGH, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXPLTSI' AS col_b, 5 AS i, 17 AS j, CASE WHEN regr_count(LBXGH, LBXPLTSI) >= 2 AND regr_sxx(LBXGH, LBXPLTSI) > 0 AND regr_syy(LBXGH, LBXPLTSI) > 0 THEN regr_sxy(LBXGH, LBXPLTSI) / sqrt(regr_sxx(LBXGH, LBXPLTSI) * regr_syy(LBXGH, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'LBXMCVSI' AS col_b, 5 AS i, 18 AS j, CASE WHEN regr_count(LBXGH, LBXMCVSI) >= 2 AND regr_sxx(LBXGH, LBXMCVSI) > 0 AND regr_syy(LBXGH, LBXMCVSI) > 0 THEN regr_sxy(LBXGH, LBXMCVSI) / sqrt(regr_sxx(LBXGH, LBXMCVSI) * regr_syy(LBXGH, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'PAD680' AS col_b, 5 AS i, 19 AS j, CASE WHEN regr_count(LBXGH, PAD680) >= 2 AND regr_sxx(LBXGH, PAD680) > 0 AND regr_syy(LBXGH, PAD680) > 0 THEN regr_sxy(LBXGH, PAD680) / sqrt(regr_sxx(LBXGH, PAD680) * regr_syy(LBXGH, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXGH' AS col_a, 'INDFMPIR' AS col_b, 5 AS i, 20 AS j, CASE WHEN regr_count(LBXGH, INDFMPIR) >= 2 AND regr_sxx(LBXGH, INDFMPIR) > 0 AND regr_syy(LBXGH, INDFMPIR) > 0 THEN regr_sxy(LBXGH, INDFMPIR) / sqrt(regr_sxx(LBXGH, INDFMPIR) * regr_syy(LBXGH, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSTR' AS col_b, 6 AS i, 7 AS j, CASE WHEN regr_count(LBXTC, LBXSTR) >= 2 AND regr_sxx(LBXTC, LBXSTR) > 0 AND regr_syy(LBXTC, LBXSTR) > 0 THEN regr_sxy(LBXTC, LBXSTR) / sqrt(regr_sxx(LBXTC, LBXSTR) * regr_syy(LBXTC, LBXSTR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSCR' AS col_b, 6 AS i, 8 AS j, CASE WHEN regr_count(LBXTC, LBXSCR) >= 2 AND regr_sxx(LBXTC, LBXSCR) > 0 AND regr_syy(LBXTC, LBXSCR) > 0 THEN regr_sxy(LBXTC, LBXSCR) / sqrt(regr_sxx(LBXTC, LBXSCR) * regr_syy(LBXTC, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSUA' AS col_b, 6 AS i, 9 AS j, CASE WHEN regr_count(LBXTC, LBXSUA) >= 2 AND regr_sxx(LBXTC, LBXSUA) > 0 AND regr_syy(LBXTC, LBXSUA) > 0 THEN regr_sxy(LBXTC, LBXSUA) / sqrt(regr_sxx(LBXTC, LBXSUA) * regr_syy(LBXTC, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSCA' AS col_b, 6 AS i, 10 AS j, CASE WHEN regr_count(LBXTC, LBXSCA) >= 2 AND regr_sxx(LBXTC, LBXSCA) > 0 AND regr_syy(LBXTC, LBXSCA) > 0 THEN regr_sxy(LBXTC, LBXSCA) / sqrt(regr_sxx(LBXTC, LBXSCA) * regr_syy(LBXTC, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSATSI' AS col_b, 6 AS i, 11 AS j, CASE WHEN regr_count(LBXTC, LBXSATSI) >= 2 AND regr_sxx(LBXTC, LBXSATSI) > 0 AND regr_syy(LBXTC, LBXSATSI) > 0 THEN regr_sxy(LBXTC, LBXSATSI) / sqrt(regr_sxx(LBXTC, LBXSATSI) * regr_syy(LBXTC, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXSGTSI' AS col_b, 6 AS i, 12 AS j, CASE WHEN regr_count(LBXTC, LBXSGTSI) >= 2 AND regr_sxx(LBXTC, LBXSGTSI) > 0 AND regr_syy(LBXTC, LBXSGTSI) > 0 THEN regr_sxy(LBXTC, LBXSGTSI) / sqrt(regr_sxx(LBXTC, LBXSGTSI) * regr_syy(LBXTC, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXWBCSI' AS col_b, 6 AS i, 13 AS j, CASE WHEN regr_count(LBXTC, LBXWBCSI) >= 2 AND regr_sxx(LBXTC, LBXWBCSI) > 0 AND regr_syy(LBXTC, LBXWBCSI) > 0 THEN regr_sxy(LBXTC, LBXWBCSI) / sqrt(regr_sxx(LBXTC, LBXWBCSI) * regr_syy(LBXTC, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXRBCSI' AS col_b, 6 AS i, 14 AS j, CASE WHEN regr_count(LBXTC, LBXRBCSI) >= 2 AND regr_sxx(LBXTC, LBXRBCSI) > 0 AND regr_syy(LBXTC, LBXRBCSI) > 0 THEN regr_sxy(LBXTC, LBXRBCSI) / sqrt(regr_sxx(LBXTC, LBXRBCSI) * regr_syy(LBXTC, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXHGB' AS col_b, 6 AS i, 15 AS j, CASE WHEN regr_count(LBXTC, LBXHGB) >= 2 AND regr_sxx(LBXTC, LBXHGB) > 0 AND regr_syy(LBXTC, LBXHGB) > 0 THEN regr_sxy(LBXTC, LBXHGB) / sqrt(regr_sxx(LBXTC, LBXHGB) * regr_syy(LBXTC, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXHCT' AS col_b, 6 AS i, 16 AS j, CASE WHEN regr_count(LBXTC, LBXHCT) >= 2 AND regr_sxx(LBXTC, LBXHCT) > 0 AND regr_syy(LBXTC, LBXHCT) > 0 THEN regr_sxy(LBXTC, LBXHCT) / sqrt(regr_sxx(LBXTC, LBXHCT) * regr_syy(LBXTC, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXPLTSI' AS col_b, 6 AS i, 17 AS j, CASE WHEN regr_count(LBXTC, LBXPLTSI) >= 2 AND regr_sxx(LBXTC, LBXPLTSI) > 0 AND regr_syy(LBXTC, LBXPLTSI) > 0 THEN regr_sxy(LBXTC, LBXPLTSI) / sqrt(regr_sxx(LBXTC, LBXPLTSI) * regr_syy(LBXTC, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'LBXMCVSI' AS col_b, 6 AS i, 18 AS j, CASE WHEN regr_count(LBXTC, LBXMCVSI) >= 2 AND regr_sxx(LBXTC, LBXMCVSI) > 0 AND regr_syy(LBXTC, LBXMCVSI) > 0 THEN regr_sxy(LBXTC, LBXMCVSI) / sqrt(regr_sxx(LBXTC, LBXMCVSI) * regr_syy(LBXTC, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'PAD680' AS col_b, 6 AS i, 19 AS j, CASE WHEN regr_count(LBXTC, PAD680) >= 2 AND regr_sxx(LBXTC, PAD680) > 0 AND regr_syy(LBXTC, PAD680) > 0 THEN regr_sxy(LBXTC, PAD680) / sqrt(regr_sxx(LBXTC, PAD680) * regr_syy(LBXTC, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXTC' AS col_a, 'INDFMPIR' AS col_b, 6 AS i, 20 AS j, CASE WHEN regr_count(LBXTC, INDFMPIR) >= 2 AND regr_sxx(LBXTC, INDFMPIR) > 0 AND regr_syy(LBXTC, INDFMPIR) > 0 THEN regr_sxy(LBXTC, INDFMPIR) / sqrt(regr_sxx(LBXTC, INDFMPIR) * regr_syy(LBXTC, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSCR' AS col_b, 7 AS i, 8 AS j, CASE WHEN regr_count(LBXSTR, LBXSCR) >= 2 AND regr_sxx(LBXSTR, LBXSCR) > 0 AND regr_syy(LBXSTR, LBXSCR) > 0 THEN regr_sxy(LBXSTR, LBXSCR) / sqrt(regr_sxx(LBXSTR, LBXSCR) * regr_syy(LBXSTR, LBXSCR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSUA' AS col_b, 7 AS i, 9 AS j, CASE WHEN regr_count(LBXSTR, LBXSUA) >= 2 AND regr_sxx(LBXSTR, LBXSUA) > 0 AND regr_syy(LBXSTR, LBXSUA) > 0 THEN regr_sxy(LBXSTR, LBXSUA) / sqrt(regr_sxx(LBXSTR, LBXSUA) * regr_syy(LBXSTR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSCA' AS col_b, 7 AS i, 10 AS j, CASE WHEN regr_count(LBXSTR, LBXSCA) >= 2 AND regr_sxx(LBXSTR, LBXSCA) > 0 AND regr_syy(LBXSTR, LBXSCA) > 0 THEN regr_sxy(LBXSTR, LBXSCA) / sqrt(regr_sxx(LBXSTR, LBXSCA) * regr_syy(LBXSTR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSATSI' AS col_b, 7 AS i, 11 AS j, CASE WHEN regr_count(LBXSTR, LBXSATSI) >= 2 AND regr_sxx(LBXSTR, LBXSATSI) > 0 AND regr_syy(LBXSTR, LBXSATSI) > 0 THEN regr_sxy(LBXSTR, LBXSATSI) / sqrt(regr_sxx(LBXSTR, LBXSATSI) * regr_syy(LBXSTR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXSGTSI' AS col_b, 7 AS i, 12 AS j, CASE WHEN regr_count(LBXSTR, LBXSGTSI) >= 2 AND regr_sxx(LBXSTR, LBXSGTSI) > 0 AND regr_syy(LBXSTR, LBXSGTSI) > 0 THEN regr_sxy(LBXSTR, LBXSGTSI) / sqrt(regr_sxx(LBXSTR, LBXSGTSI) * regr_syy(LBXSTR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXWBCSI' AS col_b, 7 AS i, 13 AS j, CASE WHEN regr_count(LBXSTR, LBXWBCSI) >= 2 AND regr_sxx(LBXSTR, LBXWBCSI) > 0 AND regr_syy(LBXSTR, LBXWBCSI) > 0 THEN regr_sxy(LBXSTR, LBXWBCSI) / sqrt(regr_sxx(LBXSTR, LBXWBCSI) * regr_syy(LBXSTR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXRBCSI' AS col_b, 7 AS i, 14 AS j, CASE WHEN regr_count(LBXSTR, LBXRBCSI) >= 2 AND regr_sxx(LBXSTR, LBXRBCSI) > 0 AND regr_syy(LBXSTR, LBXRBCSI) > 0 THEN regr_sxy(LBXSTR, LBXRBCSI) / sqrt(regr_sxx(LBXSTR, LBXRBCSI) * regr_syy(LBXSTR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXHGB' AS col_b, 7 AS i, 15 AS j, CASE WHEN regr_count(LBXSTR, LBXHGB) >= 2 AND regr_sxx(LBXSTR, LBXHGB) > 0 AND regr_syy(LBXSTR, LBXHGB) > 0 THEN regr_sxy(LBXSTR, LBXHGB) / sqrt(regr_sxx(LBXSTR, LBXHGB) * regr_syy(LBXSTR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXHCT' AS col_b, 7 AS i, 16 AS j, CASE WHEN regr_count(LBXSTR, LBXHCT) >= 2 AND regr_sxx(LBXSTR, LBXHCT) > 0 AND regr_syy(LBXSTR, LBXHCT) > 0 THEN regr_sxy(LBXSTR, LBXHCT) / sqrt(regr_sxx(LBXSTR, LBXHCT) * regr_syy(LBXSTR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXPLTSI' AS col_b, 7 AS i, 17 AS j, CASE WHEN regr_count(LBXSTR, LBXPLTSI) >= 2 AND regr_sxx(LBXSTR, LBXPLTSI) > 0 AND regr_syy(LBXSTR, LBXPLTSI) > 0 THEN regr_sxy(LBXSTR, LBXPLTSI) / sqrt(regr_sxx(LBXSTR, LBXPLTSI) * regr_syy(LBXSTR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'LBXMCVSI' AS col_b, 7 AS i, 18 AS j, CASE WHEN regr_count(LBXSTR, LBXMCVSI) >= 2 AND regr_sxx(LBXSTR, LBXMCVSI) > 0 AND regr_syy(LBXSTR, LBXMCVSI) > 0 THEN regr_sxy(LBXSTR, LBXMCVSI) / sqrt(regr_sxx(LBXSTR, LBXMCVSI) * regr_syy(LBXSTR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'PAD680' AS col_b, 7 AS i, 19 AS j, CASE WHEN regr_count(LBXSTR, PAD680) >= 2 AND regr_sxx(LBXSTR, PAD680) > 0 AND regr_syy(LBXSTR, PAD680) > 0 THEN regr_sxy(LBXSTR, PAD680) / sqrt(regr_sxx(LBXSTR, PAD680) * regr_syy(LBXSTR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSTR' AS col_a, 'INDFMPIR' AS col_b, 7 AS i, 20 AS j, CASE WHEN regr_count(LBXSTR, INDFMPIR) >= 2 AND regr_sxx(LBXSTR, INDFMPIR) > 0 AND regr_syy(LBXSTR, INDFMPIR) > 0 THEN regr_sxy(LBXSTR, INDFMPIR) / sqrt(regr_sxx(LBXSTR, INDFMPIR) * regr_syy(LBXSTR, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSUA' AS col_b, 8 AS i, 9 AS j, CASE WHEN regr_count(LBXSCR, LBXSUA) >= 2 AND regr_sxx(LBXSCR, LBXSUA) > 0 AND regr_syy(LBXSCR, LBXSUA) > 0 THEN regr_sxy(LBXSCR, LBXSUA) / sqrt(regr_sxx(LBXSCR, LBXSUA) * regr_syy(LBXSCR, LBXSUA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSCA' AS col_b, 8 AS i, 10 AS j, CASE WHEN regr_count(LBXSCR, LBXSCA) >= 2 AND regr_sxx(LBXSCR, LBXSCA) > 0 AND regr_syy(LBXSCR, LBXSCA) > 0 THEN regr_sxy(LBXSCR, LBXSCA) / sqrt(regr_sxx(LBXSCR, LBXSCA) * regr_syy(LBXSCR, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSATSI' AS col_b, 8 AS i, 11 AS j, CASE WHEN regr_count(LBXSCR, LBXSATSI) >= 2 AND regr_sxx(LBXSCR, LBXSATSI) > 0 AND regr_syy(LBXSCR, LBXSATSI) > 0 THEN regr_sxy(LBXSCR, LBXSATSI) / sqrt(regr_sxx(LBXSCR, LBXSATSI) * regr_syy(LBXSCR, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXSGTSI' AS col_b, 8 AS i, 12 AS j, CASE WHEN regr_count(LBXSCR, LBXSGTSI) >= 2 AND regr_sxx(LBXSCR, LBXSGTSI) > 0 AND regr_syy(LBXSCR, LBXSGTSI) > 0 THEN regr_sxy(LBXSCR, LBXSGTSI) / sqrt(regr_sxx(LBXSCR, LBXSGTSI) * regr_syy(LBXSCR, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXWBCSI' AS col_b, 8 AS i, 13 AS j, CASE WHEN regr_count(LBXSCR, LBXWBCSI) >= 2 AND regr_sxx(LBXSCR, LBXWBCSI) > 0 AND regr_syy(LBXSCR, LBXWBCSI) > 0 THEN regr_sxy(LBXSCR, LBXWBCSI) / sqrt(regr_sxx(LBXSCR, LBXWBCSI) * regr_syy(LBXSCR, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXRBCSI' AS col_b, 8 AS i, 14 AS j, CASE WHEN regr_count(LBXSCR, LBXRBCSI) >= 2 AND regr_sxx(LBXSCR, LBXRBCSI) > 0 AND regr_syy(LBXSCR, LBXRBCSI) > 0 THEN regr_sxy(LBXSCR, LBXRBCSI) / sqrt(regr_sxx(LBXSCR, LBXRBCSI) * regr_syy(LBXSCR, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXHGB' AS col_b, 8 AS i, 15 AS j, CASE WHEN regr_count(LBXSCR, LBXHGB) >= 2 AND regr_sxx(LBXSCR, LBXHGB) > 0 AND regr_syy(LBXSCR, LBXHGB) > 0 THEN regr_sxy(LBXSCR, LBXHGB) / sqrt(regr_sxx(LBXSCR, LBXHGB) * regr_syy(LBXSCR, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXHCT' AS col_b, 8 AS i, 16 AS j, CASE WHEN regr_count(LBXSCR, LBXHCT) >= 2 AND regr_sxx(LBXSCR, LBXHCT) > 0 AND regr_syy(LBXSCR, LBXHCT) > 0 THEN regr_sxy(LBXSCR, LBXHCT) / sqrt(regr_sxx(LBXSCR, LBXHCT) * regr_syy(LBXSCR, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXPLTSI' AS col_b, 8 AS i, 17 AS j, CASE WHEN regr_count(LBXSCR, LBXPLTSI) >= 2 AND regr_sxx(LBXSCR, LBXPLTSI) > 0 AND regr_syy(LBXSCR, LBXPLTSI) > 0 THEN regr_sxy(LBXSCR, LBXPLTSI) / sqrt(regr_sxx(LBXSCR, LBXPLTSI) * regr_syy(LBXSCR, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'LBXMCVSI' AS col_b, 8 AS i, 18 AS j, CASE WHEN regr_count(LBXSCR, LBXMCVSI) >= 2 AND regr_sxx(LBXSCR, LBXMCVSI) > 0 AND regr_syy(LBXSCR, LBXMCVSI) > 0 THEN regr_sxy(LBXSCR, LBXMCVSI) / sqrt(regr_sxx(LBXSCR, LBXMCVSI) * regr_syy(LBXSCR, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'PAD680' AS col_b, 8 AS i, 19 AS j, CASE WHEN regr_count(LBXSCR, PAD680) >= 2 AND regr_sxx(LBXSCR, PAD680) > 0 AND regr_syy(LBXSCR, PAD680) > 0 THEN regr_sxy(LBXSCR, PAD680) / sqrt(regr_sxx(LBXSCR, PAD680) * regr_syy(LBXSCR, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCR' AS col_a, 'INDFMPIR' AS col_b, 8 AS i, 20 AS j, CASE WHEN regr_count(LBXSCR, INDFMPIR) >= 2 AND regr_sxx(LBXSCR, INDFMPIR) > 0 AND regr_syy(LBXSCR, INDFMPIR) > 0 THEN regr_sxy(LBXSCR, INDFMPIR) / sqrt(regr_sxx(LBXSCR, INDFMPIR) * regr_syy(LBXSCR, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSCA' AS col_b, 9 AS i, 10 AS j, CASE WHEN regr_count(LBXSUA, LBXSCA) >= 2 AND regr_sxx(LBXSUA, LBXSCA) > 0 AND regr_syy(LBXSUA, LBXSCA) > 0 THEN regr_sxy(LBXSUA, LBXSCA) / sqrt(regr_sxx(LBXSUA, LBXSCA) * regr_syy(LBXSUA, LBXSCA)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSATSI' AS col_b, 9 AS i, 11 AS j, CASE WHEN regr_count(LBXSUA, LBXSATSI) >= 2 AND regr_sxx(LBXSUA, LBXSATSI) > 0 AND regr_syy(LBXSUA, LBXSATSI) > 0 THEN regr_sxy(LBXSUA, LBXSATSI) / sqrt(regr_sxx(LBXSUA, LBXSATSI) * regr_syy(LBXSUA, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXSGTSI' AS col_b, 9 AS i, 12 AS j, CASE WHEN regr_count(LBXSUA, LBXSGTSI) >= 2 AND regr_sxx(LBXSUA, LBXSGTSI) > 0 AND regr_syy(LBXSUA, LBXSGTSI) > 0 THEN regr_sxy(LBXSUA, LBXSGTSI) / sqrt(regr_sxx(LBXSUA, LBXSGTSI) * regr_syy(LBXSUA, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXWBCSI' AS col_b, 9 AS i, 13 AS j, CASE WHEN regr_count(LBXSUA, LBXWBCSI) >= 2 AND regr_sxx(LBXSUA, LBXWBCSI) > 0 AND regr_syy(LBXSUA, LBXWBCSI) > 0 THEN regr_sxy(LBXSUA, LBXWBCSI) / sqrt(regr_sxx(LBXSUA, LBXWBCSI) * regr_syy(LBXSUA, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXRBCSI' AS col_b, 9 AS i, 14 AS j, CASE WHEN regr_count(LBXSUA, LBXRBCSI) >= 2 AND regr_sxx(LBXSUA, LBXRBCSI) > 0 AND regr_syy(LBXSUA, LBXRBCSI) > 0 THEN regr_sxy(LBXSUA, LBXRBCSI) / sqrt(regr_sxx(LBXSUA, LBXRBCSI) * regr_syy(LBXSUA, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXHGB' AS col_b, 9 AS i, 15 AS j, CASE WHEN regr_count(LBXSUA, LBXHGB) >= 2 AND regr_sxx(LBXSUA, LBXHGB) > 0 AND regr_syy(LBXSUA, LBXHGB) > 0 THEN regr_sxy(LBXSUA, LBXHGB) / sqrt(regr_sxx(LBXSUA, LBXHGB) * regr_syy(LBXSUA, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXHCT' AS col_b, 9 AS i, 16 AS j, CASE WHEN regr_count(LBXSUA, LBXHCT) >= 2 AND regr_sxx(LBXSUA, LBXHCT) > 0 AND regr_syy(LBXSUA, LBXHCT) > 0 THEN regr_sxy(LBXSUA, LBXHCT) / sqrt(regr_sxx(LBXSUA, LBXHCT) * regr_syy(LBXSUA, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXPLTSI' AS col_b, 9 AS i, 17 AS j, CASE WHEN regr_count(LBXSUA, LBXPLTSI) >= 2 AND regr_sxx(LBXSUA, LBXPLTSI) > 0 AND regr_syy(LBXSUA, LBXPLTSI) > 0 THEN regr_sxy(LBXSUA, LBXPLTSI) / sqrt(regr_sxx(LBXSUA, LBXPLTSI) * regr_syy(LBXSUA, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'LBXMCVSI' AS col_b, 9 AS i, 18 AS j, CASE WHEN regr_count(LBXSUA, LBXMCVSI) >= 2 AND regr_sxx(LBXSUA, LBXMCVSI) > 0 AND regr_syy(LBXSUA, LBXMCVSI) > 0 THEN regr_sxy(LBXSUA, LBXMCVSI) / sqrt(regr_sxx(LBXSUA, LBXMCVSI) * regr_syy(LBXSUA, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'PAD680' AS col_b, 9 AS i, 19 AS j, CASE WHEN regr_count(LBXSUA, PAD680) >= 2 AND regr_sxx(LBXSUA, PAD680) > 0 AND regr_syy(LBXSUA, PAD680) > 0 THEN regr_sxy(LBXSUA, PAD680) / sqrt(regr_sxx(LBXSUA, PAD680) * regr_syy(LBXSUA, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSUA' AS col_a, 'INDFMPIR' AS col_b, 9 AS i, 20 AS j, CASE WHEN regr_count(LBXSUA, INDFMPIR) >= 2 AND regr_sxx(LBXSUA, INDFMPIR) > 0 AND regr_syy(LBXSUA, INDFMPIR) > 0 THEN regr_sxy(LBXSUA, INDFMPIR) / sqrt(regr_sxx(LBXSUA, INDFMPIR) * regr_syy(LBXSUA, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSATSI' AS col_b, 10 AS i, 11 AS j, CASE WHEN regr_count(LBXSCA, LBXSATSI) >= 2 AND regr_sxx(LBXSCA, LBXSATSI) > 0 AND regr_syy(LBXSCA, LBXSATSI) > 0 THEN regr_sxy(LBXSCA, LBXSATSI) / sqrt(regr_sxx(LBXSCA, LBXSATSI) * regr_syy(LBXSCA, LBXSATSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXSGTSI' AS col_b, 10 AS i, 12 AS j, CASE WHEN regr_count(LBXSCA, LBXSGTSI) >= 2 AND regr_sxx(LBXSCA, LBXSGTSI) > 0 AND regr_syy(LBXSCA, LBXSGTSI) > 0 THEN regr_sxy(LBXSCA, LBXSGTSI) / sqrt(regr_sxx(LBXSCA, LBXSGTSI) * regr_syy(LBXSCA, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXWBCSI' AS col_b, 10 AS i, 13 AS j, CASE WHEN regr_count(LBXSCA, LBXWBCSI) >= 2 AND regr_sxx(LBXSCA, LBXWBCSI) > 0 AND regr_syy(LBXSCA, LBXWBCSI) > 0 THEN regr_sxy(LBXSCA, LBXWBCSI) / sqrt(regr_sxx(LBXSCA, LBXWBCSI) * regr_syy(LBXSCA, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXRBCSI' AS col_b, 10 AS i, 14 AS j, CASE WHEN regr_count(LBXSCA, LBXRBCSI) >= 2 AND regr_sxx(LBXSCA, LBXRBCSI) > 0 AND regr_syy(LBXSCA, LBXRBCSI) > 0 THEN regr_sxy(LBXSCA, LBXRBCSI) / sqrt(regr_sxx(LBXSCA, LBXRBCSI) * regr_syy(LBXSCA, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXHGB' AS col_b, 10 AS i, 15 AS j, CASE WHEN regr_count(LBXSCA, LBXHGB) >= 2 AND regr_sxx(LBXSCA, LBXHGB) > 0 AND regr_syy(LBXSCA, LBXHGB) > 0 THEN regr_sxy(LBXSCA, LBXHGB) / sqrt(regr_sxx(LBXSCA, LBXHGB) * regr_syy(LBXSCA, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXHCT' AS col_b, 10 AS i, 16 AS j, CASE WHEN regr_count(LBXSCA, LBXHCT) >= 2 AND regr_sxx(LBXSCA, LBXHCT) > 0 AND regr_syy(LBXSCA, LBXHCT) > 0 THEN regr_sxy(LBXSCA, LBXHCT) / sqrt(regr_sxx(LBXSCA, LBXHCT) * regr_syy(LBXSCA, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXPLTSI' AS col_b, 10 AS i, 17 AS j, CASE WHEN regr_count(LBXSCA, LBXPLTSI) >= 2 AND regr_sxx(LBXSCA, LBXPLTSI) > 0 AND regr_syy(LBXSCA, LBXPLTSI) > 0 THEN regr_sxy(LBXSCA, LBXPLTSI) / sqrt(regr_sxx(LBXSCA, LBXPLTSI) * regr_syy(LBXSCA, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'LBXMCVSI' AS col_b, 10 AS i, 18 AS j, CASE WHEN regr_count(LBXSCA, LBXMCVSI) >= 2 AND regr_sxx(LBXSCA, LBXMCVSI) > 0 AND regr_syy(LBXSCA, LBXMCVSI) > 0 THEN regr_sxy(LBXSCA, LBXMCVSI) / sqrt(regr_sxx(LBXSCA, LBXMCVSI) * regr_syy(LBXSCA, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'PAD680' AS col_b, 10 AS i, 19 AS j, CASE WHEN regr_count(LBXSCA, PAD680) >= 2 AND regr_sxx(LBXSCA, PAD680) > 0 AND regr_syy(LBXSCA, PAD680) > 0 THEN regr_sxy(LBXSCA, PAD680) / sqrt(regr_sxx(LBXSCA, PAD680) * regr_syy(LBXSCA, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSCA' AS col_a, 'INDFMPIR' AS col_b, 10 AS i, 20 AS j, CASE WHEN regr_count(LBXSCA, INDFMPIR) >= 2 AND regr_sxx(LBXSCA, INDFMPIR) > 0 AND regr_syy(LBXSCA, INDFMPIR) > 0 THEN regr_sxy(LBXSCA, INDFMPIR) / sqrt(regr_sxx(LBXSCA, INDFMPIR) * regr_syy(LBXSCA, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXSGTSI' AS col_b, 11 AS i, 12 AS j, CASE WHEN regr_count(LBXSATSI, LBXSGTSI) >= 2 AND regr_sxx(LBXSATSI, LBXSGTSI) > 0 AND regr_syy(LBXSATSI, LBXSGTSI) > 0 THEN regr_sxy(LBXSATSI, LBXSGTSI) / sqrt(regr_sxx(LBXSATSI, LBXSGTSI) * regr_syy(LBXSATSI, LBXSGTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXWBCSI' AS col_b, 11 AS i, 13 AS j, CASE WHEN regr_count(LBXSATSI, LBXWBCSI) >= 2 AND regr_sxx(LBXSATSI, LBXWBCSI) > 0 AND regr_syy(LBXSATSI, LBXWBCSI) > 0 THEN regr_sxy(LBXSATSI, LBXWBCSI) / sqrt(regr_sxx(LBXSATSI, LBXWBCSI) * regr_syy(LBXSATSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXRBCSI' AS col_b, 11 AS i, 14 AS j, CASE WHEN regr_count(LBXSATSI, LBXRBCSI) >= 2 AND regr_sxx(LBXSATSI, LBXRBCSI) > 0 AND regr_syy(LBXSATSI, LBXRBCSI) > 0 THEN regr_sxy(LBXSATSI, LBXRBCSI) / sqrt(regr_sxx(LBXSATSI, LBXRBCSI) * regr_syy(LBXSATSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXHGB' AS col_b, 11 AS i, 15 AS j, CASE WHEN regr_count(LBXSATSI, LBXHGB) >= 2 AND regr_sxx(LBXSATSI, LBXHGB) > 0 AND regr_syy(LBXSATSI, LBXHGB) > 0 THEN regr_sxy(LBXSATSI, LBXHGB) / sqrt(regr_sxx(LBXSATSI, LBXHGB) * regr_syy(LBXSATSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXHCT' AS col_b, 11 AS i, 16 AS j, CASE WHEN regr_count(LBXSATSI, LBXHCT) >= 2 AND regr_sxx(LBXSATSI, LBXHCT) > 0 AND regr_syy(LBXSATSI, LBXHCT) > 0 THEN regr_sxy(LBXSATSI, LBXHCT) / sqrt(regr_sxx(LBXSATSI, LBXHCT) * regr_syy(LBXSATSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXPLTSI' AS col_b, 11 AS i, 17 AS j, CASE WHEN regr_count(LBXSATSI, LBXPLTSI) >= 2 AND regr_sxx(LBXSATSI, LBXPLTSI) > 0 AND regr_syy(LBXSATSI, LBXPLTSI) > 0 THEN regr_sxy(LBXSATSI, LBXPLTSI) / sqrt(regr_sxx(LBXSATSI, LBXPLTSI) * regr_syy(LBXSATSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'LBXMCVSI' AS col_b, 11 AS i, 18 AS j, CASE WHEN regr_count(LBXSATSI, LBXMCVSI) >= 2 AND regr_sxx(LBXSATSI, LBXMCVSI) > 0 AND regr_syy(LBXSATSI, LBXMCVSI) > 0 THEN regr_sxy(LBXSATSI, LBXMCVSI) / sqrt(regr_sxx(LBXSATSI, LBXMCVSI) * regr_syy(LBXSATSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'PAD680' AS col_b, 11 AS i, 19 AS j, CASE WHEN regr_count(LBXSATSI, PAD680) >= 2 AND regr_sxx(LBXSATSI, PAD680) > 0 AND regr_syy(LBXSATSI, PAD680) > 0 THEN regr_sxy(LBXSATSI, PAD680) / sqrt(regr_sxx(LBXSATSI, PAD680) * regr_syy(LBXSATSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSATSI' AS col_a, 'INDFMPIR' AS col_b, 11 AS i, 20 AS j, CASE WHEN regr_count(LBXSATSI, INDFMPIR) >= 2 AND regr_sxx(LBXSATSI, INDFMPIR) > 0 AND regr_syy(LBXSATSI, INDFMPIR) > 0 THEN regr_sxy(LBXSATSI, INDFMPIR) / sqrt(regr_sxx(LBXSATSI, INDFMPIR) * regr_syy(LBXSATSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXWBCSI' AS col_b, 12 AS i, 13 AS j, CASE WHEN regr_count(LBXSGTSI, LBXWBCSI) >= 2 AND regr_sxx(LBXSGTSI, LBXWBCSI) > 0 AND regr_syy(LBXSGTSI, LBXWBCSI) > 0 THEN regr_sxy(LBXSGTSI, LBXWBCSI) / sqrt(regr_sxx(LBXSGTSI, LBXWBCSI) * regr_syy(LBXSGTSI, LBXWBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXRBCSI' AS col_b, 12 AS i, 14 AS j, CASE WHEN regr_count(LBXSGTSI, LBXRBCSI) >= 2 AND regr_sxx(LBXSGTSI, LBXRBCSI) > 0 AND regr_syy(LBXSGTSI, LBXRBCSI) > 0 THEN regr_sxy(LBXSGTSI, LBXRBCSI) / sqrt(regr_sxx(LBXSGTSI, LBXRBCSI) * regr_syy(LBXSGTSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXHGB' AS col_b, 12 AS i, 15 AS j, CASE WHEN regr_count(LBXSGTSI, LBXHGB) >= 2 AND regr_sxx(LBXSGTSI, LBXHGB) > 0 AND regr_syy(LBXSGTSI, LBXHGB) > 0 THEN regr_sxy(LBXSGTSI, LBXHGB) / sqrt(regr_sxx(LBXSGTSI, LBXHGB) * regr_syy(LBXSGTSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXHCT' AS col_b, 12 AS i, 16 AS j, CASE WHEN regr_count(LBXSGTSI, LBXHCT) >= 2 AND regr_sxx(LBXSGTSI, LBXHCT) > 0 AND regr_syy(LBXSGTSI, LBXHCT) > 0 THEN regr_sxy(LBXSGTSI, LBXHCT) / sqrt(regr_sxx(LBXSGTSI, LBXHCT) * regr_syy(LBXSGTSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXPLTSI' AS col_b, 12 AS i, 17 AS j, CASE WHEN regr_count(LBXSGTSI, LBXPLTSI) >= 2 AND regr_sxx(LBXSGTSI, LBXPLTSI) > 0 AND regr_syy(LBXSGTSI, LBXPLTSI) > 0 THEN regr_sxy(LBXSGTSI, LBXPLTSI) / sqrt(regr_sxx(LBXSGTSI, LBXPLTSI) * regr_syy(LBXSGTSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'LBXMCVSI' AS col_b, 12 AS i, 18 AS j, CASE WHEN regr_count(LBXSGTSI, LBXMCVSI) >= 2 AND regr_sxx(LBXSGTSI, LBXMCVSI) > 0 AND regr_syy(LBXSGTSI, LBXMCVSI) > 0 THEN regr_sxy(LBXSGTSI, LBXMCVSI) / sqrt(regr_sxx(LBXSGTSI, LBXMCVSI) * regr_syy(LBXSGTSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'PAD680' AS col_b, 12 AS i, 19 AS j, CASE WHEN regr_count(LBXSGTSI, PAD680) >= 2 AND regr_sxx(LBXSGTSI, PAD680) > 0 AND regr_syy(LBXSGTSI, PAD680) > 0 THEN regr_sxy(LBXSGTSI, PAD680) / sqrt(regr_sxx(LBXSGTSI, PAD680) * regr_syy(LBXSGTSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXSGTSI' AS col_a, 'INDFMPIR' AS col_b, 12 AS i, 20 AS j, CASE WHEN regr_count(LBXSGTSI, INDFMPIR) >= 2 AND regr_sxx(LBXSGTSI, INDFMPIR) > 0 AND regr_syy(LBXSGTSI, INDFMPIR) > 0 THEN regr_sxy(LBXSGTSI, INDFMPIR) / sqrt(regr_sxx(LBXSGTSI, INDFMPIR) * regr_syy(LBXSGTSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXRBCSI' AS col_b, 13 AS i, 14 AS j, CASE WHEN regr_count(LBXWBCSI, LBXRBCSI) >= 2 AND regr_sxx(LBXWBCSI, LBXRBCSI) > 0 AND regr_syy(LBXWBCSI, LBXRBCSI) > 0 THEN regr_sxy(LBXWBCSI, LBXRBCSI) / sqrt(regr_sxx(LBXWBCSI, LBXRBCSI) * regr_syy(LBXWBCSI, LBXRBCSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXHGB' AS col_b, 13 AS i, 15 AS j, CASE WHEN regr_count(LBXWBCSI, LBXHGB) >= 2 AND regr_sxx(LBXWBCSI, LBXHGB) > 0 AND regr_syy(LBXWBCSI, LBXHGB) > 0 THEN regr_sxy(LBXWBCSI, LBXHGB) / sqrt(regr_sxx(LBXWBCSI, LBXHGB) * regr_syy(LBXWBCSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXHCT' AS col_b, 13 AS i, 16 AS j, CASE WHEN regr_count(LBXWBCSI, LBXHCT) >= 2 AND regr_sxx(LBXWBCSI, LBXHCT) > 0 AND regr_syy(LBXWBCSI, LBXHCT) > 0 THEN regr_sxy(LBXWBCSI, LBXHCT) / sqrt(regr_sxx(LBXWBCSI, LBXHCT) * regr_syy(LBXWBCSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXPLTSI' AS col_b, 13 AS i, 17 AS j, CASE WHEN regr_count(LBXWBCSI, LBXPLTSI) >= 2 AND regr_sxx(LBXWBCSI, LBXPLTSI) > 0 AND regr_syy(LBXWBCSI, LBXPLTSI) > 0 THEN regr_sxy(LBXWBCSI, LBXPLTSI) / sqrt(regr_sxx(LBXWBCSI, LBXPLTSI) * regr_syy(LBXWBCSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'LBXMCVSI' AS col_b, 13 AS i, 18 AS j, CASE WHEN regr_count(LBXWBCSI, LBXMCVSI) >= 2 AND regr_sxx(LBXWBCSI, LBXMCVSI) > 0 AND regr_syy(LBXWBCSI, LBXMCVSI) > 0 THEN regr_sxy(LBXWBCSI, LBXMCVSI) / sqrt(regr_sxx(LBXWBCSI, LBXMCVSI) * regr_syy(LBXWBCSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'PAD680' AS col_b, 13 AS i, 19 AS j, CASE WHEN regr_count(LBXWBCSI, PAD680) >= 2 AND regr_sxx(LBXWBCSI, PAD680) > 0 AND regr_syy(LBXWBCSI, PAD680) > 0 THEN regr_sxy(LBXWBCSI, PAD680) / sqrt(regr_sxx(LBXWBCSI, PAD680) * regr_syy(LBXWBCSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXWBCSI' AS col_a, 'INDFMPIR' AS col_b, 13 AS i, 20 AS j, CASE WHEN regr_count(LBXWBCSI, INDFMPIR) >= 2 AND regr_sxx(LBXWBCSI, INDFMPIR) > 0 AND regr_syy(LBXWBCSI, INDFMPIR) > 0 THEN regr_sxy(LBXWBCSI, INDFMPIR) / sqrt(regr_sxx(LBXWBCSI, INDFMPIR) * regr_syy(LBXWBCSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXHGB' AS col_b, 14 AS i, 15 AS j, CASE WHEN regr_count(LBXRBCSI, LBXHGB) >= 2 AND regr_sxx(LBXRBCSI, LBXHGB) > 0 AND regr_syy(LBXRBCSI, LBXHGB) > 0 THEN regr_sxy(LBXRBCSI, LBXHGB) / sqrt(regr_sxx(LBXRBCSI, LBXHGB) * regr_syy(LBXRBCSI, LBXHGB)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXHCT' AS col_b, 14 AS i, 16 AS j, CASE WHEN regr_count(LBXRBCSI, LBXHCT) >= 2 AND regr_sxx(LBXRBCSI, LBXHCT) > 0 AND regr_syy(LBXRBCSI, LBXHCT) > 0 THEN regr_sxy(LBXRBCSI, LBXHCT) / sqrt(regr_sxx(LBXRBCSI, LBXHCT) * regr_syy(LBXRBCSI, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXPLTSI' AS col_b, 14 AS i, 17 AS j, CASE WHEN regr_count(LBXRBCSI, LBXPLTSI) >= 2 AND regr_sxx(LBXRBCSI, LBXPLTSI) > 0 AND regr_syy(LBXRBCSI, LBXPLTSI) > 0 THEN regr_sxy(LBXRBCSI, LBXPLTSI) / sqrt(regr_sxx(LBXRBCSI, LBXPLTSI) * regr_syy(LBXRBCSI, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'LBXMCVSI' AS col_b, 14 AS i, 18 AS j, CASE WHEN regr_count(LBXRBCSI, LBXMCVSI) >= 2 AND regr_sxx(LBXRBCSI, LBXMCVSI) > 0 AND regr_syy(LBXRBCSI, LBXMCVSI) > 0 THEN regr_sxy(LBXRBCSI, LBXMCVSI) / sqrt(regr_sxx(LBXRBCSI, LBXMCVSI) * regr_syy(LBXRBCSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'PAD680' AS col_b, 14 AS i, 19 AS j, CASE WHEN regr_count(LBXRBCSI, PAD680) >= 2 AND regr_sxx(LBXRBCSI, PAD680) > 0 AND regr_syy(LBXRBCSI, PAD680) > 0 THEN regr_sxy(LBXRBCSI, PAD680) / sqrt(regr_sxx(LBXRBCSI, PAD680) * regr_syy(LBXRBCSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXRBCSI' AS col_a, 'INDFMPIR' AS col_b, 14 AS i, 20 AS j, CASE WHEN regr_count(LBXRBCSI, INDFMPIR) >= 2 AND regr_sxx(LBXRBCSI, INDFMPIR) > 0 AND regr_syy(LBXRBCSI, INDFMPIR) > 0 THEN regr_sxy(LBXRBCSI, INDFMPIR) / sqrt(regr_sxx(LBXRBCSI, INDFMPIR) * regr_syy(LBXRBCSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXHCT' AS col_b, 15 AS i, 16 AS j, CASE WHEN regr_count(LBXHGB, LBXHCT) >= 2 AND regr_sxx(LBXHGB, LBXHCT) > 0 AND regr_syy(LBXHGB, LBXHCT) > 0 THEN regr_sxy(LBXHGB, LBXHCT) / sqrt(regr_sxx(LBXHGB, LBXHCT) * regr_syy(LBXHGB, LBXHCT)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXPLTSI' AS col_b, 15 AS i, 17 AS j, CASE WHEN regr_count(LBXHGB, LBXPLTSI) >= 2 AND regr_sxx(LBXHGB, LBXPLTSI) > 0 AND regr_syy(LBXHGB, LBXPLTSI) > 0 THEN regr_sxy(LBXHGB, LBXPLTSI) / sqrt(regr_sxx(LBXHGB, LBXPLTSI) * regr_syy(LBXHGB, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'LBXMCVSI' AS col_b, 15 AS i, 18 AS j, CASE WHEN regr_count(LBXHGB, LBXMCVSI) >= 2 AND regr_sxx(LBXHGB, LBXMCVSI) > 0 AND regr_syy(LBXHGB, LBXMCVSI) > 0 THEN regr_sxy(LBXHGB, LBXMCVSI) / sqrt(regr_sxx(LBXHGB, LBXMCVSI) * regr_syy(LBXHGB, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'PAD680' AS col_b, 15 AS i, 19 AS j, CASE WHEN regr_count(LBXHGB, PAD680) >= 2 AND regr_sxx(LBXHGB, PAD680) > 0 AND regr_syy(LBXHGB, PAD680) > 0 THEN regr_sxy(LBXHGB, PAD680) / sqrt(regr_sxx(LBXHGB, PAD680) * regr_syy(LBXHGB, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHGB' AS col_a, 'INDFMPIR' AS col_b, 15 AS i, 20 AS j, CASE WHEN regr_count(LBXHGB, INDFMPIR) >= 2 AND regr_sxx(LBXHGB, INDFMPIR) > 0 AND regr_syy(LBXHGB, INDFMPIR) > 0 THEN regr_sxy(LBXHGB, INDFMPIR) / sqrt(regr_sxx(LBXHGB, INDFMPIR) * regr_syy(LBXHGB, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXPLTSI' AS col_b, 16 AS i, 17 AS j, CASE WHEN regr_count(LBXHCT, LBXPLTSI) >= 2 AND regr_sxx(LBXHCT, LBXPLTSI) > 0 AND regr_syy(LBXHCT, LBXPLTSI) > 0 THEN regr_sxy(LBXHCT, LBXPLTSI) / sqrt(regr_sxx(LBXHCT, LBXPLTSI) * regr_syy(LBXHCT, LBXPLTSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'LBXMCVSI' AS col_b, 16 AS i, 18 AS j, CASE WHEN regr_count(LBXHCT, LBXMCVSI) >= 2 AND regr_sxx(LBXHCT, LBXMCVSI) > 0 AND regr_syy(LBXHCT, LBXMCVSI) > 0 THEN regr_sxy(LBXHCT, LBXMCVSI) / sqrt(regr_sxx(LBXHCT, LBXMCVSI) * regr_syy(LBXHCT, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'PAD680' AS col_b, 16 AS i, 19 AS j, CASE WHEN regr_count(LBXHCT, PAD680) >= 2 AND regr_sxx(LBXHCT, PAD680) > 0 AND regr_syy(LBXHCT, PAD680) > 0 THEN regr_sxy(LBXHCT, PAD680) / sqrt(regr_sxx(LBXHCT, PAD680) * regr_syy(LBXHCT, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXHCT' AS col_a, 'INDFMPIR' AS col_b, 16 AS i, 20 AS j, CASE WHEN regr_count(LBXHCT, INDFMPIR) >= 2 AND regr_sxx(LBXHCT, INDFMPIR) > 0 AND regr_syy(LBXHCT, INDFMPIR) > 0 THEN regr_sxy(LBXHCT, INDFMPIR) / sqrt(regr_sxx(LBXHCT, INDFMPIR) * regr_syy(LBXHCT, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'LBXMCVSI' AS col_b, 17 AS i, 18 AS j, CASE WHEN regr_count(LBXPLTSI, LBXMCVSI) >= 2 AND regr_sxx(LBXPLTSI, LBXMCVSI) > 0 AND regr_syy(LBXPLTSI, LBXMCVSI) > 0 THEN regr_sxy(LBXPLTSI, LBXMCVSI) / sqrt(regr_sxx(LBXPLTSI, LBXMCVSI) * regr_syy(LBXPLTSI, LBXMCVSI)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'PAD680' AS col_b, 17 AS i, 19 AS j, CASE WHEN regr_count(LBXPLTSI, PAD680) >= 2 AND regr_sxx(LBXPLTSI, PAD680) > 0 AND regr_syy(LBXPLTSI, PAD680) > 0 THEN regr_sxy(LBXPLTSI, PAD680) / sqrt(regr_sxx(LBXPLTSI, PAD680) * regr_syy(LBXPLTSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXPLTSI' AS col_a, 'INDFMPIR' AS col_b, 17 AS i, 20 AS j, CASE WHEN regr_count(LBXPLTSI, INDFMPIR) >= 2 AND regr_sxx(LBXPLTSI, INDFMPIR) > 0 AND regr_syy(LBXPLTSI, INDFMPIR) > 0 THEN regr_sxy(LBXPLTSI, INDFMPIR) / sqrt(regr_sxx(LBXPLTSI, INDFMPIR) * regr_syy(LBXPLTSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'PAD680' AS col_b, 18 AS i, 19 AS j, CASE WHEN regr_count(LBXMCVSI, PAD680) >= 2 AND regr_sxx(LBXMCVSI, PAD680) > 0 AND regr_syy(LBXMCVSI, PAD680) > 0 THEN regr_sxy(LBXMCVSI, PAD680) / sqrt(regr_sxx(LBXMCVSI, PAD680) * regr_syy(LBXMCVSI, PAD680)) END AS r FROM cohort
+  UNION ALL SELECT 'LBXMCVSI' AS col_a, 'INDFMPIR' AS col_b, 18 AS i, 20 AS j, CASE WHEN regr_count(LBXMCVSI, INDFMPIR) >= 2 AND regr_sxx(LBXMCVSI, INDFMPIR) > 0 AND regr_syy(LBXMCVSI, INDFMPIR) > 0 THEN regr_sxy(LBXMCVSI, INDFMPIR) / sqrt(regr_sxx(LBXMCVSI, INDFMPIR) * regr_syy(LBXMCVSI, INDFMPIR)) END AS r FROM cohort
+  UNION ALL SELECT 'PAD680' AS col_a, 'INDFMPIR' AS col_b, 19 AS i, 20 AS j, CASE WHEN regr_count(PAD680, INDFMPIR) >= 2 AND regr_sxx(PAD680, INDFMPIR) > 0 AND regr_syy(PAD680, INDFMPIR) > 0 THEN regr_sxy(PAD680, INDFMPIR) / sqrt(regr_sxx(PAD680, INDFMPIR) * regr_syy(PAD680, INDFMPIR)) END AS r FROM cohort)
+SELECT col_a, col_b, r, CAST(row_number() OVER (ORDER BY round(abs(r), 3) DESC, i, j) AS INTEGER) AS rank FROM p WHERE abs(r) >= 0.70
