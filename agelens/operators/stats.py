@@ -93,20 +93,22 @@ def histogram(df: DataFrame, value: str, group: str, groups, bins: int = 40) ->
     """
     rows = df.filter(F.col(value).isNotNull() & F.col(group).isin(*groups)).select(
         F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
-    edges = rows.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = (rows.crossJoin(F.broadcast(edges))
-              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-                  F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(bins - 1))).cast("int"))
-              .groupBy("g", "bin").agg(F.count(F.lit(1)).alias("count")))
+    # The shared edges are two scalars from one partial aggregate; as literals the
+    # binning runs inside the scan stage and only (group, bin) counts are shuffled.
+    lo, hi = rows.agg(F.min("x"), F.max("x")).first()
+    lo_c, hi_c = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+    width = (hi_c - lo_c) / F.lit(float(bins))
+    bin_of = (F.lit(0) if lo == hi
+              else F.least(F.floor((F.col("x") - lo_c) / width), F.lit(bins - 1))).cast("int")
+    binned = rows.groupBy("g", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = (df.sparkSession.createDataFrame([(float(g),) for g in groups], "g double")
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-            .crossJoin(F.broadcast(edges)))
-    out = grid.join(binned, ["g", "bin"], "left")
+            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
+    # At most len(groups) x bins rows on either side.
+    out = F.broadcast(grid).join(binned, ["g", "bin"], "left")
     return out.select(
         F.col("g").alias(group), F.col("bin"),
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        (lo_c + F.col("bin") * width).alias("lower"),
+        (lo_c + (F.col("bin") + 1) * width).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
@@ -128,7 +130,10 @@ def density_curve(df: DataFrame, value: str, group: str, groups, points: int = 2
             .withColumn("gx", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1.0)))
     counts = rows.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c"))
     z = (F.col("gx") - F.col("x")) / F.col("h")
-    dens = (grid.join(counts, "g")
+    # The grid holds at most len(groups) x points rows, so it is broadcast: the
+    # distinct-value counts are never shuffled by group, and a dominant group is
+    # summed by every task that holds its values, then combined per point.
+    dens = (counts.join(F.broadcast(grid), "g")
             .groupBy("g", "point", "gx", "n", "h", "lo", "hi")
             .agg(F.sum(F.col("c") * F.exp(-z * z / 2.0)).alias("k")))
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
@@ -275,6 +280,24 @@ def approx_quantiles(df: DataFrame, columns, qs=(0.05, 0.25, 0.5, 0.75, 0.95),
 
 # ---------------------------------------------------------------- distributed exact ranks
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys, row_bytes: int) -> DataFrame:
+    """Attach a table holding one row per group to the rows of each group.
+
+    The per-group table is counted first (it is cached, since it is needed
+    again for the join). When its size (groups x ``row_bytes``) is within
+    ``BROADCAST_BYTES`` it is broadcast, so no row is shuffled by group and a
+    group holding a large share of the rows never lands in one task. Larger
+    tables are joined by shuffle, where adaptive skew handling splits a hot group.
+    """
+    per_group = per_group.cache()
+    if per_group.count() * row_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_group), keys)
+    return rows.join(per_group, keys)
+
+
 RANK_BUCKETS = 1000
 
 
@@ -293,7 +316,7 @@ def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) ->
     probs = [i / buckets for i in range(1, buckets)]
     cuts = rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"),
                                    F.count(F.lit(1)).alias("__n"))
-    bucketed = rows.join(cuts, keys).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))))
+    bucketed = join_per_group(rows, cuts, keys, row_bytes=8 * buckets).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))))
     dist = bucketed.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__c"), F.first("__n").alias("__n"))
     totals = dist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
