@@ -82,6 +82,11 @@ def cohort_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort
 
 
+def cohort_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight-table inner join on the participant key as a plan (nothing stored)."""
+    return cohort_ops.merge_tables(workspace(spark, base_dir).tables())
+
+
 def merge_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_ops.merge_funnel(workspace(spark, base_dir).tables())
 
@@ -217,6 +222,20 @@ def ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 SCALE_COLUMNS = ["LBXWBCSI", "LBXRBCSI", "LBXHGB", "LBXMCVSI", "LBXPLTSI"]
 
 
+def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoking status as one 0/1 column per observed label, Never Smoker the baseline.
+
+    The observed labels are one small distinct aggregate (at most three rows);
+    columns follow label order, as named ``smoking_<label>``.
+    """
+    smk = _table(spark, base_dir, "smoking")
+    status = smk.select(survey.KEY, fn.smoking_status(F.col("SMQ020"), F.col("SMQ040")).alias("smoking_status"))
+    observed = {r[0] for r in status.select("smoking_status").distinct().collect()}
+    levels = sorted(label for label in observed if label is not None and label != survey.NEVER)
+    return status.select(survey.KEY, "smoking_status",
+                         *[fn.one_hot(F.col("smoking_status"), label).alias(f"smoking_{label}") for label in levels])
+
+
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blood counts as z-scores (population deviation); the fitted scaler is saved."""
     blood = _table(spark, base_dir, "blood_count").select(survey.KEY, *SCALE_COLUMNS)
@@ -232,6 +251,15 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return split.select(survey.KEY, bracket.alias("age_bracket"), "split")
 
 
+def feature_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted preparation applied to the split adult cohort, its model saved.
+
+    Cleaning, derivations, encodings and train-fitted scaling run as one Spark ML
+    ``PipelineModel``; the result holds train and test rows with a ``split`` column.
+    """
+    return workspace(spark, base_dir).model_ready()
+
+
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.feature_matrix(workspace(spark, base_dir).model_ready())
 
@@ -591,6 +619,12 @@ def _valid_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.valid(prof.validate(prof.latest_versions(_profiles(spark, base_dir))))
 
 
+def profile_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 27 model features of each valid current profile, scaled with the cohort's scaler."""
+    feats = prof.profile_features(_valid_profiles(spark, base_dir), workspace(spark, base_dir).scaler())
+    return feats.select("profile_id", *[F.col(f"`{c}`") for c in survey.MODEL_FEATURES])
+
+
 def risk_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = prof.explode_flags(_valid_profiles(spark, base_dir), prof.risk_flag_structs())
     return rows.select("profile_id", "position", "e.flag", "e.target_waist", "e.sedentary_hours")

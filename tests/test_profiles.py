@@ -100,3 +100,39 @@ def test_stream_restart_gives_batch_result(spark, tmp_path):
     intake = stream.daily_intake(merged).collect()
     assert sum(r["profiles"] for r in intake) == 4 and sum(r["redeliveries"] for r in intake) == 2
     assert sum(r["invalid"] for r in intake) == 1 and sum(r["late"] for r in intake) == 1
+
+
+def test_profile_features_match_direct_formulas(spark):
+    import math
+
+    from agelens import survey
+    from agelens.operators.cleaning import PopulationScalerModel
+
+    scaled_cols = survey.MODEL_FEATURES[:21]
+    means = [float(i) for i in range(21)]
+    stds = [1.0 + i / 10 for i in range(21)]
+    scaler = PopulationScalerModel(inputCols=scaled_cols, means=means, stds=stds)
+    rows = [row(1), row(2, sex="Male", sedentary=900, pa_level="High (>300m/wk)", smoking="Current Smoker"),
+            row(3, pa_level="Low (<150m/wk)", smoking="Former Smoker", sedentary=0, height=180.0, waist=99.0)]
+    got = {r["profile_id"]: r for r in prof.profile_features(frame(spark, rows), scaler).collect()}
+    minutes = {"Low (<150m/wk)": 60.0, "Medium (150-300m/wk)": 210.0, "High (>300m/wk)": 450.0}
+    for values in rows:
+        p = dict(zip(COLUMNS, values))
+        raw = {
+            "log_LBXSCR": math.log1p(p["creatinine"]), "log_LBXSGL": math.log1p(p["glucose"]),
+            "log_LBXSTR": math.log1p(p["triglycerides"]), "log_LBXGH": math.log1p(p["hba1c"]),
+            "log_LBXSGTSI": math.log1p(p["ggt"]), "log_LBXSATSI": math.log1p(p["alt"]),
+            "log_PAD680": math.log1p(min(p["sedentary"], 720)), "WHtR": p["waist"] / p["height"],
+            "total_pa_min_wk": minutes[p["pa_level"]], "LBXHGB": p["hemoglobin"], "LBXTC": p["cholesterol"],
+            "LBXSUA": p["uric_acid"], "LBXSCA": p["calcium"], "LBXWBCSI": p["wbc"], "LBXRBCSI": p["rbc"],
+            "LBXPLTSI": p["platelets"], "LBXMCVSI": p["mcv"], "BMXHT": p["height"], "BMXWT": p["weight"],
+            "BMXWAIST": p["waist"], "BMXBMI": p["weight"] / (p["height"] / 100) ** 2,
+        }
+        out = got[p["profile_id"]]
+        for i, c in enumerate(scaled_cols):
+            assert out[c] == pytest.approx((raw[c] - means[i]) / stds[i], rel=1e-12, abs=1e-12), c
+        assert out["INDFMPIR"] == p["pir"] and out["was_fasting_sample"] == 1.0
+        assert out["sex_encoded"] == (1.0 if p["sex"] == "Male" else 0.0)
+        assert out["pa_level_encoded"] == ["Low (<150m/wk)", "Medium (150-300m/wk)", "High (>300m/wk)"].index(p["pa_level"])
+        assert out["smoking_Former Smoker"] == (1.0 if p["smoking"] == "Former Smoker" else 0.0)
+        assert out["smoking_Current Smoker"] == (1.0 if p["smoking"] == "Current Smoker" else 0.0)
