@@ -347,3 +347,32 @@ def exact_quantiles(df: DataFrame, keys, value: str, qs) -> DataFrame:
         F.max(F.when(hit("__lo"), F.col("__x"))).alias("__a"), F.max(F.when(hit("__hi"), F.col("__x"))).alias("__b"))
     return picks.select(*keys, "q", F.col("n").cast("long"),
                         (F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__frac")).alias("value"))
+
+
+def continuous_box_stats(df: DataFrame, keys, value: str) -> DataFrame:
+    """Box statistics of a continuous value per group, from distributed exact quartiles.
+
+    Quartiles interpolate between order statistics (``exact_quantiles``); whiskers
+    are the furthest observed values within 1.5 IQR of the quartiles, and
+    ``outliers`` counts the values beyond them. The per-group fences are joined
+    back with ``join_per_group``, so no group's rows are gathered in one task.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).cast("double").alias(value)).filter(F.col(value).isNotNull())
+    qs = exact_quantiles(rows, keys, value, [0.25, 0.5, 0.75])
+    box = (qs.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
+        .withColumn("lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
+        .withColumn("hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
+    v = F.col(value)
+    inside = (v >= F.col("lo_fence")) & (v <= F.col("hi_fence"))
+    fenced = join_per_group(rows, box.select(*keys, "lo_fence", "hi_fence"), keys, row_bytes=64)
+    whiskers = fenced.groupBy(*keys).agg(
+        F.min(F.when(inside, v)).alias("whisker_low"),
+        F.max(F.when(inside, v)).alias("whisker_high"),
+        F.count_if(~inside).cast("long").alias("outliers"))
+    return box.join(whiskers, keys).select(*keys, F.col("n").cast("long"), "q1", "median", "q3",
+                                           "whisker_low", "whisker_high", "outliers")

@@ -495,6 +495,16 @@ def gap_by_subgroup(spark: SparkSession, base_dir: str) -> DataFrame:
         "dimension", "level", "n", "q1", "median_gap", "q3")
 
 
+def gap_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of the test-row age gap per smoking status and per activity level."""
+    gaps = _test_gaps(spark, base_dir)
+    dims = {"smoking_status": F.col("smoking_status"), "pa_level": F.col("pa_level")}
+    entries = [F.struct(F.lit(d).alias("dimension"), c.cast("string").alias("level")) for d, c in dims.items()]
+    rows = gaps.select(F.col("bio_age_gap"), F.explode(F.array(*entries)).alias("d")).select(
+        "d.dimension", "d.level", "bio_age_gap").filter(F.col("level").isNotNull())
+    return stats.continuous_box_stats(rows, ["dimension", "level"], "bio_age_gap")
+
+
 def gap_category(spark: SparkSession, base_dir: str) -> DataFrame:
     gaps = _test_gaps(spark, base_dir)
     return gaps.select(survey.KEY, "bio_age_gap", fn.gap_category(F.col("bio_age_gap")).alias("gap_category"),

@@ -133,3 +133,22 @@ def test_distributed_ranks_and_quantiles_match_numpy(spark):
     assert len(qs) == 9
     for r in qs:
         assert r["value"] == pytest.approx(float(np.percentile(data[r["g"]], r["q"] * 100)), rel=1e-12)
+
+
+def test_continuous_box_stats_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    # Made-up continuous values: a large group with heavy tails, a small group and a single-row group.
+    big = rng.standard_t(3, 5000) * 7.0
+    small = np.array([-4.2, 0.0, 0.0, 1.5, 2.25, 30.0])
+    rows = [("a", float(x)) for x in big] + [("b", float(x)) for x in small] + [("c", 3.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, gap double")
+    got = {r["g"]: r for r in stats.continuous_box_stats(df, ["g"], "gap").collect()}
+    for g, values in [("a", big), ("b", small), ("c", np.array([3.0]))]:
+        q1, med, q3 = np.percentile(values, [25, 50, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        inside = values[(values >= lo) & (values <= hi)]
+        r = got[g]
+        assert r["n"] == len(values)
+        assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, med, q3), rel=1e-12, abs=1e-12)
+        assert (r["whisker_low"], r["whisker_high"]) == (inside.min(), inside.max())
+        assert r["outliers"] == len(values) - len(inside)
