@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +78,14 @@ def merge_funnel(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataFra
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def key_uniqueness(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataFrame:
-    """Key repetition per table and in the merged cohort, with a warning flag."""
+def key_uniqueness(tables: dict[str, DataFrame], key: str = survey.KEY,
+                   counts: DataFrame | None = None) -> DataFrame:
+    """Key repetition per table and in the merged cohort, with a warning flag.
+
+    ``counts`` may pass in ``key_counts(tables, key)`` when it is already built.
+    """
     names = list(tables)
-    counts = key_counts(tables, key)
+    counts = key_counts(tables, key) if counts is None else counts
     cohort_rows = F.when(F.col("key").isNotNull(), _prefix_product(len(names))).otherwise(0)
     counts = counts.withColumn("cohort", cohort_rows)
     labels = [*names, "cohort"]
@@ -105,10 +110,10 @@ def key_uniqueness(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataF
 
 
 def row_retention(tables: dict[str, DataFrame], key: str = survey.KEY,
-                  threshold: float = RETENTION_WARN) -> DataFrame:
+                  threshold: float = RETENTION_WARN, counts: DataFrame | None = None) -> DataFrame:
     """Share of the first table's rows that survive the join; warns below ``threshold``."""
     n = len(tables)
-    counts = key_counts(tables, key)
+    counts = key_counts(tables, key) if counts is None else counts
     out = counts.agg(
         F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("initial_rows"),
         F.coalesce(F.sum(F.when(F.col("key").isNotNull(), _prefix_product(n)).otherwise(0)),
@@ -124,10 +129,13 @@ def null_counts(df: DataFrame) -> DataFrame:
                   *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])
 
 
-def overall_missingness(df: DataFrame) -> DataFrame:
-    """Missing cells over rows x columns (key included); 0 for an empty table."""
+def overall_missingness(df: DataFrame, nulls: DataFrame | None = None) -> DataFrame:
+    """Missing cells over rows x columns (key included); 0 for an empty table.
+
+    ``nulls`` may pass in ``null_counts(df)`` when it is already built.
+    """
     ncols = len(df.columns)
-    counts = null_counts(df)
+    counts = null_counts(df) if nulls is None else nulls
     missing = reduce(lambda a, b: a + b, [F.col(f"`{c}`") for c in df.columns])
     return counts.select(
         F.col("__rows").cast("long").alias("rows"),
@@ -137,9 +145,9 @@ def overall_missingness(df: DataFrame) -> DataFrame:
         F.try_divide(F.col("missing_cells").cast("double"), F.col("rows") * F.lit(ncols)), F.lit(0.0)))
 
 
-def column_missing_shares(df: DataFrame) -> DataFrame:
+def column_missing_shares(df: DataFrame, nulls: DataFrame | None = None) -> DataFrame:
     """Long form ``(column, missing_share)``; shares are 0 for an empty table."""
-    counts = null_counts(df)
+    counts = null_counts(df) if nulls is None else nulls
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("nulls"))
                                 for c in df.columns]))
     return (counts.select(F.col("__rows").alias("rows"), stack.alias("s"))
@@ -147,9 +155,10 @@ def column_missing_shares(df: DataFrame) -> DataFrame:
                                            F.lit(0.0)).alias("missing_share")))
 
 
-def high_missing_columns(df: DataFrame, threshold: float = MISSING_WARN, top: int = 10) -> DataFrame:
+def high_missing_columns(df: DataFrame, threshold: float = MISSING_WARN, top: int = 10,
+                         nulls: DataFrame | None = None) -> DataFrame:
     """Columns more than ``threshold`` missing: the ``top`` worst, plus how many there are."""
-    shares = column_missing_shares(df).filter(F.col("missing_share") > threshold)
+    shares = column_missing_shares(df, nulls).filter(F.col("missing_share") > threshold)
     w = Window.orderBy(F.col("missing_share").desc(), F.col("column").asc())
     return (shares
             .withColumn("rank", F.row_number().over(w).cast("int"))
@@ -158,12 +167,27 @@ def high_missing_columns(df: DataFrame, threshold: float = MISSING_WARN, top: in
             .select("column", "missing_share", "rank", "n_high"))
 
 
-def join_checks(tables: dict[str, DataFrame], key: str = survey.KEY) -> dict[str, DataFrame]:
-    """All warning reports of a cohort build."""
-    cohort = merge_tables(tables, key)
-    return {
-        "key_uniqueness": key_uniqueness(tables, key),
-        "row_retention": row_retention(tables, key),
-        "high_missing_columns": high_missing_columns(cohort),
-        "overall_missingness": overall_missingness(cohort),
+def write_join_checks(tables: dict[str, DataFrame], cohort: DataFrame, out_dir: str,
+                      key: str = survey.KEY) -> list[str]:
+    """Write every warning report of a cohort build under ``out_dir``; returns the report names.
+
+    ``cohort`` is the stored join, so no report joins the tables again. The
+    per-key counts (one row per key) are built once for both key reports and
+    kept in memory or on local disk until written; the NULL counts of the
+    cohort are one row, built once for both missingness reports.
+    """
+    counts = key_counts(tables, key).persist(StorageLevel.MEMORY_AND_DISK)
+    nulls = null_counts(cohort).cache()
+    reports = {
+        "key_uniqueness": key_uniqueness(tables, key, counts=counts),
+        "row_retention": row_retention(tables, key, counts=counts),
+        "high_missing_columns": high_missing_columns(cohort, nulls=nulls),
+        "overall_missingness": overall_missingness(cohort, nulls=nulls),
     }
+    try:
+        for name, report in reports.items():
+            report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    finally:
+        counts.unpersist()
+        nulls.unpersist()
+    return list(reports)

@@ -76,9 +76,7 @@ def cohort_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The joined participant cohort, stored, with its join checks written beside it."""
     ws = workspace(spark, base_dir)
     cohort = ws.stored_cohort()
-    out = new_dir(spark, "cohort_checks")
-    for name, report in cohort_ops.join_checks(ws.tables()).items():
-        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    cohort_ops.write_join_checks(ws.tables(), cohort, new_dir(spark, "cohort_checks"))
     return cohort
 
 
