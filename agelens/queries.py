@@ -644,8 +644,14 @@ def protective_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scored_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid current profiles scored; invalid ones written to a quarantine table.
+
+    The validated latest versions are stored once, so the version merge (a
+    shuffle of every submission) runs once for both outputs.
+    """
     ws = workspace(spark, base_dir)
-    validated = prof.validate(prof.latest_versions(_profiles(spark, base_dir)))
+    validated = _write_read(prof.validate(prof.latest_versions(_profiles(spark, base_dir))),
+                            new_dir(spark, "validated_profiles"))
     prof.quarantined(validated).write.mode("overwrite").parquet(new_dir(spark, "quarantine"))
     return ws.score_valid_profiles(prof.valid(validated))
 
