@@ -37,9 +37,15 @@ WATERFALL_TOP = 9
 
 # ---------------------------------------------------------------- helpers
 
-def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, base_dir: str, name: str, where: F.Column | None = None) -> DataFrame:
     configure(spark)
-    return sources.read_table(spark, sources.table_path(base_dir, name), name)
+    return sources.read_table(spark, sources.table_path(base_dir, name), name, where)
+
+
+def _adults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demographics below the top-coded age; the bound reaches the Parquet scan."""
+    below = F.col(survey.AGE) < F.lit(survey.MAX_AGE)
+    return cleaning.topcode_filter(_table(spark, base_dir, "demographics", where=below))
 
 
 def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +114,7 @@ def high_missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def topcode_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    demo = _table(spark, base_dir, "demographics")
-    return cleaning.topcode_filter(demo).select(survey.KEY, survey.AGE)
+    return _adults(spark, base_dir).select(survey.KEY, survey.AGE)
 
 
 def presence_indicator(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,7 +248,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    demo = cleaning.topcode_filter(_table(spark, base_dir, "demographics"))
+    demo = _adults(spark, base_dir)
     bracket = fn.age_bracket(F.col(survey.AGE))
     split = split_ops.stratified_split(demo, bracket, survey.KEY, test_size=0.20, seed=42)
     return split.select(survey.KEY, bracket.alias("age_bracket"), "split")

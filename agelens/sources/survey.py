@@ -41,16 +41,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, where: Column | None = None) -> DataFrame:
     """Read one survey table with its declared schema.
 
     The file's own footer is checked first: a table without the key fails, naming
     the table. Declared columns absent from the file read as NULL.
+
+    ``where`` filters the stored values before NaN becomes NULL, so the Parquet
+    scan receives it and skips row groups by their statistics. It must be false
+    for NaN (as ``x < bound`` is), or NaN rows it keeps would read as NULL.
     """
     found = spark.read.parquet(path).schema.fieldNames()
     if survey.KEY not in found:
         raise MissingKeyError(f"survey table '{name}' has no {survey.KEY} column ({path})")
-    return nan_to_null(spark.read.schema(table_schema(name)).parquet(path))
+    raw = spark.read.schema(table_schema(name)).parquet(path)
+    return nan_to_null(raw if where is None else raw.filter(where))
 
 
 def load_survey(spark: SparkSession, base_dir: str, tables=survey.CATALOG) -> dict[str, DataFrame]:

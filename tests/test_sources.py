@@ -81,3 +81,20 @@ def test_survey_csv_reads_na_spellings_and_counts_bad_numbers(spark, tmp_path):
     assert rows[0]["PAD680"] == 7777.0 and rows[1]["PAD790U"] is None and rows[1]["PAD810U"] == " W"
     assert rows[1]["PAD800"] is None
     assert {r["column"]: r["unparsed"] for r in report.collect()}["PAD800"] == 1
+
+
+def test_pushed_age_bound_keeps_the_same_rows_with_nan(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from agelens import survey
+    from agelens.operators import cleaning
+    from agelens.sources import survey as sources
+
+    # Made-up demographics with NaN, NULL and boundary ages.
+    rows = [(1, 79.0), (2, 80.0), (3, float("nan")), (4, None), (5, 18.0), (6, 79.99)]
+    path = str(tmp_path / "demographics.parquet")
+    spark.createDataFrame(rows, "SEQN long, RIDAGEYR double").write.parquet(path)
+    below = F.col(survey.AGE) < F.lit(survey.MAX_AGE)
+    pushed = cleaning.topcode_filter(sources.read_table(spark, path, "demographics", where=below))
+    plain = cleaning.topcode_filter(sources.read_table(spark, path, "demographics"))
+    assert sorted(r["SEQN"] for r in pushed.collect()) == sorted(r["SEQN"] for r in plain.collect()) == [1, 5, 6]
