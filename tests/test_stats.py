@@ -90,6 +90,19 @@ def test_histogram_edges_and_counts(spark):
     assert sum(counts.values()) == 3
 
 
+def test_histogram_constant_and_empty_inputs(spark):
+    same = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (2.0, 5.0)], "g double, x double")
+    rows = stats.histogram(same, "x", "g", [1.0, 2.0], bins=4).collect()
+    counts = {(r["g"], r["bin"]): r["count"] for r in rows}
+    assert counts == {(1.0, 0): 1, (1.0, 1): 0, (1.0, 2): 0, (1.0, 3): 0,
+                      (2.0, 0): 2, (2.0, 1): 0, (2.0, 2): 0, (2.0, 3): 0}
+    assert {(r["lower"], r["upper"]) for r in rows} == {(5.0, 5.0)}
+    empty = spark.createDataFrame([(3.0, 1.0), (1.0, None)], "g double, x double")
+    rows = stats.histogram(empty, "x", "g", [1.0, 2.0], bins=4).collect()
+    assert len(rows) == 8 and {r["count"] for r in rows} == {0}
+    assert {r["lower"] for r in rows} == {None}
+
+
 def test_approx_quantiles_within_rank_error(spark, data_dir):
     cohort = queries._cohort(spark, f"{data_dir}/sf0.01")
     rows = stats.approx_quantiles(cohort, ["LBXSGL", "PAD680"], accuracy=10000).collect()
