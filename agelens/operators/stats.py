@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agelens import functions as fn
 from agelens import survey
+from agelens.session import cut_lineage
 
 SKEW_LIMIT = 3.0
 
@@ -286,13 +287,14 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 def join_per_group(rows: DataFrame, per_group: DataFrame, keys, row_bytes: int) -> DataFrame:
     """Attach a table holding one row per group to the rows of each group.
 
-    The per-group table is counted first (it is cached, since it is needed
-    again for the join). When its size (groups x ``row_bytes``) is within
-    ``BROADCAST_BYTES`` it is broadcast, so no row is shuffled by group and a
-    group holding a large share of the rows never lands in one task. Larger
-    tables are joined by shuffle, where adaptive skew handling splits a hot group.
+    The per-group table is written to the checkpoint folder first, so it is
+    computed once, counted cheaply and survives lost executors. When its size
+    (rows x ``row_bytes``) is within ``BROADCAST_BYTES`` it is broadcast, so no
+    row is shuffled by group and a group holding a large share of the rows
+    never lands in one task. Larger tables are joined by shuffle, where adaptive
+    skew handling splits a hot group.
     """
-    per_group = per_group.cache()
+    per_group = cut_lineage(per_group)
     if per_group.count() * row_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(per_group), keys)
     return rows.join(per_group, keys)
@@ -335,14 +337,16 @@ def exact_quantiles(df: DataFrame, keys, value: str, qs) -> DataFrame:
     Returns one row per group and q: keys, ``q``, ``n`` and ``value``.
     """
     keys = list(keys)
-    ranks = value_ranks(df, keys, value).cache()
-    groups = ranks.groupBy(*keys).agg(F.first("n").alias("n"))
+    ranks = value_ranks(df, keys, value)
+    groups = (df.filter(F.col(value).isNotNull()).groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("n")))
     pos = F.col("q") * (F.col("n") - 1)
     targets = (groups.select(*keys, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
                .withColumn("__lo", F.floor(pos).cast("long")).withColumn("__hi", F.ceil(pos).cast("long"))
                .withColumn("__frac", pos - F.floor(pos)))
     hit = lambda k: (F.col("below") <= F.col(k)) & (F.col(k) < F.col("below") + F.col("count"))
-    joined = targets.join(ranks.select(*keys, F.col(value).alias("__x"), "below", "count"), keys)
+    joined = join_per_group(ranks.select(*keys, F.col(value).alias("__x"), "below", "count"), targets, keys,
+                            row_bytes=64)
     picks = joined.filter(hit("__lo") | hit("__hi")).groupBy(*keys, "q", "n", "__frac").agg(
         F.max(F.when(hit("__lo"), F.col("__x"))).alias("__a"), F.max(F.when(hit("__hi"), F.col("__x"))).alias("__b"))
     return picks.select(*keys, "q", F.col("n").cast("long"),
