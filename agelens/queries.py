@@ -558,14 +558,19 @@ def global_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def test_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-form attributions of every test row with each feature's importance rank.
+
+    The importance ranking (one row per model feature) is aggregated once,
+    stored beside the attributions and broadcast back to them.
+    """
     long = _long_attributions(spark, base_dir)
-    ranks = _importance(long).select("pos", F.col("rank").alias("importance_rank"))
+    path = new_dir(spark, "test_attributions")
+    importance = _write_read(_importance(long).select("pos", "feature", "mean_abs_shap", "rank"),
+                             f"{path}/importance")
+    ranks = importance.select("pos", F.col("rank").alias("importance_rank"))
     out = long.join(F.broadcast(ranks), "pos").select(
         survey.KEY, "feature", "value", "shap", "base_value", "predicted_age", "importance_rank")
-    path = new_dir(spark, "test_attributions")
-    out = _write_read(out, f"{path}/attributions")
-    _importance(long).select("feature", "mean_abs_shap", "rank").write.mode("overwrite").parquet(f"{path}/importance")
-    return out
+    return _write_read(out, f"{path}/attributions")
 
 
 def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
