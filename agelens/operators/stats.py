@@ -301,6 +301,7 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, keys, row_bytes: int)
 
 
 RANK_BUCKETS = 1000
+CUT_STRIDE = 32
 
 
 def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
@@ -316,9 +317,16 @@ def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) ->
     keys = list(keys)
     rows = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"),
-                                   F.count(F.lit(1)).alias("__n"))
-    bucketed = join_per_group(rows, cuts, keys, row_bytes=8 * buckets).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))))
+    cuts = (rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"),
+                                    F.count(F.lit(1)).alias("__n"))
+            .withColumn("__coarse", F.filter("__cuts", lambda c, i: i % CUT_STRIDE == CUT_STRIDE - 1)))
+    # The cuts ascend, so a value's bucket (cuts below it) is found in two steps:
+    # every CUT_STRIDE-th cut first, then one slice of CUT_STRIDE cuts.
+    v = F.col("__v")
+    coarse = F.size(F.filter("__coarse", lambda c: c < v))
+    fine = F.slice("__cuts", coarse * CUT_STRIDE + 1, CUT_STRIDE)
+    bucketed = (join_per_group(rows, cuts, keys, row_bytes=8 * (buckets + buckets // CUT_STRIDE + 1))
+                .withColumn("__b", coarse * CUT_STRIDE + F.size(F.filter(fine, lambda c: c < v))))
     dist = bucketed.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__c"), F.first("__n").alias("__n"))
     totals = dist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
