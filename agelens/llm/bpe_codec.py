@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from agelens.llm.bpe import Remembered, merge_table
-from agelens.llm.words import extended
+from agelens.llm.words import extended, slices
 
 
 _RUN = regex.compile(r"\P{White_Space}+")
@@ -41,8 +41,8 @@ class WordCodec:
         for symbols, i in self.table.tokens.items():
             self._ends.add_word(symbols, (i, len(symbols)))
         self._ends.make_automaton()
-        self._words = Remembered(self._word)
-        self._runs = Remembered(self._run)
+        self._words = Remembered(self._word, 150_000)
+        self._runs = Remembered(self._run, 150_000)
 
     def _word(self, word: str) -> tuple[str, str]:
         ids = self.encode_word(word)
@@ -107,7 +107,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches):
         codec = word_codec(spec.value)
-        for batch in batches:
+        for batch in slices(batches):
             done = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in done], pa.string()), pa.array([x for _, x in done], pa.string())],

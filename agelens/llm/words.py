@@ -18,6 +18,13 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def slices(batches, rows: int = 1000):
+    """The same rows in smaller batches, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The texts of an Arrow batch as UTF-8 bytes; null is empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
