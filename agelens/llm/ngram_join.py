@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.llm.bpe import Remembered
-from agelens.llm.words import extended, texts, words
+from agelens.llm.words import extended, slices, texts, words
 from agelens.session import cut_lineage
 
 N = 5  # words of a shingle
@@ -54,7 +54,7 @@ def signature(own: np.ndarray) -> np.ndarray:
 
 
 def _number():
-    return Remembered(lambda w: xxhash.xxh64_intdigest(w) | 1, 600_000).__getitem__
+    return Remembered(lambda w: xxhash.xxh64_intdigest(w) | 1, 200_000).__getitem__
 
 
 def needed_matches(similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def sign(batches):
         number = _number()
-        for batch in batches:
+        for batch in slices(batches):
             rows = [words(t) for t in texts(batch)]
             keys = [xxhash.xxh3_128_digest(b" ".join(r)) if r else None for r in rows]
             signed = [signature(s).tobytes() if len(s) else None for s in shingles(rows, number)]
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def collect(batches):
         number = _number()
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingles([words(t) for t in texts(batch)], number)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([signature(s).tobytes() for s in sets], pa.binary()),

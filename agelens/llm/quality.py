@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.llm.bpe import Remembered
-from agelens.llm.words import extended, texts, words
+from agelens.llm.words import extended, slices, texts, words
 
 BUCKETS = 1 << 18
 SAMPLE = 12_000  # graded documents that a fit reads at most, those with the smallest hash of their id
@@ -110,7 +110,7 @@ def train(docs: DataFrame, grades: DataFrame, levels: int = 3, sample: int = SAM
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
 
     def hashed(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique([_bucket(f) for f in features(t)]).astype(np.int32) for t in texts(batch)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "grade")), pa.array([f.tobytes() for f in found], pa.binary())],
                                              names=["doc_id", "grade", "buckets"])
@@ -130,8 +130,8 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     kept = docs.drop("expected_grade", "tail")
 
     def rate(batches):
-        weight = Remembered(lambda word: float(sent.value.weights[_bucket(word)]), 1_000_000).__getitem__
-        for batch in batches:
+        weight = Remembered(lambda word: float(sent.value.weights[_bucket(word)]), 300_000).__getitem__
+        for batch in slices(batches):
             tail = sent.value.tail(np.array([sum(map(weight, features(t))) for t in texts(batch)]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tail.sum(axis=1)), pa.array(list(tail), pa.list_(pa.float64()))],
                                              names=[*batch.schema.names, "expected_grade", "tail"])

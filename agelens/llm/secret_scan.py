@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agelens.llm.words import extended, texts
+from agelens.llm.words import extended, slices, texts
 from agelens.session import new_dir
 
 SAMPLE = 20_000  # labelled findings that a fit reads at most, those with the smallest hash
@@ -64,7 +64,7 @@ def describe_candidates(docs: DataFrame) -> DataFrame:
     `docs` has `doc_id`, `text` and `source`, which serves as the path. Null texts have no candidates.
     """
     def find(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [(d, *x) for d, t, p in zip(batch.column("doc_id").to_pylist(), texts(batch), batch.column("source").to_pylist(),
                                                 strict=True) for x in _described(t, p)]
             yield pa.RecordBatch.from_arrays(
@@ -145,7 +145,7 @@ def find_secrets(docs: DataFrame, forest: Forest, least: float = 0.5) -> DataFra
     own = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"))
 
     def find(batches):
-        for batch in batches:
+        for batch in slices(batches):
             data = texts(batch)
             spans = _spans(list(zip(data, batch.column("source").to_pylist(), strict=True)), sent.value, least)
             found = [(d, a, b, t[a:b].decode(), p) for d, t, doc in zip(batch.column("doc_id").to_pylist(), data, spans, strict=True)
@@ -162,7 +162,7 @@ def redact_secrets(docs: DataFrame, forest: Forest, least: float = 0.5, put: str
     sent = docs.sparkSession.sparkContext.broadcast(forest)
 
     def redact(batches):
-        for batch in batches:
+        for batch in slices(batches):
             data = batch.column("text").cast(pa.binary()).to_pylist()
             spans = _spans([(t or b"", None if p is None else str(p)) for t, p in zip(data, batch.column("source").to_pylist(), strict=True)],
                            sent.value, least)
