@@ -156,8 +156,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     distinct = cut_lineage(signed.filter("words_key IS NOT NULL").groupBy("words_key").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
 
-    slices = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 1 + 4 * ROWS * k, 4 * ROWS)) for k in range(BANDS)])
-    banded = distinct.select("id", F.posexplode(slices).alias("band", "bucket"))
+    band_keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 1 + 4 * ROWS * k, 4 * ROWS)) for k in range(BANDS)])
+    banded = distinct.select("id", F.posexplode(band_keys).alias("band", "bucket"))
     hashes = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members{k}") for k in (1, 2)]
     buckets = banded.groupBy("band", "bucket").agg(F.count("*").alias("size"), *hashes).filter("size > 1")
     # Buckets with the same members give the same pairs; the one of the first band stays.
