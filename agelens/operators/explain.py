@@ -17,8 +17,6 @@ Linear models use weight x (value - train mean of the feature).
 
 from __future__ import annotations
 
-import glob
-import os
 
 import numpy as np
 import pandas as pd
@@ -60,28 +58,21 @@ class Tree:
             node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
 
 
-def _stage_dir(model_path: str) -> str:
-    found = [d for d in glob.glob(os.path.join(model_path, "stages", "*"))
-             if not os.path.basename(d).startswith("0_")]
-    if not found:
-        raise FileNotFoundError(f"no model stage under {model_path}")
-    return sorted(found)[-1]
-
-
-def load_trees(spark: SparkSession, model_path: str, n_trees: int, max_depth: int) -> list[Tree]:
+def load_trees(spark: SparkSession, model_path: str) -> list[Tree]:
     """Trees of a saved ensemble, read from its node table.
 
-    The table holds at most n_trees x (2^(depth+1) - 1) nodes; that bound is
-    checked before anything is collected.
+    The table's real size is checked before anything is collected. The model may
+    lie in any file system that Spark reads.
     """
-    bound = n_trees * (2 ** (max_depth + 1) - 1)
-    if bound > MAX_BROADCAST_NODES:
-        raise ValueError(f"tree table may hold {bound} nodes, above {MAX_BROADCAST_NODES}")
-    nodes = spark.read.parquet(os.path.join(_stage_dir(model_path), "data")).select(
+    nodes = spark.read.parquet(f"{model_path}/stages/1_*/data").select(
         "treeID", "nodeData.id", "nodeData.prediction",
         F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("cover"),
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold")).toPandas()
+        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
+    size = nodes.count()
+    if size > MAX_BROADCAST_NODES:
+        raise ValueError(f"the trees have {size} nodes, above {MAX_BROADCAST_NODES}")
+    nodes = nodes.toPandas()
     trees = []
     for _, t in nodes.groupby("treeID", sort=True):
         t = t.sort_values("id")
@@ -193,8 +184,7 @@ class Explainer:
             self.base = float(reg.intercept + np.dot(self.weights, self.means))
         elif isinstance(reg, (RandomForestRegressionModel, GBTRegressionModel)):
             n = reg.getNumTrees
-            depth = reg.getOrDefault(reg.maxDepth)
-            trees = load_trees(spark, model_path, n, depth)
+            trees = load_trees(spark, model_path)
             if isinstance(reg, RandomForestRegressionModel):
                 wts = [1.0 / n] * n
             else:

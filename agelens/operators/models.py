@@ -21,26 +21,25 @@ from pyspark.sql import functions as F
 from agelens import survey
 
 RIDGE_ALPHA = 10.0
-# Training rows per partition. Tree learners aggregate per-node histograms in
-# every partition, so at least one partition per core keeps all cores busy, and
-# more partitions only as the data grows.
+# The tree learners draw their samples per partition, so the partitions decide
+# which trees grow. Their number follows from the rows alone, never from the cores.
 ROWS_PER_PARTITION = 200_000
+LEAST_PARTITIONS = 8
 
 
 def training_input(rows: DataFrame, features=survey.MODEL_FEATURES, label: str = survey.AGE,
-                   spread: bool = True) -> DataFrame:
-    """Only the model columns, in partitions sized to the row count, cached for the fit.
+                   partitions: int | None = None) -> DataFrame:
+    """Only the model columns, laid out the same way on every cluster, cached for the fit.
 
-    ``spread`` asks for at least one partition per core (forests grow many trees
-    at once); without it small inputs stay in few partitions, which suits
-    boosting, whose hundreds of sequential rounds are bound by per-task cost.
+    Rows are dealt by a hash of their values and sorted within each partition, so
+    a seed gives the same model whatever the number of cores. ``partitions``
+    defaults to one per ``ROWS_PER_PARTITION`` rows, ``LEAST_PARTITIONS`` at least.
     Callers unpersist the result after fitting.
     """
     slim = rows.select(*[f"`{c}`" for c in features], label)
-    n = slim.count()
-    floor = slim.sparkSession.sparkContext.defaultParallelism if spread else 1
-    parts = max(floor, math.ceil(n / ROWS_PER_PARTITION))
-    return slim.repartition(parts).cache()
+    parts = partitions or max(LEAST_PARTITIONS, math.ceil(slim.count() / ROWS_PER_PARTITION))
+    columns = [F.col(f"`{c}`") for c in slim.columns]
+    return slim.repartition(parts, *columns).sortWithinPartitions(*columns).cache()
 
 
 def assembler(features=survey.MODEL_FEATURES) -> VectorAssembler:
@@ -65,7 +64,7 @@ def ridge(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = survey.AGE)
     n, sd = row["n"], row["sd"] or 0.0
     reg = alpha * sd / n if n else 0.0
     return LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                            solver="normal", regParam=reg, elasticNetParam=0.0,
+                            solver="normal", regParam=reg, elasticNetParam=0.0, tol=1e-12, maxIter=1000,
                             standardization=False, fitIntercept=True)
 
 
@@ -85,7 +84,7 @@ def tree_memory_mb(spark) -> int:
 
 
 def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int = 12,
-                  min_split: int = 5, seed: int = 42, max_bins: int = 32,
+                  min_split: int = 5, seed: int = 42, max_bins: int = 128,
                   memory_mb: int = 256) -> RandomForestRegressor:
     """Bagged regression trees trying every feature at each split.
 
@@ -102,7 +101,7 @@ def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int
 
 def boosted_trees(label: str = survey.AGE, rounds: int = 200, learning_rate: float = 0.03,
                   max_depth: int = 4, sampling: float = 0.8, seed: int = 42,
-                  max_bins: int = 32) -> GBTRegressor:
+                  max_bins: int = 128) -> GBTRegressor:
     """Squared-error gradient boosting.
 
     MLlib fits each later tree to the gradient 2 * residual, so the step size is

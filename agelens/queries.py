@@ -440,7 +440,7 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
 
     def score(task):
         name, fold = task
-        fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold), spread=name != "boosted_trees")
+        fit_rows = model_ops.training_input(folded.filter(F.col("fold") != fold))
         try:
             model = model_ops.fit_model(name, fit_rows, **ws.model_settings.get(name, {}))
         finally:
@@ -606,7 +606,7 @@ def shap_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
                           lambda e: F.struct((-F.abs(e["shap"])).alias("k"), e["i"].alias("i"), e["shap"].alias("shap")))
     ordered = F.array_sort(entries)
     top = F.slice(ordered, 1, WATERFALL_TOP)
-    rest = F.aggregate(F.slice(ordered, WATERFALL_TOP + 1, 1000), F.lit(0.0), lambda acc, e: acc + e["shap"])
+    rest = F.aggregate(F.slice(ordered, F.lit(WATERFALL_TOP + 1), F.size(ordered)), F.lit(0.0), lambda acc, e: acc + e["shap"])
     items = F.concat(
         F.transform(top, lambda e: F.struct(F.element_at(names, e["i"] + 1).alias("feature"), e["shap"].alias("shap"))),
         F.array(F.struct(F.lit("other").alias("feature"), rest.alias("shap"))))

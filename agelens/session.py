@@ -21,7 +21,10 @@ _RUN_DIRS: dict[str, str] = {}
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the recommended settings that the session does not already set."""
+    """Apply the recommended settings that the session does not already set.
+
+    The time zone is always set to UTC, in which the jobs count days.
+    """
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -101,7 +101,7 @@ def test_tree_shapley_equals_brute_force():
 def test_ensemble_attributions_add_up(spark, tmp_path):
     df, _, _ = _data(spark, n=200)
     model = models.fit_model("boosted_trees", df, features=FEATURES, rounds=5, max_depth=3)
-    path = models.save(model, str(tmp_path / "gbt"))
+    path = models.save(model, (tmp_path / "gbt").as_uri())  # any file system that Spark reads
     explainer = Explainer(spark, path)
     rows = explainer.attributions(df).collect()
     for r in rows[:50]:
@@ -117,3 +117,23 @@ def test_linear_attributions_centre_on_train_means(spark, tmp_path):
     w = np.array([v for _, v in models.coefficients(model)][1:])
     assert np.allclose(r["shap"], w * (x[0] - x.mean(axis=0)), atol=1e-9)
     assert r["base_value"] + sum(r["shap"]) == pytest.approx(r["predicted_age"], rel=1e-9)
+
+
+def test_forest_does_not_depend_on_how_rows_arrive(spark):
+    df, _, _ = _data(spark, n=400)
+    found = []
+    for parts in (1, 7):
+        train = models.training_input(df.repartition(parts), features=FEATURES)
+        model = models.fit_model("random_forest", train, features=FEATURES, num_trees=5, max_depth=4)
+        found.append([r["predicted_age"] for r in models.predict(model, df).orderBy("SEQN").collect()])
+        train.unpersist()
+    assert found[0] == pytest.approx(found[1], rel=1e-12)
+
+
+def test_ridge_with_a_constant_feature_is_the_exact_minimiser(spark):
+    df, x, y = _data(spark)
+    model = models.fit_model("ridge", df.withColumn("d", F.lit(1.0)), features=[*FEATURES, "d"])
+    got = [v for _, v in models.coefficients(model)][1:4]
+    centred = x - x.mean(axis=0)
+    want = np.linalg.solve(centred.T @ centred + models.RIDGE_ALPHA * np.eye(3), centred.T @ (y - y.mean()))
+    assert np.allclose(got, want, rtol=1e-5)

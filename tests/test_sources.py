@@ -98,3 +98,11 @@ def test_pushed_age_bound_keeps_the_same_rows_with_nan(spark, tmp_path):
     pushed = cleaning.topcode_filter(sources.read_table(spark, path, "demographics", where=below))
     plain = cleaning.topcode_filter(sources.read_table(spark, path, "demographics"))
     assert sorted(r["SEQN"] for r in pushed.collect()) == sorted(r["SEQN"] for r in plain.collect()) == [1, 5, 6]
+
+
+def test_survey_csv_keeps_keys_that_a_double_cannot_hold(spark, tmp_path):
+    path = tmp_path / "pa.csv"
+    path.write_text("SEQN,PAD790Q,PAD790U,PAD800,PAD810Q,PAD810U,PAD680\n9007199254740993,1,D,2,3,W,4\n7.0,1,D,x,3,W,4\n")
+    table, report = read_survey_csv(spark, str(path), "physical_activity")
+    assert sorted(r["SEQN"] for r in table.collect()) == [7, 9007199254740993]
+    assert {r["column"]: r["unparsed"] for r in report.collect()}["PAD800"] == 1
