@@ -83,11 +83,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     whole = levels.pop()
     parents = messages.select("tree_id", F.col("parent_id").alias("node_id")).dropna()
     order = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("depth")).desc(), "node_id")
-    paths = (whole.join(parents, ["tree_id", "node_id"], "left_anti").withColumn("rank", F.row_number().over(order))
-             .filter(F.col("rank") <= branches).select("tree_id", F.col("node_id").alias("leaf_id"), "rank", "node_id"))
+    paths = cut_lineage(whole.join(parents, ["tree_id", "node_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+                        .filter(F.col("rank") <= branches).select("tree_id", F.col("node_id").alias("leaf_id"), "rank", "node_id"))
     for level in reversed(levels):
         up = paths.join(level.filter("up IS NOT NULL"), ["tree_id", "node_id"])
-        paths = paths.union(up.select("tree_id", "leaf_id", "rank", F.col("up").alias("node_id")))
+        # Stored each time, as the next join reads these rows twice.
+        paths = cut_lineage(paths.union(up.select("tree_id", "leaf_id", "rank", F.col("up").alias("node_id"))))
     return paths.join(whole.select("tree_id", "node_id", "depth"), ["tree_id", "node_id"])
 
 
