@@ -69,9 +69,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     def doubled(low: DataFrame) -> DataFrame:
         above = low.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
                            F.col("total").alias("more"), F.col("depth").alias("longer"))
-        return low.join(above, ["tree_id", "up"], "left").select(
+        ended = low.filter("up IS NULL").select("tree_id", "node_id", "up", "total", "depth")
+        return ended.union(low.filter("up IS NOT NULL").join(above, ["tree_id", "up"], "left").select(
             "tree_id", "node_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth"))
+            (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth")))
 
     levels = [cut_lineage(messages.select(
         "tree_id", "node_id", F.col("parent_id").alias("up"),
