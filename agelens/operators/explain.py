@@ -179,7 +179,7 @@ class Explainer:
                 raise ValueError("linear attributions need the train rows for feature means")
             row = train_rows.agg(*[F.avg(fn.col(c)).alias(f"m{i}") for i, c in enumerate(self.features)]).first()
             self.means = np.array([row[f"m{i}"] for i in range(len(self.features))], dtype=np.float64)
-            self.weights = reg.coefficients.toArray().astype(np.float64)
+            self.weights = model_ops.linear_weights(self.model)
             self.kind = "linear"
             self.base = float(reg.intercept + np.dot(self.weights, self.means))
         elif isinstance(reg, (RandomForestRegressionModel, GBTRegressionModel)):

@@ -10,15 +10,17 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, LinearRegression,
                                    LinearRegressionModel, RandomForestRegressionModel,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens import survey
+from agelens.session import cut_lineage
 
 RIDGE_ALPHA = 10.0
 # The tree learners draw their samples per partition, so the partitions decide
@@ -68,29 +70,15 @@ def ridge(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = survey.AGE)
                             standardization=False, fitIntercept=True)
 
 
-def tree_memory_mb(spark) -> int:
-    """Histogram memory per task for growing many trees at once.
-
-    In a local session every task shares the driver heap, so the budget is a
-    share of it; on a cluster Spark's default per-task budget is used.
-    """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        return 256
-    text = spark.conf.get("spark.driver.memory", "1g").strip().lower().rstrip("b")
-    scale = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 ** 2}
-    heap_mb = float(text[:-1]) * scale[text[-1]] if text[-1] in scale else float(text) / 1024 ** 2
-    return int(max(16, min(256, heap_mb / (sc.defaultParallelism * 3))))
-
-
 def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int = 12,
                   min_split: int = 5, seed: int = 42, max_bins: int = 128,
-                  memory_mb: int = 256) -> RandomForestRegressor:
+                  memory_mb: int = 32) -> RandomForestRegressor:
     """Bagged regression trees trying every feature at each split.
 
     MLlib bounds child size rather than parent size; children of at least
     ceil(min_split / 2) rows guarantee that nodes under ``min_split`` rows are
-    never split.
+    never split. ``memory_mb`` bounds the histograms that one task holds; more of
+    it means fewer passes over the rows and the same trees.
     """
     return RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                  numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all",
@@ -99,40 +87,77 @@ def random_forest(label: str = survey.AGE, num_trees: int = 200, max_depth: int
                                  bootstrap=True)
 
 
-def boosted_trees(label: str = survey.AGE, rounds: int = 200, learning_rate: float = 0.03,
-                  max_depth: int = 4, sampling: float = 0.8, seed: int = 42,
-                  max_bins: int = 128) -> GBTRegressor:
-    """Squared-error gradient boosting.
+def _weighted_trees(trees: list, weights: list[float]) -> GBTRegressionModel:
+    """An ensemble that predicts the weighted sum of the given trees."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    package = sc._jvm.org.apache.spark.ml.regression
+    members = sc._gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    shares = sc._gateway.new_array(sc._jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[i], shares[i] = tree._java_obj, float(weight)
+    model = GBTRegressionModel(package.GBTRegressionModel(f"boosted_{len(trees)}", members, shares))
+    return model.setFeaturesCol("features").setPredictionCol("prediction")
+
 
-    MLlib fits each later tree to the gradient 2 * residual, so the step size is
-    half the learning rate to shrink each residual step by ``learning_rate``.
-    Node ids are not cached: for trees this shallow the cache costs more per
-    round than it saves (about a third of the fit time), while the error
-    predictions are still checkpointed every ``checkpointInterval`` rounds.
+def fit_boosted_trees(train: DataFrame, label: str = survey.AGE, rounds: int = 200, learning_rate: float = 0.03,
+                      max_depth: int = 4, sampling: float = 0.8, seed: int = 42, max_bins: int = 128,
+                      rounds_per_checkpoint: int = 10) -> GBTRegressionModel:
+    """Squared-error gradient boosting that starts from the mean label.
+
+    MLlib's own boosting starts from a full tree of weight one, so each round
+    here fits one tree to what is left of the labels and adds it times
+    ``learning_rate``. The mean is a tree of depth 0, which makes the result an
+    ordinary MLlib ensemble that can be saved and explained. Predictions so far
+    are checkpointed every ``rounds_per_checkpoint`` rounds.
     """
-    return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                        maxIter=rounds, stepSize=learning_rate / 2.0, maxDepth=max_depth,
-                        subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed,
-                        maxBins=max_bins, lossType="squared", cacheNodeIds=False, checkpointInterval=10)
+    mean = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=0).fit(train)
+    trees, weights = [mean], [1.0]
+    stored = train.select("features", label, F.lit(0.0).alias("fitted"))
+    done = 0  # trees whose predictions `fitted` holds
+    for number in range(rounds):
+        so_far = _weighted_trees(trees[done:], weights[done:]).transform(stored).select(
+            "features", label, (F.col("fitted") + F.col("prediction")).alias("fitted"))
+        if number % rounds_per_checkpoint == 0:
+            stored = so_far = cut_lineage(so_far)
+            done = len(trees)
+        rest = so_far.select("features", (F.col(label) - F.col("fitted")).alias("rest"))
+        one = RandomForestRegressor(featuresCol="features", labelCol="rest", numTrees=1, maxDepth=max_depth,
+                                    bootstrap=False, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
+                                    seed=seed + number, maxBins=max_bins)
+        trees.append(one.fit(rest).trees[0])
+        weights.append(learning_rate)
+    return _weighted_trees(trees, weights)
+
+
+def _varying(train: DataFrame, features) -> list[int]:
+    """Positions of the features that take more than one value; the first one if none does."""
+    row = train.agg(*[(F.min(f"`{c}`") < F.max(f"`{c}`")).alias(str(i)) for i, c in enumerate(features)]).first()
+    return [i for i in range(len(features)) if row[i]] or [0]
 
 
 def fit_model(name: str, train: DataFrame, features=survey.MODEL_FEATURES,
               label: str = survey.AGE, **settings) -> PipelineModel:
-    """Fit one named model on ``train`` (rows already restricted to the train split)."""
+    """Fit one named model on ``train`` (rows already restricted to the train split).
+
+    Linear models leave constant features out of the fit, whose weight is then 0:
+    with them the normal equations have no unique solution, and MLlib would turn
+    to an iterative solver that is not exact.
+    """
     vec = assembler(features)
-    assembled = vec.transform(train.select(*[f"`{c}`" for c in features], label))
-    if name == "ols":
-        est = ols(label)
-    elif name == "ridge":
-        est = ridge(train, settings.get("alpha", RIDGE_ALPHA), label)
-    elif name == "random_forest":
-        est = random_forest(label, **{"memory_mb": tree_memory_mb(train.sparkSession), **settings})
-    elif name == "boosted_trees":
-        est = boosted_trees(label, **settings)
-    else:
-        raise ValueError(f"unknown model {name!r}")
-    fitted = est.fit(assembled)
-    return PipelineModel(stages=[vec, fitted])
+    rows = train.select(*[f"`{c}`" for c in features], label)
+    if name in ("ols", "ridge"):
+        vec = vec.setOutputCol("all_features")
+        used = VectorSlicer(inputCol="all_features", outputCol="features", indices=_varying(rows, features))
+        est = ols(label) if name == "ols" else ridge(train, settings.get("alpha", RIDGE_ALPHA), label)
+        return PipelineModel(stages=[vec, used, est.fit(used.transform(vec.transform(rows)))])
+    assembled = vec.transform(rows)
+    if name == "random_forest":
+        return PipelineModel(stages=[vec, random_forest(label, **settings).fit(assembled)])
+    if name == "boosted_trees":
+        return PipelineModel(stages=[vec, fit_boosted_trees(assembled, label, **settings)])
+    raise ValueError(f"unknown model {name!r}")
 
 
 def regressor(model: PipelineModel):
@@ -146,7 +171,7 @@ def feature_order(model: PipelineModel) -> list[str]:
 def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_age") -> DataFrame:
     """Rows of ``df`` with the model's prediction as ``out`` (no vector column left)."""
     scored = model.transform(df)
-    return scored.withColumnRenamed("prediction", out).drop("features")
+    return scored.withColumnRenamed("prediction", out).drop("features", "all_features")
 
 
 def metrics(pred: DataFrame, group_cols=(), label: str = survey.AGE,
@@ -161,12 +186,18 @@ def metrics(pred: DataFrame, group_cols=(), label: str = survey.AGE,
     )
 
 
+def linear_weights(model: PipelineModel) -> np.ndarray:
+    """One weight per feature of a linear model, in feature order; 0 for features left out of the fit."""
+    weights = np.zeros(len(feature_order(model)))
+    weights[model.stages[1].getIndices()] = regressor(model).coefficients.toArray()
+    return weights
+
+
 def coefficients(model: PipelineModel) -> list[tuple[str, float]]:
-    reg = regressor(model)
-    if not isinstance(reg, LinearRegressionModel):
+    if not is_linear(model):
         raise TypeError("coefficients exist only for linear models")
-    return [("intercept", float(reg.intercept)),
-            *zip(feature_order(model), [float(v) for v in reg.coefficients.toArray()])]
+    return [("intercept", float(regressor(model).intercept)),
+            *zip(feature_order(model), map(float, linear_weights(model)), strict=True)]
 
 
 def is_linear(model: PipelineModel) -> bool:

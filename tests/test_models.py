@@ -136,4 +136,15 @@ def test_ridge_with_a_constant_feature_is_the_exact_minimiser(spark):
     got = [v for _, v in models.coefficients(model)][1:4]
     centred = x - x.mean(axis=0)
     want = np.linalg.solve(centred.T @ centred + models.RIDGE_ALPHA * np.eye(3), centred.T @ (y - y.mean()))
-    assert np.allclose(got, want, rtol=1e-5)
+    assert np.allclose(got, want, rtol=1e-8)
+    assert models.coefficients(model)[4] == ("d", 0.0)
+
+
+def test_boosting_starts_from_the_mean(spark):
+    df, _, y = _data(spark)
+    model = models.fit_model("boosted_trees", df, features=FEATURES, rounds=1, sampling=1.0)
+    tree = models.regressor(model).trees[1]
+    rows = tree.transform(model.stages[0].transform(df)).select("SEQN", "prediction").orderBy("SEQN").collect()
+    got = [r["predicted_age"] for r in models.predict(model, df).orderBy("SEQN").collect()]
+    assert np.allclose(got, y.mean() + 0.03 * np.array([r["prediction"] for r in rows]))
+    assert abs(np.mean([r["prediction"] for r in rows])) < 1e-6  # fitted to what the mean leaves
