@@ -1,11 +1,12 @@
-"""One survey dataset's derived tables and fitted artifacts, built once per process.
+"""One survey dataset's derived tables and fitted artifacts, built once and kept.
 
 A ``Workspace`` reads the survey tables of a folder, joins the cohort, splits it,
 fits the preparation, builds the model-ready rows, trains the four age models
 and selects the winner. Each intermediate is written as Parquet (or saved with
 ML persistence) under the session's checkpoint folder: this cuts lineage, lets a
 lost executor's work be recomputed from a stored table rather than from the raw
-scan, and lets later jobs reuse the artifacts.
+scan, and lets later jobs and later processes reuse the artifacts. They belong to
+a fingerprint of the survey files, so changed tables are built and trained anew.
 """
 
 from __future__ import annotations
@@ -18,60 +19,48 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agelens import survey
+from agelens import store, survey
 from agelens.operators import cohort as cohort_ops
 from agelens.operators import models as model_ops
 from agelens.plans import features
-from agelens.session import configure, run_dir
-from agelens.sources.survey import load_survey
+from agelens.session import configure
+from agelens.sources.survey import load_survey, table_path
+
+# Part of every artifact's folder: raise it when a change of code makes stored ones outdated.
+EDITION = 2
+# Model fits that run at the same time. Each is a long chain of short jobs.
+FITS_AT_ONCE = 4
 
 _WORKSPACES: dict[tuple, "Workspace"] = {}
 _LOCK = threading.Lock()
 
 
 def workspace(spark: SparkSession, base_dir: str, **model_settings) -> "Workspace":
-    """The process-wide workspace of a survey folder (created on first use)."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"),
-           tuple(sorted((k, repr(v)) for k, v in model_settings.items())))
+    """The workspace of a survey folder as its files are now."""
+    base_dir = base_dir.rstrip("/")
+    files = store.fingerprint(spark, [table_path(base_dir, name) for name in survey.CATALOG])
+    settings = hashlib.sha1(repr(sorted(model_settings.items())).encode()).hexdigest()[:10]
+    key = (spark.sparkContext.applicationId, base_dir, files, settings)
     with _LOCK:
         if key not in _WORKSPACES:
-            _WORKSPACES[key] = Workspace(spark, base_dir, model_settings)
+            _WORKSPACES[key] = Workspace(spark, base_dir, f"{EDITION}-{files}-{settings}", model_settings)
         return _WORKSPACES[key]
 
 
-def _gib(text: str) -> float:
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    text = text.strip().lower().rstrip("b")
-    return float(text[:-1]) * units[text[-1]] if text and text[-1] in units else float(text) / 1024 ** 3
-
-
-def fit_concurrency(spark: SparkSession, per_fit_gib: float = 2.0) -> int:
-    """How many model fits to run at once.
-
-    Tree learners hold per-node histograms in every running task; in a local
-    session all tasks share the driver heap, so concurrent fits are allowed only
-    when that heap has room for them. On a cluster executors bring their own heap.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        return 4
-    heap = _gib(spark.conf.get("spark.driver.memory", "1g"))
-    return max(1, min(4, int(heap // (per_fit_gib * 2))))
-
-
 class Workspace:
-    def __init__(self, spark: SparkSession, base_dir: str, model_settings: dict | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, tag: str, model_settings: dict | None = None):
         self.spark = configure(spark)
-        self.base_dir = base_dir.rstrip("/")
-        tag = hashlib.sha1(f"{self.base_dir}|{sorted((model_settings or {}).items())}".encode()).hexdigest()[:10]
-        self.root = f"{run_dir(spark)}/survey-{tag}"
+        self.base_dir = base_dir
+        self.tag = tag
         self.model_settings = model_settings or {}
         self._cache: dict[str, object] = {}
         self._lock = threading.RLock()
         self._locks: dict[str, threading.Lock] = {}
 
     # ---------------------------------------------------------------- helpers
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def item(self, name: str) -> str:
+        """Where an artifact of these tables is kept."""
+        return store.item(self.spark, "survey", self.tag, name)
 
     def _once(self, name: str, build):
         """Build an artifact once; different artifacts may be built concurrently."""
@@ -88,13 +77,14 @@ class Workspace:
                 self._cache[name] = value
             return value
 
+    def _kept(self, name: str, write) -> str:
+        """The path of an artifact, from an earlier run if there is one, else written with ``write(path)``."""
+        return self._once(f"path:{name}", lambda: store.newest(self.spark, self.item(name))
+                          or store.keep(self.spark, self.item(name), write))
+
     def _stored(self, name: str, build) -> DataFrame:
-        """Build a DataFrame once, write it to the workspace and read it back."""
-        def make():
-            path = self.path(name)
-            build().write.mode("overwrite").parquet(path)
-            return path
-        return self.spark.read.parquet(self._once(f"table:{name}", make))
+        """A table built once, written to the workspace and read back."""
+        return self.spark.read.parquet(self._kept(name, lambda path: build().write.parquet(path)))
 
     # ---------------------------------------------------------------- tables
     def tables(self) -> dict[str, DataFrame]:
@@ -113,12 +103,8 @@ class Workspace:
 
     # ---------------------------------------------------------------- preparation
     def preparation(self) -> PipelineModel:
-        def make():
-            model = features.fit_preparation(self.split_rows())
-            path = self.path("preparation")
-            model.write().overwrite().save(path)
-            return path
-        return self._once("prep_model", lambda: PipelineModel.load(self._once("prep", make)))
+        path = self._kept("preparation", lambda path: features.fit_preparation(self.split_rows()).save(path))
+        return self._once("preparation", lambda: PipelineModel.load(path))
 
     def model_ready(self) -> DataFrame:
         return self._stored("model_ready", lambda: self.preparation().transform(self.split_rows()))
@@ -131,15 +117,14 @@ class Workspace:
 
     # ---------------------------------------------------------------- models
     def model(self, name: str) -> PipelineModel:
-        def make():
-            settings = self.model_settings.get(name, {})
+        def fit(path):
             train = model_ops.training_input(self.train_rows())
             try:
-                fitted = model_ops.fit_model(name, train, **settings)
+                model_ops.save(model_ops.fit_model(name, train, **self.model_settings.get(name, {})), path)
             finally:
                 train.unpersist()
-            return model_ops.save(fitted, self.path(f"models/{name}"))
-        return self._once(f"model:{name}", lambda: model_ops.load(self._once(f"model_path:{name}", make)))
+        path = self._kept(f"model-{name}", fit)
+        return self._once(f"model:{name}", lambda: model_ops.load(path))
 
     def predictions(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         rows = self.test_rows() if rows is None else rows
@@ -148,18 +133,14 @@ class Workspace:
     def fit_all(self, names=survey.MODEL_ORDER) -> None:
         """Fit the models concurrently: each fit is a chain of Spark jobs, and
         boosting's many short rounds leave the cluster idle between jobs."""
-        with ThreadPoolExecutor(max_workers=min(len(names), fit_concurrency(self.spark))) as pool:
+        with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
             list(pool.map(self.model, names))
 
     def leaderboard(self) -> DataFrame:
-        def make():
+        def build():
             self.fit_all()
-            preds = {name: self.predictions(name) for name in survey.MODEL_ORDER}
-            board = model_ops.leaderboard(preds)
-            path = self.path("leaderboard")
-            board.write.mode("overwrite").parquet(path)
-            return path
-        return self.spark.read.parquet(self._once("leaderboard", make))
+            return model_ops.leaderboard({name: self.predictions(name) for name in survey.MODEL_ORDER})
+        return self._stored("leaderboard", build)
 
     def best_name(self) -> str:
         def make():
@@ -168,17 +149,15 @@ class Workspace:
         return self._once("best_name", make)
 
     def best_model_path(self) -> str:
-        def make():
-            return model_ops.save(self.model(self.best_name()), self.path("best_model"))
-        return self._once("best_path", make)
+        return self._kept("best_model", lambda path: model_ops.save(self.model(self.best_name()), path))
 
     def best_model(self) -> PipelineModel:
         return self._once("best_model", lambda: model_ops.load(self.best_model_path()))
 
     def test_gaps(self) -> DataFrame:
-        """Test rows with predicted_age and bio_age_gap under the chosen model."""
-        pred = model_ops.predict(self.best_model(), self.test_rows())
-        return pred.withColumn("bio_age_gap", F.col("predicted_age") - F.col(survey.AGE))
+        """Test rows with predicted_age and bio_age_gap under the chosen model, stored once."""
+        return self._stored("test_gaps", lambda: model_ops.predict(self.best_model(), self.test_rows()).withColumn(
+            "bio_age_gap", F.col("predicted_age") - F.col(survey.AGE)))
 
     # ---------------------------------------------------------------- fitted steps
     def scaler(self):

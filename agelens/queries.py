@@ -3,12 +3,13 @@
 Every job reads the survey tables or the profile submissions of ``base_dir``
 and builds its result with the operators of this package. Jobs that need the
 joined cohort, the model-ready rows or the trained models share them through
-the folder's ``Workspace``, which builds each artifact once per process and
-stores it under the session's checkpoint folder.
+the folder's ``Workspace``, which builds each artifact once and keeps it under
+the session's checkpoint folder for later jobs and processes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agelens import functions as fn
-from agelens import survey
+from agelens import store, survey
 from agelens.operators import cleaning, stats
 from agelens.operators import cohort as cohort_ops
 from agelens.operators import models as model_ops
@@ -24,7 +25,7 @@ from agelens.operators import profiles as prof
 from agelens.operators.explain import long_attributions
 from agelens.operators import split as split_ops
 from agelens.plans import features
-from agelens.plans.workspace import fit_concurrency, workspace
+from agelens.plans.workspace import FITS_AT_ONCE, workspace
 from agelens.session import configure, new_dir
 from agelens.sources import survey as sources
 from agelens.streaming import profiles as profile_stream
@@ -378,9 +379,10 @@ def fitted_feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready rows written partitioned by split and read back."""
-    path = new_dir(spark, "model_ready")
-    workspace(spark, base_dir).model_ready().write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path)
+    ws = workspace(spark, base_dir)
+    rows = ws.model_ready()
+    return spark.read.parquet(store.keep(
+        spark, ws.item("model_ready_by_split"), lambda path: rows.write.partitionBy("split").parquet(path)))
 
 
 def age_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +453,7 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
     # Folds are independent fits; running a few at once keeps the executors busy
     # between the short jobs of each fit.
     tasks = [(name, fold) for name in survey.MODEL_ORDER for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=fit_concurrency(spark)) as pool:
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         parts = list(pool.map(score, tasks))
     scores = spark.createDataFrame(parts, "model string, fold int, mae double, r2 double")
     return scores.groupBy("model").agg(F.avg("mae").alias("mean_mae"), F.stddev_samp("mae").alias("std_mae"),
@@ -619,12 +621,24 @@ def shap_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clinical profiles
 
+def _source_name(spark: SparkSession, path: str) -> str:
+    """Names what is kept of a source of submissions.
+
+    A folder that receives new files keeps its name. A single file has no later
+    deliveries, so when it is rewritten it counts as another source.
+    """
+    single = spark.read.parquet(path).inputFiles()
+    told = store.fingerprint(spark, [path]) if len(single) == 1 and single[0].endswith(path.rsplit("/", 1)[1]) else ""
+    return hashlib.sha1(f"{path}|{told}".encode()).hexdigest()[:16]
+
+
 def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Submissions merged into a stored latest-version table (an idempotent upsert)."""
-    rows = _profiles(spark, base_dir)
-    store = new_dir(spark, "latest_profiles")
-    merged = prof.upsert_latest(None, rows)
-    return _write_read(merged, f"{store}/v1")
+    """Submissions merged into the kept table of latest versions (an idempotent upsert)."""
+    source = sources.table_path(base_dir, "profile_submissions")
+    folder = store.item(spark, "latest_profiles", _source_name(spark, source))
+    before = store.newest(spark, folder)
+    merged = prof.upsert_latest(spark.read.parquet(before) if before else None, _profiles(spark, base_dir))
+    return spark.read.parquet(store.keep(spark, folder, lambda path: merged.write.parquet(path)))
 
 
 def profile_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -690,22 +704,25 @@ def clinic_gap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg((~F.array_contains("risk_flags", survey.NO_FLAGS)).cast("double")).alias("any_risk_share"))
 
 
-def _stream_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the profile stream over the submissions and return its merged state."""
-    ws = workspace(spark, base_dir)
-    root = new_dir(spark, "profile_stream")
+def _stream_state(spark: SparkSession, base_dir: str, folder: str, score=None) -> DataFrame:
+    """Take in the submissions that `folder` does not hold yet, and return all of its profiles."""
     source = sources.table_path(base_dir, "profile_submissions")
-    profile_stream.run(spark, source, f"{root}/state", f"{root}/checkpoint", ws.score_valid_profiles)
-    columns = spark.read.parquet(source).columns
-    return profile_stream.merged_state(spark, f"{root}/state", columns)
+    root = f"{folder}/{_source_name(spark, source)}"
+    profile_stream.run(spark, source, f"{root}/state", f"{root}/checkpoint", score)
+    return profile_stream.merged_state(spark, f"{root}/state", spark.read.parquet(source).columns)
 
 
 def profile_scoring_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_stream.scored_profiles(_stream_state(spark, base_dir))
+    """Scores of all profiles so far. Each run scores only new files, as long as the model stays the same."""
+    ws = workspace(spark, base_dir)
+    return profile_stream.scored_profiles(
+        _stream_state(spark, base_dir, ws.item("profile_stream"), ws.score_valid_profiles))
 
 
 def clinic_daily_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile_stream.daily_intake(_stream_state(spark, base_dir))
+    """Profiles per clinic and day so far. Needs no model; each run reads only new files."""
+    configure(spark)
+    return profile_stream.daily_intake(_stream_state(spark, base_dir, store.item(spark, "clinic_intake")))
 
 
 def cohort_risk_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -743,11 +760,12 @@ def cohort_risk_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cohort written as headed CSV (folder replaced) and read back with its schema."""
+    """The cohort written as headed CSV, in place of any earlier copy, and read back with its schema."""
     from agelens.sources.text import read_csv, write_csv
 
-    cohort = _cohort(spark, base_dir)
-    path = write_csv(cohort, new_dir(spark, "cohort_csv"))
+    ws = workspace(spark, base_dir)
+    cohort = ws.stored_cohort()
+    path = store.keep(spark, ws.item("cohort_csv"), lambda path: write_csv(cohort, path))
     return read_csv(spark, path, cohort.schema)
 
 

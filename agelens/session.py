@@ -58,16 +58,16 @@ def run_dir(spark: SparkSession, name: str = "run") -> str:
     """
     key = f"{spark.sparkContext.applicationId}:{name}"
     if key not in _RUN_DIRS:
-        _RUN_DIRS[key] = _join(checkpoint_root(spark), "agelens", f"{name}-{uuid.uuid4().hex[:12]}")
+        _RUN_DIRS[key] = join_path(checkpoint_root(spark), "agelens", f"{name}-{uuid.uuid4().hex[:12]}")
     return _RUN_DIRS[key]
 
 
 def new_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused sub-folder of the run folder."""
-    return _join(run_dir(spark), f"{name}-{uuid.uuid4().hex[:8]}")
+    return join_path(run_dir(spark), f"{name}-{uuid.uuid4().hex[:8]}")
 
 
-def _join(root: str, *parts: str) -> str:
+def join_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
