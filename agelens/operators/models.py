@@ -25,8 +25,8 @@ from agelens.session import cut_lineage
 RIDGE_ALPHA = 10.0
 # The tree learners draw their samples per partition, so the partitions decide
 # which trees grow. Their number follows from the rows alone, never from the cores.
-ROWS_PER_PARTITION = 200_000
-LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 50_000
+LEAST_PARTITIONS = 2
 
 
 def training_input(rows: DataFrame, features=survey.MODEL_FEATURES, label: str = survey.AGE,

@@ -28,8 +28,8 @@ from agelens.sources.survey import load_survey, table_path
 
 # Part of every artifact's folder: raise it when a change of code makes stored ones outdated.
 EDITION = 2
-# Model fits that run at the same time. Each is a long chain of short jobs.
-FITS_AT_ONCE = 4
+# Model fits that run at the same time. Each is a long chain of short jobs, which alone would leave most cores idle.
+FITS_AT_ONCE = 8
 
 _WORKSPACES: dict[tuple, "Workspace"] = {}
 _LOCK = threading.Lock()
@@ -134,7 +134,7 @@ class Workspace:
         """Fit the models concurrently: each fit is a chain of Spark jobs, and
         boosting's many short rounds leave the cluster idle between jobs."""
         with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
-            list(pool.map(self.model, names))
+            list(pool.map(self.model, reversed(names)))  # the slowest first
 
     def leaderboard(self) -> DataFrame:
         def build():

@@ -451,8 +451,8 @@ def cross_validated_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> D
         return name, fold, m["mae"], m["r2"]
 
     # Folds are independent fits; running a few at once keeps the executors busy
-    # between the short jobs of each fit.
-    tasks = [(name, fold) for name in survey.MODEL_ORDER for fold in range(k)]
+    # between the short jobs of each fit. The slowest models go first.
+    tasks = [(name, fold) for name in reversed(survey.MODEL_ORDER) for fold in range(k)]
     with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         parts = list(pool.map(score, tasks))
     scores = spark.createDataFrame(parts, "model string, fold int, mae double, r2 double")
