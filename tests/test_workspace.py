@@ -155,3 +155,9 @@ def test_profile_table_and_intake_go_on_where_they_stopped(spark, tmp_path):
         assert {r["profile_id"]: r["age"] for r in q.latest_profiles(spark, base).collect()} == {1: 41, 2: 52, 3: 52}
         later = q.clinic_daily_intake(spark, base).collect()
         assert [(r["profiles"], r["invalid"], r["late"], r["redeliveries"]) for r in later] == [(3, 1, 1, 1)]
+
+
+def test_cross_validation_scores_every_model(spark, base):
+    scores = {r["model"]: r for r in q.cross_validated_metrics(spark, base, k=2).collect()}
+    assert set(scores) == set(survey.MODEL_ORDER)
+    assert all(r["mean_mae"] > 0 and r["std_mae"] is not None for r in scores.values())
