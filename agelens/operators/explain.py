@@ -1,23 +1,30 @@
 """Shapley attributions of age predictions, per row and per feature, in years.
 
 Tree ensembles use path-dependent tree Shapley values (Lundberg, Erion and Lee,
-"Consistent Individualized Feature Attribution for Tree Ensembles", 2018,
-Algorithm 2): each node's cover is its share of the training rows the tree was
-grown on (the weighted count Spark stores with every node). The recursion is
-vectorised over a batch of rows: every node is visited once per batch and the
-"one fractions" are per-row 0/1 vectors, so Python work per batch depends on
-the model size only.
+"Consistent Individualized Feature Attribution for Tree Ensembles", 2018): each
+node's cover is its share of the training rows the tree was grown on (the
+weighted count Spark stores with every node).
 
-The tree table is read from the saved model (a fixed size bounded by the
-number of trees and their depth) and broadcast; rows never leave their
-partition: attributions run in ``mapInPandas`` over Arrow batches.
+For one leaf, let o[j] tell whether a row meets all conditions on feature j along
+the path, and z[j] be the share of the cover that these conditions keep. The
+Shapley value of feature i is then the leaf's value times
+
+    (o[i] - z[i]) * integral over t in [0, 1] of the product, over all j but i,
+                    of t * o[j] + (1 - t) * z[j]
+
+The integrand is a polynomial in t, so a few Gauss points give the integral
+exactly. All nodes of one depth are worked on at once: products run down the
+tree, and sums over the leaves below each node run back up.
+
+The tree table is read from the saved model (its size is checked) and broadcast;
+rows never leave their partition: attributions run in ``mapInPandas`` over Arrow
+batches.
 
 Linear models use weight x (value - train mean of the feature).
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -32,16 +39,24 @@ from agelens.session import ship_by_value
 
 # Largest tree table we agree to broadcast (nodes over all trees).
 MAX_BROADCAST_NODES = 4_000_000
+# Numbers held at once per tree (nodes x rows x Gauss points): longer batches are taken in parts.
+CELLS = 2_000_000
 
 
 class Tree:
     """Arrays of one regression tree; node 0 is the root, leaves have left == -1."""
 
-    __slots__ = ("left", "right", "feature", "threshold", "value", "cover")
+    __slots__ = ("left", "right", "feature", "threshold", "value", "cover", "_edges")
 
     def __init__(self, left, right, feature, threshold, value, cover):
         self.left, self.right, self.feature = left, right, feature
         self.threshold, self.value, self.cover = threshold, value, cover
+        self._edges = None
+
+    def edges(self) -> Edges:
+        if self._edges is None:
+            self._edges = Edges(self)
+        return self._edges
 
     def expected_value(self) -> float:
         leaves = self.left < 0
@@ -93,65 +108,71 @@ def _dense(t: pd.DataFrame, c: str, n: int, dtype, fill):
     return out
 
 
-# ---------------------------------------------------------------- the recursion
-
-def _extend(w, z, o, d, pz, po, pi):
-    l = len(w)
-    w = [x.copy() for x in w] + [np.ones_like(po) if l == 0 else np.zeros_like(po)]
-    for i in range(l - 1, -1, -1):
-        w[i + 1] += po * w[i] * ((i + 1) / (l + 1))
-        w[i] = pz * w[i] * ((l - i) / (l + 1))
-    return w, z + [pz], o + [po], d + [pi]
-
-
-def _unwound(w, z, o, i):
-    """Path weights with element i taken out (EXTEND undone)."""
-    size = len(w)
-    oi, zi = o[i], max(z[i], 1e-300)
-    nonzero = oi != 0
-    safe_o = np.where(nonzero, oi, 1.0)
-    n = w[size - 1]
-    out = [None] * (size - 1)
-    for j in range(size - 2, -1, -1):
-        a = n * size / ((j + 1) * safe_o)
-        b = w[j] * size / (zi * (size - 1 - j))
-        out[j] = np.where(nonzero, a, b)
-        n = w[j] - a * zi * ((size - 1 - j) / size)
-    return out
+# ---------------------------------------------------------------- one tree
 
+class Edges:
+    """The edges of a tree by depth, with all that does not depend on the rows explained.
+
+    `up` is the nearest edge above on the same feature, or -1. An edge's `state`
+    for a row is 0 if the row already fails the conditions on the feature at `up`,
+    1 if it fails them only here, and 2 if it meets them all. `factor` and `slope`
+    have one entry per edge, state and Gauss point.
+    """
 
-def _unwind(w, z, o, d, i):
-    return _unwound(w, z, o, i), z[:i] + z[i + 1:], o[:i] + o[i + 1:], d[:i] + d[i + 1:]
+    def __init__(self, tree: Tree):
+        width = int(tree.feature.max(initial=0)) + 1
+        kept = np.ones(len(tree.left) + 1)  # z of every edge; the last entry stands for "no edge above"
+        nodes, last, most = np.zeros(1, np.int64), np.full((1, width), -1), 1
+        found = []
+        while (inner := tree.left[nodes] >= 0).any():
+            above, last = np.tile(nodes[inner], 2), np.tile(last[inner], (2, 1))
+            nodes = np.concatenate([tree.left[nodes[inner]], tree.right[nodes[inner]]])
+            feature, at = tree.feature[above], np.arange(len(nodes))
+            up = last[at, feature]
+            last[at, feature] = nodes
+            cover = tree.cover[above]
+            share = np.where(cover > 0, tree.cover[nodes] / np.where(cover > 0, cover, 1.0), 0.5)
+            kept[nodes] = kept[up] * share
+            most = max(most, int((last >= 0).sum(axis=1).max()))
+            found.append((nodes, above, feature, up, share))
+        points, weights = np.polynomial.legendre.leggauss((most + 1) // 2)
+        t, w = (points + 1) / 2, weights / 2
+        self.points = len(t)
+        self.levels = []
+        for nodes, above, feature, up, share in found:
+            z, before = kept[nodes][:, None], kept[up][:, None]
+            fails, meets, met = (1 - t) * z, t + (1 - t) * z, t + (1 - t) * before
+            earlier = (1 - before) / met
+            factor = np.stack([np.broadcast_to(share[:, None], fails.shape), fails / met, meets / met], axis=1)
+            slope = np.stack([np.zeros_like(fails), -1 / (1 - t) - earlier, (1 - z) / meets - earlier], axis=1) * w
+            by_feature = (feature == np.arange(width)[:, None]).astype(np.float64)
+            self.levels.append((nodes, above, feature, up, factor, slope, by_feature))
 
 
 def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
     """Add ``scale`` x the tree's Shapley values of every row of ``x`` into ``phi``."""
-    rows = x.shape[0]
-
-    def recurse(node, w, z, o, d, pz, po, pi):
-        w, z, o, d = _extend(w, z, o, d, pz, po, pi)
-        left = tree.left[node]
-        if left < 0:
-            v = tree.value[node] * scale
-            for i in range(1, len(w)):
-                total = sum(_unwound(w, z, o, i))
-                phi[:, d[i]] += total * (o[i] - z[i]) * v
-            return
-        right, f = tree.right[node], tree.feature[node]
-        go_left = (x[:, f] <= tree.threshold[node]).astype(np.float64)
-        iz, io = 1.0, np.ones(rows)
-        for k in range(1, len(d)):
-            if d[k] == f:
-                iz, io = z[k], o[k]
-                w, z, o, d = _unwind(w, z, o, d, k)
-                break
-        parent = tree.cover[node]
-        lz = tree.cover[left] / parent if parent > 0 else 0.5
-        rz = tree.cover[right] / parent if parent > 0 else 0.5
-        recurse(left, w, z, o, d, iz * lz, io * go_left, f)
-        recurse(right, w, z, o, d, iz * rz, io * (1.0 - go_left), f)
-
-    recurse(0, [], [], [], [], 1.0, np.ones(rows), -1)
+    edges = tree.edges()
+    size = len(tree.left)
+    step = max(1, CELLS // (size * edges.points))
+    leaves = tree.left < 0
+    for first in range(0, len(x), step):
+        rows = x[first: first + step]
+        met = np.ones((size + 1, len(rows)), bool)
+        product = np.ones((size, len(rows), edges.points))
+        states = []
+        for nodes, above, feature, up, factor, _, _ in edges.levels:
+            holds = rows[:, feature].T <= tree.threshold[above][:, None]
+            holds[len(nodes) // 2:] ^= True  # the second half leads to the right
+            met[nodes] = met[up] & holds
+            state = met[up].astype(np.int64) + met[nodes]
+            product[nodes] = product[above] * factor[np.arange(len(nodes))[:, None], state]
+            states.append(state)
+        product[leaves] *= tree.value[leaves][:, None, None]
+        for (nodes, above, _, _, _, slope, by_feature), state in zip(reversed(edges.levels), reversed(states), strict=True):
+            own = np.einsum("nrq,nrq->nr", product[nodes], slope[np.arange(len(nodes))[:, None], state])
+            phi[first: first + step, : len(by_feature)] += scale * (by_feature @ own).T
+            half = len(nodes) // 2
+            product[above[:half]] = product[nodes[:half]] + product[nodes[half:]]
 
 
 def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray) -> tuple[np.ndarray, float]:
@@ -217,6 +238,9 @@ class Explainer:
         keys = list(keys)
 
         def run(batches):
+            if kind == "trees":
+                arrays, wts = payload.value
+                trees = [Tree(*a) for a in arrays]
             for pdf in batches:
                 if pdf.empty:
                     continue
@@ -224,8 +248,7 @@ class Explainer:
                 if kind == "linear":
                     phi = (x - means) * weights
                 else:
-                    arrays, wts = payload.value
-                    phi, _ = ensemble_shap([Tree(*a) for a in arrays], wts, x)
+                    phi, _ = ensemble_shap(trees, wts, x)
                 out = pdf[keys].copy()
                 out["base_value"] = base
                 out["shap"] = list(phi)
