@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agelens.llm.words import extended
 
 PAGES = 100  # pages of a host whose template is deduced together
-FIXED = 3  # pages at least that must agree before a text counts as part of the template
+FIXED = 3  # pages at least that must hold a token before it can belong to their template
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\s*/?(?:[^\s"'>/]+|"[^"]*"|'[^']*'|/))*)\s*>|</?[a-zA-Z][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -33,8 +33,15 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "social sponsor sponsored subscribe toolbar widget".split())
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of text of a page in order, each with the containers around it (name and class, id and role)."""
+Token = tuple[tuple[str, ...], str | None]
+
+
+def tokens(page: str) -> list[Token]:
+    """A page as the containers that it opens and its blocks of text, in order.
+
+    Each token has its chain of containers (name and class, id and role). Its
+    second part is the text of a block, or None where the last container opens.
+    """
     found, path, words, at = [], [], [], 0
 
     def close():
@@ -68,66 +75,79 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             at = len(page) if end is None else end.start() if end[0].lower() == "<body" else end.end()
         elif name in CONTAINERS and not (tag[3] or "").endswith("/"):
             path.append(" ".join([name, *sorted(p for m in _NAMES.findall(tag[3] or "") for p in "".join(m).lower().split())]))
-
-
-def _is_aside(container: str, inside_article: bool) -> bool:
-    name, *names = container.split(" ")
-    return (name in ASIDE or name == "header" and not inside_article
-            or any(part in ASIDE_NAMES for n in names for part in _PART.findall(n)))
-
-
-def _slots(pages: list[list[tuple[tuple[str, ...], str]]]) -> dict[tuple[str, ...], str]:
-    """The template of pages of one host: for each of its places, whether it is 'article', 'aside' or 'open'.
-
-    Container tags are the template's tokens. Those with the same number of
-    occurrences on every page form a class, and a class is valid if its tokens
-    nest in one order on all pages. A place is named by its chain of containers;
-    the widest valid class with an article or main element decides where the
-    article stands.
+            found.append((tuple(path), None))
+
+
+def place(path: tuple[str, ...]) -> str:
+    """Where a chain of containers leads: 'article', 'aside' (menus, notices and the like) or 'open' for neither."""
+    found = "open"
+    for container in path:
+        name, *names = container.split(" ")
+        if (name in ASIDE or name == "header" and found == "open"
+                or any(part in ASIDE_NAMES for n in names for part in _PART.findall(n))):
+            return "aside"
+        if name in ("article", "main"):
+            found = "article"
+    return found
+
+
+def template(pages: list[list[Token]]) -> set[Token]:
+    """The tokens that pages of one host have in common as their template.
+
+    Tokens that occur equally often on every page form a class; a text counts
+    only if no page has its container without it. A class keeps those tokens that
+    follow each other in one order wherever they occur, and is valid if all of
+    them stand in one slot (the room between two neighbouring tokens) of the
+    wider classes before it. It then cuts that slot into smaller ones.
     """
-    counts: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0] * len(pages))
+    at: dict[Token, list[int]] = defaultdict(list)
+    owner: list[int] = []
     for k, page in enumerate(pages):
-        before: tuple[str, ...] = ()
-        for path, _ in page:
-            shared = next((i for i, (a, b) in enumerate(zip(path, before, strict=False)) if a != b), min(len(path), len(before)))
-            for depth in range(shared, len(path)):
-                counts[path[: depth + 1]][k] += 1
-            before = path
-            counts[path][k] += path not in counts
+        for token in page:
+            at[token].append(len(owner))
+            owner.append(k)
+    vectors = {token: tuple([owner[a] for a in own]) for token, own in at.items() if len(own) >= FIXED}
     classes = defaultdict(list)
-    for path, vector in counts.items():
-        classes[tuple(vector)].append(path)
-    places = {}
-    for members in classes.values():  # nested classes: a place takes over what its outer class already decided
-        for path in members:
-            inside, kind = False, "open"
-            for container in path:
-                if _is_aside(container, inside):
-                    kind = "aside"
-                    break
-                if container.split(" ", 1)[0] in ("article", "main"):
-                    inside, kind = True, "article"
-            places[path] = kind
-    return places
+    for token, vector in vectors.items():
+        around = vectors.get((token[0], None), ()) if token[0] else range(len(pages))
+        if len(set(vector)) >= FIXED and set(vector) == set(around):
+            classes[vector].append(token)
+    shared: set[Token] = set()
+    slots, used = [0] * len(owner), 0
+    rows = []
+    for members in classes.values():  # each in the order of its first occurrences
+        row = members[:1]
+        for token in members[1:]:
+            first, last, own = at[row[0]], at[row[-1]], at[token]
+            if all(a < b for a, b in zip(last, own, strict=True)) and all(b < a for a, b in zip(first[1:], own, strict=False)):
+                row.append(token)
+        rows.append(row)
+    for row in sorted(rows, key=lambda row: at[row[0]][0] - at[row[-1]][0]):  # the widest first
+        if len({slots[a] for token in row for a in at[token]}) == 1:
+            shared.update(row)
+            for k, (token, following) in enumerate(zip(row, row[1:], strict=False), used + 1):
+                for a, b in zip(at[token], at[following], strict=True):
+                    slots[a + 1: b] = [k] * (b - a - 1)
+            used += len(row)
+    return shared
 
 
 def extract_group(pages: list[str]) -> list[str]:
-    """The main text of each page; all pages are from one host."""
-    parsed = [blocks(p) for p in pages]
-    places = _slots(parsed)
-    fixed: dict[tuple, int] = defaultdict(int)
-    holders: dict[tuple[str, ...], int] = defaultdict(int)
-    for page in parsed:
-        for block in set(page):
-            fixed[block] += 1
-        for path in {path for path, _ in page}:
-            holders[path] += 1
+    """The main text of each page; all pages are from one host.
+
+    That is what a page fills into the slots of its article element. Text there
+    always counts, even if the same on all pages, as a host may hold only copies
+    of one article. Without an article element, it is all text that neither
+    belongs to the template nor is marked as something else.
+    """
+    parsed = [tokens(p) for p in pages]
+    shared = template(parsed)
+    places = {path: place(path) for page in parsed for path, _ in page}
     out = []
     for page in parsed:
-        kept = [text for path, text in page if places.get(path) == "article"]
-        if not kept:  # no article element: all that is neither marked as something else nor the same on every page
-            kept = [text for path, text in page if places.get(path, "open") == "open"
-                    and not (holders[path] >= FIXED and fixed[path, text] == holders[path])]
+        kept = [text for path, text in page if text is not None and places[path] == "article"]
+        if not kept:
+            kept = [text for path, text in page if text is not None and places[path] == "open" and (path, text) not in shared]
         out.append("\n".join(kept))
     return out
 

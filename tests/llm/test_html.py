@@ -7,7 +7,7 @@ import re
 import pytest
 
 from agelens.llm import queries
-from agelens.llm.html_extract import extract_group, extract_text
+from agelens.llm.html_extract import extract_group, extract_text, template, tokens
 
 # A made-up page with everything that is not part of the article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -28,6 +28,16 @@ def test_template_of_pages_without_an_article():
     assert extract_group(["", "no tags at all", "<p", "a < b <i>c</i>"]) == ["", "no tags at all", "<p", "a < b c"]
 
 
+def test_template_classes_nest_and_keep_their_order():
+    # Made-up pages: a list repeats on every page, its label with it; one notice changes its place, so it fits no slot.
+    page = "<body>{0}<p>Shop</p><section><p>Item</p><p>{1}</p></section><section><p>Item</p><p>{1}b</p></section>{2}<p>End</p></body>"
+    pages = [tokens(page.format("<ul><p>Sale</p></ul>" * (k % 2), k, "<ul><p>Sale</p></ul>" * (1 - k % 2))) for k in range(6)]
+    shared = template(pages)
+    assert {text for _, text in shared if text} == {"Shop", "Item", "End"}
+    assert (("body",), None) in shared and (("body", "section"), None) in shared and (("body", "ul"), None) not in shared
+    assert template(pages[:2]) == set() == template([])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "http://a.example/1", "", 2), (3, "http://a.example/1", PAGE, 3), (3, "http://a.example/1", PAGE, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
