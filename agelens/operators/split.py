@@ -14,11 +14,14 @@ a cut are ranked internally, each one a small window partition.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agelens.session import cut_lineage
+
 BUCKET_BITS = 12
 
 
@@ -30,12 +33,6 @@ def _order_columns(df: DataFrame, key: str, seed: int) -> DataFrame:
               .withColumn("__b", F.shiftrightunsigned(F.col("__h"), 64 - BUCKET_BITS).cast("int")))
 
 
-def stratum_sizes(df: DataFrame, stratum: Column) -> list[tuple]:
-    """(stratum value, rows) pairs; one row per stratum reaches the driver."""
-    rows = df.groupBy(stratum.alias("__s")).count().collect()
-    return sorted(((r["__s"], r["count"]) for r in rows), key=lambda t: (t[0] is None, t[0]))
-
-
 def split_quotas(sizes: list[tuple], test_size: float) -> dict:
     """Test rows per stratum: ceil(test_size * n) in total, shared by largest remainder.
 
@@ -60,18 +57,20 @@ def fold_cuts(size: int, k: int) -> list[int]:
 
 
 def assign_segments(df: DataFrame, stratum: Column, key: str, seed: int,
-                    cuts: dict, out_col: str) -> DataFrame:
+                    cuts_of: Callable[[list[tuple]], dict], out_col: str) -> DataFrame:
     """Add ``out_col``: number of cut ranks at or below each row's rank in its stratum.
 
-    ``cuts`` maps stratum value -> sorted cut ranks (0-based positions where a new
-    segment starts).
+    ``cuts_of`` is given (stratum, rows) pairs and maps each stratum to its sorted
+    cut ranks (0-based positions where a new segment starts). The bucket counts
+    are stored, so ``df`` is read three times: for them, for buckets that stay
+    whole, and for buckets that hold a cut.
     """
     spark = df.sparkSession
-    base = _order_columns(df.withColumn("__s", stratum), key, seed)
-    cut_rows = [(s, [int(c) for c in cs]) for s, cs in cuts.items()]
-    cut_df = spark.createDataFrame(cut_rows, "s string, cuts array<bigint>")
-    base = base.withColumn("__s", F.col("__s").cast("string"))
-    counts = base.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    base = _order_columns(df.withColumn("__s", stratum.cast("string")), key, seed)
+    counts = cut_lineage(base.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__n")))
+    sizes = [(r["__s"], r["n"]) for r in counts.groupBy("__s").agg(F.sum("__n").alias("n")).collect()]
+    cuts = cuts_of(sorted(sizes, key=lambda t: (t[0] is None, t[0])))
+    cut_df = spark.createDataFrame([(s, [int(c) for c in cs]) for s, cs in cuts.items()], "s string, cuts array<bigint>")
     w = Window.partitionBy("__s").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     starts = (counts.withColumn("__start", F.coalesce(F.sum("__n").over(w), F.lit(0)))
               .join(F.broadcast(cut_df), F.col("__s").eqNullSafe(F.col("s")), "left")
@@ -100,9 +99,7 @@ def stratified_split(df: DataFrame, stratum: Column, key: str, test_size: float
 
     A NULL stratum is a stratum of its own. The test count is ceil(test_size * n).
     """
-    sizes = stratum_sizes(df, stratum)
-    quotas = split_quotas([(None if s is None else str(s), n) for s, n in sizes], test_size)
-    cuts = {s: [q] for s, q in quotas.items()}
+    cuts = lambda sizes: {s: [q] for s, q in split_quotas(sizes, test_size).items()}
     seg = assign_segments(df, stratum, key, seed, cuts, "__seg")
     return (seg.withColumn(out_col, F.when(F.col("__seg") == 0, F.lit("test")).otherwise(F.lit("train")))
             .drop("__seg"))
@@ -111,6 +108,5 @@ def stratified_split(df: DataFrame, stratum: Column, key: str, test_size: float
 def stratified_folds(df: DataFrame, stratum: Column, key: str, k: int = 5, seed: int = 42,
                      out_col: str = "fold") -> DataFrame:
     """Assign folds 0..k-1; per stratum, fold sizes differ by at most one."""
-    sizes = stratum_sizes(df, stratum)
-    cuts = {(None if s is None else str(s)): fold_cuts(n, k) for s, n in sizes}
+    cuts = lambda sizes: {s: fold_cuts(n, k) for s, n in sizes}
     return assign_segments(df, stratum, key, seed, cuts, out_col).withColumn(out_col, F.col(out_col).cast("int"))

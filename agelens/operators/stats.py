@@ -149,8 +149,8 @@ def _pair_stats(df: DataFrame, columns) -> DataFrame:
     """(i, j, n, r) for every i <= j, pairwise complete rows, in one aggregate."""
     arr = F.array(*[fn.col(c).cast("double") for c in columns])
     exploded = (df.select(F.posexplode(arr).alias("i", "xi"), arr.alias("__arr"))
-                .select("i", "xi", F.posexplode("__arr").alias("j", "xj"))
-                .filter(F.col("i") <= F.col("j")))
+                .select("i", "xi", F.posexplode(F.slice("__arr", F.col("i") + 1, F.lit(len(columns)))).alias("k", "xj"))
+                .withColumn("j", F.col("i") + F.col("k")))
     agg = exploded.groupBy("i", "j").agg(
         F.regr_count("xj", "xi").alias("n"),
         F.regr_sxy("xj", "xi").alias("sxy"),
@@ -221,19 +221,13 @@ def box_stats(df: DataFrame, groupings: list[tuple[str, Column, list[str], list[
     """Quartiles, whiskers at the furthest observed values within 1.5 IQR, and outliers.
 
     ``groupings`` holds (name, level expression, ordered levels, columns). Only
-    listed levels are kept; groups with no value give no row.
+    listed levels are kept; groups with no value give no row. The rows are read
+    twice, once for the quartiles and once for the whiskers.
     """
-    parts = []
-    for name, level, levels, columns in groupings:
-        entries = [F.struct(F.lit(c).alias("column"), fn.col(c).cast("double").alias("value")) for c in columns]
-        parts.append(df.select(F.lit(name).alias("grouping"), level.cast("string").alias("level"),
-                               F.explode(F.array(*entries)).alias("__e"))
-                     .filter(F.col("level").isin(*levels))
-                     .select("grouping", "level", "__e.column", "__e.value"))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    long = long.filter(F.col("value").isNotNull())
+    entries = [F.struct(F.lit(name).alias("grouping"), level.cast("string").alias("level"), F.lit(c).alias("column"),
+                        F.when(level.isin(*levels), fn.col(c).cast("double")).alias("value"))
+               for name, level, levels, columns in groupings for c in columns]
+    long = df.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*").filter(F.col("value").isNotNull())
     keys = ["grouping", "level", "column"]
     q = (long.groupBy(*keys)
          .agg(F.count(F.lit(1)).alias("n"),
@@ -243,7 +237,8 @@ def box_stats(df: DataFrame, groupings: list[tuple[str, Column, list[str], list[
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("lo_fence", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("hi_fence", F.col("q3") + 1.5 * F.col("iqr")))
-    # One row per (grouping, level, column): a bounded table, broadcast back to the rows.
+    # One row per (grouping, level, column): a bounded table, stored and broadcast back to the rows.
+    q = cut_lineage(q)
     inside = (F.col("value") >= F.col("lo_fence")) & (F.col("value") <= F.col("hi_fence"))
     fences = long.join(F.broadcast(q.select(*keys, "lo_fence", "hi_fence")), keys)
     whiskers = fences.groupBy(*keys).agg(
@@ -338,6 +333,22 @@ def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) ->
                          F.col("below").cast("long"), F.col("__n").cast("long").alias("n"))
 
 
+def with_share_below(df: DataFrame, keys, value: str, out_col: str) -> DataFrame:
+    """Add the share of a group's rows whose value is strictly lower; rows without a value are left out.
+
+    Values that hold a thousandth of their group or more (at most 1,000 per
+    group) are broadcast, so a value shared by most rows never lands in one task;
+    the others are joined by value.
+    """
+    on = [*keys, value]
+    ranks = cut_lineage(value_ranks(df, keys, value).select(
+        *on, (F.col("below") / F.col("n")).alias(out_col), (F.col("count") * 1000 >= F.col("n")).alias("__often")))
+    often, others = (ranks.filter(c).drop("__often") for c in (F.col("__often"), ~F.col("__often")))
+    marked = df.join(F.broadcast(often), on, "left")
+    rest = marked.filter(F.col(out_col).isNull()).drop(out_col).join(others, on)
+    return marked.filter(F.col(out_col).isNotNull()).unionByName(rest)
+
+
 def exact_quantiles(df: DataFrame, keys, value: str, qs) -> DataFrame:
     """Interpolated quantiles per group (position q x (n - 1) between order statistics).
 

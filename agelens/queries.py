@@ -26,7 +26,7 @@ from agelens.operators.explain import long_attributions
 from agelens.operators import split as split_ops
 from agelens.plans import features
 from agelens.plans.workspace import FITS_AT_ONCE, workspace
-from agelens.session import configure, new_dir
+from agelens.session import configure, cut_lineage, new_dir
 from agelens.sources import survey as sources
 from agelens.streaming import profiles as profile_stream
 
@@ -227,15 +227,14 @@ SCALE_COLUMNS = ["LBXWBCSI", "LBXRBCSI", "LBXHGB", "LBXMCVSI", "LBXPLTSI"]
 
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Smoking status as one 0/1 column per observed label, Never Smoker the baseline.
+    """Smoking status as one 0/1 column per label, Never Smoker the baseline.
 
-    The observed labels are one small distinct aggregate (at most three rows);
-    columns follow label order, as named ``smoking_<label>``.
+    Columns follow label order, as named ``smoking_<label>``, and are the same
+    for all data: a label that does not occur gives a column of zeros.
     """
     smk = _table(spark, base_dir, "smoking")
     status = smk.select(survey.KEY, fn.smoking_status(F.col("SMQ020"), F.col("SMQ040")).alias("smoking_status"))
-    observed = {r[0] for r in status.select("smoking_status").distinct().collect()}
-    levels = sorted(label for label in observed if label is not None and label != survey.NEVER)
+    levels = sorted(label for label in survey.SMOKING_LEVELS if label != survey.NEVER)
     return status.select(survey.KEY, "smoking_status",
                          *[fn.one_hot(F.col("smoking_status"), label).alias(f"smoking_{label}") for label in levels])
 
@@ -256,12 +255,13 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted preparation applied to the split adult cohort, its model saved.
+    """The saved preparation loaded and applied to the split adult cohort.
 
     Cleaning, derivations, encodings and train-fitted scaling run as one Spark ML
     ``PipelineModel``; the result holds train and test rows with a ``split`` column.
     """
-    return workspace(spark, base_dir).model_ready()
+    ws = workspace(spark, base_dir)
+    return ws.preparation().transform(ws.split_rows())
 
 
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -578,15 +578,13 @@ def test_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
 def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top features' attributions with each value's share of test rows strictly below it.
 
-    The share comes from distributed exact ranks per feature (``value_ranks``),
-    so no feature's rows are sorted in a single task.
+    The share comes from distributed exact ranks per feature, so no feature's
+    rows are sorted in a single task. The importance table is stored once.
     """
     long = _long_attributions(spark, base_dir)
-    top = _importance(long).filter(F.col("rank") <= SUMMARY_FEATURES).select("pos", "rank")
-    rows = long.join(F.broadcast(top), "pos")
-    ranks = stats.value_ranks(rows, ["pos"], "value").select(
-        "pos", "value", (F.col("below") / F.col("n")).cast("double").alias("value_pct"))
-    return rows.join(ranks, ["pos", "value"]).select(
+    top = cut_lineage(_importance(long).filter(F.col("rank") <= SUMMARY_FEATURES).select("pos", "rank"))
+    rows = stats.with_share_below(long.join(F.broadcast(top), "pos"), ["pos"], "value", "value_pct")
+    return rows.select(
         survey.KEY, "feature", "rank", "value", "shap", "value_pct", (F.col("value_pct") >= 0.5).alias("high"))
 
 

@@ -45,16 +45,19 @@ def read_table(spark: SparkSession, path: str, name: str, where: Column | None =
     """Read one survey table with its declared schema.
 
     The file's own footer is checked first: a table without the key fails, naming
-    the table. Declared columns absent from the file read as NULL.
+    the table. Declared columns absent from the file read as NULL. Columns that
+    are not declared follow the declared ones, with their own types.
 
     ``where`` filters the stored values before NaN becomes NULL, so the Parquet
     scan receives it and skips row groups by their statistics. It must be false
     for NaN (as ``x < bound`` is), or NaN rows it keeps would read as NULL.
     """
-    found = spark.read.parquet(path).schema.fieldNames()
-    if survey.KEY not in found:
+    found = spark.read.parquet(path).schema
+    if survey.KEY not in found.fieldNames():
         raise MissingKeyError(f"survey table '{name}' has no {survey.KEY} column ({path})")
-    raw = spark.read.schema(table_schema(name)).parquet(path)
+    declared = table_schema(name)
+    others = [f for f in found if f.name not in declared.fieldNames()]
+    raw = spark.read.schema(T.StructType([*declared, *others])).parquet(path)
     return nan_to_null(raw if where is None else raw.filter(where))
 
 
@@ -64,7 +67,7 @@ def load_survey(spark: SparkSession, base_dir: str, tables=survey.CATALOG) -> di
 
 
 def _row_nulls(df: DataFrame) -> Column:
-    return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in df.columns])
+    return reduce(lambda a, b: a + b, [F.col(f"`{c}`").isNull().cast("long") for c in df.columns])
 
 
 def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -105,15 +108,12 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 
 def ingest_survey(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Read the raw survey tables, write typed copies, report what was loaded."""
-    tables = load_survey(spark, source_dir)
-    write_tables(tables, out_dir)
-    typed = {name: spark.read.schema(table_schema(name)).parquet(table_path(out_dir, name))
-             for name in tables}
-    return ingest_report(typed)
+    written = write_tables(load_survey(spark, source_dir), out_dir)
+    return ingest_report({name: spark.read.parquet(path) for name, path in written.items()})
 
 
 def read_xport_table(spark: SparkSession, paths: str, name: str) -> DataFrame:
-    """One survey table from transport files, cast to its declared schema."""
+    """One survey table from transport files: declared columns in their types, then all others as read."""
     from agelens.sources.xport import read_xport
 
     raw = read_xport(spark, paths)
@@ -122,7 +122,7 @@ def read_xport_table(spark: SparkSession, paths: str, name: str) -> DataFrame:
     declared = table_schema(name)
     cols = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in declared.fields]
-    return raw.select(*cols)
+    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in declared.fieldNames()])
 
 
 def ingest_xport(spark: SparkSession, files: dict[str, str]) -> DataFrame:

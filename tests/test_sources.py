@@ -106,3 +106,15 @@ def test_survey_csv_keeps_keys_that_a_double_cannot_hold(spark, tmp_path):
     table, report = read_survey_csv(spark, str(path), "physical_activity")
     assert sorted(r["SEQN"] for r in table.collect()) == [7, 9007199254740993]
     assert {r["column"]: r["unparsed"] for r in report.collect()}["PAD800"] == 1
+
+
+def test_undeclared_columns_are_kept(spark, tmp_path):
+    from agelens.sources import survey as sources
+
+    rows = spark.createDataFrame([(1, 5.5, "x"), (2, float("nan"), None)], "SEQN long, LBXGH double, SITE string")
+    rows.write.parquet(str(tmp_path / "glycohemoglobin.parquet"))
+    got = sources.read_table(spark, str(tmp_path / "glycohemoglobin.parquet"), "glycohemoglobin")
+    assert got.columns == ["SEQN", "WTLAB2YR", "LBXGH", "SITE"]
+    assert sorted(map(tuple, got.collect())) == [(1, None, 5.5, "x"), (2, None, None, None)]
+    _xpt(str(tmp_path / "g.xpt"), [("SEQN", True, 8), ("LBXGH", True, 8), ("SITE", False, 2)], [(1.0, 5.5, "x")])
+    assert [tuple(r) for r in sources.read_xport_table(spark, str(tmp_path / "g.xpt"), "glycohemoglobin").collect()] == [(1, None, 5.5, "x")]

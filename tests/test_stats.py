@@ -165,3 +165,14 @@ def test_continuous_box_stats_match_numpy(spark):
         assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, med, q3), rel=1e-12, abs=1e-12)
         assert (r["whisker_low"], r["whisker_high"]) == (inside.min(), inside.max())
         assert r["outliers"] == len(values) - len(inside)
+
+
+def test_share_below_with_frequent_and_rare_values(spark):
+    rng = np.random.default_rng(5)
+    # Made-up values: half of all rows share one value, the others are nearly all distinct.
+    v = np.where(rng.random(4000) < 0.5, 1.0, rng.normal(1, 1, 4000))
+    df = spark.createDataFrame([("a", i, float(x)) for i, x in enumerate(v)] + [("b", 0, 2.0), ("b", 1, None)], "g string, i int, v double")
+    rows = stats.with_share_below(df, ["g"], "v", "share").collect()
+    assert len(rows) == 4001
+    for r in rows:
+        assert r["share"] == ((v < r["v"]).mean() if r["g"] == "a" else 0)
