@@ -68,3 +68,19 @@ def test_tokens_in_documents_are_redacted(spark, data_dir):
     forest = secret_scan.forest_from_documents(docs)
     assert [r.text for r in secret_scan.redact_secrets(odd, forest).orderBy("doc_id").collect()] == [None, "", 'é token = "[SECRET]" é']
     assert secret_scan.find_secrets(odd, secret_scan.forest_from_documents(odd.limit(0))).count() == 0
+
+
+def test_every_form_of_assignment(spark, data_dir):
+    # Made-up credentials, each in a form that the corpus around them does not hold.
+    key = "0b96a8c8d79c4a5085c919698889f59b72ab7bb6"
+    secrets = [(f"export API_KEY={key}", key), (f"GET https://host.example/a?token={key}&page=2", key),
+               (f"Authorization: Bearer {key}", key), ('password = "hunter2"', "hunter2"), ("DB_PASSWORD=correcthorse", "correcthorse"),
+               ("password: Tr0ub4dor&3 is mine", "Tr0ub4dor&3"), ("dbPassword: 'butterfly'", "butterfly"),
+               ('{"client_secret": "kJh7-sTqw_29Zx"}', "kJh7-sTqw_29Zx"), ("api_key: QWxhZGRpbjpvcGVuIHNlc2FtZQ==", "QWxhZGRpbjpvcGVuIHNlc2FtZQ==")]
+    harmless = ["The password: keep it safe.", "password = getpass()", "login(password=user_password)", "PASSWORD=${DB_PASSWORD}", "max_token: 4096",
+                f"commit {key} fixes the token", "the-api-key-and-the-other-7"]
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "source")
+    rows = [(-k, text, "web") for k, text in enumerate([*[t for t, _ in secrets], *harmless], 1)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(odd, secret_scan.forest_from_documents(docs.union(odd))).collect()
+    assert {r.doc_id: r.secret for r in found} == {-k: secret for k, (_, secret) in enumerate(secrets, 1)} and len(found) == len(secrets)
