@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.llm.words import extended, slices, texts
-from agelens.session import new_dir
+from agelens.session import cut_lineage, new_dir
 
-SAMPLE = 20_000  # labelled findings that a fit reads at most, those with the smallest hash
+SAMPLE = 20_000  # different labelled findings that a fit reads at most, half of them for each label
 TREES, DEPTH = 40, 6
 
 # A candidate is a run of at least 16 letters, digits and key symbols with a digit in it. "=" only pads its end, so that
@@ -191,13 +191,18 @@ def made_up_findings(n: int = 2000, seed: int = 7) -> list[list[float]]:
 def train(labelled: DataFrame, sample: int = SAMPLE, seed: int = 7, more: DataFrame | None = None) -> Forest:
     """Fits the forest on labelled findings (`features`, `is_secret` 0 or 1).
 
-    Reads at most `sample` findings, and all rows of the small table `more`. With
-    no finding in `labelled`, the forest has no trees and judges nothing to be a
-    credential.
+    Findings with equal features count once, with the label that most of them
+    have. Reads at most `sample` of these, those with the smallest hash: half are
+    credentials and half are not, and what one label leaves free goes to the
+    other. All rows of the small table `more` are read too. With no finding in
+    `labelled`, the forest has no trees and judges nothing to be a credential.
     """
     spark = labelled.sparkSession
-    rows = (labelled.dropna(subset=["features", "is_secret"]).select("features", "is_secret")
-            .orderBy(F.xxhash64("features"), "is_secret").limit(sample).toPandas())
+    distinct = cut_lineage(labelled.dropna(subset=["features", "is_secret"]).groupBy("features").agg(
+        (F.avg("is_secret") >= 0.5).cast("double").alias("is_secret")))
+    secrets, others = (distinct.filter(F.col("is_secret") == label).orderBy(F.xxhash64("features")).limit(sample).toPandas() for label in (1, 0))
+    n_secrets = max(sample // 2, sample - len(others))
+    rows = pd.concat([secrets[:n_secrets], others[:sample - min(n_secrets, len(secrets))]])
     if rows.empty:
         return Forest({})
     if more is not None:

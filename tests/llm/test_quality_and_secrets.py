@@ -84,3 +84,13 @@ def test_every_form_of_assignment(spark, data_dir):
     odd = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = secret_scan.find_secrets(odd, secret_scan.forest_from_documents(docs.union(odd))).collect()
     assert {r.doc_id: r.secret for r in found} == {-k: secret for k, (_, secret) in enumerate(secrets, 1)} and len(found) == len(secrets)
+
+
+def test_rare_credentials_are_in_a_bounded_sample(spark):
+    # Made-up findings: 5 credentials among 3,000 harmless strings, and one harmless string copied 3,000 times.
+    width = len(secret_scan.FEATURES)
+    rows = [([float(k)] + [0.0] * (width - 1), 0) for k in [*range(3000), *[7] * 3000]]
+    rows += [([float(k)] + [1.0] * (width - 1), 1) for k in range(5)]
+    forest = secret_scan.train(spark.createDataFrame(rows, "features array<double>, is_secret int"), sample=60)
+    harmless, secret = forest.chance(np.array([[7.0] + [0.0] * (width - 1), [3.0] + [1.0] * (width - 1)]))
+    assert harmless < 0.5 < secret
