@@ -18,6 +18,7 @@ FIXED = 3  # pages at least that must hold a token before it can belong to their
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\s*/?(?:[^\s"'>/]+|"[^"]*"|'[^']*'|/))*)\s*>|</?[a-zA-Z][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PART = re.compile(r"[a-z]+")
+_NUMBER = re.compile(r"\d+")
 
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button".split())
@@ -26,6 +27,7 @@ CONTAINERS = frozenset("html body main article section div nav header footer asi
 # Inline elements do not end a block of text; every other tag does.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
+VOID = frozenset("area base col embed hr input link meta param source track wbr".split())  # these have no content
 # Elements, and parts of class, id and role names, that mark a region as no part of the article.
 ASIDE = frozenset("nav footer aside form dialog".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
@@ -33,14 +35,25 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "social sponsor sponsored subscribe toolbar widget".split())
 
 
+# Elements that end where the next one of their group starts, and those that such an end never reaches beyond.
+NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+SCOPES = frozenset("ul ol dl table".split())
+
 Token = tuple[tuple[str, ...], str | None]
 
 
+def _marked(container: str) -> bool:
+    """Whether a class, id or role name of a container marks it as no part of the article."""
+    return any(part in ASIDE_NAMES for name in container.split(" ")[1:] for part in _PART.findall(name))
+
+
 def tokens(page: str) -> list[Token]:
     """A page as the containers that it opens and its blocks of text, in order.
 
-    Each token has its chain of containers (name and class, id and role). Its
-    second part is the text of a block, or None where the last container opens.
+    Each token has its chain of containers (name and class, id and role, with 0
+    for every number). Its second part is the text of a block, or None where the
+    last container opens. Other blocks, such as paragraphs, count as containers
+    if their names mark them as no part of the article.
     """
     found, path, words, at = [], [], [], 0
 
@@ -50,6 +63,15 @@ def tokens(page: str) -> list[Token]:
             found.append((tuple(path), text))
         words.clear()
 
+    def leave(*names: str):
+        for k in range(len(path) - 1, -1, -1):
+            own = path[k].split(" ", 1)[0]
+            if own in names:
+                del path[k:]
+                return
+            if own in SCOPES and names[0] not in CONTAINERS:
+                return
+
     while True:
         tag = _TAG.search(page, at)
         words.append(page[at: tag.start() if tag else len(page)])
@@ -66,25 +88,29 @@ def tokens(page: str) -> list[Token]:
             continue
         close()
         if tag[1]:
-            for k in range(len(path) - 1, -1, -1):
-                if path[k].split(" ", 1)[0] == name:
-                    del path[k:]
-                    break
-        elif name in HIDDEN:
+            leave(name)
+            continue
+        if path and path[-1].startswith("p "):  # a paragraph ends where any block starts
+            path.pop()
+        if name in NEXT:
+            leave(*NEXT[name])
+        if name in HIDDEN:
             end = re.compile(rf"</{name}\s*>" + ("|<body" if name == "head" else ""), re.I).search(page, at)
             at = len(page) if end is None else end.start() if end[0].lower() == "<body" else end.end()
-        elif name in CONTAINERS and not (tag[3] or "").endswith("/"):
-            path.append(" ".join([name, *sorted(p for m in _NAMES.findall(tag[3] or "") for p in "".join(m).lower().split())]))
-            found.append((tuple(path), None))
+        elif (name in CONTAINERS or tag[3] and name not in VOID) and not (tag[3] or "").endswith("/"):
+            names = sorted(p for m in _NAMES.findall(tag[3] or "") for p in _NUMBER.sub("0", "".join(m).lower()).split())
+            container = " ".join([name, *names])
+            if name in CONTAINERS or _marked(container):
+                path.append(container)
+                found.append((tuple(path), None))
 
 
 def place(path: tuple[str, ...]) -> str:
     """Where a chain of containers leads: 'article', 'aside' (menus, notices and the like) or 'open' for neither."""
     found = "open"
     for container in path:
-        name, *names = container.split(" ")
-        if (name in ASIDE or name == "header" and found == "open"
-                or any(part in ASIDE_NAMES for n in names for part in _PART.findall(n))):
+        name = container.split(" ", 1)[0]
+        if name in ASIDE or name == "header" and found == "open" or _marked(container):
             return "aside"
         if name in ("article", "main"):
             found = "article"
@@ -135,17 +161,20 @@ def template(pages: list[list[Token]]) -> set[Token]:
 def extract_group(pages: list[str]) -> list[str]:
     """The main text of each page; all pages are from one host.
 
-    That is what a page fills into the slots of its article element. Text there
-    always counts, even if the same on all pages, as a host may hold only copies
-    of one article. Without an article element, it is all text that neither
-    belongs to the template nor is marked as something else.
+    That is what a page fills into the slots of the template within its article
+    element, or, without such an element, outside of what is marked as something
+    else. A host may hold only copies of one article, which then look like a
+    template: if that makes up half of the text in all articles or more, it stays.
     """
     parsed = [tokens(p) for p in pages]
     shared = template(parsed)
     places = {path: place(path) for page in parsed for path, _ in page}
+    articles = [token for page in parsed for token in page if token[1] is not None and places[token[0]] == "article"]
+    repeated = sum(len(text) for path, text in articles if (path, text) in shared)
+    notices = shared if 2 * repeated < sum(len(text) for _, text in articles) else set()
     out = []
     for page in parsed:
-        kept = [text for path, text in page if text is not None and places[path] == "article"]
+        kept = [text for path, text in page if text is not None and places[path] == "article" and (path, text) not in notices]
         if not kept:
             kept = [text for path, text in page if text is not None and places[path] == "open" and (path, text) not in shared]
         out.append("\n".join(kept))

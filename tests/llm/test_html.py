@@ -38,6 +38,15 @@ def test_template_classes_nest_and_keep_their_order():
     assert template(pages[:2]) == set() == template([])
 
 
+def test_notices_within_the_article():
+    # Made-up pages: a marked advert and a repeated notice stand among the paragraphs of each article.
+    page = ('<body><article id="post-{0}"><h1>Title {0}</h1><p class="ad">Buy {0}<p>Story {0} is long enough</p><p>Join us</p>'
+            '<ul><li class="share">Send<ul><li>x</li></ul>it<li>Point {0}</ul></article></body>')
+    assert extract_group([page.format(k) for k in range(4)]) == [f"Title {k}\nStory {k} is long enough\nPoint {k}" for k in range(4)]
+    copies = extract_group([page.format(1)] * 4)
+    assert copies == ["Title 1\nStory 1 is long enough\nJoin us\nPoint 1"] * 4
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "http://a.example/1", "", 2), (3, "http://a.example/1", PAGE, 3), (3, "http://a.example/1", PAGE, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
