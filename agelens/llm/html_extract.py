@@ -38,13 +38,20 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
 # Elements that end where the next one of their group starts, and those that such an end never reaches beyond.
 NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 SCOPES = frozenset("ul ol dl table".split())
+# Parts of names such as has-sidebar or share-enabled, which tell what a container has and not what it is.
+STATES = frozenset("disabled enabled has hide no show with without".split())
 
 Token = tuple[tuple[str, ...], str | None]
 
 
 def _marked(container: str) -> bool:
-    """Whether a class, id or role name of a container marks it as no part of the article."""
-    return any(part in ASIDE_NAMES for name in container.split(" ")[1:] for part in _PART.findall(name))
+    """Whether a class, id or role name of a container marks it as no part of the article.
+
+    Names of the whole page, and those that say what a container has, do not.
+    """
+    element, *names = container.split(" ")
+    parts = [_PART.findall(name) for name in names if element not in ("html", "body", "main")]
+    return any(not ASIDE_NAMES.isdisjoint(own) and STATES.isdisjoint(own) for own in parts)
 
 
 def tokens(page: str) -> list[Token]:
@@ -105,12 +112,16 @@ def tokens(page: str) -> list[Token]:
                 found.append((tuple(path), None))
 
 
-def place(path: tuple[str, ...]) -> str:
-    """Where a chain of containers leads: 'article', 'aside' (menus, notices and the like) or 'open' for neither."""
+def place(path: tuple[str, ...], around: bool = True) -> str:
+    """Where a chain of containers leads: 'article', 'aside' (menus, notices and the like) or 'open' for neither.
+
+    Without `around`, the names of an article element and of what holds it do not count.
+    """
     found = "open"
-    for container in path:
-        name = container.split(" ", 1)[0]
-        if name in ASIDE or name == "header" and found == "open" or _marked(container):
+    elements = [container.split(" ", 1)[0] for container in path]
+    inner = 0 if around else next((elements.index(e) + 1 for e in ("article", "main") if e in elements), 0)
+    for k, (name, container) in enumerate(zip(elements, path, strict=True)):
+        if name in ASIDE or name == "header" and found == "open" or k >= inner and _marked(container):
             return "aside"
         if name in ("article", "main"):
             found = "article"
@@ -165,6 +176,8 @@ def extract_group(pages: list[str]) -> list[str]:
     element, or, without such an element, outside of what is marked as something
     else. A host may hold only copies of one article, which then look like a
     template: if that makes up half of the text in all articles or more, it stays.
+    Where names mark every article of a page as something else, the longer one
+    of these articles and the text outside is the main text.
     """
     parsed = [tokens(p) for p in pages]
     shared = template(parsed)
@@ -176,7 +189,9 @@ def extract_group(pages: list[str]) -> list[str]:
     for page in parsed:
         kept = [text for path, text in page if text is not None and places[path] == "article" and (path, text) not in notices]
         if not kept:
-            kept = [text for path, text in page if text is not None and places[path] == "open" and (path, text) not in shared]
+            outside = [text for path, text in page if text is not None and places[path] == "open" and (path, text) not in shared]
+            marked = [text for path, text in page if text is not None and place(path, around=False) == "article" and (path, text) not in notices]
+            kept = max(outside, marked, key=lambda texts: sum(map(len, texts)))
         out.append("\n".join(kept))
     return out
 

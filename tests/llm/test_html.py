@@ -47,6 +47,15 @@ def test_notices_within_the_article():
     assert copies == ["Title 1\nStory 1 is long enough\nJoin us\nPoint 1"] * 4
 
 
+def test_names_around_the_article():
+    text = "<p>The whole story</p><div class='share'>Send it</div>"
+    for page in ("<body class='single has-sidebar'><article>{}</article></body>", "<body class='sidebar'><main>{}</main></body>",
+                 "<div class='content-with-sidebar'><article>{}</article></div>", "<div class='social'><article class='widget'>{}</article></div>",
+                 "<article class='post share-enabled'>{}</article><div class='comments'><article>A long answer to the story</article></div>",
+                 "<body class='has-sidebar'>{}<div class='sidebar'><article>Teaser</article></div></body>"):
+        assert extract_group([page.format(text)]) == ["The whole story"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "http://a.example/1", "", 2), (3, "http://a.example/1", PAGE, 3), (3, "http://a.example/1", PAGE, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
