@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from agelens.llm.words import extended
 
-PAGES = 100  # pages of a host whose template is deduced together
+PAGES = 100  # pages of a host, about, whose template is deduced together
 FIXED = 3  # pages at least that must hold a token before it can belong to their template
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\s*/?(?:[^\s"'>/]+|"[^"]*"|'[^']*'|/))*)\s*>|</?[a-zA-Z][^>]*>""", re.S)
@@ -199,26 +200,39 @@ def extract_group(pages: list[str]) -> list[str]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Adds `main_text` to every page (`url`, `html`).
 
-    Pages are laid out in order of their host, so that a host with very many
-    pages spreads over many tasks, and a template is deduced from up to PAGES
-    neighbouring pages of one host. A null or empty page has an empty text, and
-    pages without a host share one group. An earlier column of that name is replaced.
+    The pages of a host with very many are spread evenly over groups of about
+    PAGES, each with a template of its own. A null or empty page has an empty
+    text, and pages without a host share one template. An earlier column of that
+    name is replaced.
     """
     kept = pages.drop("main_text")
     names = kept.columns
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = kept.select(F.struct(*names).alias("row"), host.alias("host"), F.xxhash64("url").alias("spread"))
-    laid = rows.repartitionByRange("host", "spread").sortWithinPartitions("host", "spread")
+    # Only hosts with several groups are sent to all tasks: one for every 150 pages at most.
+    large = (kept.groupBy(host.alias("host")).agg(F.round(F.count("*") / PAGES).cast("long").alias("groups")).filter("groups > 1"))
+    rows = kept.select(F.struct(*names).alias("row"), host.alias("host"), F.xxhash64(F.monotonically_increasing_id()).alias("spread"))
+    dealt = rows.join(F.broadcast(large), "host", "left").select(
+        "row", "host", F.pmod("spread", F.coalesce("groups", F.lit(1))).alias("part"))
+    laid = dealt.repartition("host", "part").sortWithinPartitions("host", "part")
 
     def extract(batches):
-        for batch in batches:
-            row, hosts = batch.column("row"), batch.column("host").to_pylist()
+        rest = None
+        for batch in chain(batches, [None]):
+            if batch is None:
+                rows, rest = rest, None
+            else:
+                rows = pa.concat_batches([rest, batch]) if rest else batch
+            if not rows:
+                continue
+            keys = list(zip(rows.column("host").to_pylist(), rows.column("part").to_pylist(), strict=True))
+            starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
+            if batch is None:
+                starts.append(len(keys))
+            else:  # the last group may go on in the next batch
+                rest = rows.slice(starts[-1])
+            row = rows.slice(0, starts[-1]).column("row")
             sources = row.field("html").to_pylist()
-            done, first = [], 0
-            for k in range(1, len(hosts) + 1):
-                if k == len(hosts) or hosts[k] != hosts[first] or k - first == PAGES:
-                    done += extract_group([s or "" for s in sources[first:k]])
-                    first = k
+            done = [text for a, b in zip(starts, starts[1:], strict=False) for text in extract_group([s or "" for s in sources[a:b]])]
             yield pa.RecordBatch.from_arrays([*row.flatten(), pa.array(done, pa.string())], names=[*names, "main_text"])
 
     return laid.mapInArrow(extract, extended(kept, "main_text string"))

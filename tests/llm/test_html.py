@@ -56,6 +56,13 @@ def test_names_around_the_article():
         assert extract_group([page.format(text)]) == ["The whole story"]
 
 
+def test_every_page_of_a_large_host_gets_a_template(spark):
+    page = "<body><div>Our site</div><div><p>Story {0}</p></div></body>"
+    for n in (101, 202, 301):
+        frame = spark.createDataFrame([(k, f"http://a.example/{k}", page.format(k)) for k in range(n)], "page_id long, url string, html string")
+        assert {r.page_id: r.main_text for r in extract_text(frame).collect()} == {k: f"Story {k}" for k in range(n)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "http://a.example/1", "", 2), (3, "http://a.example/1", PAGE, 3), (3, "http://a.example/1", PAGE, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
