@@ -176,6 +176,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                  pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "signature", "shingles"])
 
     sets = candidates.mapInArrow(collect, extended(own.select(F.col("doc_id").alias("id")), "signature binary, shingles binary"))
+    sets = sets.repartition("id").dropDuplicates(["id"])  # repeated rows; the join needs the same partitions
     # A large bucket is cut into blocks, and every two blocks meet in a group of their own.
     blocks = F.ceil(F.col("size") / BLOCK)
     spread = members.select("id", "band", "bucket", F.pmod(F.xxhash64("id"), blocks).alias("block"),
@@ -213,6 +214,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without near duplicates: of each class, the document with the smallest id stays."""
-    extra = near_duplicates(docs, similarity).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near duplicates: of each class, the document with the smallest id stays, and of a repeated row one."""
+    found = cut_lineage(near_duplicates(docs, similarity).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
+                        .filter("doc_id <> class_id OR rows > 1"))
+    # Only repeated rows are compared with each other, so that all other texts stay where they are.
+    once = docs.join(found.filter("doc_id = class_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))

@@ -78,3 +78,11 @@ def test_pruning_keeps_pairs_at_the_threshold():
     # With every fifth MinHash value different, a pair is as similar as the threshold and must stay.
     assert all(m <= 0.8 * n for n, m in needed_matches())
     assert all(a < b for (_, a), (_, b) in zip(needed_matches(), needed_matches()[1:], strict=False))
+
+
+def test_a_repeated_row_stays_once(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, "alone here"), (3, "alone here"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _rows(near_duplicates(docs)) == {1: (1, 1, 1), 2: (1, 0, 1), 3: (3, 1, 0), 4: (4, 0, 0)}
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 3, 4]
