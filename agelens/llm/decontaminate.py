@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agelens.llm.words import extended, texts, words
+from agelens.session import cut_lineage
 
 WINDOW = 10
 BROADCAST_BYTES = 64 << 20  # benchmark text sent to every executor at once; more text is scanned in several parts
@@ -18,6 +19,7 @@ BROADCAST_BYTES = 64 << 20  # benchmark text sent to every executor at once; mor
 _HIT_SCHEMA = "n_words bigint, hit_words array<int>, item_ids array<string>"
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _BITS = 22
+_ROW = "__row_number"
 
 
 class WindowSet:
@@ -75,16 +77,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
 
     A passage is `window` words in a row of an item; an item with fewer words is
     one passage. Words are lower-case runs of letters and digits. Null texts and
-    items have no words; nothing is found in them. `key` must be unique if the
-    benchmark is larger than BROADCAST_BYTES: then it is scanned in parts, whose
-    findings are joined by key.
+    items have no words; nothing is found in them. A benchmark larger than
+    BROADCAST_BYTES is scanned in parts, whose findings are joined by row.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()
     size = items.agg(F.sum(F.length("text") + F.length("item_id") + 16)).first()[0] or 0
     parts = -(-size // BROADCAST_BYTES) or 1
-    own = docs.select(key, "text")
-    schema = extended(docs.select(key), _HIT_SCHEMA)
+    own, keys = docs.select(key, "text"), [key]
+    if parts > 1:  # stored, so that each part sees the same numbers
+        own, keys = cut_lineage(own.withColumn(_ROW, F.monotonically_increasing_id())), [key, _ROW]
+    schema = extended(own.select(*keys), _HIT_SCHEMA)
 
     def scanned(part: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
@@ -94,10 +97,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
             for batch in batches:
                 done = sent.value.scan(texts(batch))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key), pa.array([x[0] for x in done], pa.int64()),
+                    [*map(batch.column, keys), pa.array([x[0] for x in done], pa.int64()),
                      pa.array([x[1] for x in done], pa.list_(pa.int32())),
                      pa.array([x[2] for x in done], pa.list_(pa.string()))],
-                    names=[key, "n_words", "hit_words", "item_ids"])
+                    names=[*keys, "n_words", "hit_words", "item_ids"])
 
         return own.mapInArrow(scan, schema)
 
@@ -107,7 +110,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", wi
     for part in range(1, parts):
         found = found.union(scanned(part))
     joined = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "item_ids")}
-    return found.groupBy(key).agg(F.first("n_words").alias("n_words"), *joined.values())
+    return found.groupBy(_ROW).agg(F.first(key).alias(key), F.first("n_words").alias("n_words"), *joined.values()).drop(_ROW)
 
 
 def cut_words(text: str | None, places: list[int]) -> str | None:

@@ -93,3 +93,12 @@ def test_passages_are_removed(spark, monkeypatch):
     monkeypatch.setattr("agelens.llm.decontaminate.BROADCAST_BYTES", 16)
     assert sorted(find_passages(docs, items, window=3).collect()) == whole
     assert decontaminate(docs.limit(0), items).count() == 0 and decontaminate(docs, items.limit(0)).count() == 4
+
+
+def test_equal_rows_stay_whatever_the_size_of_the_benchmark(spark, monkeypatch):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "some text")] * 3 + [(2, f"so {item} it is")] * 2, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", item), ("b", "other words"), ("c", "more words")], "item_id string, text string")
+    for size in (64 << 20, 40):
+        monkeypatch.setattr("agelens.llm.decontaminate.BROADCAST_BYTES", size)
+        assert [r.doc_id for r in decontaminate(docs, benchmark).collect()] == [1, 1, 1]
