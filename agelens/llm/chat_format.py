@@ -57,6 +57,12 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _join(left: DataFrame, right: DataFrame, node: str = "node_id", how: str = "inner") -> DataFrame:
+    """Joins messages of the same tree by `node`. Messages without a tree id belong to one tree."""
+    other = right.withColumnsRenamed({"tree_id": "__tree", node: "__node"})
+    return left.join(other, F.col("tree_id").eqNullSafe(F.col("__tree")) & (F.col(node) == F.col("__node")), how).drop("__tree", "__node")
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths of each tree: `tree_id`, `leaf_id`, `rank`, `node_id`, `depth`.
 
@@ -70,7 +76,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = low.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
                            F.col("total").alias("more"), F.col("depth").alias("longer"))
         ended = low.filter("up IS NULL").select("tree_id", "node_id", "up", "total", "depth")
-        return ended.union(low.filter("up IS NOT NULL").join(above, ["tree_id", "up"], "left").select(
+        return ended.union(_join(low.filter("up IS NOT NULL"), above, "up", "left").select(
             "tree_id", "node_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth")))
 
@@ -82,15 +88,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             raise ValueError("the parents of some messages form a ring")
         levels.append(cut_lineage(doubled(levels[-1])))
     whole = levels.pop()
-    parents = messages.select("tree_id", F.col("parent_id").alias("node_id")).dropna()
+    parents = messages.select("tree_id", F.col("parent_id").alias("node_id")).dropna(subset=["node_id"])
     order = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("depth")).desc(), "node_id")
-    paths = cut_lineage(whole.join(parents, ["tree_id", "node_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+    paths = cut_lineage(_join(whole, parents, how="left_anti").withColumn("rank", F.row_number().over(order))
                         .filter(F.col("rank") <= branches).select("tree_id", F.col("node_id").alias("leaf_id"), "rank", "node_id"))
     for level in reversed(levels):
-        up = paths.join(level.filter("up IS NOT NULL"), ["tree_id", "node_id"])
+        up = _join(paths, level.filter("up IS NOT NULL"))
         # Stored each time, as the next join reads these rows twice.
         paths = cut_lineage(paths.union(up.select("tree_id", "leaf_id", "rank", F.col("up").alias("node_id"))))
-    return paths.join(whole.select("tree_id", "node_id", "depth"), ["tree_id", "node_id"])
+    return _join(paths, whole.select("tree_id", "node_id", "depth"))
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -100,9 +106,8 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A null role or text is empty. Spans count code points of `formatted` and
     cover every assistant text.
     """
-    chosen = best_paths(messages, branches).join(
-        messages.select("tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"),
-                        F.coalesce("text", F.lit("")).alias("text")), ["tree_id", "node_id"])
+    chosen = _join(best_paths(messages, branches), messages.select(
+        "tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
     whole = chosen.groupBy("tree_id", "leaf_id", "rank").agg(
         F.array_sort(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -122,7 +127,8 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 def turns_as_tree(rows: DataFrame, tree: str = "conv_id", order: str = "turn") -> DataFrame:
     """Plain conversations as trees without forks: each row replies to the one before it.
 
-    Rows with the same turn follow each other by role and text; repeated rows all stay.
+    Rows with the same turn follow each other by role and text; repeated rows all
+    stay. Rows without a conversation id are one conversation.
     """
     place = F.row_number().over(Window.partitionBy(tree).orderBy(order, "role", "text"))
     return cut_lineage(rows.select(F.col(tree).alias("tree_id"), place.alias("node_id"), "role", "text").withColumns({

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agelens.llm import queries
-from agelens.llm.chat_format import best_paths, escape, format_branches, format_turns, read_turns, unescape
+from agelens.llm.chat_format import best_paths, escape, format_branches, format_turns, read_turns, turns_as_tree, unescape
 from agelens.llm.topk_search import top_k, whole_components
 
 # Made-up turns that hold the format's own control strings.
@@ -88,3 +88,11 @@ def test_search_over_blocks_ties_and_odd_vectors(spark, monkeypatch):
     few = spark.createDataFrame(rows[:3], table.schema)
     assert top_k(whole_components(few), F.col("vec_id") == 0).count() == 2
     assert top_k(whole_components(few.limit(0)), F.col("vec_id") == 0).count() == 0
+
+
+def test_rows_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = spark.createDataFrame([(None, 1, "user", "Hi"), (None, 2, "assistant", "Yes?"), (7, 1, "user", "Bye")],
+                                 "conv_id long, turn int, role string, text string")
+    got = {r.tree_id: r.formatted for r in format_branches(turns_as_tree(rows)).collect()}
+    assert got == {None: "[INST] Hi [/INST]<s> Yes? </s>", 7: "[INST] Bye [/INST]"}
