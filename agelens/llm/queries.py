@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agelens.llm import (
-    bpe_codec, chat_format, decontaminate, html_extract, license_scan, ngram_join, quality, secret_scan, token_counts, topk_search)
+    bpe_codec, chat_format, decontaminate, hard_negatives, html_extract, license_scan, ngram_join, prefix_trie, quality, secret_scan,
+    token_counts, topk_search, warc)
 from agelens.llm.words import extended
+from agelens.session import new_dir
 
 TOKEN_LIMIT = 1024
 
@@ -117,3 +119,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     done = html_extract.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return done.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives of all pages hold when read back: each page's payload size and digest, and the page it repeats."""
+    files = warc.write_warc(_table(spark, folder, "pages"), new_dir(spark, "warc"))
+    page = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    return warc.read_warc(files, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of conversations, with how many share it and how many words that saves."""
+    return prefix_trie.prefix_trie(turns, conversations).withColumnRenamed("ends", "ends_sha256")
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth vector of `vec_id`, `label` and `embedding`."""
+    return hard_negatives.hard_negatives(hard_negatives.labelled_vectors(rows), F.col("vec_id") % 50 == 0)
