@@ -20,22 +20,33 @@ def byte_letters() -> list[str]:
 
 
 class Remembered(dict):
-    """Results by word. When full, words not asked for since the last time are forgotten, which only costs time."""
+    """Results by word, up to about `room` bytes. When full, words not asked for since the last time are forgotten, which only costs time.
 
-    def __init__(self, compute: Callable, room: int = 300_000):
+    Long words, such as whole passages of a script without spaces, hardly ever come again and are not kept.
+    """
+
+    ENTRY, LETTER, LONGEST = 300, 8, 64  # bytes of an entry, and more for each of its letters; letters of a word that is kept
+
+    def __init__(self, compute: Callable, room: int = 128 << 20):
         super().__init__()
-        self._compute, self._room, self._older = compute, room, {}
+        self._compute, self._room, self._held, self._older = compute, room // 2, 0, {}
 
     def __missing__(self, word):
         value = self._older.get(word)
         if value is None:
             value = self._compute(word)
-        if len(self) >= self._room:
-            self._older = dict(self)
-            self.clear()
-        self[word] = value
+        size = 0 if isinstance(word, int) else len(word)
+        if size <= self.LONGEST:
+            self._held += self.ENTRY + self.LETTER * size
+            if self._held > self._room:
+                self.forget(dict(self))
+            self[word] = value
         return value
 
+    def forget(self, older: dict | None = None) -> None:
+        self.clear()
+        self._held, self._older = 0, older or {}
+
 
 class MergeTable:
     """A byte-pair vocabulary whose tokens are strings with one character per symbol.
@@ -59,7 +70,7 @@ class MergeTable:
             self.ranks[l, r] = rank
             self.parts[model["vocab"][left + right]] = (l, r, rank)
         self._edges: dict[tuple[int, int], tuple] = {}
-        self.fits = Remembered(lambda pair: self._apart(pair >> 20, pair & 0xFFFFF), 500_000)
+        self.fits = Remembered(lambda pair: self._apart(pair >> 20, pair & 0xFFFFF))
         reached: dict[int, bool] = {}
         for i in sorted(self.names, key=lambda i: self.parts.get(i, (0, 0, -1))[2]):
             part = self.parts.get(i)

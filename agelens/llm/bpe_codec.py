@@ -41,8 +41,13 @@ class WordCodec:
         for symbols, i in self.table.tokens.items():
             self._ends.add_word(symbols, (i, len(symbols)))
         self._ends.make_automaton()
-        self._words = Remembered(self._word, 150_000)
-        self._runs = Remembered(self._run, 150_000)
+        self._words = Remembered(self._word)
+        self._runs = Remembered(self._run)
+
+    def forget(self) -> None:
+        """Gives back the memory of what was remembered, so that a worker's next task has it."""
+        for known in (self._words, self._runs, self.table.fits):
+            known.forget()
 
     def _word(self, word: str) -> tuple[str, str]:
         ids = self.encode_word(word)
@@ -112,5 +117,6 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in done], pa.string()), pa.array([x for _, x in done], pa.string())],
                 names=[*batch.schema.names, "token_ids", "decoded"])
+        codec.forget()
 
     return kept.mapInArrow(encode, schema)

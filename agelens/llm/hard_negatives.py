@@ -25,6 +25,7 @@ BITS = 4  # steps of each dimension that the curve tells apart, as a power of tw
 FILE_ROWS = 1 << 20  # rows of one candidate file on average
 BLOCK_ROWS = 1024  # rows of one block, about
 ANCHORS = 256  # anchors that one group searches for
+MOST_TASKS = 20_000
 POSITIVES, NEGATIVES = 5, 3
 LOW, HIGH = 50, 95  # percent of the positive's score that bound a negative's
 
@@ -181,7 +182,8 @@ def _searched(queries: DataFrame, stored: DataFrame, k: int, same_label: bool) -
     """Searches every file for groups of queries; of each file at most k rows per query come back, and the best k remain."""
     groups = -(-queries.count() // ANCHORS) or 1
     width = sum(c.startswith("v") for c in stored.columns) - 1
-    files = F.array(*map(F.lit, sorted(stored.inputFiles()))).cast("array<string>")
+    paths = sorted(stored.inputFiles())
+    files = F.array(*map(F.lit, paths)).cast("array<string>")
     # Anchors that are close on the curve need the same blocks, so they are searched for together. Equal vectors are told apart by id.
     place = F.conv(F.concat(F.substring(F.hex("place"), 1, 8), F.substring(F.lpad(F.hex(F.xxhash64("anchor_id")), 16, "0"), 1, 7)), 16, 10).cast("long")
     placed = cut_lineage(queries.withColumn("at", place))
@@ -209,7 +211,9 @@ def _searched(queries: DataFrame, stored: DataFrame, k: int, same_label: bool) -
         return pa.table({name: pa.array([row[i] for row in out], pa.int64()) for i, name in enumerate(names)})
 
     grouped = placed.mapInArrow(group, extended(placed, "group bigint")).withColumn("file", F.explode(files))
-    found = grouped.groupBy("group", "file").applyInArrow(run, _FOUND)
+    # The rows are few but take long, so each search gets a task of its own, whatever the size of its rows.
+    tasks = min(groups * len(paths), MOST_TASKS) or 1
+    found = grouped.repartition(tasks, "group", "file").groupBy("group", "file").applyInArrow(run, _FOUND)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "found_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k)
 

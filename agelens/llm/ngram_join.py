@@ -54,7 +54,7 @@ def signature(own: np.ndarray) -> np.ndarray:
 
 
 def _number():
-    return Remembered(lambda w: xxhash.xxh64_intdigest(w) | 1, 200_000).__getitem__
+    return Remembered(lambda w: xxhash.xxh64_intdigest(w) | 1).__getitem__
 
 
 def needed_matches(similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:

@@ -130,7 +130,7 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     kept = docs.drop("expected_grade", "tail")
 
     def rate(batches):
-        weight = Remembered(lambda word: float(sent.value.weights[_bucket(word)]), 300_000).__getitem__
+        weight = Remembered(lambda word: float(sent.value.weights[_bucket(word)])).__getitem__
         for batch in slices(batches):
             tail = sent.value.tail(np.array([sum(map(weight, features(t))) for t in texts(batch)]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tail.sum(axis=1)), pa.array(list(tail), pa.list_(pa.float64()))],

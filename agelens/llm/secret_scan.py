@@ -207,7 +207,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE, seed: int = 7, more: DataFr
         return Forest({})
     if more is not None:
         rows = pd.concat([rows, more.select("features", "is_secret").toPandas()])
-    rows = spark.createDataFrame(list(zip(rows.features.map(list), rows.is_secret.astype(float), strict=True)),
+    # Depending on the session, pandas holds the features as lists or as arrays of its own numbers.
+    rows = spark.createDataFrame([([float(v) for v in x], float(y)) for x, y in zip(rows.features, rows.is_secret, strict=True)],
                                  "features array<double>, label double").select(array_to_vector("features").alias("features"), "label")
     where = new_dir(spark, "secret-forest")
     RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=seed).fit(rows).write().save(where)

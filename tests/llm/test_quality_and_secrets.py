@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from agelens.llm import quality, queries, secret_scan
@@ -57,6 +58,19 @@ def test_forest_on_reviewed_findings(spark):
     assert len(caught & truth) >= 0.97 * len(truth) and len(caught - truth) <= 0.03 * len(truth)
 
 
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_forest_fits_whatever_pandas_holds(spark, arrow):
+    """Other jobs of a session may have turned Arrow on, which turns lists into arrays."""
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, arrow)
+    try:
+        docs = spark.createDataFrame([(1, f'token = "{"0b96f3a81c" * 4}"', "a"), (2, None, None)], "doc_id long, text string, source string")
+        assert [r.doc_id for r in secret_scan.find_secrets(docs, secret_scan.forest_from_documents(docs)).collect()] == [1]
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_tokens_in_documents_are_redacted(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

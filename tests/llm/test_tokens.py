@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from agelens.llm import queries
+from agelens.llm.bpe import Remembered
 from agelens.llm.bpe_codec import encode_texts, word_codec
 from agelens.llm.token_counts import count_tokens, piece_starts, token_counter
 
@@ -80,3 +81,13 @@ def test_whole_tables(spark, data_dir, size):
     for row in counts:
         n = len(library.encode(docs[row.doc_id], add_special_tokens=False).ids)
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(docs[row.doc_id].encode()), n, n > 1024)
+
+
+def test_remembered_words_stay_within_their_room():
+    """Long runs without spaces, as in Chinese, are computed anew; short ones take the place of those not asked for."""
+    known = Remembered(len, room=1 << 20)
+    for k in range(20_000):
+        assert known[f"{k}" * 3] == len(f"{k}" * 3) and known["\u4e2d" * (k % 900)] == k % 900
+    assert sum(known.ENTRY + known.LETTER * len(word) for part in (known, known._older) for word in part) <= 1 << 20
+    known.forget()
+    assert not known and not known._older and known["word"] == 4
