@@ -23,7 +23,7 @@ def base(data_dir, tmp_path_factory):
     """A copy of the tables that a test may change."""
     folder = str(tmp_path_factory.mktemp("tables"))
     for name in [*survey.CATALOG, "profile_submissions"]:
-        shutil.copy(table_path(os.path.join(data_dir, "sf0.001"), name), folder)
+        shutil.copyfile(table_path(os.path.join(data_dir, "sf0.001"), name), table_path(folder, name))
     return folder
 
 
