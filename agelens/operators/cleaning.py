@@ -214,6 +214,59 @@ class PopulationScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable)
         return df.withColumns({c: self.scaled(c) for c, _, _ in self.statistics()})
 
 
+# ---------------------------------------------------------------- scores within groups
+
+class GroupScaler(Estimator, _Cols, DefaultParamsReadable, DefaultParamsWritable):
+    """Scores of columns against the mean and population deviation of the row's own group.
+
+    The fit is one aggregate per group; groups must be few, as their statistics
+    are kept in the model's parameters.
+    """
+
+    groupCol = Param(Params._dummy(), "groupCol", "column of group labels", typeConverter=TypeConverters.toString)
+    outputCols = Param(Params._dummy(), "outputCols", "columns of scores", typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, *, groupCol=None, inputCols=None, outputCols=None, fitFilterCol="", fitFilterValue="train"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> "GroupScalerModel":
+        cols, group = self.getOrDefault(self.inputCols), self.getOrDefault(self.groupCol)
+        aggs = [a for i, c in enumerate(cols) for a in (F.avg(fn.col(c)).alias(f"m{i}"), F.stddev_pop(fn.col(c)).alias(f"s{i}"))]
+        rows = self._fit_rows(df).filter(F.col(group).isNotNull()).groupBy(F.col(group).cast("string").alias("g")).agg(*aggs)
+        found = [r for r in rows.orderBy("g").collect() if all(r[f"m{i}"] is not None for i in range(len(cols)))]
+        return GroupScalerModel(groupCol=group, inputCols=cols, outputCols=self.getOrDefault(self.outputCols), groups=[r["g"] for r in found],
+                                means=[float(r[f"m{i}"]) for r in found for i in range(len(cols))],
+                                stds=[float(r[f"s{i}"]) for r in found for i in range(len(cols))])
+
+
+class GroupScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    groupCol = Param(Params._dummy(), "groupCol", "column of group labels", typeConverter=TypeConverters.toString)
+    inputCols = Param(Params._dummy(), "inputCols", "columns", typeConverter=TypeConverters.toListString)
+    outputCols = Param(Params._dummy(), "outputCols", "columns of scores", typeConverter=TypeConverters.toListString)
+    groups = Param(Params._dummy(), "groups", "labels with statistics", typeConverter=TypeConverters.toListString)
+    means = Param(Params._dummy(), "means", "fitted means, group by group", typeConverter=TypeConverters.toListFloat)
+    stds = Param(Params._dummy(), "stds", "fitted population deviations, group by group", typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, *, groupCol=None, inputCols=None, outputCols=None, groups=None, means=None, stds=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        """Adds the scores. A group without statistics, and a NULL label, score NULL; a deviation of 0 divides by 1."""
+        cols, group = self.getOrDefault(self.inputCols), F.col(self.getOrDefault(self.groupCol))
+        scores = {}
+        for i, (c, out) in enumerate(zip(cols, self.getOrDefault(self.outputCols), strict=True)):
+            score = F.lit(None).cast("double")
+            for k, label in enumerate(self.getOrDefault(self.groups)):
+                mean, std = (self.getOrDefault(p)[k * len(cols) + i] for p in (self.means, self.stds))
+                score = F.when(group == label, (fn.col(c) - mean) / (std or 1.0)).otherwise(score)
+            scores[out] = score
+        return df.withColumns(scores)
+
+
 # ---------------------------------------------------------------- audit
 
 def cleaning_audit(cohort: DataFrame, imputer: MedianImputerModel, capper: PercentileCapperModel,

@@ -44,6 +44,28 @@ def merge_tables(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataFra
     return merged
 
 
+def attach_partial(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataFrame:
+    """Rows of the first table whose key at least one other table lacks, with all that the others hold.
+
+    ``missing_tables`` lists the tables without the key, in dict order; their columns
+    are NULL. Repeated keys multiply rows and repeated column names keep the earlier
+    table's value, as in ``merge_tables``, which has exactly the keys that are left
+    out here. Who lacks what follows from one shuffle of keys, so the tables
+    themselves are joined for these keys only.
+    """
+    (first, base), *others = tables.items()
+    absent = F.array_compact(F.array(*[F.when(F.col(f"c{i}") == 0, F.lit(name)) for i, (name, _) in enumerate(others, start=2)]))
+    partial = (key_counts(tables, key).filter(F.col("key").isNotNull() & (F.col("c1") > 0))
+               .select(F.col("key").alias(key), absent.alias("missing_tables")).filter(F.size("missing_tables") > 0))
+    merged = base.join(partial, key)
+    seen = set(base.columns)
+    for _, df in others:
+        keep = [c for c in df.columns if c == key or c not in seen]
+        seen.update(keep)
+        merged = merged.join(df.select(*keep), on=key, how="left")
+    return merged
+
+
 def key_counts(tables: dict[str, DataFrame], key: str = survey.KEY) -> DataFrame:
     """Rows per key in each table: columns ``key, c1 .. cN`` (NULL key is one group)."""
     tagged = [df.select(F.col(key).alias("key"), F.lit(i).alias("t"))

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from agelens import functions as fn
 from agelens.operators import models as model_ops
+from agelens.operators.stats import running_totals
 from agelens.session import ship_by_value
 
 # Largest tree table we agree to broadcast (nodes over all trees).
@@ -269,3 +270,23 @@ def long_attributions(attr: DataFrame, features, key: str = "SEQN") -> DataFrame
             .select("__row", key, "base_value", "predicted_age", F.col("pos").cast("int").alias("pos"),
                     F.element_at(names, F.col("pos") + 1).alias("feature"),
                     F.col("z.values").alias("value"), F.col("z.shap").alias("shap")))
+
+
+def sign_thresholds(rows: DataFrame, group: str = "feature", value: str = "clinical", shap: str = "shap") -> DataFrame:
+    """Per group, the value from which on attributions are mostly above 0 and below which they are not.
+
+    A row agrees with a threshold if it lies below it with an attribution of at
+    most 0, or from it on with a larger one. ``threshold`` is the observed value
+    with the highest ``agreement``, the smallest on a tie. Running sums give the
+    agreement of every observed value at once, so no group is sorted in one task.
+    """
+    raises = (F.col(shap) > 0).cast("long")
+    sums = running_totals(rows, [group], value, {"n": F.lit(1), "raises": raises, "years": F.col(shap)})
+    agree = F.col("n_below") - 2 * F.col("raises_below") + F.col("raises_total")
+    best = sums.groupBy(group).agg(F.max(F.struct(
+        agree.alias("agree"), (-F.col(value)).alias("least"), "n_below", "n_total", "years_below", "years_total")).alias("b"))
+    return best.select(
+        group, F.col("b.n_total").cast("long").alias("n"), (-F.col("b.least")).alias("threshold"),
+        (F.col("b.agree") / F.col("b.n_total")).alias("agreement"),
+        F.try_divide(F.col("b.years_below"), F.col("b.n_below")).alias("mean_below"),
+        F.try_divide(F.col("b.years_total") - F.col("b.years_below"), F.col("b.n_total") - F.col("b.n_below")).alias("mean_from"))

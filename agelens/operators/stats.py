@@ -200,6 +200,17 @@ def target_correlations(df: DataFrame, target: str, columns) -> DataFrame:
             .withColumn("rank", F.row_number().over(w).cast("int")))
 
 
+def residual(df: DataFrame, x: str, y: str) -> Column:
+    """``y`` less its least-squares line on ``x``, fitted over all rows of ``df`` in one aggregate.
+
+    Without any spread in ``x`` the line is flat.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    fit = df.filter(both).agg(F.avg(x).alias("mx"), F.avg(y).alias("my"), F.regr_slope(y, x).alias("b")).first()
+    slope = fit["b"] or 0.0
+    return F.col(y) - (F.lit(fit["my"]) + F.lit(slope) * (F.col(x) - F.lit(fit["mx"])))
+
+
 # ---------------------------------------------------------------- subgroups
 
 def _dimension_rows(df: DataFrame, dims: dict[str, Column], value: Column) -> DataFrame:
@@ -224,10 +235,12 @@ def box_stats(df: DataFrame, groupings: list[tuple[str, Column, list[str], list[
     listed levels are kept; groups with no value give no row. The rows are read
     twice, once for the quartiles and once for the whiskers.
     """
-    entries = [F.struct(F.lit(name).alias("grouping"), level.cast("string").alias("level"), F.lit(c).alias("column"),
-                        F.when(level.isin(*levels), fn.col(c).cast("double")).alias("value"))
-               for name, level, levels, columns in groupings for c in columns]
-    long = df.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*").filter(F.col("value").isNotNull())
+    # Each level becomes a column first: repeated for every entry, its expression would outgrow generated code.
+    leveled = df.withColumns({f"__{name}": F.when(level.isin(*levels), level.cast("string")) for name, level, levels, _ in groupings})
+    entries = [F.struct(F.lit(name).alias("grouping"), F.col(f"__{name}").alias("level"), F.lit(c).alias("column"),
+                        F.when(F.col(f"__{name}").isNotNull(), fn.col(c).cast("double")).alias("value"))
+               for name, _, _, columns in groupings for c in columns]
+    long = leveled.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*").filter(F.col("value").isNotNull())
     keys = ["grouping", "level", "column"]
     q = (long.groupBy(*keys)
          .agg(F.count(F.lit(1)).alias("n"),
@@ -299,21 +312,23 @@ RANK_BUCKETS = 1000
 CUT_STRIDE = 32
 
 
-def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Per group and distinct non-NULL value: ``count``, ``below`` (rows with a smaller
-    value in the group) and the group's row count ``n``.
+def running_totals(df: DataFrame, keys, value: str, amounts: dict[str, Column], buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Sums of ``amounts`` along the ascending values of each group, one row per distinct non-NULL value.
+
+    For every amount ``a`` there are ``a`` (over the rows with this value),
+    ``a_below`` (over the group's rows with a smaller one) and ``a_total`` (over the group).
 
     No group is ever sorted in one task. Approximate quantiles cut each group into
-    ``buckets`` value ranges; rows are counted per distinct value, a running sum
-    over the (small) per-bucket totals gives each bucket's first rank, and exact
-    ranks are taken only inside a bucket, whose distinct values are about
+    ``buckets`` value ranges; rows are summed per distinct value, a running sum
+    over the (small) per-bucket totals gives what lies before each bucket, and exact
+    sums are taken only inside a bucket, whose distinct values are about
     n / buckets. Ties collapse into one row before any window.
     """
-    keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    keys, names = list(keys), list(amounts)
+    rows = df.select(*keys, F.col(value).cast("double").alias("__v"), *[a.alias(n) for n, a in amounts.items()]).filter(
+        F.col("__v").isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = (rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"),
-                                    F.count(F.lit(1)).alias("__n"))
+    cuts = (rows.groupBy(*keys).agg(F.percentile_approx("__v", probs, buckets * 10).alias("__cuts"))
             .withColumn("__coarse", F.filter("__cuts", lambda c, i: i % CUT_STRIDE == CUT_STRIDE - 1)))
     # The cuts ascend, so a value's bucket (cuts below it) is found in two steps:
     # every CUT_STRIDE-th cut first, then one slice of CUT_STRIDE cuts.
@@ -322,15 +337,25 @@ def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) ->
     fine = F.slice("__cuts", coarse * CUT_STRIDE + 1, CUT_STRIDE)
     bucketed = (join_per_group(rows, cuts, keys, row_bytes=8 * (buckets + buckets // CUT_STRIDE + 1))
                 .withColumn("__b", coarse * CUT_STRIDE + F.size(F.filter(fine, lambda c: c < v))))
-    dist = bucketed.groupBy(*keys, "__b", "__v").agg(F.count(F.lit(1)).alias("__c"), F.first("__n").alias("__n"))
-    totals = dist.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    # Stored, as both the sums before each bucket and those inside it are taken from the distinct values.
+    dist = cut_lineage(bucketed.groupBy(*keys, "__b", "__v").agg(*[F.sum(n).alias(n) for n in names]))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("__start", F.coalesce(F.sum("__bc").over(before), F.lit(0))).drop("__bc")
+    group = Window.partitionBy(*keys)
+    starts = dist.groupBy(*keys, "__b").agg(*[F.sum(n).alias(n) for n in names]).select(
+        *keys, "__b", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"__start_{n}") for n in names],
+        *[F.sum(n).over(group).alias(f"{n}_total") for n in names])
     inside = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = dist.join(starts, [*keys, "__b"]).withColumn(
-        "below", F.col("__start") + F.coalesce(F.sum("__c").over(inside), F.lit(0)))
-    return ranked.select(*keys, F.col("__v").alias(value), F.col("__c").cast("long").alias("count"),
-                         F.col("below").cast("long"), F.col("__n").cast("long").alias("n"))
+    below = [(F.col(f"__start_{n}") + F.coalesce(F.sum(n).over(inside), F.lit(0))).alias(f"{n}_below") for n in names]
+    return dist.join(starts, [*keys, "__b"]).select(
+        *keys, F.col("__v").alias(value), *names, *below, *[f"{n}_total" for n in names])
+
+
+def value_ranks(df: DataFrame, keys, value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Per group and distinct non-NULL value: ``count``, ``below`` (rows with a smaller
+    value in the group) and the group's row count ``n``. See ``running_totals``."""
+    totals = running_totals(df, keys, value, {"count": F.lit(1)}, buckets)
+    return totals.select(*keys, value, F.col("count").cast("long"), F.col("count_below").cast("long").alias("below"),
+                         F.col("count_total").cast("long").alias("n"))
 
 
 def with_share_below(df: DataFrame, keys, value: str, out_col: str) -> DataFrame:

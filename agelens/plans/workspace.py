@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from agelens import store, survey
 from agelens.operators import cohort as cohort_ops
 from agelens.operators import models as model_ops
+from agelens.operators.cleaning import GroupScaler, GroupScalerModel
 from agelens.plans import features
 from agelens.session import configure
 from agelens.sources.survey import load_survey, table_path
@@ -115,6 +116,13 @@ class Workspace:
     def test_rows(self) -> DataFrame:
         return self.model_ready().filter(F.col("split") == "test")
 
+    def clinical_rows(self) -> DataFrame:
+        """The model-ready rows before scaling, with values filled and derived in clinical units."""
+        def build():
+            steps = [s for s in self.preparation().stages if not isinstance(s, features.PopulationScalerModel)]
+            return PipelineModel(stages=steps).transform(self.split_rows())
+        return self._stored("clinical_rows", build)
+
     # ---------------------------------------------------------------- models
     def model(self, name: str) -> PipelineModel:
         def fit(path):
@@ -169,6 +177,13 @@ class Workspace:
     def capper(self):
         return features.stage(self.preparation(), features.PercentileCapperModel)
 
+    def sex_scaler(self) -> GroupScalerModel:
+        """Scores of hemoglobin and creatinine within each sex, fitted on train rows."""
+        scaler = GroupScaler(groupCol="sex_label", inputCols=["LBXHGB", "LBXSCR"], outputCols=["hemoglobin_z", "creatinine_z"],
+                             fitFilterCol="split", fitFilterValue="train")
+        path = self._kept("sex_scaler", lambda path: scaler.fit(self.clinical_rows()).save(path))
+        return self._once("sex_scaler", lambda: GroupScalerModel.load(path))
+
     def explainer(self):
         from agelens.operators.explain import Explainer
         return self._once("explainer", lambda: Explainer(self.spark, self.best_model_path(), self.train_rows()))
@@ -177,6 +192,14 @@ class Workspace:
         """Attributions of every test row under the chosen model, stored once."""
         return self._stored("test_attributions", lambda: self.explainer().attributions(self.test_rows()))
 
+    def clinical_attributions(self) -> DataFrame:
+        """As ``test_attributions``, with the clinical values behind some features as columns ``clinical_<feature>``, stored once."""
+        def build():
+            values = {f"clinical_{feature}": F.col(c) for feature, c in survey.CLINICAL_VALUES.items()}
+            rows = self.scaler().transform(self.clinical_rows().filter(F.col("split") == "test").withColumns(values))
+            return self.explainer().attributions(rows, keys=(survey.KEY, *values))
+        return self._stored("clinical_attributions", build)
+
     # ---------------------------------------------------------------- profiles
     def score_valid_profiles(self, valid_profiles: DataFrame) -> DataFrame:
         """Predicted age, gap, category and flags of validated profiles."""

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from agelens import functions as fn
 from agelens import store, survey
-from agelens.operators import cleaning, stats
+from agelens.operators import cleaning, estimates, reference, stats
 from agelens.operators import cohort as cohort_ops
 from agelens.operators import models as model_ops
 from agelens.operators import profiles as prof
-from agelens.operators.explain import long_attributions
+from agelens.operators.explain import long_attributions, sign_thresholds
 from agelens.operators import split as split_ops
 from agelens.plans import features
 from agelens.plans.workspace import FITS_AT_ONCE, workspace
@@ -370,6 +370,19 @@ def approx_clinic_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
                       F.col("qs")[1].cast("int").alias("median"), F.col("qs")[2].cast("int").alias("q3"))
 
 
+# ---------------------------------------------------------------- population estimates
+
+def population_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survey-weighted mean of every measurement per sex and age bracket, with design-based standard errors."""
+    cells = {"sex_label": fn.sex_label(F.col(survey.SEX)), "age_bracket": fn.age_bracket(F.col(survey.AGE))}
+    return estimates.weighted_means(_cohort(spark, base_dir), cells, survey.MEASUREMENTS, survey.WEIGHT, survey.STRATUM, survey.UNIT)
+
+
+def age_standardized_biomarkers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Biomarker means per smoking status, sex and activity level, as if every group had the cohort's age mix."""
+    return estimates.standardized_means(_cohort(spark, base_dir), _subgroup_dims(), survey.MEASUREMENTS, fn.age_bracket(F.col(survey.AGE)))
+
+
 # ---------------------------------------------------------------- preparation and models
 
 def fitted_feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,6 +390,16 @@ def fitted_feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stat string, column string, value double")
 
 
+def sex_adjusted_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hemoglobin and creatinine of the model-ready rows, scored against train rows of the same sex.
+
+    The fitted step is kept, so later runs score new rows without fitting.
+    """
+    ws = workspace(spark, base_dir)
+    scored = ws.sex_scaler().transform(ws.clinical_rows())
+    return scored.select(survey.KEY, "split", "sex_label", "LBXHGB", "LBXSCR", "hemoglobin_z", "creatinine_z")
+
+
 def split_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready rows written partitioned by split and read back."""
     ws = workspace(spark, base_dir)
@@ -510,6 +533,35 @@ def gap_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.continuous_box_stats(rows, ["dimension", "level"], "bio_age_gap")
 
 
+def age_adjusted_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The test-row age gap less the part that a straight line on age explains.
+
+    The median adjusted gap per smoking status and activity level is written beside it.
+    """
+    gaps = _test_gaps(spark, base_dir)
+    rows = gaps.select(survey.KEY, survey.AGE, "smoking_status", "pa_level", "bio_age_gap",
+                       stats.residual(gaps, survey.AGE, "bio_age_gap").alias("adjusted_gap"))
+    levels = rows.select("adjusted_gap", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("level")) for d in ("smoking_status", "pa_level")])).alias("d"))
+    medians = stats.exact_quantiles(levels.select("d.*", "adjusted_gap").filter(F.col("level").isNotNull()),
+                                    ["dimension", "level"], "adjusted_gap", [0.5])
+    medians.select("dimension", "level", "n", F.col("value").alias("median_adjusted_gap")).write.parquet(
+        new_dir(spark, "adjusted_gap_medians"))
+    return rows
+
+
+def partial_record_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adults whom the eight-table join leaves out, scored with the kept preparation and model."""
+    ws = workspace(spark, base_dir)
+    adult = F.col(survey.AGE).between(survey.MIN_AGE, survey.MAX_AGE) & (F.col(survey.AGE) < survey.MAX_AGE)
+    tables = ws.tables()
+    rows = cohort_ops.attach_partial(tables | {"demographics": tables["demographics"].filter(adult)})
+    pred = model_ops.predict(ws.best_model(), ws.preparation().transform(rows))
+    gap = F.col("predicted_age") - F.col(survey.AGE)
+    return _write_read(pred.select(survey.KEY, survey.AGE, "missing_tables", "predicted_age", gap.alias("bio_age_gap"),
+                                   fn.gap_category(gap).alias("gap_category")), new_dir(spark, "partial_records"))
+
+
 def gap_category(spark: SparkSession, base_dir: str) -> DataFrame:
     gaps = _test_gaps(spark, base_dir)
     return gaps.select(survey.KEY, "bio_age_gap", fn.gap_category(F.col("bio_age_gap")).alias("gap_category"),
@@ -594,6 +646,16 @@ def shap_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.select(survey.KEY, "feature", "value", "shap", side.alias("side"))
 
 
+def inflection_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clinical value at which each key biomarker turns from lowering to raising predicted age."""
+    attr = workspace(spark, base_dir).clinical_attributions()
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"clinical_{f}").alias("clinical"),
+                                 F.col("shap")[survey.MODEL_FEATURES.index(f)].alias("shap")) for f in survey.CLINICAL_VALUES])
+    found = sign_thresholds(attr.select(F.explode(entries).alias("e")).select("e.*"))
+    features_ = spark.createDataFrame([(f,) for f in survey.CLINICAL_VALUES], "feature string")
+    return features_.join(found, "feature", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def shap_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per row: the nine largest |shap|, the rest as 'other', and running totals.
 
@@ -665,6 +727,36 @@ def protective_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("profile_id", "position", F.col("e").alias("flag"))
 
 
+def _survey_values() -> list[F.Column]:
+    """The survey's measurements under the names of the form's fields; non-response codes are NULL."""
+    value = {f: F.col(c) for f, c in survey.PROFILE_SURVEY_COLUMNS.items()}
+    value["sedentary"] = F.when(~value["sedentary"].isin(7777.0, 9999.0), value["sedentary"])
+    return [v.alias(f) for f, v in value.items()]
+
+
+def peer_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every measurement of each valid profile, placed among survey adults of the same sex and age bracket."""
+    fields = [f for f in survey.PROFILE_SURVEY_COLUMNS if f != "age"]
+    keys = ["sex", "bracket", "field"]
+    adults = cleaning.topcode_filter(_cohort(spark, base_dir)).select(
+        fn.sex_label(F.col(survey.SEX)).alias("sex"), fn.age_bracket(F.col(survey.AGE)).alias("bracket"), *_survey_values())
+    # Written as a table, since the rows are read more than once. A checkpoint would keep the conditions of the
+    # validation with them, which Spark then combines in every possible way.
+    profiles = _write_read(_valid_profiles(spark, base_dir).select(
+        "profile_id", "sex", fn.age_bracket(F.col("age")).alias("bracket"), *fields), new_dir(spark, "valid_profiles"))
+    rows = stats.long_form(profiles, fields, ids=["profile_id", "sex", "bracket"], column_name="field")
+    peers = stats.long_form(adults, fields, ids=["sex", "bracket"], column_name="field")
+    return reference.percentiles_among(rows, peers, keys).select("profile_id", "field", "value", "peers", "percentile")
+
+
+def clinic_population_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the distribution of each clinic's submitted values lies from the adult cohort's, per field."""
+    fields = list(survey.PROFILE_SURVEY_COLUMNS)
+    adults = cleaning.topcode_filter(_cohort(spark, base_dir)).select(*_survey_values())
+    rows = stats.long_form(prof.latest_versions(_profiles(spark, base_dir)), fields, ids=["clinic_id"], column_name="field")
+    return reference.distribution_shift(rows, stats.long_form(adults, fields, column_name="field"), "clinic_id", ["field"])
+
+
 def _scored_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid current profiles scored; invalid ones written to a quarantine table.
 

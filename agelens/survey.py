@@ -9,6 +9,8 @@ from __future__ import annotations
 KEY = "SEQN"
 AGE = "RIDAGEYR"
 SEX = "RIAGENDR"
+# Sampling design: exam weight, stratum, and sampling unit within its stratum.
+WEIGHT, STRATUM, UNIT = "WTMEC2YR", "SDMVSTRA", "SDMVPSU"
 
 # Survey tables in catalog order; the order is also the join order and decides
 # which table keeps a column name that appears twice.
@@ -62,7 +64,7 @@ MODEL_FEATURES = [*SCALED_COLUMNS, "INDFMPIR", "was_fasting_sample", "sex_encode
 REDUNDANT_COLUMNS = ["LBXHCT"]
 CAP_COLUMN = "PAD680"
 CAP_QUANTILE = 0.95
-MAX_AGE = 80.0
+MIN_AGE, MAX_AGE = 18.0, 80.0
 
 # Activity questionnaire: non-response codes and unit multipliers (per week).
 SENTINEL_CODES = (7777.0, 9999.0, 77777.0, 99999.0)
@@ -95,6 +97,15 @@ PROFILE_FIELDS = ["age", "sex", "height", "weight", "waist", "glucose", "hba1c",
                   "cholesterol", "triglycerides", "creatinine", "uric_acid", "calcium",
                   "alt", "ggt", "wbc", "rbc", "platelets", "mcv", "hemoglobin",
                   "sedentary", "pa_level", "smoking", "pir"]
+# The survey column that measures what a form field asks for.
+PROFILE_SURVEY_COLUMNS = {
+    "age": "RIDAGEYR", "height": "BMXHT", "weight": "BMXWT", "waist": "BMXWAIST", "glucose": "LBXSGL", "hba1c": "LBXGH",
+    "cholesterol": "LBXTC", "triglycerides": "LBXSTR", "creatinine": "LBXSCR", "uric_acid": "LBXSUA", "calcium": "LBXSCA",
+    "alt": "LBXSATSI", "ggt": "LBXSGTSI", "wbc": "LBXWBCSI", "rbc": "LBXRBCSI", "platelets": "LBXPLTSI", "mcv": "LBXMCVSI",
+    "hemoglobin": "LBXHGB", "sedentary": "PAD680", "pir": "INDFMPIR",
+}
+# The clinical value behind a scaled model feature: a column, or a ratio of two.
+CLINICAL_VALUES = {"log_LBXGH": "LBXGH", "WHtR": "WHtR", "LBXMCVSI": "LBXMCVSI", "log_LBXSCR": "LBXSCR"}
 # Scoring constants of the profile form: fixed sedentary cap and activity minutes per level.
 PROFILE_SEDENTARY_CAP = 720.0
 PROFILE_ACTIVITY_MINUTES = {PA_LOW: 60.0, PA_MEDIUM: 210.0, PA_HIGH: 450.0}

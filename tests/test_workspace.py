@@ -109,6 +109,60 @@ def test_attribution_jobs(spark, base):
     assert np.allclose(steps.sort_index(), ages.sort_index())
 
 
+def test_thresholds_agree_with_most_attributions(spark, base):
+    rows = q.workspace(spark, base).clinical_attributions().toPandas()
+    filled = q.workspace(spark, base).imputer().statistics()
+    raw = q.workspace(spark, base).split_rows().filter("split = 'test'").toPandas()
+    assert np.allclose(np.sort(rows["clinical_log_LBXGH"]), np.sort(raw["LBXGH"].fillna(filled["LBXGH"])))
+    found = {r["feature"]: r for r in q.inflection_thresholds(spark, base).collect()}
+    assert set(found) == set(survey.CLINICAL_VALUES)
+    for feature, best in found.items():
+        x = rows[f"clinical_{feature}"].to_numpy()
+        shap = np.vstack(rows["shap"])[:, survey.MODEL_FEATURES.index(feature)]
+        agree = {t: ((x < t) == (shap <= 0)).mean() for t in np.unique(x)}
+        top = max(agree.values())
+        assert best["n"] == len(x) and best["agreement"] == pytest.approx(top)
+        assert best["threshold"] == min(t for t, a in agree.items() if a == top)
+        for name, part in (("mean_below", shap[x < best["threshold"]]), ("mean_from", shap[x >= best["threshold"]])):
+            assert best[name] is None if not len(part) else best[name] == pytest.approx(part.mean(), abs=1e-9)
+
+
+def test_adjusted_gap_is_free_of_age(spark, base):
+    rows = q.age_adjusted_gap(spark, base).toPandas()
+    slope, start = np.polyfit(rows["RIDAGEYR"], rows["bio_age_gap"], 1)
+    assert np.allclose(rows["adjusted_gap"], rows["bio_age_gap"] - start - slope * rows["RIDAGEYR"], atol=1e-8)
+    assert abs(rows["adjusted_gap"].mean()) < 1e-9 and abs(np.corrcoef(rows["adjusted_gap"], rows["RIDAGEYR"])[0, 1]) < 1e-9
+
+
+def test_scores_within_each_sex(spark, base):
+    rows = q.sex_adjusted_scores(spark, base).toPandas()
+    assert len(rows) == q.model_ready_tables(spark, base).count()
+    for label, part in rows.groupby("sex_label"):
+        train = part[part["split"] == "train"]
+        for c, z in (("LBXHGB", "hemoglobin_z"), ("LBXSCR", "creatinine_z")):
+            assert np.allclose(part[z], (part[c] - train[c].mean()) / train[c].std(ddof=0)), label
+    assert rows[rows["sex_label"].isna()]["hemoglobin_z"].isna().all()
+
+
+def test_partial_records_are_scored_without_fitting(spark, base, monkeypatch):
+    q.age_model_training(spark, base)
+    monkeypatch.setattr(plans, "_WORKSPACES", {})  # what a new process starts with
+
+    def no_fit(*_, **__):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(models, "fit_model", no_fit)
+    monkeypatch.setattr(plans.features, "fit_preparation", no_fit)
+    found = q.partial_record_scoring(spark, base).toPandas()
+    tables = {name: spark.read.parquet(table_path(base, name)).toPandas() for name in survey.CATALOG}
+    adults = tables.pop("demographics").query("18 <= RIDAGEYR < 80")
+    want = {k: [name for name, t in tables.items() if k not in set(t["SEQN"])] for k in adults["SEQN"]}
+    want = {k: missing for k, missing in want.items() if missing}
+    assert {r.SEQN: list(r.missing_tables) for r in found.itertuples()} == want
+    assert not set(found["SEQN"]) & set(q.cohort_merge(spark, base).toPandas()["SEQN"])
+    assert np.allclose(found["bio_age_gap"], found["predicted_age"] - found["RIDAGEYR"])
+
+
 def test_stream_gives_the_batch_scores(spark, base):
     batch = q.profile_scoring(spark, base)
     for _ in range(2):
