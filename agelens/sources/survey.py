@@ -125,6 +125,33 @@ def read_xport_table(spark: SparkSession, paths: str, name: str) -> DataFrame:
     return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in declared.fieldNames()])
 
 
+def ingest_library(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Write each member of one transport file as a typed table ``out_dir/<member>.parquet``; returns all records.
+
+    Which members there are and what they hold is learned from the file. One row per
+    record: ``member``, ``member_position`` from 1, the participant key (NULL for a
+    member without it), and the record's other values in column order as
+    ``numbers`` and ``texts``. Missing numbers are NULL and keep their place.
+    """
+    from agelens.sources.xport import read_library
+
+    parts = []
+    for position, (member, table) in enumerate(read_library(spark, path).items(), start=1):
+        where = table_path(out_dir, member)
+        has_key = survey.KEY in table.columns
+        (table.withColumn(survey.KEY, F.col(survey.KEY).cast("long")) if has_key else table).write.parquet(where)
+        kinds = {"double": [], "string": []}
+        for name, kind in table.dtypes:
+            if name != survey.KEY:
+                kinds[kind].append(F.col(f"`{name}`"))
+        parts.append(spark.read.parquet(where).select(
+            F.lit(member).alias("member"), F.lit(position).alias("member_position"),
+            (F.col(survey.KEY) if has_key else F.lit(None).cast("long")).alias(survey.KEY),
+            F.array(*kinds["double"]).cast("array<double>").alias("numbers"),
+            F.array(*kinds["string"]).cast("array<string>").alias("texts")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ingest_xport(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Rows of every table's transport files, tagged with ``table_name``.
 

@@ -12,16 +12,20 @@ decodes it with numpy into one Arrow batch. The driver reads file headers only.
 
 Usage::
 
-    spark.dataSource.register(XportDataSource)
-    spark.read.format("xport").load("/data/demographics/*.xpt")
+    read_xport(spark, "/data/demographics/*.xpt")   # one table, from the first member of each file
+    read_library(spark, "/data/release.xpt")        # every member of a file as a table of its own
 
-Only the first member of a file is read (survey files hold one data set).
+A file may hold several members (data sets). No header tells where a member ends,
+so ``find_members`` searches for the next one's header, which always starts at a
+multiple of 80 bytes; large files are searched by many tasks.
 """
 
 from __future__ import annotations
 
 import glob as globlib
+import json
 import os
+import re
 import struct
 from dataclasses import dataclass
 
@@ -33,12 +37,17 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 RECORD = 80
 LIBRARY_PREFIX = b"HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!"
 MEMBER_PREFIX = b"HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!"
+DSCRPTR_PREFIX = b"HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!"
 NAMESTR_PREFIX = b"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!"
 OBS_PREFIX = b"HEADER RECORD*******OBS     HEADER RECORD!!!!!!!"
 # First bytes that mark a missing number: '.', '_' and the letters A-Z.
 MISSING_MARKS = bytes([0x2E, 0x5F, *range(0x41, 0x5B)])
 # Records per partition when splitting a file.
 RECORDS_PER_SPLIT = 500_000
+# The library header comes first; the first member starts behind it.
+FIRST_MEMBER = 3 * RECORD
+# Bytes that one task searches for member headers.
+SEARCH_BYTES = 800_000 * RECORD
 
 
 class XportFormatError(ValueError):
@@ -53,6 +62,16 @@ class Variable:
     position: int
 
 
+@dataclass(frozen=True)
+class Member:
+    """One data set of a file: its name and its bytes, header included."""
+
+    path: str
+    name: str
+    start: int
+    end: int
+
+
 @dataclass(frozen=True)
 class Layout:
     variables: tuple
@@ -125,22 +144,76 @@ def read_range(path: str, start: int, length: int) -> bytes:
         return f.read_at(length, start)
 
 
-def read_layout(path: str) -> Layout:
-    """Parse the headers of the first member of a transport file."""
-    size = file_size(path)
-    head = read_range(path, 0, min(size, 64 * 1024))
-    if not head.startswith(LIBRARY_PREFIX) or head[240:240 + len(MEMBER_PREFIX)] != MEMBER_PREFIX:
+def member_starts(path: str, start: int, length: int) -> list[tuple[int, str]]:
+    """Place and name of every member whose header lies in the given bytes; ``start`` is a multiple of 80."""
+    block = read_range(path, start, length + 3 * RECORD)
+    found = []
+    for m in re.finditer(re.escape(MEMBER_PREFIX), block[:length + len(MEMBER_PREFIX) - 1]):
+        at = m.start()
+        if at % RECORD == 0 and block[at + RECORD:].startswith(DSCRPTR_PREFIX):
+            found.append((start + at, block[at + 2 * RECORD + 8: at + 2 * RECORD + 16].decode("latin1").rstrip()))
+    return found
+
+
+def _members(path: str, size: int, found: list[tuple[int, str]]) -> list[Member]:
+    """Each member ends where the next one starts."""
+    if not found or found[0][0] != FIRST_MEMBER or not read_range(path, 0, RECORD).startswith(LIBRARY_PREFIX):
         raise XportFormatError(f"not a SAS transport version 5 file: {path}")
+    ends = [start for start, _ in found[1:]] + [size]
+    return [Member(path, name, start, end) for (start, name), end in zip(found, ends, strict=True)]
+
+
+def find_members(spark, paths: str, search_bytes: int = SEARCH_BYTES) -> list[Member]:
+    """Every member of the files (comma-separated paths or globs), in file order.
+
+    Each task searches one range of bytes; only places and names come back.
+    """
+    from agelens.session import ship_by_value
+
+    ship_by_value(__name__)
+    sizes = {path: file_size(path) for path in expand(paths)}
+    ranges = [(path, start) for path, size in sizes.items() for start in range(0, max(size, 1), search_bytes)]
+
+    def search(batches):
+        for batch in batches:
+            found = [(path, at, name) for path, start in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                     for at, name in member_starts(path, start, search_bytes)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.string()))],
+                                             names=["path", "start", "name"])
+
+    tasks = spark.createDataFrame(ranges, "path string, start bigint").repartition(len(ranges))
+    found: dict[str, list] = {path: [] for path in sizes}
+    for path, at, name in tasks.mapInArrow(search, "path string, start bigint, name string").collect():
+        found[path].append((at, name))
+    return [member for path, size in sizes.items() for member in _members(path, size, sorted(found[path]))]
+
+
+def first_member(path: str) -> Member:
+    """The first member of one file, searched for here and now."""
+    size, found = file_size(path), []
+    for start in range(0, size, SEARCH_BYTES):
+        found += member_starts(path, start, SEARCH_BYTES)
+        if len(found) > 1:
+            break
+    return _members(path, size, found)[0]
+
+
+def read_layout(path: str, member: Member | None = None) -> Layout:
+    """Parse the headers of a member of a transport file, the first one by default."""
+    member = member or first_member(path)
+    at, size = member.start, member.end - member.start
+    head = read_range(path, at, min(size, 64 * 1024))
     try:
-        namestr_len = int(head[314:318].decode("ascii"))
-        header = head[560:640]
+        namestr_len = int(head[74:78].decode("ascii"))
+        header = head[4 * RECORD: 5 * RECORD]
         if not header.startswith(NAMESTR_PREFIX):
             raise XportFormatError(f"no variable descriptors in {path}")
         count = int(header[54:58].decode("ascii"))
-        start = 640
+        start = 5 * RECORD
         need = start + count * namestr_len
-        if need + RECORD > len(head):
-            head = read_range(path, 0, min(size, need + 2 * RECORD))
+        # Descriptors are padded to whole records, counted from the member's start, which is a multiple of 80.
+        if need + 2 * RECORD > len(head):
+            head = read_range(path, at, min(size, need + 2 * RECORD))
         variables = []
         for i in range(count):
             rec = head[start + i * namestr_len: start + (i + 1) * namestr_len]
@@ -154,11 +227,11 @@ def read_layout(path: str) -> Layout:
         if isinstance(exc, XportFormatError):
             raise
         raise XportFormatError(f"unreadable SAS transport header in {path}: {exc}") from exc
-    data_start = obs + RECORD
+    data_start = at + obs + RECORD
     record_length = sum(v.length for v in variables)
     if record_length <= 0:
         raise XportFormatError(f"empty record layout in {path}")
-    records = (size - data_start) // record_length
+    records = (member.end - data_start) // record_length
     # The last 80-byte block is padded with blanks; whole blank records there are padding.
     if records:
         tail_start = data_start + max(0, records - RECORD // record_length - 1) * record_length
@@ -212,59 +285,78 @@ def expand(paths: str) -> list[str]:
 # ---------------------------------------------------------------- data source
 
 class XportPartition(InputPartition):
-    def __init__(self, path: str, first: int, last: int):
-        super().__init__((path, first, last))
-        self.path, self.first, self.last = path, first, last
+    def __init__(self, member: Member, first: int, last: int):
+        super().__init__((member, first, last))
+        self.member, self.first, self.last = member, first, last
 
 
 class XportReader(DataSourceReader):
-    def __init__(self, paths: list[str], layout: Layout, per_split: int):
-        self.paths, self.layout, self.per_split = paths, layout, per_split
+    def __init__(self, members: list[Member], layout: Layout, per_split: int):
+        self.members, self.layout, self.per_split = members, layout, per_split
 
     def partitions(self):
         parts = []
-        for path in self.paths:
-            layout = read_layout(path)
+        for member in self.members:
+            layout = read_layout(member.path, member)
             if [v.name for v in layout.variables] != [v.name for v in self.layout.variables]:
-                raise XportFormatError(f"{path} has a different variable layout than {self.paths[0]}")
+                raise XportFormatError(f"{member.path} has a different variable layout than {self.members[0].path}")
             for first in range(0, layout.records, self.per_split):
-                parts.append(XportPartition(path, first, min(layout.records, first + self.per_split)))
-        return parts or [XportPartition(self.paths[0], 0, 0)]
+                parts.append(XportPartition(member, first, min(layout.records, first + self.per_split)))
+        return parts or [XportPartition(self.members[0], 0, 0)]
 
     def read(self, partition):
         if partition.last <= partition.first:
             return iter(())
-        layout = read_layout(partition.path)
+        path = partition.member.path
+        layout = read_layout(path, partition.member)
         start = layout.data_start + partition.first * layout.record_length
-        block = read_range(partition.path, start, (partition.last - partition.first) * layout.record_length)
+        block = read_range(path, start, (partition.last - partition.first) * layout.record_length)
         return iter([decode(block, layout)])
 
 
 class XportDataSource(DataSource):
-    """``spark.read.format("xport").load(paths)``; option ``recordsPerSplit``."""
+    """``spark.read.format("xport").load(paths)``; options ``recordsPerSplit`` and ``members``.
+
+    ``members`` lists the members to read as JSON. Without it, the first member of
+    each file is searched for while the read is planned.
+    """
 
     @classmethod
     def name(cls):
         return "xport"
 
-    def _paths(self) -> list[str]:
-        return expand(self.options.get("path") or self.options.get("paths", ""))
+    def _members(self) -> list[Member]:
+        known = self.options.get("members")
+        if known:
+            return [Member(*m) for m in json.loads(known)]
+        return [first_member(p) for p in expand(self.options.get("path") or self.options.get("paths", ""))]
 
     def schema(self):
-        return spark_schema(read_layout(self._paths()[0]))
+        first = self._members()[0]
+        return spark_schema(read_layout(first.path, first))
 
     def reader(self, schema):
-        paths = self._paths()
+        members = self._members()
         per_split = int(self.options.get("recordsPerSplit", RECORDS_PER_SPLIT))
-        return XportReader(paths, read_layout(paths[0]), per_split)
+        return XportReader(members, read_layout(members[0].path, members[0]), per_split)
 
 
-def read_xport(spark, paths: str, records_per_split: int = RECORDS_PER_SPLIT):
-    """A DataFrame over transport files (comma-separated paths or globs)."""
+def read_members(spark, members: list[Member], records_per_split: int = RECORDS_PER_SPLIT):
+    """A DataFrame over members that share one layout."""
     from agelens.session import ship_by_value
 
     ship_by_value(__name__)
     spark.dataSource.register(XportDataSource)
-    expand(paths)
-    return (spark.read.format("xport").option("recordsPerSplit", str(records_per_split))
-            .load(paths))
+    listed = json.dumps([[m.path, m.name, m.start, m.end] for m in members])
+    return spark.read.format("xport").option("recordsPerSplit", str(records_per_split)).option("members", listed).load()
+
+
+def read_xport(spark, paths: str, records_per_split: int = RECORDS_PER_SPLIT):
+    """A DataFrame over the first member of each transport file (comma-separated paths or globs)."""
+    first = [m for m in find_members(spark, paths) if m.start == FIRST_MEMBER]
+    return read_members(spark, first, records_per_split)
+
+
+def read_library(spark, path: str, records_per_split: int = RECORDS_PER_SPLIT) -> dict:
+    """Every member of a transport file as a DataFrame, by name and in file order."""
+    return {m.name: read_members(spark, [m], records_per_split) for m in find_members(spark, path)}

@@ -52,6 +52,41 @@ def test_reads_records_split_across_partitions(spark, tmp_path):
     assert got == sorted((a, b, c.rstrip(" ")) for a, b, c in rows)
 
 
+@pytest.mark.parametrize("search_bytes", [80, 800, xport.SEARCH_BYTES])
+def test_every_member_of_a_file_becomes_its_own_table(spark, tmp_path, search_bytes):
+    """Made-up members: one whose text looks like a header, one without records, and one with other columns."""
+    looks = (xport.MEMBER_PREFIX + b"x").decode()
+    members = [([("SEQN", True, 8), ("NOTE", False, 60)], [(1.0, looks), (2.0, " b")]),
+               ([("SEQN", True, 8)], []),
+               ([("X", True, 8), ("U", False, 2), ("SEQN", True, 8)], [(None, "", 3.0), (0.0, "W", 4.0), (0.0, "W", 4.0)])]
+    whole = b""
+    for k, (columns, rows) in enumerate(members):
+        _xpt(tmp_path / "one.xpt", columns, rows)
+        data = (tmp_path / "one.xpt").read_bytes()
+        data = data[:408] + f"PART{k}   ".encode() + data[416:]
+        whole += data if k == 0 else data[xport.FIRST_MEMBER:]
+    path = tmp_path / "all.xpt"
+    path.write_bytes(whole)
+    found = xport.find_members(spark, str(path), search_bytes)
+    assert [m.name for m in found] == ["PART0", "PART1", "PART2"]
+    for member, (columns, rows) in zip(found, members, strict=True):
+        table = xport.read_members(spark, [member])
+        assert table.columns == [c[0] for c in columns]
+        assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, rows))
+    assert xport.read_xport(spark, str(path)).count() == 2
+
+
+def test_release_is_unpacked_into_typed_tables(spark, tmp_path):
+    from agelens.sources.survey import ingest_library
+
+    path = str(tmp_path / "one.xpt")
+    _xpt(path, [("A", True, 8), ("SEQN", True, 8), ("U", False, 3)], [(None, 7.0, " x"), (1.5, 8.0, "")])
+    rows = ingest_library(spark, path, str(tmp_path / "out")).orderBy("SEQN").collect()
+    assert [(r["SEQN"], r["numbers"], r["texts"]) for r in rows] == [(7, [None], [" x"]), (8, [1.5], [""])]
+    stored = spark.read.parquet(str(tmp_path / "out" / f"{rows[0]['member']}.parquet"))
+    assert dict(stored.dtypes) == {"A": "double", "SEQN": "bigint", "U": "string"}
+
+
 def test_missing_and_invalid_files_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nope.xpt"):
         xport.read_xport(spark, str(tmp_path / "nope.xpt"))
