@@ -170,28 +170,61 @@ def template(pages: list[list[Token]]) -> set[Token]:
     return shared
 
 
+def repeated_parts(page: list[Token], shared: set[Token], places: dict[tuple[str, ...], str]) -> set[int]:
+    """Positions of the template's texts that stand in a container of their own.
+
+    A repeated text next to text of the page's own, such as the heading above a
+    recipe's list, belongs to what it stands with. Lists and tables are part of
+    the container around them, and so is everything within an article. A header
+    element counts as the container that it heads.
+    """
+    opened: dict[tuple[str, ...], int] = {}  # where the latest container of each kind opens
+    holders: dict[int, int] = {}
+    filled: set[int] = set()
+    for k, (path, text) in enumerate(page):
+        if text is None:
+            opened[path] = k
+            continue
+        while path and path[-1].split(" ", 1)[0] == "header":
+            path = path[:-1]
+        if page[k] in shared:
+            holders[k] = opened.get(path, -1)
+            continue
+        if places[page[k][0]] == "aside":
+            continue
+        filled.add(opened.get(path, -1))
+        while path and (places[path] == "article" or path[-1].split(" ", 1)[0] in SCOPES):
+            path = path[:-1]
+            filled.add(opened.get(path, -1))
+    return {k for k, holder in holders.items() if holder not in filled}
+
+
 def extract_group(pages: list[str]) -> list[str]:
     """The main text of each page; all pages are from one host.
 
     That is what a page fills into the slots of the template within its article
     element, or, without such an element, outside of what is marked as something
-    else. A host may hold only copies of one article, which then look like a
-    template: if that makes up half of the text in all articles or more, it stays.
-    Where names mark every article of a page as something else, the longer one
-    of these articles and the text outside is the main text.
+    else, with the template's texts that stand among it. A host may hold only
+    copies of one article, which then look like a template: if that makes up half
+    of the text in all articles or more, it stays. Where names mark every article
+    of a page as something else, the longer one of these articles and the text
+    outside is the main text.
     """
     parsed = [tokens(p) for p in pages]
     shared = template(parsed)
     places = {path: place(path) for page in parsed for path, _ in page}
-    articles = [token for page in parsed for token in page if token[1] is not None and places[token[0]] == "article"]
-    repeated = sum(len(text) for path, text in articles if (path, text) in shared)
-    notices = shared if 2 * repeated < sum(len(text) for _, text in articles) else set()
+    apart = [repeated_parts(page, shared, places) for page in parsed]
+    lengths = [(len(text), k in alone) for page, alone in zip(parsed, apart, strict=True)
+               for k, (path, text) in enumerate(page) if text is not None and places[path] == "article"]
+    copies = 2 * sum(n for n, alone in lengths if alone) >= sum(n for n, _ in lengths)
     out = []
-    for page in parsed:
-        kept = [text for path, text in page if text is not None and places[path] == "article" and (path, text) not in notices]
+    for page, alone in zip(parsed, apart, strict=True):
+        notices = set() if copies else alone
+        texts = [(k, path, text) for k, (path, text) in enumerate(page) if text is not None]
+        kept = [text for k, path, text in texts if places[path] == "article" and k not in notices]
         if not kept:
-            outside = [text for path, text in page if text is not None and places[path] == "open" and (path, text) not in shared]
-            marked = [text for path, text in page if text is not None and place(path, around=False) == "article" and (path, text) not in notices]
+            outside = [text for k, path, text in texts if places[path] == "open" and k not in alone]
+            marked = [text for k, path, text in texts if place(path, around=False) == "article" and k not in notices]
             kept = max(outside, marked, key=lambda texts: sum(map(len, texts)))
         out.append("\n".join(kept))
     return out
@@ -201,19 +234,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Adds `main_text` to every page (`url`, `html`).
 
     The pages of a host with very many are spread evenly over groups of about
-    PAGES, each with a template of its own. A null or empty page has an empty
-    text, and pages without a host share one template. An earlier column of that
-    name is replaced.
+    PAGES, each with a template of its own. The values of a row decide its group,
+    so the result does not depend on how the table is stored. A null or empty page
+    has an empty text, and pages without a host share one template. An earlier
+    column of that name is replaced.
     """
     kept = pages.drop("main_text")
     names = kept.columns
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     # Only hosts with several groups are sent to all tasks: one for every 150 pages at most.
     large = (kept.groupBy(host.alias("host")).agg(F.round(F.count("*") / PAGES).cast("long").alias("groups")).filter("groups > 1"))
-    rows = kept.select(F.struct(*names).alias("row"), host.alias("host"), F.xxhash64(F.monotonically_increasing_id()).alias("spread"))
+    hashed = [name for name, kind in kept.dtypes if "map<" not in kind and "variant" not in kind]  # Spark hashes no others
+    rows = kept.select(F.struct(*names).alias("row"), host.alias("host"), F.xxhash64(*hashed).alias("spread"))
     dealt = rows.join(F.broadcast(large), "host", "left").select(
-        "row", "host", F.pmod("spread", F.coalesce("groups", F.lit(1))).alias("part"))
-    laid = dealt.repartition("host", "part").sortWithinPartitions("host", "part")
+        "row", "host", F.pmod("spread", F.coalesce("groups", F.lit(1))).alias("part"), "spread")
+    laid = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "spread")
 
     def extract(batches):
         rest = None
@@ -225,14 +260,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
             if not rows:
                 continue
             keys = list(zip(rows.column("host").to_pylist(), rows.column("part").to_pylist(), strict=True))
-            starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
-            if batch is None:
-                starts.append(len(keys))
-            else:  # the last group may go on in the next batch
-                rest = rows.slice(starts[-1])
-            row = rows.slice(0, starts[-1]).column("row")
+            ends = [k for k in range(1, len(keys)) if keys[k] != keys[k - 1]] + [len(keys)]
+            cuts = [0]
+            for end in ends:
+                while end - cuts[-1] >= 2 * PAGES:  # equal rows may all fall into one group
+                    cuts.append(cuts[-1] + PAGES)
+                if end < len(keys) or batch is None:  # the last group may go on in the next batch
+                    cuts.append(end)
+            if batch is not None:
+                rest = rows.slice(cuts[-1])
+            row = rows.slice(0, cuts[-1]).column("row")
             sources = row.field("html").to_pylist()
-            done = [text for a, b in zip(starts, starts[1:], strict=False) for text in extract_group([s or "" for s in sources[a:b]])]
+            done = [text for a, b in zip(cuts, cuts[1:], strict=False) for text in extract_group([s or "" for s in sources[a:b]])]
             yield pa.RecordBatch.from_arrays([*row.flatten(), pa.array(done, pa.string())], names=[*names, "main_text"])
 
     return laid.mapInArrow(extract, extended(kept, "main_text string"))

@@ -22,7 +22,7 @@ def test_article_only():
 
 
 def test_template_of_pages_without_an_article():
-    page = "<body><div>Our site</div><div><p>Story {0}</p><p>Same end</p></div><div>All rights kept</div></body>"
+    page = "<body><div>Our site</div><div><p>Story {0}</p></div><div><p>Join us</p><ul><li>Now</ul></div><div>All rights kept</div></body>"
     got = extract_group([page.format(k) for k in range(4)])
     assert got == [f"Story {k}" for k in range(4)]
     assert extract_group(["", "no tags at all", "<p", "a < b <i>c</i>"]) == ["", "no tags at all", "<p", "a < b c"]
@@ -40,13 +40,24 @@ def test_template_classes_nest_and_keep_their_order():
 
 def test_notices_within_the_article():
     # Made-up pages: a marked advert and a repeated notice stand among the paragraphs of each article.
-    page = ('<body><article id="post-{0}"><h1>Title {0}</h1><p class="ad">Buy {0}<p>Story {0} is long enough</p><p>Join us</p>'
+    page = ('<body><article id="post-{0}"><h1>Title {0}</h1><p class="ad">Buy {0}<p>Story {0} is long enough</p><div><p>Join us</p></div>'
             '<ul><li class="share">Send<ul><li>x</li></ul>it<li>Point {0}</ul></article></body>')
     assert extract_group([page.format(k) for k in range(4)]) == [f"Title {k}\nStory {k} is long enough\nPoint {k}" for k in range(4)]
     copies = extract_group([page.format(1)] * 4)
     assert copies == ["Title 1\nStory 1 is long enough\nJoin us\nPoint 1"] * 4
 
 
+def test_repeated_headings_stay():
+    # Made-up recipes: every one has the same two headings, and most sites repeat a notice in a container of its own.
+    body = "<header><h1>Recipe</h1></header><h2>Ingredients</h2><ul><li>{0} eggs</ul>{1}<section><h2>Method</h2><div><p>Boil for {0} minutes</p></div></section>"
+    notice = "<div><p>Our book is out</p></div>"
+    for around in ("<body><nav>Menu</nav><article>{}</article></body>", "<body><div>Our site</div><main>{}</main><div>Imprint</div></body>"):
+        got = extract_group([around.format(body.format(k, notice)) for k in range(5)])
+        assert got == [f"Recipe\nIngredients\n{k} eggs\nMethod\nBoil for {k} minutes" for k in range(5)]
+    plain = "<body><div>Our site</div><div><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Boil for {0} minutes</p></div>" + notice
+    assert extract_group([plain.format(k) for k in range(5)]) == [f"Ingredients\n{k} eggs\nMethod\nBoil for {k} minutes" for k in range(5)]
+
+
 def test_names_around_the_article():
     text = "<p>The whole story</p><div class='share'>Send it</div>"
     for page in ("<body class='single has-sidebar'><article>{}</article></body>", "<body class='sidebar'><main>{}</main></body>",
@@ -63,6 +74,16 @@ def test_every_page_of_a_large_host_gets_a_template(spark):
         assert {r.page_id: r.main_text for r in extract_text(frame).collect()} == {k: f"Story {k}" for k in range(n)}
 
 
+def test_storage_does_not_decide(spark):
+    # Made-up pages of one host; a notice repeats on a part of them only, so groups of other pages would give other texts.
+    page = "<body><div>Our site</div><div><p>Story {0}</p></div><div><p>Offer {1}</p></div></body>"
+    rows = [(k, f"http://a.example/{k}", page.format(k, k % 40)) for k in range(450)] + [(900, "http://a.example/", page.format(0, 0))] * 450
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = [sorted((r.page_id, r.main_text) for r in extract_text(f).collect())
+             for f in (frame.coalesce(1), frame.orderBy("html", "page_id").repartition(7))]
+    assert texts[0] == texts[1] and len(texts[0]) == 900
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "http://a.example/1", "", 2), (3, "http://a.example/1", PAGE, 3), (3, "http://a.example/1", PAGE, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
