@@ -216,7 +216,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near duplicates: of each class, the document with the smallest id stays, and of a repeated row one."""
     found = cut_lineage(near_duplicates(docs, similarity).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
-                        .filter("doc_id <> class_id OR rows > 1"))
-    # Only repeated rows are compared with each other, so that all other texts stay where they are.
-    once = docs.join(found.filter("doc_id = class_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+                        .filter("doc_id IS NOT NULL AND (doc_id <> class_id OR rows > 1)"))
+    # A null-safe comparison adds no filter of its own to `docs`, so both joins share one shuffle of the texts.
+    same = docs["doc_id"].eqNullSafe(found["doc_id"])
+    # Only repeated rows are compared with each other.
+    once = docs.join(found.filter("doc_id = class_id"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, same, "left_anti").union(once)
