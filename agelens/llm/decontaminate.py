@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from agelens.llm.words import extended, slices, texts, words
 from agelens.session import cut_lineage
 
 WINDOW = 10
-BROADCAST_BYTES = 64 << 20  # benchmark text sent to every executor at once; more text is scanned in several parts
+BROADCAST_BYTES = 32 << 20  # benchmark text sent to every executor at once (as windows up to 400 MB); more text is scanned in several parts
 
 _HIT_SCHEMA = "n_words bigint, hit_words array<int>, item_ids array<string>"
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -22,30 +24,77 @@ _BITS = 22
 _ROW = "__row_number"
 
 
+def _hash(columns, n: int, factor: int) -> np.ndarray:
+    mixed = np.zeros(n, np.uint64)
+    for column in columns:
+        mixed = mixed * np.uint64(factor) + column
+    return mixed
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _BITS)
+
+
+class Windows:
+    """All different windows of one size: sorted hashes, where each stands in the items' words, and which items hold it."""
+
+    def __init__(self, row: np.ndarray, starts: np.ndarray, counts: np.ndarray, items: np.ndarray, size: int):
+        self.size = size
+        owner = np.repeat(items, counts)
+        places = np.arange(len(owner)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        for factor in count(0x9E3779B97F4A7C15, 2):  # the next one if two different windows have the same hash
+            hashes = _hash((row[places + k] for k in range(size)), len(places), factor)
+            order = np.lexsort((owner, hashes))
+            ordered, at = hashes[order], places[order]
+            new = np.append(True, ordered[1:] != ordered[:-1])
+            same = ~new[1:]
+            if all((row[at[1:][same] + k] == row[at[:-1][same] + k]).all() for k in range(size)):
+                break
+        self.factor, self.hashes, self.places = factor, ordered[new], at[new].astype(np.uint32)
+        owner = owner[order]
+        own = new | np.append(True, owner[1:] != owner[:-1])  # an item counts once for each window
+        self.owners = owner[own].astype(np.uint32)
+        self.ends = np.append(np.flatnonzero(new[own])[1:], len(self.owners))
+        self.marks = np.zeros(1 << _BITS, bool)
+        self.marks[_marks(self.hashes)] = True
+
+    def find(self, row: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows stand in `row`, and which; `known` are the words of the items."""
+        n = max(len(row) - self.size + 1, 0)
+        hashes = _hash((row[k: n + k] for k in range(self.size)), n, self.factor)
+        at = np.flatnonzero(self.marks[_marks(hashes)])
+        which = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        for k in range(self.size):
+            equal = row[at + k] == known[self.places[which] + np.uint32(k)]
+            at, which = at[equal], which[equal]
+        return at, which
+
+    def holders(self, which: int) -> np.ndarray:
+        return self.owners[self.ends[which - 1] if which else 0: self.ends[which]]
+
+
 class WindowSet:
-    """The windows of all benchmark items as a hash set over word numbers."""
+    """The windows of benchmark items, found by hash and verified on the items' words.
+
+    It takes about 30 bytes for each word of the items, and about 150 for each different word.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
         self.numbers: dict[bytes, int] = {}
-        self.items: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        self.ids: list[str] = []
+        row, sizes = array("I"), []
         for item_id, text in items:
-            row = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)]
-            size = min(window, len(row))
-            for k in range(len(row) - size + 1 if row else 0):
-                self.items[tuple(row[k: k + size])].add(item_id)
-        self.sizes = {}
-        for size in sorted({len(w) for w in self.items}):
-            own = np.array([w for w in self.items if len(w) == size], np.uint64)
-            marks = np.zeros(1 << _BITS, bool)
-            marks[self._hash(own.T, len(own))] = True
-            self.sizes[size] = marks
-
-    @staticmethod
-    def _hash(columns, n: int) -> np.ndarray:
-        mixed = np.zeros(n, np.uint64)
-        for column in columns:
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + column
-        return (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _BITS)
+            own = words(text)
+            if own:
+                row.extend([self.numbers.setdefault(w, len(self.numbers) + 1) for w in own])
+                sizes.append(len(own))
+                self.ids.append(item_id)
+        self.row, lengths = np.array(row, np.uint32), np.array(sizes, np.int64)
+        starts, used = np.cumsum(lengths) - lengths, np.minimum(lengths, window)
+        self.sizes = []
+        for size in np.unique(used).tolist():
+            own = np.flatnonzero(used == size)
+            self.sizes.append(Windows(self.row, starts[own], lengths[own] - size + 1, own, size))
 
     def scan(self, docs: list[bytes]) -> list[tuple[int, list[int], list[str]]]:
         """Per document: its number of words, the places of words inside any window, and the items found."""
@@ -56,20 +105,18 @@ class WindowSet:
             counts.append(len(own))
             row += [known(w, 0) for w in own]
             row.append(0)  # no window holds word 0, so none reaches into the next document
-        row = np.array(row, np.uint64)
-        hits, items = defaultdict(set), defaultdict(set)
-        for size, marks in self.sizes.items():
-            n = len(row) - size + 1
-            if n <= 0:
-                continue
-            for at in np.flatnonzero(marks[self._hash([row[k: n + k] for k in range(size)], n)]).tolist():
-                found = self.items.get(tuple(row[at: at + size].tolist()))
-                if found:
-                    doc = int(np.searchsorted(starts, at, side="right")) - 1
-                    hits[doc].update(range(at - starts[doc], at - starts[doc] + size))
-                    items[doc] |= found
-        return [(n, sorted(hits[k]) if k in hits else [], sorted(items[k]) if k in items else [])
-                for k, n in enumerate(counts)]
+        row = np.array(row, np.uint32)
+        hit = np.zeros(len(row), bool)
+        items = defaultdict(set)
+        for windows in self.sizes:
+            at, which = windows.find(row, self.row)
+            for k in range(windows.size):
+                hit[at + k] = True
+            found = np.searchsorted(starts, at, side="right") - 1
+            for doc, window in set(zip(found.tolist(), which.tolist(), strict=True)):
+                items[doc].update(windows.holders(window).tolist())
+        return [(n, np.flatnonzero(hit[start: start + n]).tolist() if k in items else [], sorted({self.ids[i] for i in items.get(k, ())}))
+                for k, (start, n) in enumerate(zip(starts, counts, strict=True))]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFrame:

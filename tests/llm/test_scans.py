@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
 
 from agelens.llm import queries
-from agelens.llm.decontaminate import cut_words, decontaminate, find_passages
+from agelens.llm.decontaminate import WindowSet, cut_words, decontaminate, find_passages
 from agelens.llm.license_scan import TokenAutomaton, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -80,6 +81,27 @@ def test_benchmark_passages_of_all_documents(spark, data_dir, size):
         assert row.items_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
 
 
+def test_windows_that_repeat_or_share_a_hash(monkeypatch):
+    # Few different words, so that windows repeat within and between items. Factor 0 makes most hashes equal; the next one must be taken.
+    monkeypatch.setattr("agelens.llm.decontaminate.count", lambda first, step: iter([0, first]))
+    pick = random.Random(4)
+    text = lambda most: " ".join(pick.choices("abc", k=pick.randrange(most)))
+    items = [(str(k % 25), text(12)) for k in range(30)]
+    docs = [text(60) for _ in range(40)]
+    windows = WindowSet([(i, t.encode()) for i, t in items], 6)
+    assert all(w.factor for w in windows.sizes if w.size > 1)
+    for doc, (n, hit, found) in zip(docs, windows.scan([d.encode() for d in docs]), strict=True):
+        count, names = _passages(doc.split(), [(i, t.split()) for i, t in items], 6)
+        assert (n, len(hit), found) == (len(doc.split()), count, sorted(set(names)))
+
+
+def test_size_of_the_window_set():
+    pick = random.Random(5)
+    items = [(str(k), " ".join(str(pick.randrange(2000)) for _ in range(200)).encode()) for k in range(1000)]
+    (windows,) = WindowSet(items, 10).sizes
+    assert windows.hashes.nbytes + windows.places.nbytes + windows.owners.nbytes + windows.ends.nbytes <= 24 * 200 * 1000
+
+
 def test_passages_are_removed(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "Well: one two, three! FOUR. done", 5), (2, "one two three", 5), (3, None, None), (4, "short it is", 5)],
                                  "doc_id long, text string, n_words long")
