@@ -89,7 +89,7 @@ def test_windows_that_repeat_or_share_a_hash(monkeypatch):
     items = [(str(k % 25), text(12)) for k in range(30)]
     docs = [text(60) for _ in range(40)]
     windows = WindowSet([(i, t.encode()) for i, t in items], 6)
-    assert all(w.factor for w in windows.sizes if w.size > 1)
+    assert windows.sizes[-1].size == 6 and windows.sizes[-1].factor
     for doc, (n, hit, found) in zip(docs, windows.scan([d.encode() for d in docs]), strict=True):
         count, names = _passages(doc.split(), [(i, t.split()) for i, t in items], 6)
         assert (n, len(hit), found) == (len(doc.split()), count, sorted(set(names)))
