@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from agelens.operators import models
+from agelens.operators import models, trees
 from agelens.operators.explain import Explainer, Tree, ensemble_shap, tree_shap
 
 FEATURES = ["a", "b", "c"]
@@ -148,3 +148,30 @@ def test_boosting_starts_from_the_mean(spark):
     got = [r["predicted_age"] for r in models.predict(model, df).orderBy("SEQN").collect()]
     assert np.allclose(got, y.mean() + 0.03 * np.array([r["prediction"] for r in rows]))
     assert abs(np.mean([r["prediction"] for r in rows])) < 1e-6  # fitted to what the mean leaves
+
+
+def test_forest_splits_large_nodes_over_all_blocks(spark, monkeypatch):
+    """Trees are the same whether their top is split from summed histograms or grown in one task."""
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, rng.normal(size=3)), float(rng.integers(18, 80))) for i in range(600)]
+    df = spark.createDataFrame(rows, "SEQN long, a double, b double, c double, RIDAGEYR double")
+    train = models.training_input(df, features=FEATURES, partitions=3)
+    found = []
+    for limit in (10_000, 100):
+        monkeypatch.setattr(trees, "ROWS_PER_TASK", limit)
+        model = models.fit_model("random_forest", train, features=FEATURES, num_trees=4, max_depth=6)
+        found.append([r["predicted_age"] for r in models.predict(model, df).orderBy("SEQN").collect()])
+    train.unpersist()
+    assert found[0] == pytest.approx(found[1], rel=1e-12)
+
+
+def test_a_split_leaves_the_least_squared_error():
+    rng = np.random.default_rng(1)
+    bins, label = rng.integers(0, 6, (2, 80)).astype(np.uint8), rng.integers(20, 70, 80).astype(float)
+    tree = trees.grow(bins, label, np.ones(80), 1, 3, [6, 6])
+
+    def error(feature, cut):
+        sides = [label[bins[feature] <= cut], label[bins[feature] > cut]]
+        return sum(((s - s.mean()) ** 2).sum() for s in sides) if min(map(len, sides)) >= 3 else math.inf
+
+    assert error(tree["feature"][0], tree["cut"][0]) == pytest.approx(min(error(f, c) for f in (0, 1) for c in range(5)))
