@@ -48,7 +48,7 @@ def distribution_shift(rows: DataFrame, reference: DataFrame, group: str, keys,
     """
     keys = list(keys)
     own = value_ranks(rows, [group, *keys], value, buckets=GROUP_BUCKETS)
-    places = among(reference, rows, keys, value)
+    places = among(reference, own, keys, value)
     both = join_per_group(own, places, [*keys, value], row_bytes=120)
     peers = F.col("peers_total").cast("double")
     gap = lambda a, b: F.abs(a / F.col("n") - F.try_divide(b.cast("double"), peers))

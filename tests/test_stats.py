@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agelens import queries, survey
-from agelens.operators import stats
+from agelens.operators import reference, stats
 
 
 def test_summary_matches_worked_example(spark):
@@ -176,3 +176,24 @@ def test_share_below_with_frequent_and_rare_values(spark):
     assert len(rows) == 4001
     for r in rows:
         assert r["share"] == ((v < r["v"]).mean() if r["g"] == "a" else 0)
+
+
+def test_distribution_shift_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    rng = np.random.default_rng(2)
+    own = [(int(g), "x", float(v)) for g, v in zip(rng.integers(0, 3, 300), rng.integers(0, 20, 300), strict=True)]
+    rows = spark.createDataFrame(own, "clinic long, field string, value double").withColumn(
+        "value", F.udf(seen, "double").asNondeterministic()("value"))
+    others = rng.integers(5, 30, 200).astype(float)
+    peers = spark.createDataFrame([("x", float(v)) for v in others], "field string, value double")
+    got = {r["clinic"]: r for r in reference.distribution_shift(rows, peers, "clinic", ["field"]).collect()}
+    assert read.value == len(own)
+    for clinic, row in got.items():
+        values = np.array([v for g, _, v in own if g == clinic])
+        want = max(abs((values <= x).mean() - (others <= x).mean()) for x in range(31))
+        assert row["n"] == len(values) and row["shift"] == pytest.approx(want)
