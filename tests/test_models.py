@@ -175,3 +175,18 @@ def test_a_split_leaves_the_least_squared_error():
         return sum(((s - s.mean()) ** 2).sum() for s in sides) if min(map(len, sides)) >= 3 else math.inf
 
     assert error(tree["feature"][0], tree["cut"][0]) == pytest.approx(min(error(f, c) for f in (0, 1) for c in range(5)))
+
+
+def test_boosting_keeps_what_earlier_trees_leave(spark, monkeypatch):
+    """Working the rest of the labels out anew from all trees changes nothing."""
+    df, _, _ = _data(spark)
+    train = models.training_input(df, features=FEATURES)
+    found = []
+    for rounds in (2, 100):
+        monkeypatch.setattr(trees, "ROUNDS_PER_CHAIN", rounds)
+        model = models.fit_model("boosted_trees", train, features=FEATURES, rounds=6, max_depth=3, learning_rate=0.3)
+        rows = models.predict(model, df)
+        found.append([r["predicted_age"] for r in rows.orderBy("SEQN").collect()])
+    train.unpersist()
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
+    assert models.metrics(rows).first()["r2"] > 0.7
