@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -103,7 +104,9 @@ def test_ensemble_attributions_add_up(spark, tmp_path):
     model = models.fit_model("boosted_trees", df, features=FEATURES, rounds=5, max_depth=3)
     path = models.save(model, (tmp_path / "gbt").as_uri())  # any file system that Spark reads
     explainer = Explainer(spark, path)
-    rows = explainer.attributions(df).collect()
+    spread = explainer.attributions(df.coalesce(1))
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    rows = spread.collect()
     for r in rows[:50]:
         assert r["base_value"] + sum(r["shap"]) == pytest.approx(r["predicted_age"], rel=1e-6)
 
@@ -190,3 +193,14 @@ def test_boosting_keeps_what_earlier_trees_leave(spark, monkeypatch):
     train.unpersist()
     assert found[0] == pytest.approx(found[1], rel=1e-9)
     assert models.metrics(rows).first()["r2"] > 0.7
+
+
+def test_a_grown_forest_is_copied_when_saved(spark, tmp_path):
+    """Its table of nodes is written once, and the copy predicts the same."""
+    df, _, _ = _data(spark)
+    model = models.fit_model("random_forest", df, features=FEATURES, num_trees=3, max_depth=4)
+    copy = models.save(model, str(tmp_path / "forest"))
+    nodes = [sorted(f.name for f in Path(folder).glob("stages/1_*/data/*.parquet")) for folder in (model.saved_at, copy)]
+    assert nodes[0] and nodes[0] == nodes[1]
+    found = [[r["predicted_age"] for r in models.predict(m, df).orderBy("SEQN").collect()] for m in (model, models.load(copy))]
+    assert found[0] == found[1]
