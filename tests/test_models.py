@@ -195,6 +195,32 @@ def test_boosting_keeps_what_earlier_trees_leave(spark, monkeypatch):
     assert models.metrics(rows).first()["r2"] > 0.7
 
 
+def test_rows_find_the_same_leaf_in_small_and_large_trees(monkeypatch):
+    rng = np.random.default_rng(2)
+    bins, label = rng.integers(0, 9, (3, 500)).astype(np.uint8), rng.normal(size=500)
+    tree = trees.grow(bins, label, np.ones(500), 4, 3, [9, 9, 9])
+    assert 15 < len(tree) <= trees.SMALL_TREE
+    node_by_node = trees.places(tree, bins)
+    monkeypatch.setattr(trees, "SMALL_TREE", 0)
+    assert np.array_equal(node_by_node, trees.places(tree, bins))
+
+
+def test_boosting_spares_its_workers_the_collection_of_loaded_packages(spark):
+    """Spark collects a worker's garbage after every task, which took longer than the task."""
+    df, _, _ = _data(spark)
+    train = models.training_input(df, features=FEATURES)
+    data = trees.BinnedRows(models.assembler(FEATURES).transform(train), "RIDAGEYR", 128)
+    trees.boosted_trees(data, 3, 0.1, 2, 1.0, 42)
+
+    def kept_out(_):
+        import gc
+        return gc.get_freeze_count()
+
+    assert max(data.blocks.map(kept_out).collect()) > 0
+    data.close()
+    train.unpersist()
+
+
 def test_a_grown_forest_is_copied_when_saved(spark, tmp_path):
     """Its table of nodes is written once, and the copy predicts the same."""
     df, _, _ = _data(spark)
