@@ -205,6 +205,27 @@ def test_rows_find_the_same_leaf_in_small_and_large_trees(monkeypatch):
     assert np.array_equal(node_by_node, trees.places(tree, bins))
 
 
+def test_a_child_counted_from_its_parent_gives_the_same_tree(monkeypatch):
+    """Only the smaller child of a node is counted, on whichever side it is."""
+    rng = np.random.default_rng(4)
+    bins, label = (rng.random((3, 3000)) ** 2 * 20).astype(np.uint8), rng.integers(18, 80, 3000).astype(float)
+    weight, counted, found = rng.integers(1, 4, 3000).astype(float), [], []
+    histograms = trees.histograms
+
+    def watched(bins, node, *rest):
+        counted.append(len(node))
+        return histograms(bins, node, *rest)
+
+    monkeypatch.setattr(trees, "histograms", watched)
+    for least in (1, 10 ** 9):
+        monkeypatch.setattr(trees, "ROWS_PER_NODE", least)
+        counted.clear()
+        found.append((trees.grow(bins, label + bins[0], weight, 6, 3, [20] * 3), sum(counted)))
+    (tree, rows), (plain, all_rows) = found
+    assert np.array_equal(tree, plain)
+    assert rows < 0.65 * all_rows
+
+
 def test_boosting_spares_its_workers_the_collection_of_loaded_packages(spark):
     """Spark collects a worker's garbage after every task, which took longer than the task."""
     df, _, _ = _data(spark)
