@@ -251,3 +251,19 @@ def test_a_grown_forest_is_copied_when_saved(spark, tmp_path):
     assert nodes[0] and nodes[0] == nodes[1]
     found = [[r["predicted_age"] for r in models.predict(m, df).orderBy("SEQN").collect()] for m in (model, models.load(copy))]
     assert found[0] == found[1]
+
+
+def test_boosting_side_by_side_shares_jobs_and_gives_the_same_trees(spark):
+    tables = [_data(spark, n=n, seed=n)[0] for n in (300, 200, 100)]
+    trains = [models.training_input(df, features=FEATURES) for df in tables]
+    fits = [trees.BinnedRows(models.assembler(FEATURES).transform(train), "RIDAGEYR", 128) for train in trains]
+    alone = [trees.boosted_trees(data, 12, 0.1, 3, 0.8, 42) for data in fits]
+    spark.sparkContext.setJobGroup("side by side", "boosting of three tables")
+    together = trees.boosted_side_by_side(fits, 12, 0.1, 3, 0.8, 42)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("side by side"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(np.array_equal(a, b) for one, other in zip(alone, together, strict=True) for a, b in zip(one, other, strict=True))
+    assert 12 * 3 <= jobs <= 12 * 3 + len(fits)  # one for each level of a tree, whatever the number of tables
+    for data, train in zip(fits, trains, strict=True):
+        data.close()
+        train.unpersist()
